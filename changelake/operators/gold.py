@@ -1,0 +1,200 @@
+"""The Gold reports: stock alerts, revenue and change velocity."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from changelake import schemas
+from changelake.functions.columns import first_present, in_cents, is_live, union_all
+from changelake.operators.skew import Timelines, materialize_if_large, rows_before
+
+# An item needs reordering below REORDER_THRESHOLD units, and is almost wholly reserved below MIN_FREE_STOCK free ones.
+REORDER_THRESHOLD = 500
+MIN_FREE_STOCK = 100
+CRITICAL_REORDER, WARNING_HIGH_ALLOCATION, HEALTHY = "CRITICAL_REORDER", "WARNING_HIGH_ALLOCATION", "HEALTHY"
+
+# What the operation codes stand for.
+OPERATION_NAMES = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT_READ"}
+
+OPEN_STATUSES = ("PENDING", "PROCESSING", "CONFIRMED")
+
+REVENUE_GROUP = ["customer_id", "status"]
+REVENUE_TOTALS = schemas.columns(
+    customer_id=schemas.TEXT,
+    status=schemas.TEXT,
+    orders=schemas.LONG,
+    units=schemas.LONG,
+    orders_with_units=schemas.LONG,
+    revenue=DecimalType(22, 2),
+    orders_with_price=schemas.LONG,
+)
+_MEASURES = [field for field in REVENUE_TOTALS if field.name not in REVENUE_GROUP]
+
+
+def net_free_stock(available: str = "available_stock", reserved: str = "reserved_stock") -> Column:
+    return F.col(available).cast("bigint") - F.col(reserved)
+
+
+def stock_status(
+    available: str = "available_stock", reserved: str = "reserved_stock", threshold: int = REORDER_THRESHOLD
+) -> Column:
+    return (
+        F.when(F.col(available) < threshold, CRITICAL_REORDER)
+        .when(net_free_stock(available, reserved) < MIN_FREE_STOCK, WARNING_HIGH_ALLOCATION)
+        .otherwise(HEALTHY)
+    )
+
+
+def low_stock_alerts(live_inventory: DataFrame, threshold: int = REORDER_THRESHOLD) -> DataFrame:
+    """The items that need reordering or are almost wholly reserved, least free stock first."""
+    rated = live_inventory.select(
+        "sku",
+        "warehouse_id",
+        "available_stock",
+        "reserved_stock",
+        net_free_stock().alias("net_free_stock"),
+        stock_status(threshold=threshold).alias("stock_status"),
+        "last_restocked_at",
+    )
+    return rated.where(F.col("stock_status") != HEALTHY).orderBy(F.asc_nulls_last("net_free_stock"), "sku")
+
+
+def revenue_totals(orders: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Sums per customer and status that can be added up. Orders with a ``sign`` of -1 are taken back."""
+    sign = F.lit(1) if sign is None else sign
+    price = in_cents("total_price")
+    shares = orders.select(
+        *REVENUE_GROUP,
+        sign.alias("orders"),
+        (F.col("quantity").cast("bigint") * sign).alias("units"),
+        F.when(F.col("quantity").isNotNull(), sign).alias("orders_with_units"),
+        F.when(sign > 0, price).otherwise(-price).alias("revenue"),
+        F.when(price.isNotNull(), sign).alias("orders_with_price"),
+    )
+    return add_totals(shares)
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    sums = [F.expr(f"cast(coalesce(sum({f.name}), 0) AS {f.dataType.simpleString()}) AS {f.name}") for f in _MEASURES]
+    return totals.groupBy(REVENUE_GROUP).agg(*sums)
+
+
+def revenue_deltas(changed: DataFrame) -> DataFrame:
+    """What the rows of a merge add to the totals, less what their ``previous`` rows had contributed."""
+    sides = changed.selectExpr(
+        """inline(array(
+            struct(customer_id, status, quantity, total_price, is_deleted, 1 AS sign),
+            struct(previous.customer_id, previous.status, previous.quantity, previous.total_price,
+                   previous IS NULL OR previous.is_deleted AS is_deleted, -1 AS sign)))"""
+    )
+    deltas = revenue_totals(sides.where(is_live()), F.col("sign"))
+    return deltas.where(" OR ".join(f"{field.name} != 0" for field in _MEASURES))
+
+
+def revenue_report(totals: DataFrame) -> DataFrame:
+    """Totals as order count, units, revenue and mean order value; null where no order has the figure."""
+    return totals.selectExpr(
+        *REVENUE_GROUP,
+        "orders AS total_orders",
+        "if(orders_with_units > 0, units, NULL) AS total_units_ordered",
+        "if(orders_with_price > 0, double(revenue), NULL) AS total_revenue_eur",
+        "double(round(try_divide(revenue, orders_with_price), 2)) AS avg_order_value_eur",
+    )
+
+
+def revenue_summary(live_orders: DataFrame) -> DataFrame:
+    """Orders, units and revenue by customer and status, greatest revenue first."""
+    return revenue_report(revenue_totals(live_orders)).orderBy(F.desc_nulls_last("total_revenue_eur"), *REVENUE_GROUP)
+
+
+def revenue_movements(before: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The groups whose orders, units or revenue the deltas move, with their new totals."""
+    both = before.withColumn("is_delta", F.lit(False)).unionByName(deltas.withColumn("is_delta", F.lit(True)))
+    moved = both.groupBy(REVENUE_GROUP).agg(
+        F.expr("sum(orders) AS total_orders"),
+        F.expr("sum(units) AS total_units_ordered"),
+        F.expr("double(sum(revenue)) AS total_revenue_eur"),
+        F.expr("sum(orders) FILTER (WHERE is_delta) AS orders_delta"),
+        F.expr("sum(units) FILTER (WHERE is_delta) AS units_delta"),
+        F.expr("double(sum(revenue) FILTER (WHERE is_delta)) AS revenue_delta_eur"),
+    )
+    return moved.where("orders_delta != 0 OR units_delta != 0 OR revenue_delta_eur != 0")
+
+
+def velocity_audit(log: DataFrame) -> DataFrame:
+    """How many changes of each operation a changelog took in, and when; most frequent first.
+
+    Older column names are accepted. Without an operation column the report is empty, and without a time
+    column its times are null.
+    """
+    op, time = first_present(log, "op", "_cdc_op"), first_present(log, "ingested_at", "_ingested_at")
+    events = log.select(
+        (F.col(op) if op else F.lit(None)).cast("string").alias("operation_type"),
+        (F.col(time) if time else F.lit(None)).try_cast("timestamp").alias("seen_at"),
+    )
+    counted = (
+        events.where(F.lit(op is not None))
+        .groupBy("operation_type")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.min("seen_at").alias("first_seen_at"),
+            F.max("seen_at").alias("latest_seen_at"),
+        )
+    )
+    names = F.create_map(*[F.lit(text) for pair in OPERATION_NAMES.items() for text in pair])
+    name = F.coalesce(F.try_element_at(names, "operation_type"), F.lit("UNKNOWN")).alias("operation_name")
+    report = counted.select("operation_type", name, "event_count", "first_seen_at", "latest_seen_at")
+    return report.orderBy(F.desc("event_count"), "operation_type")
+
+
+# Per section: the columns that give its item, detail and amount, and whether the greatest amount comes first.
+_SECTIONS = {
+    "low_stock_alerts": ("sku", "stock_status", "net_free_stock", False),
+    "revenue_summary": ("customer_id", "status", "total_revenue_eur", True),
+    "cdc_audit": ("operation_type", "operation_name", "event_count", True),
+}
+
+
+def as_one_summary(reports: dict[str, DataFrame], at_most: int) -> DataFrame:
+    """The three reports, of ``at_most`` so many rows, as one table in which ``place`` ranks each section."""
+
+    def section(name: str) -> DataFrame:
+        item, detail, amount, descending = _SECTIONS[name]
+        return reports[name].selectExpr(
+            f"'{name}' AS section",
+            f"{item} AS item",
+            f"{detail} AS detail",
+            f"double({amount}) AS amount",
+            "to_json(struct(*), map('ignoreNullFields', 'false', 'timeZone', 'UTC', "
+            "'timestampFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX\")) AS row_json",
+            f"""named_struct('no_amount', {amount} IS NULL, 'amount', double({"0 - " if descending else ""}{amount}),
+                             'no_item', {item} IS NULL, 'item', {item},
+                             'no_detail', {detail} IS NULL, 'detail', {detail}) AS rank_by""",
+        )
+
+    rows = materialize_if_large(union_all(map(section, _SECTIONS)), at_most)
+    ranked = Timelines.of(rows, ["section"], ["rank_by"], at_most).scan(earlier=rows_before()).rows
+    return ranked.selectExpr("section", "earlier + 1 AS place", "item", "detail", "amount", "row_json")
+
+
+def demand_coverage(live_orders: DataFrame, live_inventory: DataFrame) -> DataFrame:
+    """Each item's open order demand against its reserved and available stock."""
+    demand = (
+        live_orders.where(F.col("product_id").isNotNull() & F.upper("status").isin(*OPEN_STATUSES))
+        .groupBy(F.col("product_id").alias("sku"))
+        .agg(F.count("*").alias("open_orders"), F.sum("quantity").alias("open_units"))
+    )
+    stock = live_inventory.select("sku", "available_stock", "reserved_stock", F.lit(True).alias("is_stocked"))
+    return demand.join(stock, "sku", "full_outer").fillna(0, ["open_orders", "open_units"]).selectExpr(
+        "sku",
+        "open_orders",
+        "open_units",
+        "available_stock",
+        "reserved_stock",
+        """CASE WHEN is_stocked IS NULL THEN 'NO_STOCK_ROW'
+                WHEN open_units > coalesce(available_stock, 0L) + coalesce(reserved_stock, 0L) THEN 'SHORT'
+                WHEN open_units > coalesce(reserved_stock, 0L) THEN 'UNDER_RESERVED'
+                ELSE 'COVERED' END AS coverage""",
+    )

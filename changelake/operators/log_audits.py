@@ -1,0 +1,218 @@
+"""Audits of the changelog itself: repeats, holes, broken histories, transactions and field-level trails."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changelake.entities import ENTITIES, Entity, Field
+from changelake.functions import json_values as js
+from changelake.functions.columns import names_where, union_all, where_decoded
+from changelake.operators.changelog import LOG_ARRIVAL, POSITION, change_timelines, first_deliveries, of_entity
+from changelake.operators.classify import by_entity
+from changelake.operators.envelopes import with_expressions
+from changelake.operators.graphs import connected_components
+from changelake.operators.quarantine import read_lines
+from changelake.operators.skew import Timelines, lookup_join, materialize_if_large, previous, rows_before
+from changelake.session import materialize
+
+
+def key_trail(log: DataFrame, entity: str, key: str) -> DataFrame:
+    """All logged changes of one key, numbered in the order they arrived."""
+    shown = ["event_id", "op", *POSITION, "ingested_at", "before_json", "after_json"]
+    rows = log.where((F.col("entity") == entity) & (F.col("row_key") == key)).select("row_key", *shown)
+    numbered = Timelines.of(rows, ["row_key"], LOG_ARRIVAL).scan(earlier=rows_before()).rows
+    return numbered.selectExpr("earlier + 1 AS arrival_no", *shown)
+
+
+def repeated_deliveries(log: DataFrame) -> DataFrame:
+    """The messages that were appended more than once."""
+    deliveries = log.groupBy("event_id").agg(
+        F.min_by(F.struct("entity", "row_key"), "ingested_at").alias("first"),
+        F.count("*").alias("deliveries"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        # The calendar bounds this set, and it saves the second shuffle of a distinct count.
+        F.size(F.collect_set("partition_date")).cast("bigint").alias("partition_dates"),
+    )
+    return deliveries.where("deliveries > 1").select("event_id", "first.*", *deliveries.columns[2:])
+
+
+def transaction_coverage(log: DataFrame) -> DataFrame:
+    """Per entity and ingest day: how many rows have the transaction columns, which older appends lack."""
+    return log.groupBy("entity", "partition_date").agg(
+        F.count("*").alias("total_rows"),
+        F.count("tx_id").alias("rows_with_tx_id"),
+        F.count("transaction_json").alias("rows_with_transaction"),
+        F.max("tx_id").alias("max_tx_id"),
+    )
+
+
+def daily_activity(log: DataFrame, since: date | None = None, until: date | None = None) -> DataFrame:
+    """Rows, distinct messages and distinct keys per entity, ingest day and operation, within inclusive bounds."""
+    if since:
+        log = log.where(F.col("partition_date") >= since)
+    if until:
+        log = log.where(F.col("partition_date") <= until)
+    return log.groupBy("entity", "partition_date", "op").agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("event_id").alias("distinct_events"),
+        F.count_distinct("row_key").alias("distinct_keys"),
+        F.min("ingested_at").alias("first_seen_at"),
+        F.max("ingested_at").alias("latest_seen_at"),
+    )
+
+
+def _with_images(log: DataFrame) -> DataFrame:
+    return js.with_object(js.with_object(log, "before", "before_json"), "after", "after_json")
+
+
+def field_changes(log: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """One row per message and field whose value differs between the before and the after image."""
+
+    def as_text(image: str, field: Field) -> str:
+        value = js.read_field(image, field)
+        return f"string(try_cast({value} AS decimal(12, 2)))" if field.kind == "number" else f"string({value})"
+
+    def compared(entity: Entity) -> str:
+        pairs = [
+            f"struct('{f.name}' AS column_name, {as_text('before', f)} AS old_value, {as_text('after', f)} AS new_value)"
+            for f in entity.fields
+        ]
+        return f"array({', '.join(pairs)})"
+
+    # Diffing before the repeats are dropped means that the shuffle carries the changed fields, not the images.
+    diffs = _with_images(log).selectExpr(
+        *LOG_ARRIVAL,
+        "entity",
+        "row_key",
+        "op",
+        f"filter({by_entity(entities, compared)}, pair -> NOT pair.old_value <=> pair.new_value) AS changed",
+    )
+    rows = first_deliveries(diffs).select("*", F.inline("changed"))
+    return rows.select("event_id", "column_name", "entity", "row_key", "op", "old_value", "new_value")
+
+
+def chain_breaks(log: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Updates and deletes whose before image doesn't continue the key's previous change: a sign of a lost one."""
+
+    def breaks(entity: Entity) -> DataFrame:
+        def members(image: str) -> str:
+            """Each field wrapped in a struct, which is null if the image lacks the member."""
+            wrapped = [
+                f"if({image}['{f.name}'] IS NULL, NULL, struct({js.read_field(image, f)} AS value)) AS `{f.name}`"
+                for f in entity.fields
+            ]
+            return f"struct({', '.join(wrapped)}) AS {image}"
+
+        changes = _with_images(of_entity(log, entity).where("cdc_lsn > 0")).selectExpr(
+            "row_key", "op", *POSITION, *LOG_ARRIVAL, members("before"), members("after")
+        )
+        rows = change_timelines(changes).scan(earlier=previous(F.struct("op", "cdc_lsn", "after"))).rows
+        mismatches = {name: F.col(f"earlier.after.{name}") != F.col(f"before.{name}") for name in entity.field_names}
+        judged = rows.where("op IN ('u', 'd') AND earlier IS NOT NULL").select(
+            F.lit(entity.name).alias("entity"),
+            "row_key",
+            *POSITION,
+            F.col("earlier.cdc_lsn").alias("previous_lsn"),
+            F.expr("if(earlier.op = 'd', 'after_delete', 'mismatch') AS kind"),
+            F.when(F.col("earlier.op") != "d", names_where(mismatches)).alias("differing_fields"),
+        )
+        return judged.where("kind = 'after_delete' OR differing_fields IS NOT NULL")
+
+    return union_all(map(breaks, entities))
+
+
+def unhandled_offsets(log: DataFrame, quarantine_lines: DataFrame) -> DataFrame:
+    """The runs of broker offsets that lie between handled ones but are in neither Bronze nor the quarantine."""
+    partition = ["topic", "partition_no"]
+    entries = read_lines(quarantine_lines).selectExpr("topic", "partition AS partition_no", "offset AS offset_no")
+    addressed = where_decoded(entries, F.expr("topic IS NOT NULL AND partition_no IS NOT NULL AND offset_no IS NOT NULL"))
+    handled = log.selectExpr("source_topic AS topic", "partition_no", "offset_no").unionByName(addressed)
+    # Offsets are dense, so they are shuffled as bitmaps of 64 and unpacked only where a run starts or ends.
+    words = handled.groupBy(*partition, F.expr("offset_no & -64 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits")
+    )
+
+    def offsets_in(bits: str) -> str:
+        return f"transform(filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1), bit -> base + bit)"
+
+    starts, ends = offsets_in("bits & ~shiftleft(bits, 1)"), offsets_in("bits & ~shiftrightunsigned(bits, 1)")
+    runs = words.selectExpr(*partition, f"inline(arrays_zip({starts}, {ends})) AS (run_start, run_end)")
+    at_most = log.count() + quarantine_lines.count()
+    timelines = Timelines.of(materialize_if_large(runs, at_most), partition, ["run_start"], at_most)
+    rows = timelines.scan(handled_to=previous(F.col("run_end"))).rows
+    return rows.where("run_start - 1 > handled_to").selectExpr(
+        *partition, "handled_to + 1 AS gap_start", "run_start - 1 AS gap_end", "run_start - 1 - handled_to AS missing_offsets"
+    )
+
+
+def transactions(log: DataFrame) -> DataFrame:
+    """Each source transaction's changes over all entities, how far apart they arrived and how many are missing."""
+    rows = js.with_object(log, "details", "transaction_json", js.record_of(["total_order"]))
+    rows = with_expressions(rows, change_no=js.whole("details.total_order", "int"))
+    rows = first_deliveries(rows.select(*LOG_ARRIVAL, "tx_id", "entity", "row_key", "op", "cdc_lsn", "change_no"))
+    known_lsn, change_no = "if(cdc_lsn > 0, cdc_lsn, NULL)", "if(change_no > 0, change_no, NULL)"
+    return (
+        rows.where("tx_id != 0 AND op != 'r'")
+        .groupBy("tx_id")
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count_if(entity = 'orders') AS order_events"),
+            F.expr("count_if(entity = 'inventory') AS inventory_events"),
+            F.expr("count(DISTINCT entity, row_key) AS keys_touched"),
+            F.expr(f"min({known_lsn}) AS first_lsn"),
+            F.expr(f"max({known_lsn}) AS last_lsn"),
+            F.expr("unix_millis(max(ingested_at)) - unix_millis(min(ingested_at)) AS arrival_spread_ms"),
+            F.expr(f"max({change_no}) - count(DISTINCT {change_no}) AS missing_changes"),
+        )
+    )
+
+
+def independent_groups(log: DataFrame) -> DataFrame:
+    """Each transaction with its group: all those that it is connected to through rows they both changed.
+
+    Most transactions change one row. So the graph is built over rows, with an edge from each of a
+    transaction's rows to one of them, its anchor, and those with a single row add no edge at all.
+    """
+    touches = log.where("tx_id != 0 AND op != 'r'").select("tx_id", F.struct("entity", "row_key").alias("row"))
+    at_most = log.count()
+    anchors = materialize(touches.groupBy("tx_id").agg(F.min("row").alias("node")))
+    edges = lookup_join(touches.distinct(), anchors, ["tx_id"], at_most).selectExpr("row AS a", "node AS b")
+    anchored = (
+        anchors.groupBy("node")
+        .agg(F.min("tx_id").alias("first_tx"), F.count("*").alias("transactions"))
+        .join(connected_components(edges), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    anchored = materialize_if_large(anchored, at_most)
+    groups = anchored.groupBy("component").agg(
+        F.min("first_tx").alias("group_id"), F.sum("transactions").alias("group_transactions")
+    )
+    by_anchor = lookup_join(anchored, groups, ["component"], at_most).select("node", "group_id", "group_transactions")
+    return lookup_join(anchors, by_anchor, ["node"], at_most).select("tx_id", "group_id", "group_transactions")
+
+
+def partition_progress(log: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per topic partition: the rows written to Bronze and to the quarantine, and the offsets they cover."""
+    written = log.selectExpr("source_topic AS topic", "partition_no", "offset_no", "true AS accepted").unionByName(
+        quarantine.selectExpr("topic", "partition AS partition_no", "offset AS offset_no", "false AS accepted")
+    )
+    return written.groupBy("topic", "partition_no").agg(
+        F.expr("count(*) AS processed"),
+        F.expr("count_if(accepted) AS bronze_rows"),
+        F.expr("count_if(NOT accepted) AS quarantine_rows"),
+        F.expr("count(DISTINCT offset_no) AS distinct_events"),
+        F.expr("min(offset_no) AS first_offset"),
+        F.expr("max(offset_no) + 1 AS next_offset"),
+    )
+
+
+def state_with_log_counts(state: DataFrame, log: DataFrame) -> DataFrame:
+    """Each Silver row's last change beside the messages and rows that Bronze holds for its key."""
+    keys = ["entity", "row_key"]
+    logged = log.groupBy(keys).agg(F.count_distinct("event_id").alias("bronze_events"), F.count("*").alias("bronze_rows"))
+    return state.select(*keys, "op", *POSITION, "is_deleted").join(logged, keys, "left").fillna(0, ["bronze_events", "bronze_rows"])

@@ -1,0 +1,68 @@
+"""Paths on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path, with the few file-system calls that DataFrame readers and writers don't offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it doesn't exist."""
+        system, path = self._resolve()
+        if not system.isDirectory(path):
+            return []
+        # One string "{first,second}" for the whole listing, because each call into the JVM is slow.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        listing = "," + jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return listing.split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
+
+    def holds(self, suffix: str) -> bool:
+        """Whether a file with this suffix lies anywhere below the path."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return False
+        files = system.listFiles(path, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(suffix):
+                return True
+        return False
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def create(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def create_temporary(self) -> None:
+        """Create a folder that doesn't exist yet, and have it removed when the application ends."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def create_marker(self) -> None:
+        """Create an empty file at the path; fails if there is one."""
+        system, path = self._resolve()
+        system.create(path, False).close()

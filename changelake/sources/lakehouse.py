@@ -1,0 +1,157 @@
+"""A storage folder with its Bronze, Silver, quarantine and derived tables."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from changelake import schemas
+from changelake.entities import ENTITIES, Entity
+from changelake.functions.clock import utc_day
+from changelake.functions.columns import is_live, union_all
+from changelake.operators.changelog import changes_of, of_entity, stamp_bronze
+from changelake.session import scratch_folder, side_by_side
+from changelake.sources.folders import Folder
+from changelake.sources.silver import MergeStats, SilverTable
+from changelake.sources.versioned import AppendTable, KeyedTable
+
+log = logging.getLogger(__name__)
+
+BRONZE, SILVER = "bronze", "silver"
+
+_QUARANTINE_FORMAT = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "lineSep": "\n",
+}
+_RECORD_BOOKKEEPING = {"op", "cdc_lsn", "ts_ms", "_cdc_op", "_lsn", "_cdc_ts_ms", "change_id", "batch_id"}
+
+
+class Lakehouse:
+    """The tables under one folder, on any file system that Spark can reach::
+
+        bronze/<entity>/     every accepted change, append-only, partitioned by day
+        silver/<entity>/     the current state of every key, in versions
+        quarantine/          rejected messages as JSON Lines, partitioned by day
+        gold/<name>/         tables derived from the above
+        models/<name>/       fitted models
+        checkpoints/<name>/  the progress of streaming jobs
+
+    Without a ``root`` it lives in a scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, entities: Sequence[Entity] = ENTITIES):
+        self.spark = spark
+        self.root = Folder(spark, root or scratch_folder(spark, "store"))
+        self.entities = tuple(entities)
+
+    def entity(self, name: str) -> Entity:
+        for entity in self.entities:
+            if entity.name == name:
+                return entity
+        raise KeyError(f"no entity {name!r} is declared")
+
+    def bronze(self, entity: str) -> AppendTable:
+        return AppendTable(self.root / BRONZE / entity, schemas.BRONZE, "partition_date")
+
+    def silver(self, entity: str) -> SilverTable:
+        declared = self.entity(entity)
+        return SilverTable(self.root / SILVER / entity, declared.schema, declared.key)
+
+    def quarantine(self) -> AppendTable:
+        schema = schemas.columns(schemas.QUARANTINE, day=schemas.DAY)
+        return AppendTable(self.root / "quarantine", schema, "day", "json", _QUARANTINE_FORMAT)
+
+    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.root / "gold" / name, schema, keys)
+
+    def append_table(self, name: str, schema: StructType, partition_by: str | None = None) -> AppendTable:
+        return AppendTable(self.root / "gold" / name, schema, partition_by)
+
+    def checkpoint(self, job: str) -> str:
+        return (self.root / "checkpoints" / job).path
+
+    def new_model_path(self, name: str) -> str:
+        return (self.root / "models" / name / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}").path
+
+    def append_bronze(self, entity: str, records: DataFrame, tag: str | None = None) -> int:
+        """Append records to an entity's changelog and return their number. They may lack or add columns."""
+        count = self.bronze(entity).append(stamp_bronze(records.withColumn("entity", F.lit(entity))), tag)
+        log.info("appended %d rows to bronze %s", count, entity)
+        return count
+
+    def append_changelog(self, changelog: DataFrame, tag: str | None = None) -> int:
+        """Append the rows of each declared entity to its own Bronze table, and return their total."""
+        appends = [partial(self.append_bronze, each.name, of_entity(changelog, each), tag) for each in self.entities]
+        return sum(side_by_side(self.spark, appends))
+
+    def append_quarantine(self, entries: DataFrame, tag: str | None = None) -> int:
+        count = self.quarantine().append(entries.withColumn("day", utc_day("quarantined_at")), tag)
+        log.info("quarantined %d messages", count)
+        return count
+
+    def merge_silver(self, entity: str, key: str, records: DataFrame, **options) -> MergeStats:
+        """Merge a batch of flat records by ``key``, with the options of :meth:`SilverTable.merge`.
+
+        An entity that isn't declared takes its fields from its first batch.
+        """
+        folder = self.root / SILVER / entity
+        if any(declared.name == entity for declared in self.entities):
+            table = self.silver(entity)
+        else:
+            bookkeeping = {*_RECORD_BOOKKEEPING, options.get("time_column"), options.get("order_by")}
+            fields = StructType([field for field in records.schema if field.name not in bookkeeping])
+            table = SilverTable.open(folder) or SilverTable(folder, fields, key)
+        if table.key != key:
+            raise ValueError(f"Silver {entity} is keyed by {table.key}, not by {key}")
+        return table.merge(records, **options)
+
+    def catch_up(self, changelog: DataFrame | None = None) -> dict[str, MergeStats]:
+        """Apply a changelog, by default the store's own, to Silver in arrival order: one new version per entity."""
+        rows = self.changelog() if changelog is None else changelog
+
+        def apply(entity: Entity) -> tuple[str, MergeStats]:
+            return entity.name, self.silver(entity.name).apply(changes_of(rows, entity))
+
+        return dict(side_by_side(self.spark, [partial(apply, entity) for entity in self.entities]))
+
+    def changelog(self, added_columns: bool = False) -> DataFrame:
+        """The Bronze rows of all entities; see :meth:`AppendTable.read` for ``added_columns``."""
+        return union_all(self.bronze(entity.name).read(added_columns=added_columns) for entity in self.entities)
+
+    def current_state(self, notes: Sequence[str] = ()) -> DataFrame:
+        """Silver of all entities side by side, tombstones included; other entities' columns are null."""
+        parts = [
+            self.silver(entity.name)
+            .read_with_notes()
+            .withColumns({"entity": F.lit(entity.name), "row_key": F.col(entity.key).cast("string")})
+            .drop(entity.key)
+            for entity in self.entities
+        ]
+        values = dict.fromkeys(field.name for entity in self.entities for field in entity.value_fields)
+        return union_all(parts).select("entity", "row_key", *values, "op", "cdc_lsn", "ts_ms", "is_deleted", *notes)
+
+    def inspect(self) -> DataFrame:
+        """Per layer and entity: whether the table exists, its newest complete version and its row counts."""
+
+        def describe(layer: str, name: str, table: AppendTable | SilverTable) -> DataFrame:
+            version = table.version()
+            live_rows = F.count_if(is_live()) if layer == SILVER else F.lit(None).cast("bigint")
+            return table.read(version).select(
+                F.lit(layer).alias("layer"),
+                F.lit(name).alias("entity"),
+                F.lit(version is not None).alias("table_exists"),
+                F.lit(version).cast("bigint").alias("version"),
+                F.count("*").alias("total_rows"),
+                live_rows.alias("live_rows"),
+            )
+
+        layers = ((BRONZE, self.bronze), (SILVER, self.silver))
+        return union_all(describe(layer, each.name, table(each.name)) for layer, table in layers for each in self.entities)

@@ -1,0 +1,146 @@
+"""A Silver table: the current state of one entity, one row per key, with deletes kept as tombstones."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from changelake import schemas
+from changelake.functions.columns import empty_frame, is_live, union_all
+from changelake.operators import merge
+from changelake.operators.merge_audits import net_changes
+from changelake.sources.folders import Folder
+from changelake.sources.versioned import KeyedTable, VersionedTable
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class MergeStats:
+    """What one merge did: its input ``records``, the keys by action, and the table's ``version`` after it."""
+
+    version: int | None
+    records: int = 0
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
+
+    @property
+    def ignored(self) -> int:
+        """Records without a key, folded into a later one, stale, or deleting an unseen key."""
+        return self.records - self.inserted - self.updated - self.deleted
+
+
+class SilverTable(KeyedTable):
+    def __init__(self, folder: Folder, fields: StructType, key: str):
+        if reserved := merge.RESERVED_NAMES.intersection(map(str.lower, fields.names)):
+            raise ValueError(f"the merge needs these column names for itself: {', '.join(sorted(reserved))}")
+        self.fields = schemas.columns(StructType([fields[key]]), fields)
+        self.key = key
+        super().__init__(folder, schemas.silver(self.fields), [key])
+
+    @classmethod
+    def open(cls, folder: Folder) -> SilverTable | None:
+        """The table in ``folder``, with the fields that its files have; None if it has no complete version."""
+        table = VersionedTable(folder)
+        versions = table.versions()
+        if not versions:
+            return None
+        stored = folder.spark.read.parquet(table.path_of(versions[0])).schema
+        return cls(folder, StructType([field for field in stored if field.name not in merge.RESERVED_NAMES]), stored[0].name)
+
+    def live(self, version: int | None = None) -> DataFrame:
+        """The rows of a version without its tombstones."""
+        return self.read(version).where(is_live())
+
+    def restore(self, state: DataFrame) -> int:
+        """Publish existing state rows, such as a backup, as the table's next version."""
+        rows = empty_frame(self.spark, self.schema).unionByName(state, allowMissingColumns=True)
+        return self.replace(rows.withColumn("is_deleted", ~is_live()).select(self.schema.names))
+
+    def merge(
+        self,
+        records: DataFrame,
+        batch_id: int | None = None,
+        *,
+        order_by: str | None = "change_id",
+        time_column: str = "ts_ms",
+        whole_rows: bool = False,
+        keep_orphan_deletes: bool = False,
+    ) -> MergeStats:
+        """Merge flat change records as one batch; see :func:`changelake.operators.merge.merge_batch`.
+
+        A ``batch_id`` is noted in the rows that the batch writes, and a batch that was merged before is skipped.
+        """
+        changes = merge.standardize(records, self.fields, order_by, time_column)
+        return self._publish(
+            changes,
+            lambda stored: merge.merge_batch(stored, changes, self.key, whole_rows, keep_orphan_deletes),
+            tag=None if batch_id is None else f"batch-{batch_id}",
+            batch_id=batch_id,
+        )
+
+    def merge_batches(self, records: DataFrame) -> dict[int, MergeStats]:
+        """Merge the records of each ``batch_id`` in turn, each as a version of its own."""
+        return {each: self.merge(records.where(F.col("batch_id") == each), each) for each in batch_ids(records)}
+
+    def apply(self, changes: DataFrame, tag: str | None = None) -> MergeStats:
+        """Merge standardized changes one at a time; see :func:`changelake.operators.merge.merge_in_order`."""
+        return self._publish(changes, lambda stored: merge.merge_in_order(stored, changes, self.key), tag)
+
+    def changed(self, version: int) -> DataFrame:
+        """The rows that a version's merge wrote, each with the ``previous`` row of its key."""
+        return self.written(version, merge.merge_notes(self.fields)).where("applied_rows > 0")
+
+    def change_feed(self, after: int = 0) -> DataFrame:
+        """The net inserts, updates and deletes of live rows by each merge since version ``after``.
+
+        They come from the merges' own notes, so no two versions have to be joined.
+        """
+        notes = schemas.columns(self.schema, merge.merge_notes(self.fields), version=schemas.LONG)
+        merges = [self.changed(each.number).withColumn("version", F.lit(each.number)) for each in self.versions()[after + 1 :]]
+        changed = union_all([empty_frame(self.spark, notes), *merges])
+        return net_changes(changed, ["version", self.key], self.fields.names[1:])
+
+    def read_with_notes(self) -> DataFrame:
+        """All current rows, with the newest version's ``action`` and ``applied_rows`` for each."""
+        rows = self.read(notes=merge.merge_notes(self.fields)).drop("previous")
+        return rows.fillna({"action": merge.UNTOUCHED, "applied_rows": 0})
+
+    def _publish(
+        self,
+        changes: DataFrame,
+        merged_with: Callable[[DataFrame], DataFrame],
+        tag: str | None,
+        batch_id: int | None = None,
+    ) -> MergeStats:
+        done = self.version_tagged(tag)
+        if done is not None:
+            return MergeStats(done)
+        counts, existed = Observation(), self.exists()
+
+        def rewrite(stored: DataFrame) -> DataFrame:
+            actions = [merge.INSERTED, merge.UPDATED, merge.DELETED]
+            merged = merged_with(stored).observe(
+                counts,
+                F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+                *[F.count_if(F.col("action") == action).alias(action) for action in actions],
+            )
+            last_batch = F.when(F.col("applied_rows") > 0, F.lit(batch_id)).otherwise(F.col("last_batch_id"))
+            return merged.where("has_row").withColumn("last_batch_id", last_batch).drop("has_row", "records")
+
+        # Without records there is no new version, and without a row no table.
+        version = self.update(changes, rewrite, tag, lambda: counts.get["records" if existed else merge.INSERTED])
+        stats = MergeStats(version, **counts.get)
+        log.info("merged into %s: %s, %d ignored", self.folder.path, stats, stats.ignored)
+        return stats
+
+
+def batch_ids(records: DataFrame) -> list[int]:
+    """The distinct values of ``batch_id``, ascending: one for each merge that is to run."""
+    return sorted(row.batch_id for row in records.select("batch_id").distinct().collect())

@@ -1,0 +1,93 @@
+"""Gold over a store: the reports, and revenue totals that are kept current instead of recomputed."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from changelake.entities import INVENTORY, ORDERS, Entity
+from changelake.functions.columns import empty_frame
+from changelake.operators import gold
+from changelake.session import side_by_side
+from changelake.sources.lakehouse import BRONZE, SILVER, Lakehouse
+from changelake.sources.versioned import REPLACE
+from changelake.sources.views import find_table
+
+
+class GoldReports:
+    """The reports over live orders, live inventory and the orders changelog. An absent table is an empty one."""
+
+    def __init__(self, live_orders: DataFrame, live_inventory: DataFrame, order_log: DataFrame):
+        self.live_orders = live_orders
+        self.live_inventory = live_inventory
+        self.order_log = order_log
+
+    @classmethod
+    def of(cls, store: Lakehouse) -> GoldReports:
+        """The reports over a store's tables as they are now, in whichever layout."""
+
+        def live(entity: Entity) -> DataFrame:
+            table, declared = find_table(store, SILVER, entity.name), empty_frame(store.spark, entity.schema)
+            return declared.unionByName(table.live_rows, allowMissingColumns=True) if table else declared
+
+        order_log = find_table(store, BRONZE, ORDERS.name)
+        return cls(live(ORDERS), live(INVENTORY), order_log.rows if order_log else store.bronze(ORDERS.name).read())
+
+    def low_stock_alerts(self, threshold: int = gold.REORDER_THRESHOLD) -> DataFrame:
+        return gold.low_stock_alerts(self.live_inventory, threshold)
+
+    def revenue_summary(self) -> DataFrame:
+        return gold.revenue_summary(self.live_orders)
+
+    def velocity_audit(self) -> DataFrame:
+        return gold.velocity_audit(self.order_log)
+
+    def sections(self, threshold: int = gold.REORDER_THRESHOLD) -> dict[str, DataFrame]:
+        return {
+            "low_stock_alerts": self.low_stock_alerts(threshold),
+            "revenue_summary": self.revenue_summary(),
+            "cdc_audit": self.velocity_audit(),
+        }
+
+    def executive_summary(self, threshold: int = gold.REORDER_THRESHOLD) -> DataFrame:
+        """All three reports as one table, ranked within each section."""
+        at_most = self.live_orders.select().union(self.live_inventory.select()).count()
+        return gold.as_one_summary(self.sections(threshold), at_most)
+
+    def save(self, store: Lakehouse) -> None:
+        """Publish the revenue and stock reports as tables of the store."""
+        reports = {"revenue_summary": (self.revenue_summary(), gold.REVENUE_GROUP), "low_stock_alerts": (self.low_stock_alerts(), ["sku"])}
+        writes = [partial(store.keyed_table(name, rows.schema, keys).replace, rows) for name, (rows, keys) in reports.items()]
+        side_by_side(store.spark, writes)
+
+
+class RevenueTable:
+    """Revenue totals per customer and status that follow Silver orders version by version."""
+
+    def __init__(self, store: Lakehouse):
+        self.orders = store.silver(ORDERS.name)
+        self.totals = store.keyed_table("revenue_totals", gold.REVENUE_TOTALS, gold.REVENUE_GROUP)
+
+    def refresh(self) -> dict[int, DataFrame]:
+        """Catch up with Silver, and return for each merge the groups that it moved.
+
+        A merge costs only its changed rows. The totals are computed in full at the start and after a
+        restore. Each version of them is tagged with the Silver version it shows.
+        """
+        silver, shown = self.orders.versions(), self.totals.versions()
+        movements = {}
+        for version in silver[int(shown[-1].tag) + 1 :] if shown else silver[-1:]:
+            if shown and version.kind != REPLACE:
+                movements[version.number] = self._follow_merge(version.number)
+            else:
+                self.totals.replace(gold.revenue_totals(self.orders.live(version.number)), str(version.number))
+        return movements
+
+    def _follow_merge(self, version: int) -> DataFrame:
+        before, deltas = self.totals.read(), gold.revenue_deltas(self.orders.changed(version))
+        self.totals.update(deltas, lambda stored: gold.add_totals(stored.unionByName(deltas)).where("orders > 0"), str(version))
+        return gold.revenue_movements(before, deltas)
+
+    def report(self) -> DataFrame:
+        return gold.revenue_report(self.totals.read())

@@ -1,0 +1,91 @@
+"""Bronze and Silver as SQL views, in whichever layout a table is stored."""
+
+from __future__ import annotations
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from changelake import schemas
+from changelake.entities import ORDERS
+from changelake.functions.columns import empty_frame, first_present, is_live
+from changelake.sources.folders import Folder
+from changelake.sources.lakehouse import SILVER, Lakehouse
+from changelake.sources.silver import SilverTable
+from changelake.sources.versioned import AppendTable, VersionedTable
+
+log = logging.getLogger(__name__)
+
+VERSIONED, PLAIN_FILE, NESTED_FOLDERS = "versioned", "plain_file", "nested_folders"
+
+
+class StoredTable(NamedTuple):
+    layout: str
+    rows: DataFrame
+
+    @property
+    def live_rows(self) -> DataFrame:
+        """The rows without tombstones, under the flag's present or older name."""
+        flag = first_present(self.rows, "is_deleted", "_is_deleted")
+        return self.rows.where(is_live(flag)) if flag else self.rows
+
+
+def find_table(store: Lakehouse, layer: str, entity: str, location: str | None = None) -> StoredTable | None:
+    """Recognise a table's layout from storage and read it; None if there is no such table.
+
+    The table at ``location``, by default its place in the store, is one of the lakehouse's own versioned
+    tables, a plain Parquet source ``<location>.parquet``, or Parquet files in subfolders of any depth.
+    """
+    spark = store.spark
+    folder = Folder(spark, location) if location else store.root / layer / entity
+    versioned = VersionedTable(folder)
+    if versioned.exists():
+        if layer == SILVER:
+            return StoredTable(VERSIONED, SilverTable.open(folder).read())
+        return StoredTable(VERSIONED, AppendTable(folder, schemas.BRONZE, "partition_date").read())
+    plain_file = Folder(spark, f"{folder.path}.parquet")
+    if plain_file.exists():
+        return StoredTable(PLAIN_FILE, spark.read.parquet(plain_file.path))
+    if not versioned.was_started() and folder.holds(".parquet"):
+        # Folders named column=value hold a column, which a recursive lookup would lose.
+        recursive = not any("=" in name for name in folder.names())
+        reader = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter="*.parquet")
+        return StoredTable(NESTED_FOLDERS, reader.parquet(folder.path))
+    return None
+
+
+def publish_views(store: Lakehouse, layer: str, entity: str, location: str | None = None) -> str | None:
+    """Publish ``<layer>_<entity>``, without tombstones, and ``<layer>_<entity>_raw``, with them.
+
+    The views show the table as it is now. Returns its layout, or None, leaving no views, if it is absent.
+    """
+    name = f"{layer}_{entity}"
+    table = find_table(store, layer, entity, location)
+    if table is None:
+        store.spark.catalog.dropTempView(name)
+        store.spark.catalog.dropTempView(f"{name}_raw")
+        return None
+    table.live_rows.createOrReplaceTempView(name)
+    table.rows.createOrReplaceTempView(f"{name}_raw")
+    return table.layout
+
+
+def order_view_counts(store: Lakehouse, location: str | None = None) -> DataFrame:
+    """Publish the views of Silver orders and count, per status, what each of them shows; nothing if it is absent."""
+    layout = publish_views(store, SILVER, ORDERS.name, location)
+    if layout is None:
+        log.warning("Silver %s does not exist", ORDERS.name)
+        counts = dict.fromkeys(["raw_rows", "live_rows", "live_units"], schemas.LONG)
+        return empty_frame(store.spark, schemas.columns(layout=schemas.TEXT, status=schemas.TEXT, **counts))
+    return store.spark.sql(
+        """
+        SELECT :layout AS layout, status, count_if(is_raw) AS raw_rows, count_if(NOT is_raw) AS live_rows,
+               sum(quantity) AS live_units
+        FROM (SELECT status, true AS is_raw, NULL AS quantity FROM silver_orders_raw
+              UNION ALL
+              SELECT status, false, quantity FROM silver_orders)
+        GROUP BY status
+        """,
+        args={"layout": layout},
+    )

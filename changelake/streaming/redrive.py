@@ -1,0 +1,38 @@
+"""Taking quarantined messages back into the ingest."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changelake import schemas
+from changelake.operators.changelog import with_bronze_columns
+from changelake.operators.classify import classify
+from changelake.operators.quarantine import quarantine_entry, quarantined_messages
+from changelake.session import materialize, side_by_side
+from changelake.sources.lakehouse import Lakehouse
+
+
+def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Judge the messages of quarantine ``lines`` by the relaxed rules, and return each one's outcome.
+
+    Those that pass are appended to Bronze under their old event id, for the next catch-up to apply, and
+    the others are kept in the store's quarantine. Neither gets a message that it already holds.
+    """
+    judged = with_bronze_columns(classify(quarantined_messages(lines), store.entities, relaxed=True))
+    rejection = quarantine_entry(store.entities).alias("rejection")
+    outcomes = materialize(judged.select(*schemas.BRONZE.names, "old_error_type", rejection))
+    recovered = outcomes.where("rejection IS NULL").select(schemas.BRONZE.names)
+    kept = outcomes.where("rejection IS NOT NULL").select("rejection.*")
+    side_by_side(
+        store.spark,
+        [
+            partial(store.append_changelog, recovered.join(store.changelog(), "event_id", "left_anti")),
+            partial(store.append_quarantine, kept.join(store.quarantine().read(), "event_id", "left_anti")),
+        ],
+    )
+    passed = F.col("rejection").isNull()
+    details = [F.when(passed, F.col(name)).alias(name) for name in ("entity", "row_key", "op", "cdc_lsn")]
+    return outcomes.select("event_id", "old_error_type", passed.alias("recovered"), *details)
