@@ -80,8 +80,8 @@ def type_name(value: str) -> str:
 
 
 def string(value: str) -> str:
-    """A JSON string, and nothing else."""
-    return f"CASE WHEN {has_type(value, 'STRING')} THEN try_cast({value} AS string) END"
+    """A JSON string, and nothing else: no other JSON value can be cast to binary."""
+    return f"string(try_cast({value} AS binary))"
 
 
 def whole(value: str, sql_type: str = "bigint") -> str:
@@ -114,3 +114,14 @@ def read_field(image: str, field: Field) -> str:
     if field.kind == "int":
         return whole(value, "int")
     return number(value) if field.kind == "number" else text(value)
+
+
+def read_fields(image: str, fields: Iterable[Field]) -> str:
+    """A struct of the fields' typed values in a row image."""
+    return "struct(" + ", ".join(f"{read_field(image, field)} AS `{field.name}`" for field in fields) + ")"
+
+
+def absent_fields(image: str, fields: Iterable[Field]) -> str:
+    """The names of the fields that are no members of a row image."""
+    names = "".join(f", if({image}['{field.name}'] IS NULL, '{field.name}', '')" for field in fields)
+    return f"array_remove(array(''{names}), '')"

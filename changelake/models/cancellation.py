@@ -16,7 +16,7 @@ from changelake.models import classifier
 from changelake.operators.changelog import of_entity, with_fields
 from changelake.operators.history import placed_orders
 from changelake.session import materialize, side_by_side
-from changelake.sources.lakehouse import Lakehouse
+from changelake.store.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 

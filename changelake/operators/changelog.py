@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType
 from changelake.entities import Entity
 from changelake.functions import json_values as js
 from changelake.functions.clock import utc_day
-from changelake.operators.envelopes import source_json, with_expressions
+from changelake.functions.frames import with_expressions
+from changelake.operators.envelopes import source_json
 from changelake.operators.skew import Timelines, following
 
 # Where a change stands in its row's history. The log position outranks the clock.

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, Entity, Field
 from changelake.functions import json_values as js
-from changelake.functions.columns import where_decoded
-from changelake.operators.envelopes import check_envelopes, parse_messages, with_expressions
+from changelake.functions.frames import where_decoded, with_expressions
+from changelake.operators.envelopes import check_envelopes, parse_messages
 
 ENVELOPE_VALIDATION_ERROR = "ENVELOPE_VALIDATION_ERROR"
 TOPIC_SOURCE_MISMATCH = "TOPIC_SOURCE_MISMATCH"
@@ -22,7 +21,8 @@ UNKNOWN = "unknown"
 
 def by_entity(entities: Sequence[Entity], expression: Callable[[Entity], str]) -> str:
     """SQL that picks each row's expression by its ``entity``."""
-    return "CASE entity " + " ".join(f"WHEN '{entity.name}' THEN {expression(entity)}" for entity in entities) + " END"
+    branches = " ".join(f"WHEN '{entity.name}' THEN {expression(entity)}" for entity in entities)
+    return f"CASE entity {branches} END"
 
 
 def entity_of_topic(entities: Sequence[Entity]) -> str:
@@ -54,47 +54,68 @@ def route(checked: DataFrame, entities: Sequence[Entity] = ENTITIES, source_deci
     )
 
 
-def _broken_rule(field: Field) -> str:
-    """SQL for the name of the first rule that the image's member breaks; null if it is fine."""
-    value, typed = f"image['{field.name}']", js.read_field("image", field)
+def typed_row(entity: Entity) -> str:
+    """The name of the struct column that holds the typed fields of an entity's images."""
+    return f"{entity.name}_fields"
+
+
+def _finding(field: str, rule: str) -> str:
+    return f"named_struct('field', {field}, 'rule', '{rule}')"
+
+
+_NO_FINDING = _finding("''", "")
+
+
+def _field_finding(entity: Entity, field: Field) -> str:
+    """SQL for the first rule that the image's member breaks."""
+    value, typed = f"image['{field.name}']", f"{typed_row(entity)}.`{field.name}`"
     well_typed = {
         "text": js.has_type(value, "STRING"),
         "time": f"{js.has_type(value, 'STRING')} OR {js.is_number(value)}",
     }.get(field.kind, f"{typed} IS NOT NULL")
-    rules = {f"{field.kind}_type": well_typed}
+    limits = {}
     if field.non_empty:
-        rules["non_empty"] = f"try_cast({value} AS string) != ''"
+        limits["non_empty"] = f"{typed} != ''"
     if field.above is not None:
-        rules["greater_than"] = f"{typed} > {float(field.above)}D"
+        limits["greater_than"] = f"{typed} > {float(field.above)}D"
     if field.at_least is not None:
-        rules["greater_than_equal"] = f"{typed} >= {float(field.at_least)}D"
+        limits["greater_than_equal"] = f"{typed} >= {float(field.at_least)}D"
     if field.one_of:
-        rules["one_of"] = f"upper(try_cast({value} AS string)) IN ({js.quote_all(map(str.upper, field.one_of))})"
-    return f"""CASE
-        WHEN {value} IS NULL THEN if({field.required}, 'missing', NULL)
-        WHEN is_variant_null({value}) THEN if({field.nullable}, NULL, 'not_null')
-        {" ".join(f"WHEN NOT ({rule}) THEN '{name}'" for name, rule in rules.items())} END"""
+        limits["one_of"] = f"upper({typed}) IN ({js.quote_all(map(str.upper, field.one_of))})"
 
+    def broken(rule: str, applies: bool = True) -> str:
+        return _finding(js.quote(field.name), rule) if applies else _NO_FINDING
+
+    return f"""CASE
+        WHEN ({well_typed}) IS NOT TRUE THEN CASE
+            WHEN {value} IS NULL THEN {broken("missing", field.required)}
+            WHEN is_variant_null({value}) THEN {broken("not_null", not field.nullable)}
+            ELSE {broken(f"{field.kind}_type")} END
+        {" ".join(f"WHEN NOT ({holds}) THEN {broken(rule)}" for rule, holds in limits.items())}
+        ELSE {_NO_FINDING} END"""
 
-def _violations(entity: Entity, allow_extra: bool) -> str:
-    def finding(field: str, rule: str) -> str:
-        return f"named_struct('field', {field}, 'rule', {rule})"
 
-    findings = "array(" + ", ".join(finding(js.quote(field.name), _broken_rule(field)) for field in entity.fields) + ")"
+def _findings(entity: Entity, allow_extra: bool) -> str:
+    findings = f"array({', '.join(_field_finding(entity, field) for field in entity.fields)})"
     if not allow_extra:
-        undeclared = f"array_except(map_keys(image), array({js.quote_all(entity.field_names)}))"
-        findings = f"concat({findings}, transform({undeclared}, name -> {finding('name', js.quote('extra_forbidden'))}))"
-    of_delete = finding(js.quote(entity.key), f"if(map_contains_key(image, '{entity.key}'), NULL, 'missing')")
+        undeclared = f"filter(map_keys(image), name -> name NOT IN ({js.quote_all(entity.field_names)}))"
+        findings = f"concat({findings}, transform({undeclared}, name -> {_finding('name', 'extra_forbidden')}))"
+    of_delete = f"if(image['{entity.key}'] IS NULL, {_finding(js.quote(entity.key), 'missing')}, {_NO_FINDING})"
     return f"if(op = 'd', array({of_delete}), {findings})"
 
 
 def check_images(routed: DataFrame, entities: Sequence[Entity] = ENTITIES, allow_extra: bool = False) -> DataFrame:
-    """Add ``violations``: every (field, rule) in which a routed image breaks its entity's contract, by name.
+    """Read each routed image into its :func:`typed_row`, and list its ``violations`` as (field, rule) by name.
 
     A delete has to name its key and nothing more. ``allow_extra`` ignores members that are no field.
     """
-    findings = by_entity(entities, lambda entity: _violations(entity, allow_extra))
-    return with_expressions(routed, violations=f"sort_array(filter({findings}, finding -> finding.rule IS NOT NULL))")
+    typed = {
+        typed_row(entity): f"CASE WHEN entity = '{entity.name}' THEN {js.read_fields('image', entity.fields)} END"
+        for entity in entities
+    }
+    findings = by_entity(entities, lambda entity: _findings(entity, allow_extra))
+    rows = with_expressions(routed, **typed)
+    return with_expressions(rows, violations=f"sort_array(array_remove({findings}, {_NO_FINDING}))")
 
 
 def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: bool = False) -> DataFrame:
@@ -110,7 +131,7 @@ def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: boo
             if(failed_rule IS NULL, NULL, '{ENVELOPE_VALIDATION_ERROR}'),
             route_error,
             if(cardinality(violations) > 0, '{SCHEMA_CONTRACT_VIOLATION}', NULL))""",
-        row_key=by_entity(entities, lambda entity: f"string({js.read_field('image', entity.field(entity.key))})"),
+        row_key=by_entity(entities, lambda entity: f"string({typed_row(entity)}.`{entity.key}`)"),
     )
 
 
@@ -120,11 +141,11 @@ def classify(messages: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed
 
 
 def accepted(classified: DataFrame) -> DataFrame:
-    return where_decoded(classified, F.col("reason").isNull())
+    return where_decoded(classified, "reason IS NULL")
 
 
 def rejected(classified: DataFrame) -> DataFrame:
-    return where_decoded(classified, F.col("reason").isNotNull())
+    return where_decoded(classified, "reason IS NOT NULL")
 
 
 def processing_results(classified: DataFrame) -> DataFrame:
@@ -147,7 +168,7 @@ def flatten(accepted_messages: DataFrame, entities: Sequence[Entity] = ENTITIES)
 
     def column(name: str) -> str:
         owners = [entity for entity in entities if name in entity.field_names and name != entity.key]
-        return f"{by_entity(owners, lambda entity: js.read_field('image', entity.field(name)))} AS `{name}`"
+        return f"{by_entity(owners, lambda entity: f'{typed_row(entity)}.`{name}`')} AS `{name}`"
 
     declared = by_entity(entities, lambda entity: f"array({js.quote_all(sorted(entity.field_names))})")
     return accepted_messages.selectExpr(
@@ -158,5 +179,5 @@ def flatten(accepted_messages: DataFrame, entities: Sequence[Entity] = ENTITIES)
         "op",
         "cdc_lsn",
         "ts_ms",
-        f"array_join(array_intersect({declared}, map_keys(image)), ',') AS present_fields",
+        f"array_join(filter({declared}, name -> image[name] IS NOT NULL), ',') AS present_fields",
     )

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, Entity
-from changelake.functions import json_values as js
 from changelake.functions import lsn
+from changelake.functions import json_values as js
+from changelake.functions.frames import with_expressions
 
 JSON_DECODE_ERROR = "JSON_DECODE_ERROR"
 INVALID_PAYLOAD_STRUCTURE = "INVALID_PAYLOAD_STRUCTURE"
@@ -31,10 +31,6 @@ ADDRESS = ("topic", "partition_no", "offset_no")
 ARRIVAL_ORDER = ("broker_ts", *ADDRESS)
 
 
-def with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-
-
 def with_event_id(messages: DataFrame) -> DataFrame:
     """Name each message by its address, unless it has a name. A missing partition or offset counts as 0."""
     if "event_id" in messages.columns:
@@ -115,7 +111,7 @@ def _envelope_rules(entities: Sequence[Entity]) -> dict[str, str]:
     ]
     tables = js.quote_all(entity.name for entity in entities)
     return {
-        "extra_member": f"cardinality(array_except(map_keys(members), array({js.quote_all(ENVELOPE_MEMBERS)}))) = 0",
+        "extra_member": f"forall(map_keys(members), name -> name IN ({js.quote_all(ENVELOPE_MEMBERS)}))",
         "op": f"op IN ({js.quote_all(OPERATIONS)})",
         "ts_ms": "ts_value IS NULL OR ts_ms > 0",
         "source": "source IS NOT NULL",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from changelake import schemas
-from changelake.functions.columns import first_present, in_cents, is_live, union_all
+from changelake.functions.columns import in_cents, is_live
+from changelake.functions.frames import first_present, union_all
 from changelake.operators.skew import Timelines, materialize_if_large, rows_before
 
 # An item needs reordering below REORDER_THRESHOLD units, and is almost wholly reserved below MIN_FREE_STOCK free ones.

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, Entity, Field
 from changelake.functions import json_values as js
-from changelake.functions.columns import names_where, union_all, where_decoded
+from changelake.functions.columns import names_where
+from changelake.functions.frames import union_all, where_decoded, with_expressions
 from changelake.operators.changelog import LOG_ARRIVAL, POSITION, change_timelines, first_deliveries, of_entity
 from changelake.operators.classify import by_entity
-from changelake.operators.envelopes import with_expressions
 from changelake.operators.graphs import connected_components
 from changelake.operators.quarantine import read_lines
 from changelake.operators.skew import Timelines, lookup_join, materialize_if_large, previous, rows_before
@@ -130,7 +130,7 @@ def unhandled_offsets(log: DataFrame, quarantine_lines: DataFrame) -> DataFrame:
     """The runs of broker offsets that lie between handled ones but are in neither Bronze nor the quarantine."""
     partition = ["topic", "partition_no"]
     entries = read_lines(quarantine_lines).selectExpr("topic", "partition AS partition_no", "offset AS offset_no")
-    addressed = where_decoded(entries, F.expr("topic IS NOT NULL AND partition_no IS NOT NULL AND offset_no IS NOT NULL"))
+    addressed = where_decoded(entries, "topic IS NOT NULL AND partition_no IS NOT NULL AND offset_no IS NOT NULL")
     handled = log.selectExpr("source_topic AS topic", "partition_no", "offset_no").unionByName(addressed)
     # Offsets are dense, so they are shuffled as bitmaps of 64 and unpacked only where a run starts or ends.
     words = handled.groupBy(*partition, F.expr("offset_no & -64 AS base")).agg(

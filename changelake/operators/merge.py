@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from changelake import schemas
-from changelake.functions.columns import first_present, is_live
+from changelake.functions.columns import is_live
+from changelake.functions.frames import first_present
 from changelake.operators.changelog import POSITION
 from changelake.operators.skew import Timelines, max_before, rows_before
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from changelake import schemas
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
-from changelake.functions.columns import where_decoded
+from changelake.functions.frames import where_decoded, with_expressions
 from changelake.operators.classify import (
     ENVELOPE_VALIDATION_ERROR,
     SCHEMA_CONTRACT_VIOLATION,
     TOPIC_SOURCE_MISMATCH,
     UNKNOWN_ENTITY_TYPE,
 )
-from changelake.operators.envelopes import INVALID_PAYLOAD_STRUCTURE, JSON_DECODE_ERROR, with_expressions
+from changelake.operators.envelopes import INVALID_PAYLOAD_STRUCTURE, JSON_DECODE_ERROR
 from changelake.operators.skew import Timelines, rows_before
 
 UNREADABLE_LINE = "UNREADABLE_LINE"
@@ -107,7 +107,7 @@ def quarantined_messages(lines: DataFrame) -> DataFrame:
 
     They keep their ``event_id`` and have the first verdict as ``old_error_type``.
     """
-    entries = where_decoded(read_lines(lines), F.expr("event_id IS NOT NULL AND topic IS NOT NULL"))
+    entries = where_decoded(read_lines(lines), "event_id IS NOT NULL AND topic IS NOT NULL")
     message = F.expr(
         """struct(topic, partition AS partition_no, offset AS offset_no, raw_payload AS msg_value,
                   coalesce(try_cast(quarantined_at AS timestamp), current_timestamp()) AS broker_ts,

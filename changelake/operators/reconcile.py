@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changelake.entities import ORDERS, Entity
 from changelake.functions import json_values as js
-from changelake.functions.columns import differing, in_cents, is_live, union_all, where_decoded
+from changelake.functions.columns import differing, in_cents, is_live
+from changelake.functions.frames import union_all, where_decoded
 from changelake.operators.changelog import POSITION, of_entity
 from changelake.operators.envelopes import parse_messages
 from changelake.operators.skew import lookup_join
@@ -120,7 +121,7 @@ def _first_messages(log: DataFrame, quarantine: DataFrame) -> DataFrame:
         f"""{js.string("after['order_id']")} AS order_id""",
         "struct(broker_ts, partition_no, offset_no, event_id, false AS accepted) AS message",
     )
-    named = [where_decoded(side, F.col("order_id").isNotNull()) for side in (accepted, rejected)]
+    named = [where_decoded(side, "order_id IS NOT NULL") for side in (accepted, rejected)]
     return union_all(named).groupBy("order_id").agg(F.min("message").alias("message"))
 
 

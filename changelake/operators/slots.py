@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from changelake import schemas
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import lsn
-from changelake.functions.columns import names_where, where_decoded
-from changelake.operators.envelopes import with_expressions
+from changelake.functions.columns import names_where
+from changelake.functions.frames import where_decoded, with_expressions
 from changelake.operators.skew import Timelines, following, previous, sum_before
 
 SAMPLE_ORDER = ("sampled_at", "sample_id")
@@ -43,7 +43,7 @@ def with_positions(samples: DataFrame) -> DataFrame:
 
 
 def with_known_lag(samples: DataFrame) -> DataFrame:
-    return where_decoded(with_positions(samples), F.col("lag_bytes").isNotNull())
+    return where_decoded(with_positions(samples), "lag_bytes IS NOT NULL")
 
 
 def latest_status(samples: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -65,7 +65,7 @@ def latest_status(samples: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
 def movements(samples: DataFrame) -> DataFrame:
     """Every reading at which a slot's confirmed position differs from the one before."""
-    readings = where_decoded(with_positions(samples), F.col("flushed_lsn").isNotNull())
+    readings = where_decoded(with_positions(samples), "flushed_lsn IS NOT NULL")
     readings = readings.select("slot_name", *SAMPLE_ORDER, "flushed_lsn", "lag_bytes")
     timelines = Timelines.of(readings, ["slot_name"], SAMPLE_ORDER, at_most=samples.count())
     return (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
+from changelake.functions.frames import with_expressions
 from changelake.operators.classify import by_entity, entity_of_topic
-from changelake.operators.envelopes import with_expressions
 from changelake.operators.percentiles import exact_percentiles
 
 LATENCY_LEVELS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import INVENTORY
-from changelake.functions.columns import union_all
+from changelake.functions.frames import union_all
 from changelake.operators import log_audits, traffic
 from changelake.operators.changelog import first_deliveries
 from changelake.session import materialize
-from changelake.sources.lakehouse import BRONZE, Lakehouse
 from changelake.sources.tables import read_for_parsing, read_table
-from changelake.sources.views import publish_views
+from changelake.store.lakehouse import BRONZE, Lakehouse
+from changelake.store.views import publish_views
 
 
 def changelog_lookup(spark: SparkSession, data_dir: str, entity: str = INVENTORY.name, key: str = "ART-WASHER-M8") -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.models import cancellation, demand, lag_anomalies, stock_risk
-from changelake.sources.lakehouse import Lakehouse
 from changelake.sources.tables import read_table
+from changelake.store.lakehouse import Lakehouse
 
 
 def order_cancellation_model(

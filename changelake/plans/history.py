@@ -10,8 +10,8 @@ from changelake import schemas
 from changelake.entities import ORDERS
 from changelake.operators import history
 from changelake.operators.gold import REORDER_THRESHOLD
-from changelake.sources.lakehouse import Lakehouse
 from changelake.sources.tables import read_table
+from changelake.store.lakehouse import Lakehouse
 
 
 def order_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.entities import ENTITIES, INVENTORY, ORDERS, SHIPMENTS, Entity, topic_of
-from changelake.functions.columns import literal_frame
+from changelake.functions.frames import literal_frame
 from changelake.operators import classify, log_audits, reconcile, traffic
 from changelake.operators.changelog import with_bronze_columns
 from changelake.operators.envelopes import ARRIVAL_ORDER
 from changelake.operators.quarantine import quarantine_entry
 from changelake.session import cached
-from changelake.sources.lakehouse import Lakehouse
 from changelake.sources.streams import replay_in_order
-from changelake.sources.summaries import GoldReports
 from changelake.sources.tables import read_for_parsing, read_table, spread_if_small, table_folder
+from changelake.store.gold import GoldReports
+from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.ingest import BatchReport, Ingest
 from changelake.streaming.service import IngestService, ServiceConfig
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelake.entities import INVENTORY, ORDERS, Entity
 from changelake.functions import lsn
-from changelake.functions.columns import where_decoded
+from changelake.functions.frames import where_decoded
 from changelake.operators import classify, envelopes, traffic
 from changelake.sources.tables import read_for_parsing, read_table
 
@@ -18,7 +17,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = envelopes.check_envelopes(_parsed(spark, data_dir))
-    return where_decoded(checked, F.expr("parse_error IS NULL AND failed_rule IS NULL"))
+    return where_decoded(checked, "parse_error IS NULL AND failed_rule IS NULL")
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +33,12 @@ def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first rule that each decodable envelope breaks, if any."""
     checked = envelopes.check_envelopes(_parsed(spark, data_dir))
-    return where_decoded(checked, F.col("parse_error").isNull()).select("event_id", "failed_rule")
+    return where_decoded(checked, "parse_error IS NULL").select("event_id", "failed_rule")
 
 
 def lsn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each message's log sequence number into a 64-bit position, and say how it was spelled."""
-    with_source = where_decoded(_parsed(spark, data_dir), F.col("source").isNotNull())
+    with_source = where_decoded(_parsed(spark, data_dir), "source IS NOT NULL")
     decoded = envelopes.with_expressions(with_source, cdc_lsn=lsn.decode("source.lsn"))
     return decoded.selectExpr("event_id", f"{lsn.form('source.lsn', 'cdc_lsn')} AS lsn_form", "cdc_lsn")
 
@@ -63,7 +62,7 @@ def entity_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contract_check(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     routed = classify.route(envelopes.check_envelopes(_parsed(spark, data_dir)))
-    checked = classify.check_images(where_decoded(routed, F.col("entity") == entity.name), [entity])
+    checked = classify.check_images(where_decoded(routed, f"entity = '{entity.name}'"), [entity])
     return checked.selectExpr(
         "event_id",
         "cardinality(violations) = 0 AS is_valid",

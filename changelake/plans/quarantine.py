@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators import causes, quarantine
-from changelake.sources.lakehouse import Lakehouse
 from changelake.sources.tables import read_for_parsing, read_table
-from changelake.streaming.redrive import redrive
+from changelake.store.lakehouse import Lakehouse
+from changelake.store.maintenance import redrive
 
 
 def quarantine_inspect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import ENTITIES, INVENTORY, ORDERS, Entity
-from changelake.functions.columns import is_live, union_all
+from changelake.functions.columns import is_live
+from changelake.functions.frames import union_all
 from changelake.operators import reconcile, slots
 from changelake.sources.tables import ENTITY_TABLES, read_source, read_state, read_table
 

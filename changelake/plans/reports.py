@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from changelake.entities import ORDERS
 from changelake.functions.columns import is_live
 from changelake.operators import gold
-from changelake.sources.summaries import GoldReports
 from changelake.sources.tables import read_or_empty
+from changelake.store.gold import GoldReports
 
 
 def _live(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.entities import ENTITIES, INVENTORY, ORDERS, Entity
-from changelake.functions.columns import empty_frame, union_all
+from changelake.functions.frames import empty_frame, union_all
 from changelake.operators import gold, merge, merge_audits, reconcile
 from changelake.operators.changelog import of_entity
 from changelake.session import materialize, side_by_side
-from changelake.sources.lakehouse import Lakehouse
-from changelake.sources.silver import MergeStats, SilverTable, batch_ids
-from changelake.sources.summaries import RevenueTable
 from changelake.sources.tables import read_for_parsing, read_records, read_state, read_table
+from changelake.store.gold import RevenueTable
+from changelake.store.lakehouse import Lakehouse
+from changelake.store.silver import MergeStats, SilverTable, batch_ids
 
 RESYNCED_COLUMNS = ("warehouse_id", "available_stock", "reserved_stock")
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from changelake.entities import INVENTORY, ORDERS, topics_of
 from changelake.plans.ingest import TOPIC_PREFIX
 from changelake.plans.silver import restored
-from changelake.sources.lakehouse import Lakehouse
 from changelake.sources.streams import replay_in_order, table_stream
 from changelake.sources.tables import spread_if_small, table_folder
+from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs, monitors
 
 

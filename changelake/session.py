@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.sources.folders import Folder
+from changelake.folders import Folder
 
 T = TypeVar("T")
 

@@ -1 +1 @@
-"""Readers and writers: input tables, message streams and the tables of a storage folder."""
+"""Readers of input: stored tables, the broker and folders that files arrive in."""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changelake.folders import Folder
 from changelake.schemas import INPUT_TABLES, MESSAGES
-from changelake.sources.folders import Folder
 from changelake.sources.tables import read_table, table_folder
-from changelake.sources.versioned import AppendTable
+from changelake.store.versioned import AppendTable
 
 # Session setting: how many stored bytes of a replayed table go into one micro-batch.
 BATCH_BYTES = "spark.changelake.batchBytes"

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import Entity
-from changelake.functions.columns import empty_frame
+from changelake.folders import Folder
+from changelake.functions.frames import empty_frame
 from changelake.schemas import INPUT_TABLES
-from changelake.sources.folders import Folder
 
 # Compressed JSON of this size keeps a core busy for about as long as a shuffle takes to start.
 _BYTES_PER_PARSING_TASK = 512 << 10

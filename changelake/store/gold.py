@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from changelake.entities import INVENTORY, ORDERS, Entity
-from changelake.functions.columns import empty_frame
+from changelake.functions.frames import empty_frame
 from changelake.operators import gold
 from changelake.session import side_by_side
-from changelake.sources.lakehouse import BRONZE, SILVER, Lakehouse
-from changelake.sources.versioned import REPLACE
-from changelake.sources.views import find_table
+from changelake.store.lakehouse import BRONZE, SILVER, Lakehouse
+from changelake.store.versioned import REPLACE
+from changelake.store.views import find_table
 
 
 class GoldReports:

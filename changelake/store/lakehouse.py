@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from changelake import schemas
 from changelake.entities import ENTITIES, Entity
+from changelake.folders import Folder
 from changelake.functions.clock import utc_day
-from changelake.functions.columns import is_live, union_all
+from changelake.functions.columns import is_live
+from changelake.functions.frames import union_all
 from changelake.operators.changelog import changes_of, of_entity, stamp_bronze
 from changelake.session import scratch_folder, side_by_side
-from changelake.sources.folders import Folder
-from changelake.sources.silver import MergeStats, SilverTable
-from changelake.sources.versioned import AppendTable, KeyedTable
+from changelake.store.silver import MergeStats, SilverTable
+from changelake.store.versioned import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
 

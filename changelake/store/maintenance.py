@@ -12,7 +12,7 @@ from changelake.operators.changelog import with_bronze_columns
 from changelake.operators.classify import classify
 from changelake.operators.quarantine import quarantine_entry, quarantined_messages
 from changelake.session import materialize, side_by_side
-from changelake.sources.lakehouse import Lakehouse
+from changelake.store.lakehouse import Lakehouse
 
 
 def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake import schemas
-from changelake.functions.columns import empty_frame, is_live, union_all
+from changelake.folders import Folder
+from changelake.functions.columns import is_live
+from changelake.functions.frames import empty_frame, union_all
 from changelake.operators import merge
 from changelake.operators.merge_audits import net_changes
-from changelake.sources.folders import Folder
-from changelake.sources.versioned import KeyedTable, VersionedTable
+from changelake.store.versioned import KeyedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 

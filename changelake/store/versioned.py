@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changelake.functions.columns import empty_frame
+from changelake.folders import Folder
+from changelake.functions.frames import empty_frame
 from changelake.schemas import columns
-from changelake.sources.folders import Folder
 
 # Session setting: a keyed table of up to this many bytes is simply rewritten by every update.
 REWRITE_BYTES = "spark.changelake.rewriteBytes"

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from changelake import schemas
 from changelake.entities import ORDERS
-from changelake.functions.columns import empty_frame, first_present, is_live
-from changelake.sources.folders import Folder
-from changelake.sources.lakehouse import SILVER, Lakehouse
-from changelake.sources.silver import SilverTable
-from changelake.sources.versioned import AppendTable, VersionedTable
+from changelake.folders import Folder
+from changelake.functions.columns import is_live
+from changelake.functions.frames import empty_frame, first_present
+from changelake.store.lakehouse import SILVER, Lakehouse
+from changelake.store.silver import SilverTable
+from changelake.store.versioned import AppendTable, VersionedTable
 
 log = logging.getLogger(__name__)
 

@@ -19,8 +19,8 @@ from changelake.operators.classify import judge
 from changelake.operators.envelopes import ARRIVAL_ORDER, parse_messages, with_event_id
 from changelake.operators.quarantine import quarantine_entry
 from changelake.session import cached, side_by_side
-from changelake.sources.lakehouse import Lakehouse
-from changelake.sources.silver import MergeStats
+from changelake.store.lakehouse import Lakehouse
+from changelake.store.silver import MergeStats
 from changelake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)

@@ -17,8 +17,8 @@ from changelake.operators.changelog import of_entity, with_fields
 from changelake.operators.envelopes import ADDRESS
 from changelake.operators.skew import lookup_join
 from changelake.session import cached
-from changelake.sources.lakehouse import Lakehouse
-from changelake.sources.summaries import RevenueTable
+from changelake.store.gold import RevenueTable
+from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.runner import StreamJob
 
 ABSENT = "ABSENT"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changelake import schemas
 from changelake.entities import ENTITIES, Entity
 from changelake.operators.classify import SCHEMA_CONTRACT_VIOLATION, classify
-from changelake.sources.lakehouse import Lakehouse
+from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.runner import StreamJob
 
 LATE_AFTER_MS = 60_000

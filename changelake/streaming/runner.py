@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from changelake.session import cached
-from changelake.sources.lakehouse import Lakehouse
+from changelake.store.lakehouse import Lakehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
 

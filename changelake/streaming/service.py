@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import ENTITIES, Entity
-from changelake.sources.lakehouse import Lakehouse
 from changelake.sources.streams import file_stream, kafka_stream
+from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.ingest import Ingest, IngestCounts
 from changelake.streaming.runner import StreamRun
 
