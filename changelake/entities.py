@@ -69,11 +69,19 @@ class Entity:
     def field_names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def key_field(self) -> Field:
+        return self.field(self.key)
+
     @property
     def value_fields(self) -> list[Field]:
         """The fields other than the key."""
         return [field for field in self.fields if field.name != self.key]
 
+    @property
+    def value_names(self) -> list[str]:
+        return [field.name for field in self.value_fields]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])

@@ -2,44 +2,52 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path, with the few file-system calls that DataFrame readers and writers don't offer."""
+    """A path, with the few calls of Hadoop's file-system API that DataFrame readers and writers don't offer."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = os.fspath(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _location(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._location)
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
-        system, path = self._resolve()
-        if not system.isDirectory(path):
+        if not self._system.isDirectory(self._location):
             return []
-        # One string "{first,second}" for the whole listing, because each call into the JVM is slow.
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        listing = "," + jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        return listing.split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        # The listing leaves the JVM as one string, "{parent/a,parent/b}", instead of in several calls per entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = self._system.makeQualified(self._location).toString()
+        return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
     def holds(self, suffix: str) -> bool:
         """Whether a file with this suffix lies anywhere below the path."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return False
-        files = system.listFiles(path, True)
+        files = self._system.listFiles(self._location, True)
         while files.hasNext():
             if files.next().getPath().getName().endswith(suffix):
                 return True
@@ -47,22 +55,21 @@ class Folder:
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
-    def create(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
-
-    def create_temporary(self) -> None:
-        """Create a folder that doesn't exist yet, and have it removed when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-
-    def create_marker(self) -> None:
-        """Create an empty file at the path; fails if there is one."""
-        system, path = self._resolve()
-        system.create(path, False).close()
+        return self._system.getContentSummary(self._location).getLength()
+
+    def create_marker(self, name: str) -> None:
+        """Create an empty file in the folder; fails if there is one of that name."""
+        self._system.create((self / name)._location, False).close()
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates under a fresh name. It is the only kind that the library ever removes."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

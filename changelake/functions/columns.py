@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changelake.functions.sql_text import identifier, quote
+
 
 def in_cents(price: str) -> Column:
     """A price as the source stores it: two decimals, halves away from zero; null if it doesn't fit.
@@ -18,14 +20,27 @@ def in_cents(price: str) -> Column:
 
 def is_live(is_deleted: str = "is_deleted") -> Column:
     """Whether a state row is no tombstone. Rows older than the flag have it null."""
-    return ~F.col(is_deleted).eqNullSafe(True)
+    return F.expr(f"{is_deleted} IS NOT TRUE")
+
+
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition holds, sorted and joined by commas; null if there are none."""
+    names = ", ".join(f"if({conditions[name]}, {quote(name)}, NULL)" for name in sorted(conditions))
+    return F.expr(f"nullif(concat_ws(',', {names}), '')")
+
+
+def differing(left: str, right: str, names: Iterable[str]) -> Column:
+    """The fields in which two struct columns differ, as :func:`names_where` lists them; null without both."""
+    both = f"{left} IS NOT NULL AND {right} IS NOT NULL"
+    differs = {name: f"NOT {left}.{identifier(name)} <=> {right}.{identifier(name)}" for name in names}
+    return F.when(F.expr(both), names_where(differs))
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, sorted and joined by commas; null if there are none."""
-    return F.nullif(F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)]), F.lit(""))
+def count_below(sorted_values: Column, length: int, probe: Column) -> Column:
+    """How many elements of a sorted array of that ``length`` are less than ``probe``, by binary search."""
 
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(sorted_values, passed + step - 1) < probe, passed + step).otherwise(passed)
 
-def differing(left: Column, right: Column, names: Sequence[str]) -> Column:
-    """The names of the fields in which two structs differ, as :func:`names_where` lists them."""
-    return names_where({name: ~left[name].eqNullSafe(right[name]) for name in names})
+    halving_steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)

@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# SQL of about this many characters compiles to the 8,000 bytes from which the JVM only interprets a method.
-_LONG_SQL = 900
-# Always true, and a lambda, which whole-stage code generation doesn't take.
-_UNFUSED = "exists(array(true), it -> it)"
+from changelake.functions.sql_text import identifier
 
+# Compressed JSON of this size keeps a core busy for about as long as a shuffle takes to start.
+_BYTES_PER_PARSING_TASK = 512 << 10
+# By default Spark reads files in splits of at least this size.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
-def with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add or replace columns given as SQL.
 
-    Spark fuses consecutive projections into one Java method. Rules over dozens of JSON members make that
-    method too large to be compiled to machine code, so a long projection is kept out of the fusion. Spark
-    then generates it as a class of small methods, which run much faster.
-    """
-    if sum(len(word) for sql in expressions.values() for word in sql.split()) > _LONG_SQL:
-        expressions = {name: f"CASE WHEN {_UNFUSED} THEN {sql} END" for name, sql in expressions.items()}
+def with_expressions(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns given as SQL."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
@@ -48,12 +43,30 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
+    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {identifier(field.name)}" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType) -> DataFrame:
-    """A few rows of counters as a DataFrame that needs no Python worker to be read."""
+def counters_frame(spark: SparkSession, rows: Sequence[Sequence[float]], schema: StructType) -> DataFrame:
+    """A few rows of numbers as a DataFrame that needs no Python worker to be read."""
     if not rows:
         return empty_frame(spark, schema)
     structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` are computed from, without running a job; huge if it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def spread_for_parsing(rows: DataFrame, stored_bytes: int | None = None) -> DataFrame:
+    """Deal out input that is too small for its files to be split over all cores. Larger input is not shuffled.
+
+    A stream doesn't know its size and has to be told its ``stored_bytes``.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes or input_bytes(rows)
+    tasks = min(cores, math.ceil(size / _BYTES_PER_PARSING_TASK))
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

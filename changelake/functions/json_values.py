@@ -1,127 +1,147 @@
-"""Strict JSON decoding and lenient reading of values, on Spark's VARIANT type.
+"""Strict JSON decoding and lenient reading of values, as SQL expression text. None of it can raise.
 
-VARIANT keeps what validation has to tell apart: an absent member is SQL NULL, a JSON null is a
-value of its own, and ``5`` is not ``"5"``. The readers take and return SQL expression text, so
-that a rule over dozens of members reaches the JVM as one expression. None of them can raise.
+Validation has to tell an absent member from a null one, and ``5`` from ``"5"``, which ``from_json`` doesn't.
+So a text is parsed once into a VARIANT *document*, and the members that matter become *values*: structs of
+
+* ``type``: string, integer (any whole number), number, boolean, null, array or object;
+* ``text``: a string's content, a number's decimal text, 1 or 0 for a boolean, and otherwise null.
+
+An *object* is a map of values by member name, so the value of an absent member is SQL NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from changelake.entities import Field
+from changelake.functions.sql_text import constant, let, named_struct, quote, quote_all
 
-OBJECT = "map<string,variant>"
+VARIANTS = "map<string,variant>"
 # An object read as this type lists its members without copying them: null unless the member is an object too.
 MEMBER_NAMES = "map<string,struct<>>"
 
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 _WHOLE_TEXT = r"r'^\s*([+-]?[0-9]+)(\.0*)?\s*\z'"
 _DECIMAL_TEXT = r"r'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z'"
 
 
-def quote(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def parse_document(json_text: str) -> str:
+    """The document of a text; null unless the text is exactly one JSON value.
 
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
+    first element of a list whose second element is the text's hash: anything after the value either breaks
+    the list or displaces the hash.
+    """
+    seal = f"xxhash64({json_text})"
+    sealed = f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))"
+    return let("sealed", sealed, f"if(try_variant_get(sealed, '$[1]', 'bigint') = {seal}, sealed, NULL)")
 
-def quote_all(texts: Iterable[str]) -> str:
-    return ", ".join(map(quote, texts))
 
+def at_path(document: str, path: str = "", as_type: str = "variant") -> str:
+    """What a document holds at ``path``, such as ``.source.table``; null if it is absent or of another shape."""
+    return f"try_variant_get({document}, '$[0]{path}', '{as_type}')"
 
-def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the column ``name``: ``text`` decoded for :func:`member`, null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of a list whose second element is the text's hash: anything after
-    the value either breaks the list or displaces the hash.
-    """
-    sealed = rows.withColumn(name, F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"))
-    intact = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
-    return sealed.withColumn(name, F.expr(f"CASE WHEN {intact} THEN {name} END"))
+def to_value(variant: str) -> str:
+    """The value of a variant."""
+    return let("member", variant, _value_of("member"))
 
 
-def member(document: str, path: str = "", as_type: str = "variant") -> str:
-    """The value at ``path`` (such as ``.source.table``) of a document; null if absent or of another shape."""
-    return f"try_variant_get({document}, '$[0]{path}', '{as_type}')"
+def to_object(variants: str) -> str:
+    """The object of a map of variants."""
+    return f"transform_values({variants}, (member_name, member) -> {_value_of('member')})"
 
 
-def with_object(rows: DataFrame, name: str, text: str, as_type: str = OBJECT) -> DataFrame:
-    """Add the column ``name``: the members of the JSON object in ``text``, null if it holds anything else."""
-    return with_document(rows, name, text).withColumn(name, F.expr(member(name, as_type=as_type)))
+def type_name(variant: str) -> str:
+    """The JSON type of a variant, in which whole numbers are numbers too."""
+    return _json_type(f"schema_of_variant({variant})")
 
 
-def record_of(names: Iterable[str]) -> str:
-    """The type that picks the named members out of an object."""
-    return "struct<" + ",".join(f"`{name}`:variant" for name in names) + ">"
+def _json_type(variant_type: str) -> str:
+    without_details = f"substring_index(substring_index({variant_type}, '<', 1), '(', 1)"
+    return f"{constant(_JSON_TYPES, 'map<string,string>')}[{without_details}]"
 
 
-def has_type(value: str, *variant_types: str) -> str:
-    """Whether the value is of one of the scalar types VOID (JSON null), BOOLEAN, BIGINT, DOUBLE or STRING."""
-    return f"schema_of_variant({value}) IN ({quote_all(variant_types)})"
+def _value_of(member: str) -> str:
+    def value(json_type: str, content: str) -> str:
+        return named_struct({"type": quote(json_type), "text": content})
 
+    as_text, as_double = f"try_cast({member} AS string)", f"try_cast({member} AS double)"
+    as_digits, as_bit = f"printf('%.0f', {as_double})", f"if({as_text} = 'true', '1', '0')"
+    without_text = named_struct({"type": _json_type("variant_type"), "text": "string(NULL)"})
+    by_type = f"""CASE
+        WHEN variant_type = 'STRING' THEN {value("string", as_text)}
+        WHEN variant_type = 'BIGINT' OR endswith(variant_type, ',0)') THEN {value("integer", as_text)}
+        WHEN variant_type = 'DOUBLE' AND {as_double} % 1 = 0 THEN {value("integer", as_digits)}
+        WHEN variant_type = 'DOUBLE' OR startswith(variant_type, 'DECIMAL') THEN {value("number", as_text)}
+        WHEN variant_type = 'BOOLEAN' THEN {value("boolean", as_bit)}
+        WHEN variant_type IS NOT NULL THEN {without_text} END"""
+    return let("variant_type", f"schema_of_variant({member})", by_type)
 
-def is_missing(value: str) -> str:
-    """Whether the member is absent or null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+
+def pick_members(document: str, names: Iterable[str]) -> str:
+    """The object of a document's named members. If the document is null or no object, all of them are absent."""
+    variants = ", ".join(f"{quote(name)}, {at_path(document, '.' + name)}" for name in names)
+    return to_object(f"map({variants})")
+
+
+def parse_object(json_text: str, names: Iterable[str]) -> str:
+    """The object of the named members in a text."""
+    return let("parsed", parse_document(json_text), pick_members("parsed", names))
 
 
-def is_number(value: str) -> str:
-    return f"schema_of_variant({value}) RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"
+def has_members(json_text: str) -> str:
+    """Whether a text is a JSON object that isn't empty."""
+    return f"(cardinality({at_path(parse_document(json_text), as_type=MEMBER_NAMES)}) > 0)"
 
 
-def type_name(value: str) -> str:
-    """The JSON type of a value: null, boolean, number, string, array or object."""
-    return f"""CASE substring_index(schema_of_variant({value}), '<', 1)
-        WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'STRING' THEN 'string'
-        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+def has_type(value: str, *json_types: str) -> str:
+    """Whether the value is of one of the types, among which may be ``absent``."""
+    return f"(coalesce({value}.type, 'absent') IN ({quote_all(json_types)}))"
+
+
+def is_missing(value: str) -> str:
+    return has_type(value, "absent", "null")
 
 
 def string(value: str) -> str:
-    """A JSON string, and nothing else: no other JSON value can be cast to binary."""
-    return f"string(try_cast({value} AS binary))"
+    """A JSON string, and nothing else."""
+    return f"if({value}.type = 'string', {value}.text, NULL)"
+
+
+def text(value: str) -> str:
+    """A JSON string as it is, or a whole number as its digits."""
+    return f"if({value}.type IN ('string', 'integer'), {value}.text, NULL)"
+
+
+def integer(value: str, sql_type: str = "bigint") -> str:
+    """A whole JSON number that fits ``sql_type``, and nothing else."""
+    return f"if({value}.type = 'integer', try_cast({value}.text AS {sql_type}), NULL)"
 
 
 def whole(value: str, sql_type: str = "bigint") -> str:
     """A whole value that fits ``sql_type``, given as a number (5, 5.0), a numeric string or a boolean."""
-    return f"""CASE
-        WHEN {has_type(value, "BIGINT", "BOOLEAN")} THEN try_cast({value} AS {sql_type})
-        WHEN NOT {has_type(value, "DOUBLE")}
-            THEN try_cast(regexp_extract(try_cast({value} AS string), {_WHOLE_TEXT}) AS {sql_type})
-        WHEN try_cast({value} AS double) % 1 = 0 THEN try_cast({value} AS {sql_type}) END"""
+    return f"try_cast(regexp_extract({value}.text, {_WHOLE_TEXT}) AS {sql_type})"
 
 
 def number(value: str) -> str:
     """A double, given as a number, a decimal number in a string or a boolean."""
-    readable = f"NOT {has_type(value, 'STRING')} OR try_cast({value} AS string) RLIKE {_DECIMAL_TEXT}"
-    return f"CASE WHEN {readable} THEN try_cast({value} AS double) END"
-
-
-def text(value: str) -> str:
-    """A JSON string as it is, or a whole number as its digits."""
-    return f"""CASE
-        WHEN {has_type(value, "STRING", "BIGINT")} OR schema_of_variant({value}) LIKE 'DECIMAL(%,0)'
-            THEN try_cast({value} AS string)
-        WHEN {has_type(value, "DOUBLE")} AND try_cast({value} AS double) % 1 = 0
-            THEN cast(try_cast({value} AS decimal(38, 0)) AS string) END"""
+    readable = f"{value}.type != 'string' OR {value}.text RLIKE {_DECIMAL_TEXT}"
+    return f"if({readable}, try_cast({value}.text AS double), NULL)"
 
 
 def read_field(image: str, field: Field) -> str:
-    """The field's typed value in a row image; null if it is absent, null or unreadable."""
+    """The field's typed value in the object of a row image; null if it is absent, null or unreadable."""
     value = f"{image}['{field.name}']"
     if field.kind == "int":
         return whole(value, "int")
     return number(value) if field.kind == "number" else text(value)
-
-
-def read_fields(image: str, fields: Iterable[Field]) -> str:
-    """A struct of the fields' typed values in a row image."""
-    return "struct(" + ", ".join(f"{read_field(image, field)} AS `{field.name}`" for field in fields) + ")"
-
-
-def absent_fields(image: str, fields: Iterable[Field]) -> str:
-    """The names of the fields that are no members of a row image."""
-    names = "".join(f", if({image}['{field.name}'] IS NULL, '{field.name}', '')" for field in fields)
-    return f"array_remove(array(''{names}), '')"

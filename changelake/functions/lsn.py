@@ -7,25 +7,24 @@ from __future__ import annotations
 
 from changelake.functions import json_values as js
 
-# A position as the database prints it: its high and low 32 bits in hex, such as 0/16B2D40.
-_HEX = r"r'(?U)^\s*([0-9A-Fa-f]{1,8})/([0-9A-Fa-f]{1,8})\s*\z'"
+# A position as the database prints it: its high 31 and low 32 bits in hex, such as 0/16B2D40.
+_HEX = r"r'(?U)^\s*([0-7]?[0-9A-Fa-f]{1,7})/([0-9A-Fa-f]{1,8})\s*\z'"
 _DECIMAL = r"r'(?U)^\s*([+-]?[0-9]+)\s*\z'"
 
 
 def from_hex(text: str) -> str:
     """The value of an ``H/L`` position; null if it is spelled otherwise or needs more than 63 bits."""
-    digits = f"concat(regexp_extract({text}, {_HEX}, 1), lpad(regexp_extract({text}, {_HEX}, 2), 8, '0'))"
-    return f"CASE WHEN {text} RLIKE {_HEX} THEN try_cast(conv({digits}, 16, 10) AS bigint) END"
+    high, low = (f"bigint(conv(regexp_extract({text}, {_HEX}, {half}), 16, 10))" for half in (1, 2))
+    return f"(shiftleft({high}, 32) + {low})"
 
 
 def decode(value: str) -> str:
     """The position in a JSON number, hex string or decimal string; 0 if missing, null if malformed."""
-    text = f"try_cast({value} AS string)"
+    decimal = f"try_cast(regexp_extract({value}.text, {_DECIMAL}) AS bigint)"
     return f"""CASE
         WHEN {js.is_missing(value)} THEN 0L
-        WHEN {js.is_number(value)} THEN {js.whole(value)}
-        WHEN contains({text}, '/') THEN {from_hex(text)}
-        ELSE try_cast(regexp_extract({text}, {_DECIMAL}) AS bigint) END"""
+        WHEN {value}.type = 'string' THEN coalesce({from_hex(f"{value}.text")}, {decimal})
+        ELSE {js.integer(value)} END"""
 
 
 def form(value: str, decoded: str) -> str:
@@ -33,6 +32,6 @@ def form(value: str, decoded: str) -> str:
     return f"""CASE
         WHEN {js.is_missing(value)} THEN 'missing'
         WHEN {decoded} IS NULL THEN 'malformed'
-        WHEN {js.is_number(value)} THEN 'number'
-        WHEN contains(try_cast({value} AS string), '/') THEN 'hex'
+        WHEN {value}.type = 'integer' THEN 'number'
+        WHEN contains({value}.text, '/') THEN 'hex'
         ELSE 'decimal' END"""

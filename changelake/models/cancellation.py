@@ -9,13 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake import schemas
 from changelake.entities import ORDERS
 from changelake.functions.clock import DAY_MS, midnight_ms
 from changelake.models import classifier
-from changelake.operators.changelog import of_entity, with_fields
-from changelake.operators.history import placed_orders
-from changelake.session import materialize, side_by_side
+from changelake.operators.changelog import distinct_changes, typed_changes
+from changelake.scratch import materialize
+from changelake.session import run_concurrently
 from changelake.store.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -35,11 +34,15 @@ FEATURES = {
 
 def labelled_orders(changelog: DataFrame, test_from: date) -> DataFrame:
     """Placed orders with their ``label``: 1 if ever cancelled, else 0 if shipped, else null as still open."""
-    label = "max(CASE upper(status) WHEN 'CANCELLED' THEN 1 WHEN 'SHIPPED' THEN 0 WHEN 'DELIVERED' THEN 0 END) AS label"
-    statuses = with_fields(of_entity(changelog, ORDERS), ORDERS, ["status"])
-    labels = statuses.groupBy(F.col("row_key").alias("order_id")).agg(F.expr(label))
-    orders = placed_orders(changelog, ["quantity", "total_price"]).join(labels, "order_id")
-    return orders.withColumn("data_split", F.when(F.col("ts_ms") < midnight_ms(test_from), "train").otherwise("test"))
+    label = "max(CASE upper(status) WHEN 'CANCELLED' THEN 1 WHEN 'SHIPPED' THEN 0 WHEN 'DELIVERED' THEN 0 END)"
+    first_insert = "min_by(struct(ts_ms, quantity, total_price), struct(cdc_lsn, ts_ms)) FILTER (WHERE op = 'c')"
+    orders = (
+        distinct_changes(typed_changes(changelog, ORDERS, ["quantity", "total_price", "status"]))
+        .groupBy(F.col("row_key").alias("order_id"))
+        .agg(F.expr(f"{first_insert} AS placed"), F.expr(f"{label} AS label"))
+    )
+    split = f"if(placed.ts_ms < {midnight_ms(test_from)}, 'train', 'test') AS data_split"
+    return orders.where("placed IS NOT NULL").selectExpr("order_id", "placed.*", "label", split)
 
 
 def train_and_score(changelog: DataFrame, test_from: date, store: Lakehouse) -> DataFrame:
@@ -55,7 +58,7 @@ def train_and_score(changelog: DataFrame, test_from: date, store: Lakehouse) ->
         path = store.new_model_path(NAME)
         quality = classifier.quality(scored.where("data_split = 'test'"), "cancel_probability")
         quality = quality.select(F.lit(NAME).alias("model"), F.lit(path).alias("path"), "*")
-        table = store.append_table("model_quality", schemas.columns(quality.schema))
-        side_by_side(store.spark, [partial(model.save, path), partial(table.append, quality)])
+        table = store.append_table("model_quality", quality.schema)
+        run_concurrently(store.spark, [partial(model.save, path), partial(table.append, quality)])
         log.info("saved the model to %s and its quality on the test orders to %s", path, table.folder.path)
     return scored.select("order_id", "data_split", "label", "cancel_probability")

@@ -10,7 +10,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.skew import Timelines, sum_before
+from changelake.operators.skew import materialize_if_large
+from changelake.operators.timelines import Timelines, sum_before
 
 # The penalty weighs as much as this many examples, so it steadies a small sample and fades on a large one.
 _PRIOR_EXAMPLES = 1.0
@@ -29,7 +30,7 @@ def fit(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel | Non
     stages = [
         SQLTransformer(statement=f"SELECT *, {computed} FROM __THIS__"),
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=_PRIOR_EXAMPLES / count, standardization=False, family="binomial", maxIter=30, tol=1e-4),
+        LogisticRegression(regParam=_PRIOR_EXAMPLES / count, standardization=False, maxIter=30, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
 
@@ -50,10 +51,12 @@ def quality(scored: DataFrame, score: str) -> DataFrame:
         .groupBy(F.col(score).alias("score"))
         .agg(F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"))
     )
-    ranked = Timelines.of(levels, [], ["score"]).scan(negatives_below=sum_before(F.col("negatives"))).rows
+    ranked = Timelines.of(materialize_if_large(levels), [], ["score"]).scan(beaten=sum_before("negatives")).rows
+    squared_error = "sum(positives * pow(1 - score, 2) + negatives * pow(score, 2))"
+    pairs_in_order = "sum(positives * (beaten + negatives / 2))"
     return ranked.selectExpr(
         "coalesce(sum(positives + negatives), 0) AS examples",
         "coalesce(sum(positives), 0) AS positives",
-        "try_divide(sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)), sum(positives + negatives)) AS brier_score",
-        "try_divide(sum(positives * (negatives_below + negatives / 2)), double(sum(positives)) * sum(negatives)) AS roc_auc",
+        f"try_divide({squared_error}, sum(positives + negatives)) AS brier_score",
+        f"try_divide({pairs_in_order}, double(sum(positives)) * sum(negatives)) AS roc_auc",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.clock import day_number, day_number_of_ms
 from changelake.operators.history import placed_orders
-from changelake.session import materialize
+from changelake.scratch import materialize
 
 WEEK = 7
 
@@ -50,7 +50,7 @@ def forecast_week(changelog: DataFrame, first_day: date, last_day: date) -> Data
         (F.sum(F.when(is_learned, F.col("units"))) / len(learned)).alias("level"),
         F.array(*[F.expr(f"sum(if(day = {day}, units, 0))") for day in coming]).alias("actual"),
     )
-    days = products.where("level IS NOT NULL").select("product_id", "level", F.posexplode("actual").alias("ahead", "actual_units"))
+    days = products.where("level IS NOT NULL").selectExpr("*", "posexplode(actual) AS (ahead, actual_units)")
     return days.select(
         "product_id",
         F.date_from_unix_date(F.col("ahead") + coming.start).alias("forecast_date"),

@@ -17,27 +17,26 @@ MAD_TO_SIGMA = 1.4826
 ANOMALY_SCORE = 3.5
 
 
-def normal_lag(readings: DataFrame, at_most: int) -> DataFrame:
+def normal_lag(readings: DataFrame) -> DataFrame:
     """Per slot, the median ``baseline`` of ``x`` and its median absolute deviation, ``spread``."""
     slot = ["slot_name"]
-    baselines = exact_percentiles(readings, slot, F.col("x"), {"baseline": 0.5}, at_most).select(*slot, "baseline")
-    centred = lookup_join(readings, baselines, slot, at_most)
-    spreads = exact_percentiles(centred, [*slot, "baseline"], F.expr("abs(x - baseline)"), {"spread": 0.5}, at_most)
+    baselines = exact_percentiles(readings, slot, "x", {"baseline": 0.5}).select(*slot, "baseline")
+    centred = lookup_join(readings, baselines, slot)
+    spreads = exact_percentiles(centred, [*slot, "baseline"], "abs(x - baseline)", {"spread": 0.5})
     return spreads.select(*slot, "baseline", "spread")
 
 
 def train_and_score(samples: DataFrame, score_from: date) -> DataFrame:
     """Learn from the readings before ``score_from`` and score the others."""
-    at_most = samples.count()
     is_earlier = F.col("sampled_at") < F.timestamp_millis(F.lit(midnight_ms(score_from)))
 
     def readings(rows: DataFrame) -> DataFrame:
         lags = with_known_lag(rows).selectExpr("sample_id", "slot_name", "greatest(lag_bytes, 0) AS lag_bytes")
-        return materialize_if_large(lags.withColumn("x", F.log1p("lag_bytes")), at_most)
+        return materialize_if_large(lags.withColumn("x", F.log1p("lag_bytes")))
 
-    normal = normal_lag(readings(samples.where(is_earlier)), at_most)
+    normal = normal_lag(readings(samples.where(is_earlier)))
     score = f"try_divide(x - baseline, {MAD_TO_SIGMA}D * spread)"
-    return lookup_join(readings(samples.where(~is_earlier)), normal, ["slot_name"], at_most).selectExpr(
+    return lookup_join(readings(samples.where(~is_earlier)), normal, ["slot_name"]).selectExpr(
         "sample_id",
         "slot_name",
         "lag_bytes",

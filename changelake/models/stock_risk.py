@@ -11,8 +11,8 @@ from changelake.entities import INVENTORY
 from changelake.functions.clock import DAY_MS, midnight_ms
 from changelake.models import classifier
 from changelake.operators.changelog import POSITION, distinct_changes, typed_changes
-from changelake.operators.gold import REORDER_THRESHOLD
-from changelake.session import materialize
+from changelake.operators.stock import REORDER_THRESHOLD
+from changelake.scratch import materialize
 
 _WEEK_MS = 7 * DAY_MS
 
@@ -29,7 +29,8 @@ def weekly_candidates(changelog: DataFrame, cut_off: date, weeks: int, threshold
 
     Each has what was known at that time, and as ``label`` whether it fell below the threshold in the next week.
     """
-    changes = typed_changes(changelog.where(F.col("ts_ms") < midnight_ms(cut_off) + _WEEK_MS), INVENTORY, ["available_stock"])
+    until_label = changelog.where(F.col("ts_ms") < midnight_ms(cut_off) + _WEEK_MS)
+    changes = typed_changes(until_label, INVENTORY, ["available_stock"])
     # All that is older than the first example counts as one week, so an item has a bounded number of rows.
     week = F.greatest(F.floor((F.col("ts_ms") - midnight_ms(cut_off)) / _WEEK_MS), F.lit(-weeks - 1))
     stock = F.when(F.col("op") != "d", F.col("available_stock"))

@@ -7,13 +7,16 @@ that share one, such as cut-off and binary messages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES
+from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
+from changelake.functions.frames import with_expressions
+from changelake.functions.sql_text import quote_all
 from changelake.operators.envelopes import in_body, parse_messages
 from changelake.operators.quarantine import UNREADABLE_LINE, read_lines
 
@@ -28,42 +31,42 @@ _MASKS = (
     (r"\s+", " "),
 )
 
+# A few words on the form of a parsed message.
+_PAYLOAD_SHAPE = rf"""CASE
+    WHEN msg_value IS NULL THEN 'no payload'
+    WHEN cardinality(added_columns) > 0 THEN concat('envelope with added columns: ', array_join(added_columns, ', '))
+    WHEN members IS NOT NULL THEN 'envelope'
+    WHEN document IS NOT NULL THEN concat('JSON ', {js.to_value(in_body(""))}.type)
+    WHEN msg_value NOT RLIKE r'\S' THEN 'blank text'
+    WHEN msg_value RLIKE r'[\x00-\x08�]' THEN 'binary data'
+    WHEN msg_value NOT RLIKE r'^\s*[\[{{]' THEN 'plain text'
+    WHEN regexp_count(msg_value, r'[{{]') > regexp_count(msg_value, r'[}}]') THEN 'cut-off JSON'
+    ELSE 'malformed JSON' END"""
+
 
 def error_template(message: Column) -> Column:
     return F.trim(reduce(lambda text, mask: F.regexp_replace(text, *mask), _MASKS, message))
 
 
-def _payload_shape() -> str:
-    """SQL for a few words on the form of a parsed message."""
-    declared = js.quote_all(name for entity in ENTITIES for name in entity.field_names)
-    added = f"sort_array(array_except(map_keys(after), array({declared})))"
-    return rf"""CASE
-        WHEN msg_value IS NULL THEN 'no payload'
-        WHEN cardinality({added}) > 0 THEN concat('envelope with added columns: ', array_join({added}, ', '))
-        WHEN members IS NOT NULL THEN 'envelope'
-        WHEN document IS NOT NULL THEN concat('JSON ', {js.type_name(in_body(""))})
-        WHEN msg_value NOT RLIKE r'\S' THEN 'blank text'
-        WHEN msg_value RLIKE r'[\x00-\x08�]' THEN 'binary data'
-        WHEN msg_value NOT RLIKE r'^\s*[\[{{]' THEN 'plain text'
-        WHEN regexp_count(msg_value, r'[{{]') > regexp_count(msg_value, r'[}}]') THEN 'cut-off JSON'
-        ELSE 'malformed JSON' END"""
-
-
-def cause_groups(lines: DataFrame) -> DataFrame:
+def cause_groups(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per cause, the most frequent first: its size, its time span and an example to start from.
 
     ``cause_id`` depends only on the cause, so it can be tracked from one run to the next.
     """
-    entries = parse_messages(read_lines(lines).withColumnRenamed("raw_payload", "msg_value")).select(
-        F.when(F.col("readable"), F.col("error_type")).otherwise(UNREADABLE_LINE).alias("error_type"),
+    entries = read_lines(lines, ["event_id", "raw_payload", "error_type", "error_message", "quarantined_at"])
+    declared = quote_all(name for entity in entities for name in entity.field_names)
+    added = f"sort_array(array_except(map_keys({in_body('.after', js.MEMBER_NAMES)}), array({declared})))"
+    parsed = parse_messages(entries.withColumnRenamed("raw_payload", "msg_value"))
+    described = with_expressions(parsed, added_columns=added).select(
+        F.expr(f"if(readable, error_type, '{UNREADABLE_LINE}') AS error_type"),
         error_template(F.col("error_message")).alias("error_template"),
-        F.expr(_payload_shape()).alias("payload_shape"),
+        F.expr(_PAYLOAD_SHAPE).alias("payload_shape"),
         F.col("quarantined_at").try_cast("timestamp").alias("seen_at"),
         "line_id",
         "event_id",
     )
     cause = ["error_type", "error_template", "payload_shape"]
-    groups = entries.groupBy(cause).agg(
+    groups = described.groupBy(cause).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("event_id").alias("distinct_events"),
         F.min("seen_at").alias("first_seen_at"),

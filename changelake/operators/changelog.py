@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,100 +12,108 @@ from changelake.entities import Entity
 from changelake.functions import json_values as js
 from changelake.functions.clock import utc_day
 from changelake.functions.frames import with_expressions
-from changelake.operators.envelopes import source_json
-from changelake.operators.skew import Timelines, following
+from changelake.functions.sql_text import identifier, named_struct, quote_all
+from changelake.operators.envelopes import OBJECT_MEMBERS, source_json
+from changelake.operators.timelines import Timelines, following
 
 # Where a change stands in its row's history. The log position outranks the clock.
 POSITION = ("cdc_lsn", "ts_ms")
 LOG_ARRIVAL = ("ingested_at", "event_id")
 
-_KEPT_MEMBERS = ("before", "after", "transaction")
 _COUNTERS = {"partition_no": "int", "offset_no": "bigint", "ts_ms": "bigint", "cdc_lsn": "bigint", "tx_id": "bigint"}
 
 
 def with_bronze_columns(classified: DataFrame) -> DataFrame:
     """Add the columns that Bronze keeps of an accepted message. The broker's timestamp is the ingest time."""
-    members = ",".join(f"{name}:string" for name in _KEPT_MEMBERS)
-    # Copying the members out of the raw text is several times cheaper than printing the decoded values.
-    rows = with_expressions(
-        classified,
-        texts=f"CASE WHEN reason IS NULL THEN from_json(msg_value, 'struct<{members},payload:struct<{members}>>') END",
-    )
+    members = ",".join(f"{name}:string" for name in OBJECT_MEMBERS)
+    # Copying the members out of the raw text is several times cheaper than printing the parsed document.
+    texts = f"from_json(msg_value, 'struct<{members},payload:struct<{members}>>')"
+    rows = with_expressions(classified, texts=f"CASE WHEN reason IS NULL THEN {texts} END")
+    copied = {name: f"if(wrapped, texts.payload.{name}, texts.{name})" for name in OBJECT_MEMBERS}
     rows = with_expressions(
         rows,
-        **{f"{name}_json": f"nullif(if(wrapped, texts.payload.{name}, texts.{name}), '{{}}')" for name in _KEPT_MEMBERS},
+        **{f"{name}_json": f"nullif({text}, '{{}}')" for name, text in copied.items()},
         source_json=f"CASE WHEN reason IS NULL THEN {source_json()} END",
         source_topic="topic",
         ingested_at="broker_ts",
     )
-    return stamp_bronze(rows.drop("texts"))
+    return stamp_bronze(rows)
 
 
 def stamp_bronze(records: DataFrame) -> DataFrame:
     """Complete records for Bronze: ingest time and day, unknown counters as 0, nested members as JSON text."""
     types = {field.name: field.dataType for field in records.schema}
 
-    def given_or(name: str, sql_type: str, default: Column) -> Column:
-        return F.coalesce(F.col(name).cast(sql_type), default) if name in types else default
+    def given(name: str, sql_type: str) -> str:
+        return f"cast({name if name in types else 'NULL'} AS {sql_type})"
 
-    counters = {name: given_or(name, sql_type, F.lit(0)) for name, sql_type in _COUNTERS.items() if name in types}
-    nested = {name: F.to_json(name) for name in types if name.endswith("_json") and types[name] != StringType()}
-    stamped = records.withColumns(
-        {**counters, **nested, "ingested_at": given_or("ingested_at", "timestamp", F.current_timestamp())}
+    nested = [name for name in types if name.endswith("_json") and types[name] != StringType()]
+    stamped = with_expressions(
+        records,
+        **{name: f"coalesce({given(name, sql_type)}, 0)" for name, sql_type in _COUNTERS.items() if name in types},
+        **{name: f"to_json({identifier(name)}, map('ignoreNullFields', 'false'))" for name in nested},
+        ingested_at=f"coalesce({given('ingested_at', 'timestamp')}, current_timestamp())",
     )
-    return stamped.withColumn("partition_date", given_or("partition_date", "date", utc_day("ingested_at")))
+    day = F.coalesce(F.expr(given("partition_date", "date")), utc_day("ingested_at"))
+    return stamped.withColumn("partition_date", day)
 
 
 def of_entity(log: DataFrame, *entities: Entity) -> DataFrame:
-    return log.where(F.col("entity").isin([entity.name for entity in entities]))
+    return log.where(f"entity IN ({quote_all(entity.name for entity in entities)})")
 
 
-def with_fields(
-    log: DataFrame, entity: Entity, names: Sequence[str] | None = None, image: str = "after_json"
-) -> DataFrame:
-    """Add typed columns for some or all of the entity's fields, read from a column of JSON row images."""
-    readers = {name: js.read_field("_image", entity.field(name)) for name in names or entity.field_names}
-    return with_expressions(js.with_object(log, "_image", image), **readers).drop("_image")
+def with_fields(log: DataFrame, entity: Entity, names: Sequence[str]) -> DataFrame:
+    """Add typed columns for some of the entity's fields, read from ``after_json``."""
+    rows = with_expressions(log, _after=js.parse_object("after_json", names))
+    readers = {name: js.read_field("_after", entity.field(name)) for name in names}
+    return with_expressions(rows, **readers).drop("_after")
 
 
 def typed_changes(log: DataFrame, entity: Entity, names: Sequence[str]) -> DataFrame:
     """An entity's changes with some fields of ``after_json`` decoded, so that no JSON text is shuffled."""
-    return with_fields(of_entity(log, entity), entity, names).select("row_key", "op", *POSITION, *LOG_ARRIVAL, *names)
-
-
-def changes_of(log: DataFrame, entity: Entity, arrival: Column | None = None) -> DataFrame:
-    """An entity's Bronze rows as change records; ``absent`` names the fields that an image leaves alone."""
-    rows = js.with_object(of_entity(log, entity), "deleted_row", "if(op = 'd', before_json, NULL)")
-    rows = js.with_object(rows, "after", "after_json")
-    rows = with_expressions(rows, image="if(cardinality(deleted_row) > 0, deleted_row, after)")
-    declared = f"array({js.quote_all(field.name for field in entity.value_fields)})"
-    return rows.select(
-        F.col("row_key").try_cast(entity.field(entity.key).data_type).alias(entity.key),
-        *[F.expr(js.read_field("image", field)).alias(field.name) for field in entity.value_fields],
-        F.expr(f"if(image IS NULL, {declared}, array_except({declared}, map_keys(image)))").alias("absent"),
-        "op",
-        *POSITION,
-        (F.struct(*LOG_ARRIVAL) if arrival is None else arrival).alias("arrival"),
-    )
+    rows = with_fields(of_entity(log, entity), entity, names)
+    return rows.selectExpr("row_key", "op", *POSITION, *LOG_ARRIVAL, *map(identifier, names))
+
+
+def image_values(entity: Entity) -> str:
+    """SQL for a struct of the typed values in ``image``, in which ``absent`` names the fields that it leaves alone."""
+    values = {field.name: js.read_field("image", field) for field in entity.value_fields}
+    declared = f"cast(array({quote_all(entity.value_names)}) AS array<string>)"
+    return named_struct({**values, "absent": f"filter({declared}, name -> image[name] IS NULL)"})
+
+
+def change_records(rows: DataFrame, entity: Entity, values: str, arrival: str) -> DataFrame:
+    """Bronze rows with a column of their :func:`image_values`, in the form that the merges take."""
+    key = f"try_cast(row_key AS {entity.key_field.data_type.simpleString()}) AS {identifier(entity.key)}"
+    return rows.selectExpr(key, f"{values}.*", "op", *POSITION, f"{arrival} AS arrival")
+
+
+def logged_changes(log: DataFrame, entity: Entity) -> DataFrame:
+    """The change records of an entity's Bronze rows."""
+    image_json = f"if(op = 'd' AND {js.has_members('before_json')}, before_json, after_json)"
+    rows = with_expressions(of_entity(log, entity), image_json=image_json)
+    rows = with_expressions(rows, image=js.parse_object("image_json", entity.value_names or [entity.key]))
+    rows = with_expressions(rows, image_values=image_values(entity))
+    return change_records(rows, entity, "image_values", f"struct({', '.join(LOG_ARRIVAL)})")
 
 
-def _one_row_per(log: DataFrame, keys: Sequence[str], pick, order: Column) -> DataFrame:
-    rest = F.struct(*[name for name in log.columns if name not in keys])
-    return log.groupBy(*keys).agg(pick(rest, order).alias("rest")).select(*keys, "rest.*").select(log.columns)
+def _one_row_per(log: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+    rest = F.struct([name for name in log.columns if name not in keys])
+    return log.groupBy(*keys).agg(pick(rest).alias("rest")).select(*keys, "rest.*").select(log.columns)
 
 
 def first_deliveries(log: DataFrame) -> DataFrame:
     """Each message once, as it was first appended."""
-    return _one_row_per(log, ["event_id"], F.min_by, F.col("ingested_at"))
+    return _one_row_per(log, ["event_id"], lambda row: F.min_by(row, "ingested_at"))
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
     """One row per key and position of one entity's log: the last to arrive."""
-    return _one_row_per(log, ["row_key", *POSITION], F.max_by, F.struct(*LOG_ARRIVAL))
+    return _one_row_per(log, ["row_key", *POSITION], lambda row: F.max_by(row, F.struct(*LOG_ARRIVAL)))
 
 
 def change_timelines(log: DataFrame, keys: Sequence[str] = ("row_key",)) -> Timelines:
     """The distinct changes of each key in position order. Repeats drop out in the shuffle that orders them."""
-    position = F.struct(*POSITION)
+    position = f"struct({', '.join(POSITION)})"
     timelines = Timelines.of(log, keys, [*POSITION, *LOG_ARRIVAL]).scan(next_position=following(position))
-    return timelines.where(~F.col("next_position").eqNullSafe(position))
+    return timelines.where(f"NOT next_position <=> {position}")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from changelake.entities import ENTITIES, Entity, Field
+from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.sql_text import case_of, constant, identifier, quote, quote_all
 from changelake.operators.envelopes import check_envelopes, parse_messages
 
 ENVELOPE_VALIDATION_ERROR = "ENVELOPE_VALIDATION_ERROR"
@@ -18,11 +20,30 @@ SCHEMA_CONTRACT_VIOLATION = "SCHEMA_CONTRACT_VIOLATION"
 
 UNKNOWN = "unknown"
 
+# The declarations of an entity's fields by name, as Spark sees them.
+_DECLARATIONS = """map<string, struct<
+    kind: string, required: boolean, nullable: boolean, non_empty: boolean,
+    above: double, at_least: double, one_of: array<string>>>"""
+
+# The first rule of a declared `field` that the `given` value breaks. One expression serves all fields of all
+# entities, so the plan doesn't grow with their number.
+_BROKEN_RULE = f"""CASE
+    WHEN given IS NULL THEN if(field.required, 'missing', NULL)
+    WHEN given.type = 'null' THEN if(field.nullable, NULL, 'not_null')
+    WHEN CASE field.kind
+        WHEN 'text' THEN given.type != 'string'
+        WHEN 'time' THEN given.type NOT IN ('string', 'integer', 'number')
+        WHEN 'int' THEN {js.whole("given", "int")} IS NULL
+        ELSE {js.number("given")} IS NULL END THEN concat(field.kind, '_type')
+    WHEN field.non_empty AND given.text = '' THEN 'non_empty'
+    WHEN field.above >= {js.number("given")} THEN 'greater_than'
+    WHEN field.at_least > {js.number("given")} THEN 'greater_than_equal'
+    WHEN NOT array_contains(field.one_of, upper(given.text)) THEN 'one_of' END"""
+
 
 def by_entity(entities: Sequence[Entity], expression: Callable[[Entity], str]) -> str:
     """SQL that picks each row's expression by its ``entity``."""
-    branches = " ".join(f"WHEN '{entity.name}' THEN {expression(entity)}" for entity in entities)
-    return f"CASE entity {branches} END"
+    return case_of("entity", {entity.name: expression(entity) for entity in entities})
 
 
 def entity_of_topic(entities: Sequence[Entity]) -> str:
@@ -43,96 +64,52 @@ def route(checked: DataFrame, entities: Sequence[Entity] = ENTITIES, source_deci
         source_entity=f"if(source_table != '', lower(source_table), '{UNKNOWN}')",
     )
     conflict = "false" if source_decides else f"topic_entity NOT IN (source_entity, '{UNKNOWN}')"
-    rows = with_expressions(
-        rows,
-        route_error=f"""CASE WHEN source_entity != '{UNKNOWN}' THEN if({conflict}, '{TOPIC_SOURCE_MISMATCH}', NULL)
-                             WHEN topic_entity = '{UNKNOWN}' THEN '{UNKNOWN_ENTITY_TYPE}' END""",
-    )
-    routable = "coalesce(parse_error, failed_rule, route_error) IS NULL"
-    return with_expressions(
-        rows, entity=f"CASE WHEN {routable} THEN if(source_entity = '{UNKNOWN}', topic_entity, source_entity) END"
-    )
-
-
-def typed_row(entity: Entity) -> str:
-    """The name of the struct column that holds the typed fields of an entity's images."""
-    return f"{entity.name}_fields"
-
-
-def _finding(field: str, rule: str) -> str:
-    return f"named_struct('field', {field}, 'rule', '{rule}')"
-
-
-_NO_FINDING = _finding("''", "")
-
-
-def _field_finding(entity: Entity, field: Field) -> str:
-    """SQL for the first rule that the image's member breaks."""
-    value, typed = f"image['{field.name}']", f"{typed_row(entity)}.`{field.name}`"
-    well_typed = {
-        "text": js.has_type(value, "STRING"),
-        "time": f"{js.has_type(value, 'STRING')} OR {js.is_number(value)}",
-    }.get(field.kind, f"{typed} IS NOT NULL")
-    limits = {}
-    if field.non_empty:
-        limits["non_empty"] = f"{typed} != ''"
-    if field.above is not None:
-        limits["greater_than"] = f"{typed} > {float(field.above)}D"
-    if field.at_least is not None:
-        limits["greater_than_equal"] = f"{typed} >= {float(field.at_least)}D"
-    if field.one_of:
-        limits["one_of"] = f"upper({typed}) IN ({js.quote_all(map(str.upper, field.one_of))})"
-
-    def broken(rule: str, applies: bool = True) -> str:
-        return _finding(js.quote(field.name), rule) if applies else _NO_FINDING
-
-    return f"""CASE
-        WHEN ({well_typed}) IS NOT TRUE THEN CASE
-            WHEN {value} IS NULL THEN {broken("missing", field.required)}
-            WHEN is_variant_null({value}) THEN {broken("not_null", not field.nullable)}
-            ELSE {broken(f"{field.kind}_type")} END
-        {" ".join(f"WHEN NOT ({holds}) THEN {broken(rule)}" for rule, holds in limits.items())}
-        ELSE {_NO_FINDING} END"""
-
-
-def _findings(entity: Entity, allow_extra: bool) -> str:
-    findings = f"array({', '.join(_field_finding(entity, field) for field in entity.fields)})"
-    if not allow_extra:
-        undeclared = f"filter(map_keys(image), name -> name NOT IN ({js.quote_all(entity.field_names)}))"
-        findings = f"concat({findings}, transform({undeclared}, name -> {_finding('name', 'extra_forbidden')}))"
-    of_delete = f"if(image['{entity.key}'] IS NULL, {_finding(js.quote(entity.key), 'missing')}, {_NO_FINDING})"
-    return f"if(op = 'd', array({of_delete}), {findings})"
+    route_error = f"""CASE
+        WHEN source_entity != '{UNKNOWN}' THEN if({conflict}, '{TOPIC_SOURCE_MISMATCH}', NULL)
+        WHEN topic_entity = '{UNKNOWN}' THEN '{UNKNOWN_ENTITY_TYPE}' END"""
+    entity = f"""CASE WHEN coalesce(parse_error, failed_rule, {route_error}) IS NULL
+        THEN if(source_entity = '{UNKNOWN}', topic_entity, source_entity) END"""
+    return with_expressions(rows, route_error=route_error, entity=entity)
+
+
+def _declarations(entity: Entity) -> str:
+    fields = {
+        field.name: asdict(field) | {"one_of": [text.upper() for text in field.one_of] or None}
+        for field in entity.fields
+    }
+    return constant(fields, _DECLARATIONS)
 
 
 def check_images(routed: DataFrame, entities: Sequence[Entity] = ENTITIES, allow_extra: bool = False) -> DataFrame:
-    """Read each routed image into its :func:`typed_row`, and list its ``violations`` as (field, rule) by name.
+    """Add each routed image's ``row_key`` and its ``violations``: the broken rule by member name.
 
     A delete has to name its key and nothing more. ``allow_extra`` ignores members that are no field.
     """
-    typed = {
-        typed_row(entity): f"CASE WHEN entity = '{entity.name}' THEN {js.read_fields('image', entity.fields)} END"
-        for entity in entities
-    }
-    findings = by_entity(entities, lambda entity: _findings(entity, allow_extra))
-    rows = with_expressions(routed, **typed)
-    return with_expressions(rows, violations=f"sort_array(array_remove({findings}, {_NO_FINDING}))")
+    of_extra = "NULL" if allow_extra else "'extra_forbidden'"
+    of_row = f"""map_zip_with(image, {by_entity(entities, _declarations)},
+        (name, given, field) -> if(field IS NULL, {of_extra}, {_BROKEN_RULE}))"""
+    key = by_entity(entities, lambda entity: quote(entity.key))
+    of_delete = f"map({key}, if(image[{key}] IS NULL, 'missing', NULL))"
+    findings = f"CASE WHEN entity IS NOT NULL THEN if(op = 'd', {of_delete}, {of_row}) END"
+    return with_expressions(
+        routed,
+        violations=f"map_filter({findings}, (name, rule) -> rule IS NOT NULL)",
+        row_key=by_entity(entities, lambda entity: f"string({js.read_field('image', entity.key_field)})"),
+    )
 
 
 def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: bool = False) -> DataFrame:
-    """Run all checks on parsed messages. Adds ``row_key`` and ``reason``, the first stage that failed.
+    """Run all checks on parsed messages. Adds ``reason``, which names the first stage that failed.
 
     ``relaxed`` lets added columns and wrong topics pass.
     """
-    rows = route(check_envelopes(parsed, entities), entities, source_decides=relaxed)
-    return with_expressions(
-        check_images(rows, entities, allow_extra=relaxed),
-        reason=f"""coalesce(
-            parse_error,
-            if(failed_rule IS NULL, NULL, '{ENVELOPE_VALIDATION_ERROR}'),
-            route_error,
-            if(cardinality(violations) > 0, '{SCHEMA_CONTRACT_VIOLATION}', NULL))""",
-        row_key=by_entity(entities, lambda entity: f"string({typed_row(entity)}.`{entity.key}`)"),
-    )
+    routed = route(check_envelopes(parsed, entities), entities, source_decides=relaxed)
+    reason = f"""coalesce(
+        parse_error,
+        if(failed_rule IS NULL, NULL, '{ENVELOPE_VALIDATION_ERROR}'),
+        route_error,
+        if(cardinality(violations) > 0, '{SCHEMA_CONTRACT_VIOLATION}', NULL))"""
+    return with_expressions(check_images(routed, entities, allow_extra=relaxed), reason=reason)
 
 
 def classify(messages: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: bool = False) -> DataFrame:
@@ -164,18 +141,16 @@ def flatten(accepted_messages: DataFrame, entities: Sequence[Entity] = ENTITIES)
 
     ``present_fields`` tells a field that the image left out from one that it set to null.
     """
-    names = dict.fromkeys(field.name for entity in entities for field in entity.value_fields)
-
-    def column(name: str) -> str:
-        owners = [entity for entity in entities if name in entity.field_names and name != entity.key]
-        return f"{by_entity(owners, lambda entity: f'{typed_row(entity)}.`{name}`')} AS `{name}`"
-
-    declared = by_entity(entities, lambda entity: f"array({js.quote_all(sorted(entity.field_names))})")
+    readers: dict[str, dict[str, str]] = {}
+    for entity in entities:
+        for field in entity.value_fields:
+            readers.setdefault(field.name, {})[entity.name] = js.read_field("image", field)
+    declared = by_entity(entities, lambda entity: f"array({quote_all(sorted(entity.field_names))})")
     return accepted_messages.selectExpr(
         "event_id",
         "entity",
         "row_key",
-        *map(column, names),
+        *[f"{case_of('entity', by_owner)} AS {identifier(name)}" for name, by_owner in readers.items()],
         "op",
         "cdc_lsn",
         "ts_ms",

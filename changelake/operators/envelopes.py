@@ -11,21 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changelake.entities import ENTITIES, Entity
-from changelake.functions import lsn
 from changelake.functions import json_values as js
-from changelake.functions.frames import with_expressions
+from changelake.functions import lsn
+from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.sql_text import named_struct, quote_all
 
 JSON_DECODE_ERROR = "JSON_DECODE_ERROR"
 INVALID_PAYLOAD_STRUCTURE = "INVALID_PAYLOAD_STRUCTURE"
 
-# The envelope format: its members, its operations (snapshot read, insert, update, delete) and its source block.
+# The envelope format: its members, its operations (snapshot read, insert, update, delete), the text members
+# of its source block, and the defaults of two source members.
 ENVELOPE_MEMBERS = ("before", "after", "source", "op", "ts_ms", "transaction")
+OBJECT_MEMBERS = ("before", "after", "transaction")
 OPERATIONS = ("r", "c", "u", "d")
-SOURCE_MEMBERS = (
-    "version", "connector", "name", "ts_ms", "snapshot", "db", "schema", "table", "txId", "lsn", "sequence",
-)
-_SOURCE_TEXTS = ("version", "connector", "name", "db", "schema", "table", "sequence")
-_SOURCE_DEFAULTS = {"connector": "postgresql", "snapshot": "false"}
+SOURCE_TEXTS = ("version", "connector", "name", "db", "schema", "table", "sequence")
+DEFAULT_CONNECTOR = "postgresql"
+DEFAULT_SNAPSHOT = "false"
 
 ADDRESS = ("topic", "partition_no", "offset_no")
 ARRIVAL_ORDER = ("broker_ts", *ADDRESS)
@@ -35,124 +36,133 @@ def with_event_id(messages: DataFrame) -> DataFrame:
     """Name each message by its address, unless it has a name. A missing partition or offset counts as 0."""
     if "event_id" in messages.columns:
         return messages
-    return with_expressions(
-        messages, event_id="concat_ws(':', topic, coalesce(partition_no, 0), coalesce(offset_no, 0))"
-    )
+    event_id = "concat_ws(':', topic, coalesce(partition_no, 0), coalesce(offset_no, 0))"
+    return with_expressions(messages, event_id=event_id)
 
 
 def in_body(path: str, as_type: str = "variant") -> str:
-    """SQL for the value at ``path`` of a parsed message's envelope."""
-    return f"if(wrapped, {js.member('document', '.payload' + path, as_type)}, {js.member('document', path, as_type)})"
+    """SQL for what a parsed message's envelope holds at ``path``."""
+    in_payload, at_top = js.at_path("document", f".payload{path}", as_type), js.at_path("document", path, as_type)
+    return f"if(wrapped, {in_payload}, {at_top})"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Decode ``msg_value`` and unwrap the envelope, which is either the value or its member ``payload``.
+    """Decode ``msg_value`` and find the envelope, which is either the value or its member ``payload``.
 
-    Adds ``event_id``, ``wrapped``, ``parse_error`` and the envelope's ``members``, ``source`` and ``after``,
-    each of them null unless it is an object.
+    Adds ``event_id``, ``wrapped``, ``parse_error``, the ``document`` that :func:`in_body` reads, and the names
+    of the envelope's ``members``, null unless it is an object.
     """
-    rows = js.with_document(with_event_id(messages), "document", "msg_value")
-    rows = with_expressions(rows, members=js.member("document", as_type=js.MEMBER_NAMES))
-    rows = with_expressions(rows, wrapped="coalesce(map_contains_key(members, 'payload'), false)")
-    rows = with_expressions(
-        rows,
-        members=f"if(wrapped, {js.member('document', '.payload', js.MEMBER_NAMES)}, members)",
-        source=in_body(".source", js.record_of(SOURCE_MEMBERS)),
-        after=in_body(".after", js.OBJECT),
-    )
-    return with_expressions(
-        rows,
-        parse_error=f"""CASE WHEN document IS NULL THEN '{JSON_DECODE_ERROR}'
-                             WHEN members IS NULL THEN '{INVALID_PAYLOAD_STRUCTURE}' END""",
-    )
-
-
-def _time_or_clock(value: str) -> str:
-    return f"if({value} IS NULL, unix_millis(broker_ts), {js.whole(value)})"
+    rows = with_expressions(with_event_id(messages), document=js.parse_document("msg_value"))
+    top_members = js.at_path("document", as_type=js.MEMBER_NAMES)
+    rows = with_expressions(rows, wrapped=f"map_contains_key({top_members}, 'payload') IS TRUE")
+    rows = with_expressions(rows, members=in_body("", js.MEMBER_NAMES))
+    parse_error = f"""CASE
+        WHEN document IS NULL THEN '{JSON_DECODE_ERROR}'
+        WHEN members IS NULL THEN '{INVALID_PAYLOAD_STRUCTURE}' END"""
+    return with_expressions(rows, parse_error=parse_error)
 
 
 def check_envelopes(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Read the envelope's members and name the first rule that it breaks as ``failed_rule``.
 
-    Adds ``op``, ``ts_ms``, ``source_ts_ms``, ``source_table``, ``tx_id``, ``cdc_lsn``, and the row ``image``
-    that counts with its ``image_side``. The broker's timestamp stands in for a time that is absent.
+    Adds ``op``, ``ts_ms``, the object ``source`` with its ``source_ts_ms``, ``source_table``, ``tx_id`` and
+    ``cdc_lsn``, and the row ``image`` that counts with its ``image_side``. The broker's timestamp stands in
+    for a time that is absent.
     """
-    rows = with_expressions(parsed, op_value=in_body(".op"), ts_value=in_body(".ts_ms"))
+    has_deleted_row = f"{in_body('.op', 'string')} = 'd' AND cardinality({in_body('.before', js.MEMBER_NAMES)}) > 0"
     rows = with_expressions(
-        rows,
-        op=js.string("op_value"),
-        ts_ms=_time_or_clock("ts_value"),
-        source_ts_ms=_time_or_clock("source.ts_ms"),
-        source_table=js.string("source.table"),
-        tx_id=js.whole("source.txId"),
-        cdc_lsn=lsn.decode("source.lsn"),
+        parsed,
+        op=in_body(".op", "string"),
+        ts_value=js.to_value(in_body(".ts_ms")),
+        source=js.to_object(in_body(".source", js.VARIANTS)),
+        image_side=f"if({has_deleted_row}, 'before', 'after')",
     )
-    rows = with_expressions(rows, deleted_row=f"CASE WHEN op = 'd' THEN {in_body('.before', js.OBJECT)} END")
+    image = f"if(image_side = 'before', {in_body('.before', js.VARIANTS)}, {in_body('.after', js.VARIANTS)})"
     rows = with_expressions(
         rows,
-        image="if(cardinality(deleted_row) > 0, deleted_row, after)",
-        image_side="if(cardinality(deleted_row) > 0, 'before', 'after')",
+        image=js.to_object(image),
+        ts_ms=_time_or_clock("ts_value"),
+        source_ts_ms=_time_or_clock("source['ts_ms']"),
+        source_table=js.string("source['table']"),
+        tx_id=js.whole("source['txId']"),
+        cdc_lsn=lsn.decode("source['lsn']"),
     )
     broken = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in _envelope_rules(entities).items())
     return with_expressions(rows, failed_rule=f"CASE WHEN parse_error IS NOT NULL THEN NULL {broken} END")
 
 
+def _time_or_clock(value: str) -> str:
+    return f"if({value} IS NULL, unix_millis(broker_ts), {js.whole(value)})"
+
+
 def _envelope_rules(entities: Sequence[Entity]) -> dict[str, str]:
     """What must hold for an envelope, in the order it is checked."""
-    objects = [
-        f"members['{name}'] IS NOT NULL OR {js.is_missing(in_body('.' + name))}"
-        for name in ("before", "after", "transaction")
-    ]
-    texts = [f"source.{name} IS NULL OR {js.has_type(f'source.{name}', 'STRING', 'VOID')}" for name in _SOURCE_TEXTS]
-    others = [
-        f"tx_id IS NOT NULL OR {js.is_missing('source.txId')}",
-        f"cdc_lsn IS NOT NULL OR {js.has_type('source.lsn', 'STRING', 'BOOLEAN')}",
-        f"source.snapshot IS NULL OR {js.has_type('source.snapshot', 'STRING', 'BOOLEAN', 'VOID')}",
+    is_text = js.has_type("source[name]", "absent", "null", "string")
+    member_types = [
+        *[f"members['{name}'] IS NOT NULL OR {in_body('.' + name, 'string')} IS NULL" for name in OBJECT_MEMBERS],
+        f"forall(array({quote_all(SOURCE_TEXTS)}), name -> {is_text})",
+        "tx_id IS NOT NULL OR " + js.is_missing("source['txId']"),
+        "cdc_lsn IS NOT NULL OR " + js.has_type("source['lsn']", "string", "boolean"),
+        js.has_type("source['snapshot']", "absent", "null", "string", "boolean"),
     ]
-    tables = js.quote_all(entity.name for entity in entities)
+    tables = quote_all(entity.name for entity in entities)
     return {
-        "extra_member": f"forall(map_keys(members), name -> name IN ({js.quote_all(ENVELOPE_MEMBERS)}))",
-        "op": f"op IN ({js.quote_all(OPERATIONS)})",
+        "extra_member": f"forall(map_keys(members), name -> name IN ({quote_all(ENVELOPE_MEMBERS)}))",
+        "op": f"op IN ({quote_all(OPERATIONS)})",
         "ts_ms": "ts_value IS NULL OR ts_ms > 0",
         "source": "source IS NOT NULL",
-        "source_ts_ms": "source.ts_ms IS NULL OR source_ts_ms > 0",
-        "member_type": " AND ".join(f"({check})" for check in objects + texts + others),
+        "source_ts_ms": "source['ts_ms'] IS NULL OR source_ts_ms > 0",
+        "member_type": " AND ".join(f"({check})" for check in member_types),
         "source_table": f"source_table IS NULL OR lower(source_table) IN ('', {tables})",
         "image": "cardinality(image) > 0",
         "lsn": "cdc_lsn IS NOT NULL",
     }
 
 
-def _source_member(name: str) -> str:
-    """A member of the source block. Its default fills in for absence, but not for an explicit null."""
-    if name in _SOURCE_DEFAULTS:
-        return f"coalesce(source.{name}, cast('{_SOURCE_DEFAULTS[name]}' AS variant))"
-    return {"ts_ms": "source_ts_ms", "txId": "tx_id"}.get(name, f"source.{name}")
+def log_positions(parsed: DataFrame) -> DataFrame:
+    """The log position of each message that has a source block, valid or not, and how it was spelled."""
+    with_source = where_decoded(parsed, "members['source'] IS NOT NULL")
+    rows = with_expressions(with_source, lsn=js.to_value(in_body(".source.lsn")))
+    rows = with_expressions(rows, cdc_lsn=lsn.decode("lsn"))
+    return rows.selectExpr("event_id", f"{lsn.form('lsn', 'cdc_lsn')} AS lsn_form", "cdc_lsn")
+
+
+def _source_members() -> dict[str, str]:
+    """The known members of a valid source block. A default fills in for absence, but not for an explicit null."""
+    return {
+        "version": "source['version'].text",
+        "connector": f"if(source['connector'] IS NULL, '{DEFAULT_CONNECTOR}', source['connector'].text)",
+        "name": "source['name'].text",
+        "ts_ms": "source_ts_ms",
+        "snapshot": f"coalesce({in_body('.source.snapshot')}, cast('{DEFAULT_SNAPSHOT}' AS variant))",
+        "db": "source['db'].text",
+        "schema_": "source['schema'].text",
+        "table": "source_table",
+        "txId": "tx_id",
+        "lsn": in_body(".source.lsn"),
+        "sequence": "source['sequence'].text",
+    }
 
 
 def source_json() -> str:
-    """SQL for the known members of a valid envelope's source block, as the changelog stores them."""
-    members = ", ".join(f"'{'schema_' if name == 'schema' else name}', {_source_member(name)}" for name in SOURCE_MEMBERS)
-    return f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"
+    """SQL for the source block of a valid envelope as the changelog stores it."""
+    return f"to_json({named_struct(_source_members())}, map('ignoreNullFields', 'false'))"
 
 
 def source_columns(valid: DataFrame) -> DataFrame:
     """The source block of valid envelopes as typed columns."""
-
-    def text(name: str) -> str:
-        return f"try_cast({_source_member(name)} AS string)"
-
+    members = _source_members()
     return valid.selectExpr(
         "event_id",
-        f"{text('version')} AS source_version",
-        f"{text('connector')} AS connector",
-        f"{text('name')} AS source_name",
+        f"{members['version']} AS source_version",
+        f"{members['connector']} AS connector",
+        f"{members['name']} AS source_name",
         "source_ts_ms",
-        f"{text('snapshot')} AS snapshot",
-        f"{text('db')} AS source_db",
-        f"{text('schema')} AS source_schema",
+        f"try_cast({members['snapshot']} AS string) AS snapshot",
+        f"{members['db']} AS source_db",
+        f"{members['schema_']} AS source_schema",
         "source_table",
         "tx_id",
         "cdc_lsn",
-        f"{text('sequence')} AS source_sequence",
+        f"{members['sequence']} AS source_sequence",
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.functions.frames import with_expressions
 from changelake.operators.skew import lookup_join
-from changelake.session import materialize
+from changelake.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,24 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leads to itself gets no row.
     """
     edges = materialize(_both_ways(edges))
-    passes: list[tuple[DataFrame, int]] = []
-    while size := edges.count():
-        lowest = F.least(_ranked("a", seed=len(passes)), _ranked("b", seed=len(passes)))
-        near = edges.groupBy("b").agg(F.min(lowest).alias("lowest"))
-        leaders = materialize(
-            lookup_join(edges, near, ["b"], size)
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("lowest")["node"].alias("component"))
-        )
-        passes.append((leaders, size))
-        merged = lookup_join(edges.where("a < b"), leaders.toDF("a", "leader_a"), ["a"], size)
-        merged = lookup_join(merged, leaders.toDF("b", "leader_b"), ["b"], size)
+    passes: list[DataFrame] = []
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(passes)))
+        passes.append(leaders)
+        merged = lookup_join(edges.where("a < b"), leaders.toDF("a", "leader_a"), ["a"])
+        merged = lookup_join(merged, leaders.toDF("b", "leader_b"), ["b"])
         edges = materialize(_both_ways(merged.selectExpr("leader_a AS a", "leader_b AS b")))
 
-    labels = passes.pop()[0] if passes else edges.toDF("node", "component")
-    for leaders, size in reversed(passes):
-        relabelled = lookup_join(leaders, labels.toDF("component", "final"), ["component"], size)
-        labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
+    labels = passes.pop() if passes else edges.toDF("node", "component")
+    for leaders in reversed(passes):
+        relabelled = lookup_join(leaders, labels.toDF("component", "final"), ["component"])
+        labels = relabelled.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -43,27 +38,30 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
 
 
-def _ranked(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the lowest-ranked node within two hops, as its ``component``."""
+    lowest = F.expr(f"min_by(lowest, xxhash64({seed}, lowest)) AS lowest")
+    ends = edges.selectExpr("b", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lowest")
+    within_one_hop = ends.groupBy("b").agg(lowest)
+    return lookup_join(edges, within_one_hop, ["b"]).groupBy("a").agg(lowest).toDF("node", "component")
 
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow each link (``node``, ``target``, ``time``) onwards for as long as the times keep rising.
 
-    A node has at most one link. Adds the ``end`` of the chain and its number of ``hops``. Every pass
+    A node has at most one link. Adds the ``last`` node of the chain and its number of ``hops``. Every pass
     doubles the length that an unfinished chain has covered.
     """
-    chains = materialize(links.selectExpr("*", "target AS end", "time AS end_time", "1L AS hops", "true AS open"))
-    while size := chains.where("open").count():
-        onward = chains.selectExpr("node AS end", "struct(time, end, end_time, hops, open) AS onward")
-        goes_on = F.coalesce(F.col("onward.time") > F.col("end_time"), F.lit(False))
-        longer = lookup_join(chains.where("open"), onward, ["end"], size).withColumns(
-            {
-                "end": F.when(goes_on, F.col("onward.end")).otherwise(F.col("end")),
-                "end_time": F.when(goes_on, F.col("onward.end_time")).otherwise(F.col("end_time")),
-                "hops": F.col("hops") + F.when(goes_on, F.col("onward.hops")).otherwise(0),
-                "open": goes_on & F.col("onward.open"),
-            }
+    chains = materialize(links.selectExpr("*", "target AS last", "time AS last_time", "1L AS hops", "true AS is_open"))
+    while not chains.where("is_open").isEmpty():
+        onward = chains.selectExpr("node AS last", "struct(time, last, last_time, hops, is_open) AS onward")
+        goes_on = "(onward.time > last_time) IS TRUE"
+        longer = with_expressions(
+            lookup_join(chains.where("is_open"), onward, ["last"]),
+            last=f"if({goes_on}, onward.last, last)",
+            last_time=f"if({goes_on}, onward.last_time, last_time)",
+            hops=f"hops + if({goes_on}, onward.hops, 0)",
+            is_open=f"{goes_on} AND onward.is_open",
         )
-        chains = materialize(chains.where("NOT open").unionByName(longer.drop("onward")))
-    return chains.drop("end_time", "open")
+        chains = materialize(chains.where("NOT is_open").unionByName(longer.drop("onward")))
+    return chains.drop("last_time", "is_open")

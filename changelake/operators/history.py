@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changelake.entities import INVENTORY, ORDERS, Entity
 from changelake.functions.clock import DAY_MS, day_number, day_number_of_ms, midnight_ms, utc_day_of_ms
 from changelake.functions.columns import in_cents
+from changelake.functions.frames import with_expressions
 from changelake.operators.changelog import (
     LOG_ARRIVAL,
     POSITION,
@@ -19,23 +20,22 @@ from changelake.operators.changelog import (
     of_entity,
     typed_changes,
 )
-from changelake.operators.gold import REORDER_THRESHOLD
 from changelake.operators.graphs import follow_links
 from changelake.operators.percentiles import exact_percentiles
-from changelake.operators.skew import Timelines, following, previous, sum_before
-from changelake.session import materialize
+from changelake.operators.skew import materialize_if_large
+from changelake.operators.stock import REORDER_THRESHOLD
+from changelake.operators.timelines import Timelines, following, previous, sum_before
+from changelake.scratch import materialize
 
 
 def row_versions(log: DataFrame, entity: Entity) -> DataFrame:
     """Every version of every row, valid from its own position until that of the key's next change."""
-    values = [field.name for field in entity.value_fields]
-    kept = F.col("op") != "d"
-    timelines = change_timelines(typed_changes(log, entity, values))
-    rows = timelines.scan(next=following(F.struct("op", *POSITION)), earlier=sum_before(kept)).rows
-    return rows.where(kept).selectExpr(
+    timelines = change_timelines(typed_changes(log, entity, entity.value_names))
+    rows = timelines.scan(next=following("struct(op, cdc_lsn, ts_ms)"), earlier=sum_before("op != 'd'")).rows
+    return rows.where("op != 'd'").selectExpr(
         f"row_key AS {entity.key}",
         "earlier + 1 AS version_no",
-        *values,
+        *entity.value_names,
         "cdc_lsn AS valid_from_lsn",
         "ts_ms AS valid_from_ms",
         "next.cdc_lsn AS valid_to_lsn",
@@ -47,14 +47,13 @@ def row_versions(log: DataFrame, entity: Entity) -> DataFrame:
 
 def status_transitions(log: DataFrame) -> DataFrame:
     """How often orders went from one status to another, and how long they had been in the first."""
-    log = of_entity(log, ORDERS).where("cdc_lsn > 0")
-    changes = typed_changes(log, ORDERS, ["status"]).withColumn("status", F.expr("if(op = 'd', 'DELETED', upper(status))"))
+    changes = typed_changes(log.where("cdc_lsn > 0"), ORDERS, ["status"])
     stays = (
-        change_timelines(changes)
+        change_timelines(with_expressions(changes, status="if(op = 'd', 'DELETED', upper(status))"))
         .where("status IS NOT NULL")
-        .scan(from_status=previous(F.col("status")))
+        .scan(from_status=previous("status"))
         .where("NOT status <=> from_status")
-        .scan(since_ms=previous(F.col("ts_ms")))
+        .scan(since_ms=previous("ts_ms"))
     )
     steps = materialize(
         stays.rows.where("from_status IS NOT NULL").selectExpr(
@@ -62,7 +61,7 @@ def status_transitions(log: DataFrame) -> DataFrame:
         )
     )
     pair = ["from_status", "to_status"]
-    durations = exact_percentiles(steps, pair, F.col("duration").cast("decimal(20,0)"), {"median": 0.5}, steps.count())
+    durations = exact_percentiles(steps, pair, "cast(duration AS decimal(20, 0))", {"median": 0.5})
     orders = steps.groupBy(pair).agg(F.count_distinct("row_key").alias("distinct_orders"))
     return durations.join(orders, pair).selectExpr(
         *pair,
@@ -74,14 +73,21 @@ def status_transitions(log: DataFrame) -> DataFrame:
     )
 
 
+def order_inserts(log: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The inserts among the distinct changes of orders, with the named fields.
+
+    Other changes aren't decoded, but they take part: one that arrives later at the same position displaces an insert.
+    """
+    insert_images = with_expressions(log, after_json="if(op = 'c', after_json, NULL)")
+    return distinct_changes(typed_changes(insert_images, ORDERS, names)).where("op = 'c'")
+
+
 def placed_orders(log: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per order that has an insert: ``order_id``, and ``ts_ms`` and the named fields of its first insert."""
-    # The least position, and among its repeats the last to arrive.
-    first = F.struct(F.bitwise_not("cdc_lsn"), F.bitwise_not("ts_ms"), *LOG_ARRIVAL)
     return (
-        typed_changes(log.where("op = 'c'"), ORDERS, names)
+        order_inserts(log, names)
         .groupBy(F.col("row_key").alias("order_id"))
-        .agg(F.max_by(F.struct("ts_ms", *names), first).alias("insert"))
+        .agg(F.min_by(F.struct("ts_ms", *names), F.struct(*POSITION)).alias("insert"))
         .select("order_id", "insert.*")
     )
 
@@ -105,7 +111,9 @@ def order_velocity(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_stock_levels(log: DataFrame, first_day: date, last_day: date, threshold: int = REORDER_THRESHOLD) -> DataFrame:
+def daily_stock_levels(
+    log: DataFrame, first_day: date, last_day: date, threshold: int = REORDER_THRESHOLD
+) -> DataFrame:
     """Each warehouse's items and stock at the end of every UTC day from ``first_day`` to ``last_day``."""
     values = ["warehouse_id", "available_stock", "reserved_stock"]
     changes = typed_changes(log.where(F.col("ts_ms") < midnight_ms(last_day) + DAY_MS), INVENTORY, values)
@@ -121,16 +129,16 @@ def daily_stock_levels(log: DataFrame, first_day: date, last_day: date, threshol
         F.max("state").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("state"),
     )
     measures = {
-        "skus": F.count("*"),
-        "available_units": F.sum(F.expr("coalesce(state.available_stock, 0)")),
-        "reserved_units": F.sum(F.expr("coalesce(state.reserved_stock, 0)")),
-        "critical_skus": F.count_if(F.col("state.available_stock") < threshold),
+        "skus": "count(*)",
+        "available_units": "sum(coalesce(state.available_stock, 0))",
+        "reserved_units": "sum(coalesce(state.reserved_stock, 0))",
+        "critical_skus": f"count_if(state.available_stock < {threshold})",
     }
     # Items with the same span are added up before the span is spelled out day by day.
     by_span = (
         spans.where("state.op != 'd'")
         .groupBy("state.warehouse_id", "first_day", "last_day")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .agg(*[F.expr(measure).alias(name) for name, measure in measures.items()])
     )
     return (
         by_span.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
@@ -142,24 +150,22 @@ def daily_stock_levels(log: DataFrame, first_day: date, last_day: date, threshol
 def low_stock_runs(log: DataFrame, threshold: int = REORDER_THRESHOLD) -> DataFrame:
     """Every unbroken run of changes that left an item below the threshold, and the change that ended it."""
     changes = typed_changes(log.where("cdc_lsn > 0"), INVENTORY, ["available_stock"])
-    changes = changes.withColumn("is_low", (F.col("op") != "d") & (F.col("available_stock") < threshold))
-    starts = F.expr("is_low AND was_low IS NOT TRUE")
-    rows = (
-        change_timelines(changes)
+    starts = "is_low AND was_low IS NOT TRUE"
+    low = (
+        change_timelines(with_expressions(changes, is_low=f"op != 'd' AND available_stock < {threshold}"))
         .where("is_low IS NOT NULL")
-        .scan(was_low=previous(F.col("is_low")), next=following(F.struct("op", "ts_ms", "is_low")))
+        .scan(was_low=previous("is_low"), next=following("struct(op, ts_ms, is_low)"))
         .where("is_low")
         .scan(earlier=sum_before(starts))
-        .rows
     )
-    episodes = rows.groupBy(F.col("row_key").alias("sku"), (F.col("earlier") + starts.cast("int")).alias("episode_no")).agg(
-        F.max(F.when(starts, F.col("ts_ms"))).alias("started_ms"),
+    ends_by_delete = "bool_or(next.op = 'd') FILTER (WHERE NOT next.is_low)"
+    return low.rows.groupBy(F.expr("row_key AS sku"), F.expr(f"earlier + int({starts}) AS episode_no")).agg(
+        F.expr(f"max(ts_ms) FILTER (WHERE {starts}) AS started_ms"),
         F.expr("max(next.ts_ms) FILTER (WHERE NOT next.is_low) AS ended_ms"),
-        F.expr("max(next.op = 'd') FILTER (WHERE NOT next.is_low) AS ended_by"),
-        F.count("*").alias("low_changes"),
-        F.min("available_stock").alias("lowest_stock"),
+        F.expr(f"CASE {ends_by_delete} WHEN true THEN 'delete' WHEN false THEN 'recovery' END AS ended_by"),
+        F.expr("count(*) AS low_changes"),
+        F.expr("min(available_stock) AS lowest_stock"),
     )
-    return episodes.withColumn("ended_by", F.expr("CASE ended_by WHEN true THEN 'delete' WHEN false THEN 'recovery' END"))
 
 
 def stock_before_orders(log: DataFrame) -> DataFrame:
@@ -168,8 +174,9 @@ def stock_before_orders(log: DataFrame) -> DataFrame:
     This as-of join puts orders and stock changes on one timeline per product, so it forms no pairs.
     """
     log = log.where("cdc_lsn > 0")
-    inserts = materialize(distinct_changes(typed_changes(log.where("op = 'c'"), ORDERS, ["product_id", "quantity"])))
-    orders = inserts.selectExpr("product_id", *POSITION, *LOG_ARRIVAL, "false AS is_stock", "row_key AS order_id", "quantity")
+    orders = materialize_if_large(order_inserts(log, ["product_id", "quantity"])).selectExpr(
+        "product_id", *POSITION, *LOG_ARRIVAL, "false AS is_stock", "row_key AS order_id", "quantity"
+    )
     stock = typed_changes(log, INVENTORY, ["available_stock"]).selectExpr(
         "row_key AS product_id",
         *POSITION,
@@ -180,10 +187,9 @@ def stock_before_orders(log: DataFrame) -> DataFrame:
     # At an equal log position the order comes first, so it doesn't see its own reservation.
     order = ["cdc_lsn", "is_stock", "ts_ms", *LOG_ARRIVAL]
     timelines = Timelines.of(orders.unionByName(stock, allowMissingColumns=True), ["product_id"], order)
-    return (
-        timelines.scan(seen=previous(F.col("stock")))
-        .rows.where("NOT is_stock")
-        .selectExpr("order_id", *POSITION, "product_id", "quantity", "seen.*", "seen.available_stock >= quantity AS covered")
+    placed = timelines.scan(seen=previous("stock")).rows.where("NOT is_stock")
+    return placed.selectExpr(
+        "order_id", *POSITION, "product_id", "quantity", "seen.*", "seen.available_stock >= quantity AS covered"
     )
 
 
@@ -192,19 +198,20 @@ def key_lineage(log: DataFrame) -> DataFrame:
 
     A renumbering is a transaction that deletes exactly one order and inserts exactly one other.
     """
-    rows = of_entity(log, ORDERS).where("tx_id != 0 AND op IN ('c', 'd')")
 
     def only_key(op: str) -> str:
-        of_op = f"(row_key) FILTER (WHERE op = '{op}')"
-        return f"if(min{of_op} = max{of_op}, min{of_op}, NULL)"
+        least, greatest = (f"{pick}(row_key) FILTER (WHERE op = '{op}')" for pick in ("min", "max"))
+        return f"if({least} = {greatest}, {least}, NULL)"
 
     links = (
-        rows.groupBy("tx_id")
+        of_entity(log, ORDERS)
+        .where("tx_id != 0 AND op IN ('c', 'd')")
+        .groupBy("tx_id")
         .agg(F.expr(f"{only_key('d')} AS node"), F.expr(f"{only_key('c')} AS target"))
         .where("node != target")
         .groupBy("node")
         .agg(F.max_by("target", "tx_id").alias("target"), F.max("tx_id").alias("time"))
     )
     return follow_links(links).selectExpr(
-        "node AS order_id", "target AS next_order_id", "time AS tx_id", "end AS final_order_id", "hops"
+        "node AS order_id", "target AS next_order_id", "time AS tx_id", "last AS final_order_id", "hops"
     )

@@ -6,30 +6,32 @@ the row back. There are two ways to apply the rule to many records. :func:`merge
 key's records into one, as a bulk load does. :func:`merge_in_order` gives what applying them one at a
 time would, so its result doesn't depend on how a stream is cut into batches.
 
-Both return one row for every key in either input: the new state where ``has_row``, and the
-:func:`merge_notes` on what happened.
+Both return one row for every key in either input: the new state where ``has_row``, the key's number of
+``records``, and the :func:`merge_notes` on what happened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from changelake import schemas
-from changelake.functions.columns import is_live
 from changelake.functions.frames import first_present
+from changelake.functions.sql_text import identifier, named_struct, quote, quote_all
 from changelake.operators.changelog import POSITION
-from changelake.operators.skew import Timelines, max_before, rows_before
+from changelake.operators.timelines import Timelines, max_before, rows_before
 
 INSERTED, UPDATED, DELETED, IGNORED, UNTOUCHED = "inserted", "updated", "deleted", "ignored", "untouched"
 REVIVED, STALE, ORPHAN_DELETE, NO_KEY = "revived", "stale", "orphan_delete", "no_key"
 
+_CHANGE = schemas.CHANGE.names
 _BOOKKEEPING = schemas.silver(StructType()).names
-_WORKING_COLUMNS = "arrival absent is_change turn met outcome applied latest stored records has_row".split()
-RESERVED_NAMES = frozenset([*_BOOKKEEPING, *_WORKING_COLUMNS, "action", "applied_rows", "previous"])
+_NOTES = ("action", "applied_rows", "previous", "records", "has_row")
+_WORKING_COLUMNS = ("arrival", "absent", "is_change", "turn", "met", "outcome", "applied", "latest", "stored")
+RESERVED_NAMES = frozenset([*_BOOKKEEPING, *_NOTES, *_WORKING_COLUMNS])
 
 
 def merge_notes(fields: StructType) -> StructType:
@@ -47,25 +49,31 @@ def standardize(
     position 0. Records arrive in the order of the column ``order_by``, or without it in that of the rows.
     """
 
-    def position(*names: str) -> Column:
+    def position(*names: str) -> str:
         name = first_present(records, *names)
         if name is None:
-            return F.lit(0).cast("bigint")
-        value = F.col(name).try_cast("decimal(38,9)") if records.schema[name].dataType == StringType() else F.col(name)
-        return F.coalesce(value.try_cast("bigint"), F.lit(0))
-
-    op = first_present(records, "op", "_cdc_op")
-    return records.select(
-        *[F.col(field.name).cast(field.dataType) for field in fields if field.name in records.columns],
-        (F.coalesce(op, F.lit("u")) if op else F.lit("u")).alias("op"),
-        position("_lsn", "cdc_lsn").alias("cdc_lsn"),
-        position(time_column, "_cdc_ts_ms").alias("ts_ms"),
-        (F.col(order_by) if order_by in records.columns else F.monotonically_increasing_id()).alias("arrival"),
+            return "0L"
+        is_text = records.schema[name].dataType == StringType()
+        number = f"try_cast({identifier(name)} AS decimal(38, 9))" if is_text else identifier(name)
+        return f"coalesce(try_cast({number} AS bigint), 0)"
+
+    given = {identifier(field.name): field.dataType for field in fields if field.name in records.columns}
+    return records.selectExpr(
+        *[f"cast({name} AS {data_type.simpleString()}) AS {name}" for name, data_type in given.items()],
+        f"coalesce({first_present(records, 'op', '_cdc_op') or 'NULL'}, 'u') AS op",
+        f"{position('_lsn', 'cdc_lsn')} AS cdc_lsn",
+        f"{position(time_column, '_cdc_ts_ms')} AS ts_ms",
+        f"{identifier(order_by) if order_by in records.columns else 'monotonically_increasing_id()'} AS arrival",
     )
 
 
-def _value_columns(stored: DataFrame, key: str) -> list[str]:
-    return [name for name in stored.columns if name != key and name not in _BOOKKEEPING]
+def _given_values(stored: DataFrame, changes: DataFrame, key: str) -> list[str]:
+    """The row's own columns, other than the key, that the changes have."""
+    return [name for name in stored.columns if name in changes.columns and name not in (key, *_BOOKKEEPING)]
+
+
+def _struct(names: Sequence[str]) -> str:
+    return f"struct({', '.join(map(identifier, names))})"
 
 
 def merge_batch(
@@ -76,21 +84,22 @@ def merge_batch(
     Every column takes its last non-null value, or with ``whole_rows`` that of the last record. A column
     that the changes don't have keeps its stored value. A delete of an unseen key is dropped, unless
     ``keep_orphan_deletes`` stores it so that the insert it overtook can't create the row later.
+
+    The fold is a plain aggregate, so a hot key shrinks to one row per task before the shuffle.
     """
-    order = F.struct(*POSITION, "arrival")
-    given = [name for name in _value_columns(stored, key) if name in changes.columns]
+    given, order = _given_values(stored, changes, key), _struct([*POSITION, "arrival"])
     if whole_rows:
-        latest = F.max_by(F.struct("op", *POSITION, *given), order)
+        latest = f"max_by({_struct([*_CHANGE, *given])}, {order})"
     else:
-        last = F.max(F.struct(*POSITION, "arrival", "op"))
-        filled = [F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in given]
-        latest = F.struct(*[last[name].alias(name) for name in ("op", *POSITION)], *filled)
-    folded = changes.groupBy(key).agg(F.count("*").alias("records"), latest.alias("latest"))
-    applies = f"""records IS NOT NULL AND `{key}` IS NOT NULL AND CASE
+        of_last = {name: f"max({_struct([*POSITION, 'arrival', 'op'])}).{name}" for name in _CHANGE}
+        filled = {name: f"max_by({identifier(name)}, if({identifier(name)} IS NULL, NULL, {order}))" for name in given}
+        latest = named_struct(of_last | filled)
+    folded = changes.groupBy(key).agg(F.expr("count(*) AS records"), F.expr(f"{latest} AS latest"))
+    applies = f"""records IS NOT NULL AND {identifier(key)} IS NOT NULL AND CASE
         WHEN stored IS NULL THEN latest.op != 'd' OR {keep_orphan_deletes}
         ELSE (latest.cdc_lsn, latest.ts_ms) >= (stored.cdc_lsn, stored.ts_ms) END"""
-    joined = _beside_stored(stored, folded, key).withColumn("applied_rows", F.expr(f"bigint({applies})"))
-    return _new_state(joined, stored, key, {name: f"latest.`{name}`" for name in given})
+    joined = _beside_stored(stored, folded, key).selectExpr("*", f"bigint({applies}) AS applied_rows")
+    return _new_state(joined, stored, key, {name: f"latest.{identifier(name)}" for name in given})
 
 
 def replay(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -102,27 +111,29 @@ def replay(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], ca
     No loop is needed. Once a key has a row, a change applies exactly if no earlier one stands above it,
     so the row that a change meets is a running maximum.
     """
-    rows = changes.withColumns({"is_change": F.lit(True), "is_deleted": F.col("op") == "d"})
+    rows = changes.selectExpr("*", "true AS is_change", "op = 'd' AS is_deleted")
     if stored is not None:
-        start = stored.select(*keys, *POSITION, *carry, (~is_live()).alias("is_deleted"), F.lit(False).alias("is_change"))
+        kept = map(identifier, [*keys, *POSITION, *carry])
+        start = stored.selectExpr(*kept, "false AS is_change", "is_deleted IS TRUE AS is_deleted")
         rows = rows.unionByName(start, allowMissingColumns=True)
-    makes_row = F.expr("NOT (is_change AND is_deleted)")
-    as_row = F.struct(*POSITION, "turn", "is_deleted", *carry)
-    rows = (
+    makes_row = "NOT (is_change AND is_deleted)"
+    as_row = _struct([*POSITION, "turn", "is_deleted", *carry])
+    timelines = (
         Timelines.of(rows, keys, ["is_change", "arrival"])
         .scan(turn=rows_before(), has_row=max_before(makes_row))
-        .scan(met=max_before(F.when(makes_row | F.col("has_row"), as_row)))
-        .rows.where("is_change")
+        .scan(met=max_before(f"if({makes_row} OR has_row, {as_row}, NULL)"))
     )
-    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in keys)
+    has_key = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in keys)
     outcome = f"""CASE
         WHEN NOT ({has_key}) THEN '{NO_KEY}'
         WHEN met IS NULL THEN if(op = 'd', '{ORPHAN_DELETE}', '{INSERTED}')
         WHEN (cdc_lsn, ts_ms) < (met.cdc_lsn, met.ts_ms) THEN '{STALE}'
         WHEN op = 'd' THEN '{DELETED}'
         ELSE if(met.is_deleted, '{REVIVED}', '{UPDATED}') END"""
-    rows = rows.select(*changes.columns, "turn", F.expr(f"if({has_key}, met, NULL) AS met"), F.expr(f"{outcome} AS outcome"))
-    return rows.withColumn("applied", F.col("outcome").isin(INSERTED, UPDATED, DELETED, REVIVED))
+    judged = timelines.rows.where("is_change").selectExpr(
+        *map(identifier, changes.columns), "turn", f"if({has_key}, met, NULL) AS met", f"{outcome} AS outcome"
+    )
+    return judged.selectExpr("*", f"outcome IN ({quote_all([INSERTED, UPDATED, DELETED, REVIVED])}) AS applied")
 
 
 def merge_in_order(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -131,56 +142,54 @@ def merge_in_order(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame
     An applied change sets all columns that it has, nulls included, except those named in its optional
     list ``absent``.
     """
-    given = [name for name in _value_columns(stored, key) if name in changes.columns]
 
-    def last_applied(value: Column, condition: Column) -> Column:
-        return F.max_by(value, F.when(condition, F.col("turn")))
+    def last_applied(names: Sequence[str], condition: str = "true") -> str:
+        return f"max_by({_struct(names)}, if(applied AND {condition}, turn, NULL))"
 
-    applied = F.col("applied")
+    given = {name: identifier(name) for name in _given_values(stored, changes, key)}
     if "absent" in changes.columns:
-        latest = [last_applied(F.struct("op", *POSITION), applied).alias("latest")] + [
-            last_applied(F.struct(name), applied & ~F.array_contains("absent", name)).alias(f"set_{name}")
-            for name in given
-        ]
-        values = {name: f"if(`set_{name}` IS NULL, stored.`{name}`, `set_{name}`.`{name}`)" for name in given}
+        # Each value sits in a struct of its own, which tells "set to null" from "never set".
+        set_values = {name: last_applied([name], f"NOT array_contains(absent, {quote(name)})") for name in given}
+        latest = named_struct({name: f"{last_applied(_CHANGE)}.{name}" for name in _CHANGE} | set_values)
+        values = {name: f"if(latest.{it} IS NULL, stored.{it}, latest.{it}.{it})" for name, it in given.items()}
     else:
-        latest = [last_applied(F.struct("op", *POSITION, *given), applied).alias("latest")]
-        values = {name: f"latest.`{name}`" for name in given}
+        latest = last_applied([*_CHANGE, *given])
+        values = {name: f"latest.{it}" for name, it in given.items()}
     folded = (
         replay(stored, changes, [key])
         .groupBy(key)
-        .agg(F.count("*").alias("records"), F.count_if(applied).alias("applied_rows"), *latest)
+        .agg(F.expr("count(*) AS records"), F.expr("count_if(applied) AS applied_rows"), F.expr(f"{latest} AS latest"))
     )
     return _new_state(_beside_stored(stored, folded, key), stored, key, values)
 
 
 def _beside_stored(stored: DataFrame, folded: DataFrame, key: str) -> DataFrame:
     """Both sides have one row per key, so this join has no hot keys."""
-    return stored.select(key, F.struct(*stored.columns).alias("stored")).join(folded, key, "full_outer")
+    return stored.selectExpr(identifier(key), "struct(*) AS stored").join(folded, key, "full_outer")
 
 
-def _new_state(joined: DataFrame, stored: DataFrame, key: str, values: dict[str, str]) -> DataFrame:
+def _new_state(joined: DataFrame, stored: DataFrame, key: str, values: Mapping[str, str]) -> DataFrame:
     """The row of each key: the new ``values`` and the ``latest`` change where one applied, else the stored row."""
-    fields = [name for name in stored.columns if name not in _BOOKKEEPING]
+    old = {name: f"stored.{identifier(name)}" for name in stored.columns} | {"is_deleted": "stored.is_deleted IS TRUE"}
     new = {
         **values,
-        **{name: f"latest.{name}" for name in ("op", *POSITION)},
+        **{name: f"latest.{name}" for name in _CHANGE},
         "is_deleted": "latest.op = 'd'",
         "last_synced_at": "current_timestamp()",
     }
-
-    def column(name: str) -> str:
-        old = "stored.is_deleted IS TRUE" if name == "is_deleted" else f"stored.`{name}`"
-        return f"`{key}`" if name == key else f"if(applied_rows > 0, {new.get(name, old)}, {old}) AS `{name}`"
-
-    previous = ", ".join(f"stored.`{name}`" for name in [*fields, "is_deleted"])
+    row = {name: f"if(applied_rows > 0, {new.get(name, kept)}, {kept})" for name, kept in old.items()}
+    row[key] = identifier(key)
+    previous = {name: kept for name, kept in old.items() if name not in _BOOKKEEPING or name == "is_deleted"}
+    action = f"""CASE
+        WHEN records IS NULL THEN '{UNTOUCHED}'
+        WHEN applied_rows = 0 THEN '{IGNORED}'
+        WHEN stored IS NULL THEN '{INSERTED}'
+        ELSE if(latest.op = 'd', '{DELETED}', '{UPDATED}') END"""
     return joined.selectExpr(
-        *map(column, stored.columns),
-        f"""CASE WHEN records IS NULL THEN '{UNTOUCHED}' WHEN applied_rows = 0 THEN '{IGNORED}'
-                 WHEN stored IS NULL THEN '{INSERTED}' WHEN latest.op = 'd' THEN '{DELETED}'
-                 ELSE '{UPDATED}' END AS action""",
+        *[f"{value} AS {identifier(name)}" for name, value in row.items()],
+        f"{action} AS action",
         "coalesce(applied_rows, 0) AS applied_rows",
-        f"if(applied_rows > 0 AND stored IS NOT NULL, struct({previous}), NULL) AS previous",
+        f"if(applied_rows > 0 AND stored IS NOT NULL, {named_struct(previous)}, NULL) AS previous",
         "coalesce(records, 0) AS records",
         "stored IS NOT NULL OR applied_rows > 0 AS has_row",
     )
@@ -188,4 +197,4 @@ def _new_state(joined: DataFrame, stored: DataFrame, key: str, values: dict[str,
 
 def state_after(merged: DataFrame) -> DataFrame:
     """The table that a merge leaves, without the notes."""
-    return merged.where("has_row").drop("action", "applied_rows", "previous", "records", "has_row")
+    return merged.where("has_row").drop(*_NOTES)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from changelake.functions.columns import differing
 from changelake.operators import merge
 from changelake.operators.changelog import LOG_ARRIVAL, POSITION
-from changelake.session import materialize
+from changelake.scratch import materialize
 
 
 def ordering_cases(replayed: DataFrame) -> DataFrame:
     """Count replayed changes by how their log position and their clock compare with the row that they met."""
 
     def relation(name: str) -> Column:
-        return F.expr(f"CASE WHEN {name} < met.{name} THEN 'lower' WHEN {name} = met.{name} THEN 'same' ELSE 'higher' END")
+        return F.expr(f"if({name} = met.{name}, 'same', if({name} < met.{name}, 'lower', 'higher'))")
 
     return (
         replayed.where("met IS NOT NULL")
@@ -54,18 +54,17 @@ def batch_divergence(stored: DataFrame, changes: DataFrame, key: str) -> DataFra
     batch = _as_struct(merge.state_after(merge.merge_batch(stored, changes, key)), key, "batch")
     event = _as_struct(merge.state_after(merge.merge_in_order(stored, changes, key)), key, "event")
     values = [name for name in _compared(stored) if name != "is_deleted"]
-    in_both = F.expr("batch IS NOT NULL AND event IS NOT NULL")
     compared = batch.join(event, key, "full_outer").select(
         key,
-        _state_name(F.col("batch.is_deleted")).alias("batch_state"),
-        _state_name(F.col("event.is_deleted")).alias("event_state"),
-        F.when(in_both, differing(F.col("batch"), F.col("event"), values)).alias("differing_columns"),
+        _state_name("batch.is_deleted").alias("batch_state"),
+        _state_name("event.is_deleted").alias("event_state"),
+        differing("batch", "event", values).alias("differing_columns"),
     )
     return compared.where("batch_state != event_state OR differing_columns IS NOT NULL")
 
 
-def _state_name(is_deleted: Column) -> Column:
-    return F.when(is_deleted, "tombstone").when(~is_deleted, "live").otherwise("absent")
+def _state_name(is_deleted: str) -> Column:
+    return F.expr(f"CASE {is_deleted} WHEN true THEN 'tombstone' WHEN false THEN 'live' ELSE 'absent' END")
 
 
 def tombstone_fates(log: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def tombstone_fates(log: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(
             *[F.count_if(F.expr(condition)).alias(name) for name, condition in counted.items()],
-            _state_name(F.expr("max_by(op = 'd', if(applied, turn, NULL))")).alias("final_state"),
+            _state_name("max_by(op = 'd', if(applied, turn, NULL))").alias("final_state"),
             F.bool_or(F.col("op") == "d").alias("ever_deleted"),
         )
     )

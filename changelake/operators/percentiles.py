@@ -7,49 +7,35 @@ first, and the counts are ranked on timelines, which spread a large group over m
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.skew import Timelines, materialize_if_large, sum_after, sum_before
+from changelake.operators.skew import materialize_if_large
+from changelake.operators.timelines import Timelines, sum_after, sum_before
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    levels: Mapping[str, float],
-    at_most: int,
-    weight: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], weight: str = "1"
 ) -> DataFrame:
     """One row per group with ``count``, ``min``, ``max``, ``total`` and a column for each of the ``levels``.
 
-    Percentile p is the value at rank p * (count - 1), counted from 0 and interpolated linearly. Decimal
-    values give decimal results. ``at_most`` bounds the number of rows, and each counts ``weight`` times.
+    Percentile p is the value at rank p * (count - 1), counted from 0 and interpolated linearly. ``value`` and
+    ``weight``, the number of times that a row counts, are SQL. Nulls are skipped, and decimals stay exact.
     """
-    occurrences = F.count("*") if weight is None else F.sum(weight)
-    histogram = rows.groupBy(*keys, value.alias("value")).agg(occurrences.alias("times")).where("value IS NOT NULL")
-    times = F.col("times")
-    ranked = (
-        Timelines.of(materialize_if_large(histogram, at_most), keys, ["value"], at_most)
-        .scan(below=sum_before(times), above=sum_after(times))
-        .rows
-    )
+    histogram = rows.groupBy(*keys, F.expr(f"{value} AS value")).agg(F.expr(f"sum({weight}) AS times"))
+    in_order = Timelines.of(materialize_if_large(histogram.where("value IS NOT NULL")), keys, ["value"])
+    ranked = in_order.scan(below=sum_before("times"), above=sum_after("times")).rows
     return ranked.groupBy(*keys).agg(
-        F.coalesce(F.sum(times), F.lit(0)).alias("count"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.sum(F.col("value") * times).alias("total"),
-        *[_percentile(level).alias(name) for name, level in levels.items()],
+        F.expr("coalesce(sum(times), 0) AS count"),
+        F.expr("min(value) AS min"),
+        F.expr("max(value) AS max"),
+        F.expr("sum(value * times) AS total"),
+        *[F.expr(_percentile(level)).alias(name) for name, level in levels.items()],
     )
 
 
-def _percentile(level: float) -> Column:
-    rank = F.lit(Decimal(str(level))) * F.expr("below + times + above - 1")
-
-    def value_at(whole_rank: Column) -> Column:
-        return F.max(F.when(F.col("below") <= whole_rank, F.col("value")))
-
-    lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
-    return lower + (upper - lower) * F.max(rank % 1)
+def _percentile(level: float) -> str:
+    rank = f"({level}BD * (below + times + above - 1))"
+    lower, upper = (f"max(if(below <= {rounded}({rank}), value, NULL))" for rounded in ("floor", "ceil"))
+    return f"{lower} + ({upper} - {lower}) * max({rank} % 1)"

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelake import schemas
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.sql_text import case_of, named_struct
 from changelake.operators.classify import (
     ENVELOPE_VALIDATION_ERROR,
     SCHEMA_CONTRACT_VIOLATION,
@@ -18,84 +18,94 @@ from changelake.operators.classify import (
     UNKNOWN_ENTITY_TYPE,
 )
 from changelake.operators.envelopes import INVALID_PAYLOAD_STRUCTURE, JSON_DECODE_ERROR
-from changelake.operators.skew import Timelines, rows_before
+from changelake.operators.timelines import Timelines, rows_before
 
 UNREADABLE_LINE = "UNREADABLE_LINE"
 MESSAGE_HEAD_LENGTH = 80
 
+_INTEGER_MEMBERS = {"partition": "int", "offset": "bigint"}
 
-def quarantine_entry(entities: Sequence[Entity] = ENTITIES) -> Column:
-    """A classified message's quarantine line as a struct; null if the message was accepted.
+
+def _listed_violations(prefix: str, separator: str) -> str:
+    lines = f"transform(sort_array(map_entries(violations)), it -> concat({prefix}, it.key, ': ', it.value))"
+    return f"array_join({lines}, {separator})"
+
+
+def quarantine_entry(entities: Sequence[Entity] = ENTITIES) -> str:
+    """SQL for a classified message's quarantine line as a struct; null if the message was accepted.
 
     An entry says only as much about the message as the checks that it passed vouch for. In place of a
     call stack, ``stack_trace`` has the path to each failed rule.
     """
-    violations = "array_join(transform(violations, v -> concat({prefix}, v.field, ': ', v.rule)), {separator})"
     messages = {
-        JSON_DECODE_ERROR: "if(msg_value IS NULL, 'json: the message has no value', 'json: not exactly one JSON value')",
+        JSON_DECODE_ERROR: "if(msg_value IS NULL, 'json: no message value', 'json: not exactly one JSON value')",
         INVALID_PAYLOAD_STRUCTURE: "'object: the envelope is no JSON object'",
         ENVELOPE_VALIDATION_ERROR: "concat(failed_rule, ': the envelope breaks this rule')",
         TOPIC_SOURCE_MISMATCH: "concat('route: a row of ', source_entity, ' on a topic of ', topic_entity)",
         UNKNOWN_ENTITY_TYPE: "'route: neither topic nor source table names an entity'",
-        SCHEMA_CONTRACT_VIOLATION: violations.format(prefix="''", separator="'; '"),
+        SCHEMA_CONTRACT_VIOLATION: _listed_violations(prefix="''", separator="'; '"),
     }
     traces = {
         JSON_DECODE_ERROR: "'msg_value: json'",
         ENVELOPE_VALIDATION_ERROR: "concat('envelope: ', failed_rule)",
-        SCHEMA_CONTRACT_VIOLATION: violations.format(prefix="'envelope.', image_side, '.'", separator=r"'\n'"),
+        SCHEMA_CONTRACT_VIOLATION: _listed_violations(prefix="'envelope.', image_side, '.'", separator=r"'\n'"),
     }
-    keys = ", ".join(f"""nullif({js.text(f"image['{entity.key}']")}, '')""" for entity in entities)
-
-    def by_reason(values: dict[str, str]) -> str:
-        return "CASE reason " + " ".join(f"WHEN '{reason}' THEN {value}" for reason, value in values.items()) + " END"
-
+    keys = [js.text(f"image['{entity.key}']") for entity in entities]
+    first_key = "coalesce(" + ", ".join(f"nullif({key}, '')" for key in keys) + ", '')"
+    routed = (TOPIC_SOURCE_MISMATCH, SCHEMA_CONTRACT_VIOLATION)
     members = {
         "event_id": "event_id",
         "raw_payload": "msg_value",
         "error_type": "reason",
-        "error_message": by_reason(messages),
+        "error_message": case_of("reason", messages),
         "topic": "topic",
         "partition": "coalesce(partition_no, 0)",
         "offset": "coalesce(offset_no, 0L)",
-        "key": by_reason({SCHEMA_CONTRACT_VIOLATION: f"coalesce({keys}, '')"}),
-        "entity": by_reason({TOPIC_SOURCE_MISMATCH: "source_entity", SCHEMA_CONTRACT_VIOLATION: "entity"}),
-        "operation": by_reason(dict.fromkeys([TOPIC_SOURCE_MISMATCH, UNKNOWN_ENTITY_TYPE, SCHEMA_CONTRACT_VIOLATION], "op")),
-        "source_table": by_reason(dict.fromkeys([TOPIC_SOURCE_MISMATCH, SCHEMA_CONTRACT_VIOLATION], "source_entity")),
-        "stack_trace": by_reason(traces),
+        "key": case_of("reason", {SCHEMA_CONTRACT_VIOLATION: first_key}),
+        "entity": case_of("reason", {TOPIC_SOURCE_MISMATCH: "source_entity", SCHEMA_CONTRACT_VIOLATION: "entity"}),
+        "operation": case_of("reason", dict.fromkeys([*routed, UNKNOWN_ENTITY_TYPE], "op")),
+        "source_table": case_of("reason", dict.fromkeys(routed, "source_entity")),
+        "stack_trace": case_of("reason", traces),
         "quarantined_at": "broker_ts",
     }
-    entry = ", ".join(f"'{name}', {value}" for name, value in members.items())
-    return F.expr(f"CASE WHEN reason IS NOT NULL THEN named_struct({entry}) END")
+    return f"CASE WHEN reason IS NOT NULL THEN {named_struct(members)} END"
 
 
-def read_lines(lines: DataFrame) -> DataFrame:
-    """Decode quarantine ``line_text``. Adds ``readable`` and the entry's members, null where absent or ill-typed."""
-    rows = js.with_object(lines, "entry", "line_text", js.record_of([*schemas.QUARANTINE.names, "source_topic"]))
+def read_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Decode quarantine ``line_text``. Adds ``readable`` and the named members, null where absent or ill-typed."""
 
     def reader(name: str) -> str:
-        value, sql_type = f"entry.`{name}`", schemas.QUARANTINE[name].dataType.simpleString()
-        return js.string(value) if sql_type == "string" else f"if({js.is_number(value)}, {js.whole(value, sql_type)}, NULL)"
-
-    members = {name: reader(name) for name in schemas.QUARANTINE.names}
-    # Older lines call the topic source_topic.
-    members["topic"] = f"coalesce({members['topic']}, {js.string('entry.source_topic')})"
-    return with_expressions(rows, readable="entry IS NOT NULL", **members).drop("entry")
+        value = f"entry['{name}']"
+        if name in _INTEGER_MEMBERS:
+            return js.integer(value, _INTEGER_MEMBERS[name])
+        # Older lines call the topic source_topic.
+        return f"coalesce({js.string(value)}, {reader('source_topic')})" if name == "topic" else js.string(value)
+
+    rows = with_expressions(lines, line=js.parse_document("line_text"))
+    rows = with_expressions(
+        rows,
+        readable=f"{js.at_path('line', as_type='struct<>')} IS NOT NULL",
+        entry=js.pick_members("line", [*names, "source_topic"]),
+    )
+    return with_expressions(rows, **{name: reader(name) for name in names}).drop("line", "entry")
 
 
 def list_entries(lines: DataFrame) -> DataFrame:
     """Number the lines of each file and show each one's error type, topic and the start of its message."""
-    head = F.substring("error_message", 1, MESSAGE_HEAD_LENGTH).alias("message_head")
-    entries = read_lines(lines).select("file_name", "line_id", "readable", "error_type", "topic", head)
-    numbered = Timelines.of(entries, ["file_name"], ["line_id"]).scan(earlier=rows_before()).rows
-    return numbered.selectExpr("file_name", "earlier + 1 AS line_no", "readable", "error_type", "topic", "message_head")
+    shown = ["readable", "error_type", "topic"]
+    head = f"left(error_message, {MESSAGE_HEAD_LENGTH}) AS message_head"
+    entries = read_lines(lines, ["error_type", "topic", "error_message"])
+    in_files = Timelines.of(entries.selectExpr("file_name", "line_id", *shown, head), ["file_name"], ["line_id"])
+    return in_files.scan(earlier=rows_before()).rows.selectExpr(
+        "file_name", "earlier + 1 AS line_no", *shown, "message_head"
+    )
 
 
 def count_reasons(lines: DataFrame) -> DataFrame:
     """Lines and distinct messages per file, topic and error type, with their share of the file."""
-    error_type = F.when(F.col("readable"), F.col("error_type")).otherwise(UNREADABLE_LINE).alias("error_type")
     counts = (
-        read_lines(lines)
-        .groupBy("file_name", "topic", error_type)
+        read_lines(lines, ["event_id", "error_type", "topic"])
+        .groupBy("file_name", "topic", F.expr(f"if(readable, error_type, '{UNREADABLE_LINE}') AS error_type"))
         .agg(F.count("*").alias("line_count"), F.count_distinct("event_id").alias("distinct_events"))
     )
     file_lines = F.sum("line_count").over(Window.partitionBy("file_name"))
@@ -107,10 +117,10 @@ def quarantined_messages(lines: DataFrame) -> DataFrame:
 
     They keep their ``event_id`` and have the first verdict as ``old_error_type``.
     """
-    entries = where_decoded(read_lines(lines), "event_id IS NOT NULL AND topic IS NOT NULL")
-    message = F.expr(
-        """struct(topic, partition AS partition_no, offset AS offset_no, raw_payload AS msg_value,
-                  coalesce(try_cast(quarantined_at AS timestamp), current_timestamp()) AS broker_ts,
-                  error_type AS old_error_type)"""
-    )
-    return entries.groupBy("event_id").agg(F.min_by(message, "line_id").alias("message")).select("event_id", "message.*")
+    members = ["event_id", "topic", "partition", "offset", "raw_payload", "quarantined_at", "error_type"]
+    entries = where_decoded(read_lines(lines, members), "event_id IS NOT NULL AND topic IS NOT NULL")
+    message = """struct(
+        topic, partition AS partition_no, offset AS offset_no, raw_payload AS msg_value, error_type AS old_error_type,
+        coalesce(try_cast(quarantined_at AS timestamp), current_timestamp()) AS broker_ts)"""
+    first = entries.groupBy("event_id").agg(F.expr(f"min_by({message}, line_id) AS message"))
+    return first.select("event_id", "message.*")

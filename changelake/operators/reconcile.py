@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from changelake.entities import ORDERS, Entity
 from changelake.functions import json_values as js
 from changelake.functions.columns import differing, in_cents, is_live
-from changelake.functions.frames import union_all, where_decoded
+from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.sql_text import identifier
 from changelake.operators.changelog import POSITION, of_entity
-from changelake.operators.envelopes import parse_messages
+from changelake.operators.envelopes import in_body, parse_messages
 from changelake.operators.skew import lookup_join
 
 PROBE_TIMEOUT_MS = 30_000
@@ -25,18 +26,22 @@ def _side_by_side(source: DataFrame, state: DataFrame, key: str, compared: Seque
     return theirs.join(ours, key, "full_outer")
 
 
-def compare_with_source(source: DataFrame, state: DataFrame, entity: Entity, compared: Sequence[str]) -> DataFrame:
+def compared_columns(entity: Entity) -> list[str]:
+    """Times are left out: the source holds timestamps, Silver whatever text the producer sent."""
+    return [field.name for field in entity.value_fields if field.kind != "time"]
+
+
+def compare_with_source(source: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
     """Each key's ``verdict``: match, differs, missing from live Silver, or extra there. Prices compare in cents."""
+    compared = compared_columns(entity)
     prices = {name: in_cents(name) for name in compared if entity.field(name).kind == "number"}
     both = _side_by_side(source.withColumns(prices), state.withColumns(prices), entity.key, compared)
-    in_both = F.expr("source IS NOT NULL AND silver IS NOT NULL")
+    verdict = """CASE
+        WHEN silver IS NULL THEN 'missing'
+        WHEN source IS NULL THEN 'extra'
+        ELSE if(source = silver, 'match', 'differs') END"""
     return both.select(
-        entity.key,
-        F.expr(
-            """CASE WHEN silver IS NULL THEN 'missing' WHEN source IS NULL THEN 'extra'
-                    WHEN source = silver THEN 'match' ELSE 'differs' END AS verdict"""
-        ),
-        F.when(in_both, differing(F.col("source"), F.col("silver"), compared)).alias("differing_columns"),
+        entity.key, F.expr(verdict).alias("verdict"), differing("source", "silver", compared).alias("differing_columns")
     )
 
 
@@ -49,37 +54,46 @@ def missing_keys(source: DataFrame, state: DataFrame, entity: Entity) -> DataFra
         .where("is_live IS NOT TRUE")
         .selectExpr(
             f"'{entity.name}' AS entity",
-            f"{entity.key} AS row_key",
+            f"{identifier(entity.key)} AS row_key",
             "if(is_live IS NULL, 'never_arrived', 'tombstoned') AS cause",
             "cdc_lsn AS tombstone_lsn",
         )
     )
 
 
-def repair_records(source: DataFrame, state: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+def repair_records(source: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
     """The change records that make live Silver equal the source. They stand above every stored position."""
-    above_all = state.agg(F.coalesce(F.max("cdc_lsn"), F.lit(0)) + 1).scalar()
+    above_all = state.selectExpr("coalesce(max(cdc_lsn), 0) + 1").scalar()
+    op = "CASE WHEN silver IS NULL THEN 'c' WHEN source IS NULL THEN 'd' ELSE 'u' END"
     return (
-        _side_by_side(source, state, key, compared)
+        _side_by_side(source, state, entity.key, compared_columns(entity))
         .where("NOT source <=> silver")
         .withColumn("wanted", F.coalesce("source", "silver"))
-        .selectExpr(key, "CASE WHEN silver IS NULL THEN 'c' WHEN source IS NULL THEN 'd' ELSE 'u' END AS op", "wanted.*")
-        .withColumn("cdc_lsn", above_all)
+        .select(entity.key, F.expr(op).alias("op"), "wanted.*", above_all.alias("cdc_lsn"))
     )
 
 
+def _broken_constraints(entity: Entity) -> dict[str, str]:
+    """By rule name, SQL for whether a row breaks it."""
+    broken = {}
+    for field in entity.fields:
+        column = identifier(field.name)
+        if not field.nullable:
+            broken[f"not_null_{field.name}"] = f"{column} IS NULL"
+        limits = {"<=": field.above, "<": field.at_least}
+        if out_of_range := [f"{column} {sign} {limit}" for sign, limit in limits.items() if limit is not None]:
+            broken[f"range_{field.name}"] = " OR ".join(out_of_range)
+    return broken
+
+
 def constraint_violations(rows: DataFrame, entity: Entity) -> DataFrame:
     """How many rows break each of the entity's not-null, range and key constraints. Null breaks only not-null."""
-    broken = {f"not_null_{field.name}": f"`{field.name}` IS NULL" for field in entity.fields if not field.nullable}
-    for field in entity.fields:
-        limits = [f"`{field.name}` {sign} {limit}" for sign, limit in (("<=", field.above), ("<", field.at_least)) if limit is not None]
-        if limits:
-            broken[f"range_{field.name}"] = " OR ".join(limits)
+    broken = _broken_constraints(entity)
     by_key = rows.groupBy(entity.key).agg(
-        F.count("*").alias("rows"), *[F.expr(f"count_if({test}) AS {rule}") for rule, test in broken.items()]
+        F.expr("count(*) AS copies"), *[F.expr(f"count_if({test}) AS {rule}") for rule, test in broken.items()]
     )
-    sums = {"rows_checked": "rows", **{rule: rule for rule in broken}}
-    sums["unique_key"] = f"if(rows > 1 AND `{entity.key}` IS NOT NULL, rows, 0)"
+    shared_key = f"if(copies > 1 AND {identifier(entity.key)} IS NOT NULL, copies, 0)"
+    sums = {"rows_checked": "copies", **{rule: rule for rule in broken}, "unique_key": shared_key}
     totals = by_key.selectExpr(*[f"coalesce(sum({value}), 0) AS {name}" for name, value in sums.items()])
     return totals.unpivot("rows_checked", None, "rule", "violations").select("rule", "rows_checked", "violations")
 
@@ -87,7 +101,7 @@ def constraint_violations(rows: DataFrame, entity: Entity) -> DataFrame:
 def lag_behind_log(log: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
     """One row: how far an entity's state is behind its changelog, in log bytes and in keys with pending changes."""
     changes = of_entity(log, entity).select("row_key", "op", *POSITION, "ingested_at")
-    stored = state.select(F.col(entity.key).alias("row_key"), F.struct(*POSITION).alias("stored"))
+    stored = state.selectExpr(f"string({identifier(entity.key)}) AS row_key", "struct(cdc_lsn, ts_ms) AS stored")
     pending = "if(stored IS NULL, op != 'd', struct(cdc_lsn, ts_ms) > stored)"
     by_key = (
         lookup_join(changes, stored, ["row_key"])
@@ -110,39 +124,35 @@ def lag_behind_log(log: DataFrame, state: DataFrame, entity: Entity) -> DataFram
 def _first_messages(log: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per order, the first stored message whose ``after`` names it, whether it was accepted or not."""
     # The key of an accepted insert or update is that of its after image, so only deletes need decoding.
-    accepted = js.with_object(log, "after", "if(op = 'd', after_json, NULL)").selectExpr(
-        f"""if(op = 'd', {js.string("after['order_id']")}, row_key) AS order_id""",
+    of_delete = js.at_path(js.parse_document("if(op = 'd', after_json, NULL)"), f".{ORDERS.key}")
+    accepted = with_expressions(log, named=js.to_value(of_delete)).selectExpr(
+        f"if(op = 'd', {js.string('named')}, row_key) AS order_id",
         "struct(ingested_at AS broker_ts, partition_no, offset_no, event_id, true AS accepted) AS message",
     )
-    raw = quarantine.selectExpr(
-        "event_id", "partition AS partition_no", "offset AS offset_no", "quarantined_at AS broker_ts", "raw_payload AS msg_value"
+    parsed = parse_messages(quarantine.withColumnRenamed("raw_payload", "msg_value"))
+    rejected = with_expressions(parsed, named=js.to_value(in_body(f".after.{ORDERS.key}"))).selectExpr(
+        f"{js.string('named')} AS order_id",
+        """struct(quarantined_at AS broker_ts, partition AS partition_no, offset AS offset_no, event_id,
+                  false AS accepted) AS message""",
     )
-    rejected = parse_messages(raw).selectExpr(
-        f"""{js.string("after['order_id']")} AS order_id""",
-        "struct(broker_ts, partition_no, offset_no, event_id, false AS accepted) AS message",
-    )
-    named = [where_decoded(side, "order_id IS NOT NULL") for side in (accepted, rejected)]
-    return union_all(named).groupBy("order_id").agg(F.min("message").alias("message"))
+    messages = where_decoded(accepted.unionByName(rejected), "order_id IS NOT NULL")
+    return messages.groupBy("order_id").agg(F.min("message").alias("message"))
 
 
 def verify_probes(
     probes: DataFrame, log: DataFrame, quarantine: DataFrame, live_orders: DataFrame, timeout_ms: int = PROBE_TIMEOUT_MS
 ) -> DataFrame:
     """Follow inserts that were noted at the source through the stored messages of the orders topic into Silver."""
-    stored = live_orders.select(
-        ORDERS.key, F.struct("customer_id", "quantity", in_cents("total_price").alias("total_price")).alias("stored")
-    )
-    traces = _first_messages(log, quarantine).join(stored, ORDERS.key, "left")
+    stored = F.struct("customer_id", "quantity", in_cents("total_price").alias("total_price")).alias("stored")
+    traces = _first_messages(log, quarantine).join(live_orders.select(ORDERS.key, stored), ORDERS.key, "left")
     delay = "unix_millis(message.broker_ts) - unix_millis(committed_at)"
+    verdict = f"""CASE
+        WHEN message IS NULL THEN 'NOT_RECEIVED'
+        WHEN {delay} > {timeout_ms} THEN 'TIMED_OUT'
+        WHEN NOT message.accepted THEN 'QUARANTINED'
+        WHEN stored IS NULL THEN 'NOT_IN_SILVER'
+        WHEN stored != struct(customer_id, quantity, total_price) THEN 'DIFFERS'
+        ELSE 'VERIFIED' END"""
     return lookup_join(probes, traces, [ORDERS.key]).selectExpr(
-        "probe_id",
-        "order_id",
-        "message.event_id",
-        f"{delay} AS delay_ms",
-        f"""CASE WHEN message IS NULL THEN 'NOT_RECEIVED'
-                 WHEN {delay} > {timeout_ms} THEN 'TIMED_OUT'
-                 WHEN NOT message.accepted THEN 'QUARANTINED'
-                 WHEN stored IS NULL THEN 'NOT_IN_SILVER'
-                 WHEN stored != struct(customer_id, quantity, total_price) THEN 'DIFFERS'
-                 ELSE 'VERIFIED' END AS verdict""",
+        "probe_id", "order_id", "message.event_id", f"{delay} AS delay_ms", f"{verdict} AS verdict"
     )

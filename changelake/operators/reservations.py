@@ -14,7 +14,8 @@ from changelake import schemas
 from changelake.entities import INVENTORY, ORDERS
 from changelake.functions.clock import HOUR_MS
 from changelake.operators.changelog import of_entity, with_fields
-from changelake.operators.skew import Timelines, materialize_if_large, max_after, max_before, sum_before
+from changelake.operators.skew import materialize_if_large
+from changelake.operators.timelines import Timelines, max_after, max_before, sum_before
 
 # Inserts have an order_id, stock updates an event_id and a cdc_lsn.
 EVENTS = schemas.columns(
@@ -48,10 +49,10 @@ def stock_updates(log: DataFrame) -> DataFrame:
     return updates.selectExpr("tx_id", "row_key AS sku", "ts_ms", "event_id", "cdc_lsn")
 
 
-def match_reservations(events: DataFrame, at_most: int, tolerance_ms: int = HOUR_MS) -> DataFrame:
+def match_reservations(events: DataFrame, tolerance_ms: int = HOUR_MS) -> DataFrame:
     """Per transaction and order: the distinct updates of its item within ``tolerance_ms`` of any of its inserts."""
     inserts = events.where("order_id IS NOT NULL").select("tx_id", "order_id", "sku", "ts_ms").distinct()
-    updates = events.where("order_id IS NULL").drop("order_id")
+    updates = events.where("order_id IS NULL").drop("order_id").distinct()
     messages = updates.groupBy("tx_id", "event_id").agg(
         F.min(F.struct("sku", "ts_ms")).alias("spot"),
         F.expr("min(struct(sku, ts_ms)) = max(struct(sku, ts_ms)) AS in_one_spot"),
@@ -59,7 +60,7 @@ def match_reservations(events: DataFrame, at_most: int, tolerance_ms: int = HOUR
     )
     steady = messages.where("in_one_spot").select("tx_id", "spot.*", "cdc_lsn")
     restamped = updates.join(messages.where("NOT in_one_spot"), ["tx_id", "event_id"], "left_semi")
-    found = _sweep(inserts, steady, at_most, tolerance_ms).unionByName(_join(inserts, restamped, tolerance_ms))
+    found = _sweep(inserts, steady, tolerance_ms).unionByName(_join(inserts, restamped, tolerance_ms))
     return found.groupBy("tx_id", "order_id").agg(
         F.min("placed_ms").alias("placed_ms"),
         F.sum("events").alias("reservation_events"),
@@ -68,43 +69,43 @@ def match_reservations(events: DataFrame, at_most: int, tolerance_ms: int = HOUR
     )
 
 
-def _sweep(inserts: DataFrame, updates: DataFrame, at_most: int, tolerance_ms: int) -> DataFrame:
+def _sweep(inserts: DataFrame, updates: DataFrame, tolerance_ms: int) -> DataFrame:
     """Shares of each order's result, for updates that stand at one point in time."""
-    ends = inserts.withColumn("side", F.explode(F.lit([_OPENS, _CLOSES]))).selectExpr(
+    ends = inserts.selectExpr("*", f"explode(array({_OPENS}, {_CLOSES})) AS side").selectExpr(
         "tx_id", "order_id", "sku", "side", "ts_ms AS placed_ms", f"ts_ms + side * {tolerance_ms}L AS ts_ms"
     )
-    points = ends.unionByName(updates.withColumn("side", F.lit(_UPDATE)), allowMissingColumns=True)
-    # With blocks as long as a window, a window is the rest of one block and the start of the next.
-    points = points.withColumn("block", F.expr(f"ts_ms - pmod(ts_ms, {2 * tolerance_ms + 1}L)"))
-    is_update = F.col("side") == _UPDATE
-    least_lsn = F.bitwise_not("cdc_lsn").alias("lsn")
-    ends = (
-        Timelines.of(materialize_if_large(points, 2 * at_most), ["tx_id", "sku"], ["ts_ms", "side"], 2 * at_most)
-        .scan(
-            passed=sum_before(is_update),
-            behind=max_before(F.when(is_update, F.struct("block", least_lsn))),
-            ahead=max_after(F.when(is_update, F.struct(F.bitwise_not("block").alias("block"), least_lsn))),
-        )
-        .rows.where(~is_update)
-        .selectExpr(
-            *ends.columns,
-            "passed",
-            f"""CASE WHEN side = {_OPENS} AND ~ahead.block = block THEN ~ahead.lsn
-                     WHEN side = {_CLOSES} AND behind.block = block THEN ~behind.lsn END AS cdc_lsn""",
-        )
-    )
+    measured = materialize_if_large(_read_off_updates(ends, updates, window_ms=2 * tolerance_ms + 1))
     # Where windows of one order overlap, only the outermost ends count.
-    windows = Timelines.of(materialize_if_large(ends, 2 * at_most), ["tx_id", "order_id", "sku"], ["ts_ms", "side"], 2 * at_most)
-    return windows.scan(depth=sum_before(-F.col("side"))).rows.selectExpr(
+    nested = Timelines.of(measured, ["tx_id", "order_id", "sku"], ["ts_ms", "side"]).scan(depth=sum_before("-side"))
+    return nested.rows.selectExpr(
         "tx_id", "order_id", "placed_ms", "if(depth = 0 OR depth = side, side * passed, 0) AS events", "cdc_lsn"
     )
 
 
+def _read_off_updates(ends: DataFrame, updates: DataFrame, window_ms: int) -> DataFrame:
+    """Each end of a window with the updates ``passed`` before it, and the least ``cdc_lsn`` in its part of the window.
+
+    Time is cut into blocks as long as a window, so a window is the rest of one block and the start of the next.
+    ``~`` reverses the order of whole numbers, which lets a running maximum find the nearest block's least position.
+    """
+    points = ends.unionByName(updates.withColumn("side", F.lit(_UPDATE)), allowMissingColumns=True)
+    points = points.selectExpr("*", f"ts_ms - pmod(ts_ms, {window_ms}L) AS block")
+    scanned = Timelines.of(materialize_if_large(points), ["tx_id", "sku"], ["ts_ms", "side"]).scan(
+        passed=sum_before(f"side = {_UPDATE}"),
+        behind=max_before(f"if(side = {_UPDATE}, struct(block, ~cdc_lsn AS lsn), NULL)"),
+        ahead=max_after(f"if(side = {_UPDATE}, struct(~block AS block, ~cdc_lsn AS lsn), NULL)"),
+    )
+    least_lsn = f"""CASE
+        WHEN side = {_OPENS} AND ~ahead.block = block THEN ~ahead.lsn
+        WHEN side = {_CLOSES} AND behind.block = block THEN ~behind.lsn END"""
+    return scanned.rows.where(f"side != {_UPDATE}").selectExpr(*ends.columns, "passed", f"{least_lsn} AS cdc_lsn")
+
+
 def _join(inserts: DataFrame, updates: DataFrame, tolerance_ms: int) -> DataFrame:
     """The same for the rare message that was logged again with another time or item and must count only once."""
     return (
         inserts.withColumnRenamed("ts_ms", "placed_ms")
-        .join(updates.distinct(), ["tx_id", "sku"])
+        .join(updates, ["tx_id", "sku"])
         .where(f"abs(ts_ms - placed_ms) <= {tolerance_ms}")
         .groupBy("tx_id", "order_id")
         .agg(

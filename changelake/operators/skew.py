@@ -1,259 +1,97 @@
-"""Windows and joins that stay parallel when one key holds a large share of all rows.
+"""Finding the keys that would overload a task, and joining around them.
 
-Both measure their input first. Input that fits one task gets the plain window or join. Larger input
-is sampled, and the keys that would overload a task are split. The sample decides only how the work is
-divided, never what the result is.
+Input that is small on storage is taken as it is. Larger input is counted and sampled, which reads only its
+key and order columns. The sample decides how the work is divided, never what the result is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelake.session import materialize
-
-# Session setting: how many rows of one key a task may get before the key is split.
-TASK_ROWS = "spark.changelake.taskRows"
-DEFAULT_TASK_ROWS = 100_000
+from changelake.functions.columns import count_below
+from changelake.functions.frames import input_bytes
+from changelake.scratch import materialize
+from changelake.settings import TASK_ROWS
 
 # Hot keys are split into about this many pieces at most; on larger input the pieces grow instead.
-# This bounds the sample, the cut points and the broadcast summaries, whatever the size of the data.
+# This bounds the sample, the number of hot keys and all that is broadcast, whatever the size of the data.
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
-_SEGMENT = "_segment"
-
-
-def _task_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
-
-
-def materialize_if_large(rows: DataFrame, at_most: int) -> DataFrame:
-    """Store costly ``rows`` that are about to be sampled, unless ``at_most`` shows that they won't be."""
-    return materialize(rows) if at_most > _task_rows(rows) else rows
-
-
-def _sample(rows: DataFrame, at_most: int | None) -> tuple[DataFrame, int] | None:
-    """A bounded sample, and how many of its rows stand for one piece; None if all rows fit one task."""
-    limit = _task_rows(rows)
-    if at_most is not None and at_most <= limit:
-        return None
-    total = rows.count()
-    if total <= limit:
-        return None
-    piece_rows = max(limit, total // MAX_PIECES)
-    per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    return rows.sample(fraction=per_piece / piece_rows, seed=0), per_piece
-
+_STORED_BYTES_PER_ROW = 100
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
-    """Left-join ``facts`` to a table with one row per key, spreading the facts of hot keys over many tasks.
 
-    ``at_most`` is a known upper bound on the number of facts, which saves counting a small input.
-    """
-    keys = list(keys)
-    sampled = _sample(facts.select(keys), at_most)
-    if sampled is None:
-        return facts.join(lookup, keys, "left")
-    sample, per_piece = sampled
-    key = F.struct(*keys)
-    pieces = sample.groupBy(key.alias("_hot_key")).agg(F.ceil(F.count("*") / per_piece).alias("_pieces"))
-    hot = materialize(pieces.where("_pieces > 1"))
-    if hot.isEmpty():
-        return facts.join(lookup, keys, "left")
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so little stored data that one task could take them all."""
+    return input_bytes(rows) <= TASK_ROWS.get(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
-    def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
-        return marked.select(*side.columns, salt(F.coalesce("_pieces", F.lit(1))).alias("_salt"))
 
-    spread = salted(facts, lambda count: F.pmod(F.xxhash64(*facts.columns), count))
-    copied = salted(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` that are costly to compute if they are going to be sampled, so that they are computed once."""
+    return rows if is_small(rows) else materialize(rows)
 
 
 @dataclass(frozen=True)
-class Scan:
-    """A value computed from the other rows of a timeline, in a form that can be computed in segments.
-
-    ``across`` is the window function, which must leave out the current row. ``summarize`` condenses a
-    segment into one value that ``across`` can treat like a row's. ``combine`` joins what a row sees in
-    its own segment with what it sees in the others.
-    """
-
-    value: Column
-    across: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-    backwards: bool = False
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def previous(value: Column) -> Scan:
-    """The nearest earlier value that is not null."""
-    return Scan(
-        value,
-        across=lambda v, window: F.last(v, ignorenulls=True).over(_earlier(window)),
-        summarize=lambda v, order: F.max_by(v, F.when(v.isNotNull(), order)),
-        combine=F.coalesce,
-    )
+class HotKeys:
+    """``holds`` for the rows of hot keys, and gives each of them a ``piece`` that never falls along the order."""
 
+    holds: Column
+    piece: Column
 
-def following(value: Column) -> Scan:
-    """The next row's value, null for the last row. Wrap a value that can be null in a struct."""
-    return Scan(value, across=lambda v, window: F.lead(v).over(window), summarize=F.min_by, combine=F.coalesce)
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+    """The keys of ``rows`` that fill at least two pieces; None if there are none.
 
-def max_before(value: Column) -> Scan:
-    """The greatest value among the earlier rows."""
-    return Scan(
-        value,
-        across=lambda v, window: F.max(v).over(_earlier(window)),
-        summarize=lambda v, order: F.max(v),
-        combine=F.greatest,
-    )
-
+    Rows that are equal in ``order`` are dealt out at random, so even the copies of one row are split. For that
+    reason ``piece`` has to be stored before anything is shuffled by it.
+    """
+    if is_small(rows):
+        return None
+    total = rows.count()
+    piece_rows = max(TASK_ROWS.get(rows.sparkSession), total // MAX_PIECES)
+    if total < 2 * piece_rows:
+        return None
 
-def max_after(value: Column) -> Scan:
-    """The greatest value among the later rows."""
-    return replace(max_before(value), backwards=True)
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    place = F.struct(key_hash.alias("_key"), *order, F.rand(seed=1).alias("_lot"))
+    per_piece = min(SAMPLES_PER_PIECE, piece_rows)
+    sample = rows.select(*keys, *order).sample(fraction=per_piece / piece_rows, seed=0).select(place.alias("place"))
+    cuts = _cut_points(sample, per_piece)
+    hashes, count, places = cuts.select(
+        F.array_distinct("places._key"), F.size("places"), F.to_json("places", _EXACT_TIMES)
+    ).first()
+    if not count:
+        return None
+    sorted_places = F.from_json(F.lit(places), cuts.schema["places"].dataType, _EXACT_TIMES)
+    piece = F.transform(F.array(place), lambda drawn: count_below(sorted_places, count, drawn))[0]
+    return HotKeys(key_hash.isin(hashes), piece)
 
 
-def sum_before(value: Column) -> Scan:
-    """The sum of the earlier rows' whole or boolean values, 0 for the first row."""
-    return Scan(
-        value.cast("bigint"),
-        across=lambda v, window: F.coalesce(F.sum(v).over(_earlier(window)), F.lit(0)),
-        summarize=lambda v, order: F.sum(v),
-        combine=lambda own, others: own + F.coalesce(others, F.lit(0)),
+def _cut_points(sample: DataFrame, per_piece: int) -> DataFrame:
+    """One row with the sorted ``places`` that end a piece, leaving out those that less than a piece follows."""
+    of_key = Window.partitionBy("place._key")
+    ranked = sample.withColumns(
+        {"rank": F.row_number().over(of_key.orderBy("place")), "samples": F.count("*").over(of_key)}
     )
+    ends = ranked.where(f"rank % {per_piece} = 0 AND rank + {per_piece} <= samples")
+    return ends.agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
-def sum_after(value: Column) -> Scan:
-    """The sum of the later rows' whole or boolean values, 0 for the last row."""
-    return replace(sum_before(value), backwards=True)
-
-
-def rows_before() -> Scan:
-    return sum_before(F.lit(1))
-
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``facts`` to a table with one row per key.
 
-@dataclass(frozen=True)
-class Timelines:
-    """Rows ordered within each key, for window functions that don't put a whole key into one task.
-
-    The timeline of a hot key is cut into segments at sampled points. A scan is a window within each
-    segment, combined with a second window over one summary row per segment. Other keys are not cut.
-    However many scans follow each other, the full rows are shuffled once.
+    The facts of hot keys are not shuffled. They meet a broadcast of their lookup rows, one per hot key.
     """
-
-    frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    is_cut: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> Timelines:
-        """Order ``rows`` by the ``order`` columns, ascending with nulls first, within each value of ``keys``.
-
-        ``at_most`` is a known upper bound on the number of rows, which saves counting a small input.
-        """
-        cuts = _Cuts.find(rows, keys, order, at_most)
-        if cuts and cuts.repeats:
-            # More copies of one row than fit a task. Numbering them, durably, lets them be cut apart too.
-            rows = materialize(rows.withColumn("_copy_no", F.monotonically_increasing_id()))
-            order = [*order, "_copy_no"]
-            cuts = _Cuts.find(rows, keys, order, None)
-        frame = rows.withColumn(_SEGMENT, cuts.segment(_place(keys, order))) if cuts else rows
-        return cls(frame, tuple(keys), tuple(order), is_cut=cuts is not None)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.frame.drop(_SEGMENT, "_copy_no")
-
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
-        """Apply a step that filters rows or adds columns."""
-        return replace(self, frame=step(self.frame))
-
-    def where(self, condition: Column | str) -> Timelines:
-        return replace(self, frame=self.frame.where(condition))
-
-    def scan(self, **scans: Scan) -> Timelines:
-        """Add one column for each scan."""
-        parts = [*self.keys, _SEGMENT] if self.is_cut else self.keys
-        own = {name: scan.across(scan.value, _window(parts, self.order, scan)) for name, scan in scans.items()}
-        frame = self.frame.withColumns(own)
-        if self.is_cut:
-            whole = {name: scan.combine(F.col(name), F.col("_others")[name]) for name, scan in scans.items()}
-            frame = frame.join(F.broadcast(self._other_segments(scans)), _SEGMENT, "left")
-            frame = frame.withColumns(whole).drop("_others")
-        return replace(self, frame=frame)
-
-    def _other_segments(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each segment sees of its key's other segments: at most two rows per cut point."""
-        order = F.struct(*self.order)
-        summaries = (
-            self.frame.where(F.col(_SEGMENT).isNotNull())
-            .groupBy(*self.keys, _SEGMENT)
-            .agg(*[scan.summarize(scan.value, order).alias(name) for name, scan in scans.items()])
-        )
-        seen = [
-            scan.across(F.col(name), _window(self.keys, [_SEGMENT], scan)).alias(name) for name, scan in scans.items()
-        ]
-        return summaries.select(_SEGMENT, F.struct(*seen).alias("_others"))
-
-
-def _window(parts: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
-    return Window.partitionBy(*parts).orderBy(*[F.desc(name) if scan.backwards else name for name in order])
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("at"))
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted places at which timelines are cut, as an array literal."""
-
-    places: Column
-    count: int
-    repeats: bool
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None) -> _Cuts | None:
-        sampled = _sample(rows.select(_place(keys, order).alias("place")), at_most)
-        if sampled is None:
-            return None
-        sample, per_piece = sampled
-        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("place.key").orderBy("place.at")))
-        cuts = ranked.where(F.col("rank") % per_piece == 0).agg(F.sort_array(F.collect_list("place")).alias("places"))
-        exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        text, count, distinct = cuts.select(
-            F.to_json("places", exact_times), F.size("places"), F.size(F.array_distinct("places"))
-        ).first()
-        if not count:
-            return None
-        return cls(F.from_json(F.lit(text), cuts.schema["places"].dataType, exact_times), count, distinct < count)
-
-    def segment(self, place: Column) -> Column:
-        """A number for the row's segment that rises along its timeline; null if its key is not cut."""
-
-        def cut(index: Column) -> Column:
-            return F.get(self.places, index)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(cut(passed + step - 1) <= place, passed + step).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            # Between the cuts of two keys lie the last segment of one and the first of the other.
-            after_own_cut = cut(passed - 1)["key"] == place["key"]
-            before_own_cut = cut(passed)["key"] == place["key"]
-            return F.when(after_own_cut, 2 * passed).when(before_own_cut, 2 * passed + 1)
-
-        halving_steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-        return F.aggregate(halving_steps, F.lit(0), advance, number)
+    keys = list(keys)
+    hot = find_hot_keys(facts, keys)
+    if hot is None:
+        return facts.join(lookup, keys, "left")
+    lookup = materialize(lookup)
+    shuffled = facts.where(~hot.holds).join(lookup, keys, "left")
+    in_place = facts.where(hot.holds).join(F.broadcast(lookup.where(hot.holds)), keys, "left")
+    return shuffled.union(in_place)

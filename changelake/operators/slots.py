@@ -12,7 +12,8 @@ from changelake.entities import ENTITIES, Entity
 from changelake.functions import lsn
 from changelake.functions.columns import names_where
 from changelake.functions.frames import where_decoded, with_expressions
-from changelake.operators.skew import Timelines, following, previous, sum_before
+from changelake.operators.skew import materialize_if_large
+from changelake.operators.timelines import Timelines, following, previous, sum_before
 
 SAMPLE_ORDER = ("sampled_at", "sample_id")
 
@@ -48,10 +49,9 @@ def with_known_lag(samples: DataFrame) -> DataFrame:
 
 def latest_status(samples: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Each slot's last reading: activity, lag, retained log and the entities that its publication lacks."""
-    reading = F.struct(*[name for name in samples.columns if name != "slot_name"])
-    latest = samples.groupBy("slot_name").agg(F.max_by(reading, F.struct(*SAMPLE_ORDER)).alias("reading"))
-    unpublished = {each.name: F.expr(f"array_contains(published_tables, '{each.name}') IS NOT TRUE") for each in entities}
-    return with_positions(latest.select("slot_name", "reading.*")).select(
+    latest = samples.groupBy("slot_name").agg(F.max_by(F.struct("*"), F.struct(*SAMPLE_ORDER)).alias("reading"))
+    unpublished = {each.name: f"array_contains(published_tables, '{each.name}') IS NOT TRUE" for each in entities}
+    return with_positions(latest.select("reading.*")).select(
         "slot_name",
         "sampled_at",
         F.expr("is_active IS TRUE AS is_active"),
@@ -64,23 +64,19 @@ def latest_status(samples: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
 
 def movements(samples: DataFrame) -> DataFrame:
-    """Every reading at which a slot's confirmed position differs from the one before."""
-    readings = where_decoded(with_positions(samples), "flushed_lsn IS NOT NULL")
-    readings = readings.select("slot_name", *SAMPLE_ORDER, "flushed_lsn", "lag_bytes")
-    timelines = Timelines.of(readings, ["slot_name"], SAMPLE_ORDER, at_most=samples.count())
-    return (
-        timelines.scan(earlier=previous(F.struct("flushed_lsn", "sampled_at")))
-        .rows.where("flushed_lsn != earlier.flushed_lsn")
-        .selectExpr(
-            "sample_id",
-            "slot_name",
-            "sampled_at",
-            "earlier.flushed_lsn AS previous_lsn",
-            "flushed_lsn",
-            "flushed_lsn - earlier.flushed_lsn AS advanced_bytes",
-            "unix_millis(sampled_at) - unix_millis(earlier.sampled_at) AS elapsed_ms",
-            "lag_bytes",
-        )
+    """Every reading at which a slot's confirmed position differs from the last readable one before it."""
+    readings = with_positions(samples).select("slot_name", *SAMPLE_ORDER, "flushed_lsn", "lag_bytes")
+    readable = "if(flushed_lsn IS NULL, NULL, struct(flushed_lsn, sampled_at))"
+    steps = Timelines.of(readings, ["slot_name"], SAMPLE_ORDER).scan(earlier=previous(readable)).rows
+    return steps.where("flushed_lsn != earlier.flushed_lsn").selectExpr(
+        "sample_id",
+        "slot_name",
+        "sampled_at",
+        "earlier.flushed_lsn AS previous_lsn",
+        "flushed_lsn",
+        "flushed_lsn - earlier.flushed_lsn AS advanced_bytes",
+        "unix_millis(sampled_at) - unix_millis(earlier.sampled_at) AS elapsed_ms",
+        "lag_bytes",
     )
 
 
@@ -97,22 +93,22 @@ def extend_runs(open_runs: DataFrame, samples: DataFrame) -> DataFrame:
         "current_lsn AS first_current_lsn",
         "current_lsn AS last_current_lsn",
     )
+    parts = materialize_if_large(single.unionByName(open_runs.drop("ended_at")))
     starts, ends = "NOT flushed_lsn <=> earlier_lsn", "NOT flushed_lsn <=> next.flushed_lsn"
-    pieces = (
-        Timelines.of(single.unionByName(open_runs.drop("ended_at")), ["slot_name"], ["started_at", "first_sample_id"])
-        .scan(earlier_lsn=previous(F.col("flushed_lsn")), next=following(F.struct("flushed_lsn", "started_at")))
-        .scan(run_no=sum_before(F.expr(ends)))
-        .rows
+    numbered = (
+        Timelines.of(parts, ["slot_name"], ["started_at", "first_sample_id"])
+        .scan(earlier_lsn=previous("flushed_lsn"), next=following("struct(flushed_lsn, started_at)"))
+        .scan(run_no=sum_before(ends))
     )
-    runs = pieces.groupBy("slot_name", "run_no", "flushed_lsn").agg(
+    runs = numbered.rows.groupBy("slot_name", "run_no", "flushed_lsn").agg(
         F.expr(f"max(first_sample_id) FILTER (WHERE {starts}) AS first_sample_id"),
         F.expr(f"max(first_current_lsn) FILTER (WHERE {starts}) AS first_current_lsn"),
         F.expr(f"max(last_current_lsn) FILTER (WHERE {ends}) AS last_current_lsn"),
         F.expr(f"max(next.started_at) FILTER (WHERE {ends}) AS ended_at"),
-        F.min("started_at").alias("started_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.sum("samples").alias("samples"),
-        F.max("max_lag_bytes").alias("max_lag_bytes"),
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(last_seen_at) AS last_seen_at"),
+        F.expr("sum(samples) AS samples"),
+        F.expr("max(max_lag_bytes) AS max_lag_bytes"),
     )
     return runs.select(RUN.names)
 

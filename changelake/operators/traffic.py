@@ -1,4 +1,4 @@
-"""The shape of the traffic: latency, changed keys, hot keys and the fields that producers really send."""
+"""The shape of the traffic: operations, latency, changed keys, hot keys and the fields that producers send."""
 
 from __future__ import annotations
 
@@ -9,53 +9,72 @@ from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
-from changelake.functions.frames import with_expressions
+from changelake.functions.frames import first_present, with_expressions
+from changelake.functions.sql_text import case_of, quote, quote_all
 from changelake.operators.classify import by_entity, entity_of_topic
+from changelake.operators.envelopes import in_body
 from changelake.operators.percentiles import exact_percentiles
 
+# What the operation codes stand for.
+OPERATION_NAMES = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT_READ"}
+
 LATENCY_LEVELS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+_LATENCY_MS = "unix_millis(ingested_at) - ts_ms"
 
-# Sketch sizes. Their errors are 0.01% of a rank, about 0.8% of a distinct count and 0.02% of a topic's messages.
-_PERCENTILE_ACCURACY = 10_000
+# Sketch sizes. Their errors are 0.1% of a rank, about 0.8% of a distinct count and 0.02% of a topic's messages.
+_PERCENTILE_ACCURACY = 1_000
 _HLL_LOG_BUCKETS = 14
 _TRACKED_KEYS = 10_000
 # The sketches of one topic are merged in this many groups first, so that no task merges those of all others.
 _MERGE_GROUPS = 64
 
 
-def _latency() -> Column:
-    return F.unix_millis("ingested_at") - F.col("ts_ms")
-
+def velocity_audit(log: DataFrame) -> DataFrame:
+    """How many changes of each operation a changelog took in, and when.
 
-def latency_figures(rows: DataFrame, latency_ms: Column, at_most: int, weight: Column | None = None) -> DataFrame:
-    """One row with the number of events and their exact latency statistics, to two decimals."""
-    statistics = exact_percentiles(rows, [], latency_ms.cast("decimal(23,3)"), LATENCY_LEVELS, at_most, weight)
-    figures = {"min": "min", "mean": "cast(total AS decimal(28, 3)) / count", **{name: name for name in LATENCY_LEVELS}, "max": "max"}
-    return statistics.selectExpr(
-        "count AS events_processed", *[f"double(round({value}, 2)) AS {name}_ms" for name, value in figures.items()]
+    Older column names are accepted. Without an operation column the report is empty, and without a time
+    column its times are null.
+    """
+    op, time = first_present(log, "op", "_cdc_op"), first_present(log, "ingested_at", "_ingested_at")
+    events = (log if op else log.limit(0)).selectExpr(
+        f"string({op or 'NULL'}) AS operation_type", f"try_cast({time or 'NULL'} AS timestamp) AS seen_at"
+    )
+    name = case_of("operation_type", {code: quote(name) for code, name in OPERATION_NAMES.items()}, "'UNKNOWN'")
+    return events.groupBy("operation_type").agg(
+        F.expr(f"{name} AS operation_name"),
+        F.expr("count(*) AS event_count"),
+        F.expr("min(seen_at) AS first_seen_at"),
+        F.expr("max(seen_at) AS latest_seen_at"),
     )
 
 
-def with_throughput(figures: DataFrame, seconds: Column) -> DataFrame:
-    """Put the time that the events took, and their rate, beside their latency figures."""
-    timed = figures.withColumn("total_time_sec", seconds.cast("double"))
-    rate = "if(total_time_sec = 0, 0D, events_processed / total_time_sec) AS throughput_eps"
-    return timed.selectExpr("events_processed", "total_time_sec", rate, *figures.columns[1:])
+def latency_figures(rows: DataFrame, latency_ms: str, seconds: Column, weight: str = "1") -> DataFrame:
+    """One row: the events, their rate over so many ``seconds``, and their exact latencies to two decimals."""
+    statistics = exact_percentiles(rows, [], f"cast({latency_ms} AS decimal(23, 3))", LATENCY_LEVELS, weight)
+    mean = "cast(total AS decimal(28, 3)) / count"
+    figures = {"min": "min", "mean": mean, **{name: name for name in LATENCY_LEVELS}, "max": "max"}
+    return statistics.withColumn("total_time_sec", seconds.cast("double")).selectExpr(
+        "count AS events_processed",
+        "total_time_sec",
+        "if(total_time_sec = 0, 0D, count / total_time_sec) AS throughput_eps",
+        *[f"double(round({value}, 2)) AS {name}_ms" for name, value in figures.items()],
+    )
 
 
 def ingest_latency(log: DataFrame) -> DataFrame:
     """The changelog's throughput, and its exact latency from the source's clock to the append."""
-    span = log.agg((F.unix_millis(F.max("ingested_at")) - F.unix_millis(F.min("ingested_at"))) / 1000).scalar()
-    return with_throughput(latency_figures(log, _latency(), log.count()), span)
+    span = log.selectExpr("(unix_millis(max(ingested_at)) - unix_millis(min(ingested_at))) / 1000").scalar()
+    return latency_figures(log, _LATENCY_MS, span)
 
 
 def daily_latency_estimates(log: DataFrame) -> DataFrame:
     """Latency per entity and ingest day, with percentiles from a sketch of fixed size."""
-    estimates = F.percentile_approx(_latency(), list(LATENCY_LEVELS.values()), _PERCENTILE_ACCURACY)
+    latency = F.expr(_LATENCY_MS)
+    estimates = F.percentile_approx(latency, list(LATENCY_LEVELS.values()), _PERCENTILE_ACCURACY)
     return log.groupBy("entity", "partition_date").agg(
         F.count("*").alias("events"),
-        F.min(_latency()).alias("min_ms"),
-        F.max(_latency()).alias("max_ms"),
+        F.min(latency).alias("min_ms"),
+        F.max(latency).alias("max_ms"),
         *[estimates[index].cast("double").alias(f"{name}_ms") for index, name in enumerate(LATENCY_LEVELS)],
     )
 
@@ -67,7 +86,7 @@ def changed_key_estimates(log: DataFrame) -> DataFrame:
         F.count("*").alias("events"), F.hll_sketch_agg(F.xxhash64("row_key"), _HLL_LOG_BUCKETS).alias("keys")
     )
     weeks = (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        daily.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy("entity", F.date_add("partition_date", "age").alias("partition_date"))
         .agg(
             F.expr("max(events) FILTER (WHERE age = 0) AS events"),
@@ -104,16 +123,16 @@ def hot_key_estimates(messages: DataFrame, min_share: float = 0.002, min_message
 
 def field_profile(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The members and JSON types of ``after`` per topic, when each was seen, and whether its entity declares it."""
-    members = parsed.select("topic", "broker_ts", F.explode_outer("after").alias("field_name", "value"))
+    fields = f"explode({in_body('.after', js.VARIANTS)}) AS (field_name, member)"
     profile = (
-        members.where("field_name IS NOT NULL")
-        .groupBy("topic", "field_name", F.expr(js.type_name("value")).alias("json_type"))
+        parsed.selectExpr("topic", "broker_ts", fields)
+        .groupBy("topic", "field_name", F.expr(f"{js.type_name('member')} AS json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_ts").alias("first_seen_at"),
             F.max("broker_ts").alias("last_seen_at"),
         )
     )
-    declared = by_entity(entities, lambda entity: f"field_name IN ({js.quote_all(entity.field_names)})")
+    declared = by_entity(entities, lambda entity: f"field_name IN ({quote_all(entity.field_names)})")
     rows = with_expressions(profile, entity=entity_of_topic(entities))
     return with_expressions(rows, is_declared=f"({declared}) IS TRUE").drop("entity")

@@ -2,3 +2,24 @@
 
 Jobs that write take a ``store_dir``; without one they use a scratch folder.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+_MODULES = "ingest messages silver reports replication changelog quarantine history streams forecasts".split()
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name."""
+    return {
+        name: member
+        for module in (import_module(f"{__name__}.{each}") for each in _MODULES)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -5,51 +5,52 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelake.entities import INVENTORY
 from changelake.functions.frames import union_all
-from changelake.operators import log_audits, traffic
-from changelake.operators.changelog import first_deliveries
-from changelake.session import materialize
+from changelake.operators import deliveries, images, traffic, transactions
 from changelake.sources.tables import read_for_parsing, read_table
 from changelake.store.lakehouse import BRONZE, Lakehouse
+from changelake.store.maintenance import write_compacted
 from changelake.store.views import publish_views
 
 
-def changelog_lookup(spark: SparkSession, data_dir: str, entity: str = INVENTORY.name, key: str = "ART-WASHER-M8") -> DataFrame:
+def changelog_lookup(
+    spark: SparkSession, data_dir: str, entity: str = INVENTORY.name, key: str = "ART-WASHER-M8"
+) -> DataFrame:
     """Fetch the audit trail of one key, in the order it arrived."""
-    return log_audits.key_trail(read_table(spark, data_dir, "change_log"), entity, key)
+    return deliveries.key_trail(read_table(spark, data_dir, "change_log"), entity, key)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that at-least-once delivery put into the changelog more than once."""
-    return log_audits.repeated_deliveries(read_table(spark, data_dir, "change_log"))
+    return deliveries.repeated_deliveries(read_table(spark, data_dir, "change_log"))
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the broker offsets that are in neither the changelog nor the quarantine."""
+    log, lines = read_table(spark, data_dir, "change_log"), read_table(spark, data_dir, "quarantine_lines")
+    return deliveries.unhandled_offsets(log, lines)
 
 
 def column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn before and after images into a field-level audit trail."""
-    return log_audits.field_changes(read_for_parsing(spark, data_dir, "change_log"))
+    return images.field_changes(read_for_parsing(spark, data_dir, "change_log"))
 
 
 def image_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes: places where a before image doesn't continue the previous after image."""
-    return log_audits.chain_breaks(read_table(spark, data_dir, "change_log"))
-
-
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the broker offsets that are in neither the changelog nor the quarantine."""
-    return log_audits.unhandled_offsets(read_table(spark, data_dir, "change_log"), read_table(spark, data_dir, "quarantine_lines"))
+    return images.chain_breaks(read_for_parsing(spark, data_dir, "change_log"))
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble source transactions and show which arrived incomplete or spread out."""
-    return log_audits.transactions(read_table(spark, data_dir, "change_log"))
+    return transactions.summarize(read_table(spark, data_dir, "change_log"))
 
 
 def replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the transactions into groups that share no row and so can be replayed or repaired independently."""
-    return log_audits.independent_groups(read_table(spark, data_dir, "change_log"))
+    return transactions.independent_groups(read_table(spark, data_dir, "change_log"))
 
 
 def bronze_date_range_audit(
@@ -62,25 +63,18 @@ def bronze_date_range_audit(
     """Store the changelog as Bronze and audit a range of days through its views, reading only those partitions."""
     store = Lakehouse(spark, store_dir)
     store.append_changelog(read_table(spark, data_dir, "change_log"), tag="change_log")
-    views = [
-        spark.table(f"{BRONZE}_{entity.name}") if publish_views(store, BRONZE, entity.name) else store.bronze(entity.name).read()
-        for entity in store.entities
-    ]
-    return log_audits.daily_activity(union_all(views), since, until)
+
+    def view(entity: str) -> DataFrame:
+        is_published = publish_views(store, BRONZE, entity)
+        return spark.table(f"{BRONZE}_{entity}") if is_published else store.bronze(entity).read()
+
+    return deliveries.daily_activity(union_all(view(entity.name) for entity in store.entities), since, until)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write a copy of the changelog without repeated deliveries, and report what each day lost."""
-    log, store = read_table(spark, data_dir, "change_log"), Lakehouse(spark, store_dir)
-    store.append_changelog(materialize(first_deliveries(log)), tag="compacted")
-    day = ["entity", "partition_date"]
-    before = log.groupBy(day).agg(F.count("*").alias("rows_before"))
-    after = store.changelog().groupBy(day).agg(
-        F.count("*").alias("rows_after"), F.min("cdc_lsn").alias("min_lsn"), F.max("cdc_lsn").alias("max_lsn")
-    )
-    return before.join(after, day, "left").fillna({"rows_after": 0}).selectExpr(
-        *day, "rows_before", "rows_after", "rows_before - rows_after AS rows_removed", "min_lsn", "max_lsn"
-    )
+    log = read_table(spark, data_dir, "change_log")
+    return deliveries.compaction_report(log, write_compacted(Lakehouse(spark, store_dir), log))
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def order_cancellation_model(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, test_from: date = date(2025, 3, 31)
 ) -> DataFrame:
     """Learn how likely a newly placed order is to be cancelled; save the model and its quality on later orders."""
-    return cancellation.train_and_score(read_table(spark, data_dir, "change_log"), test_from, Lakehouse(spark, store_dir))
+    changelog = read_table(spark, data_dir, "change_log")
+    return cancellation.train_and_score(changelog, test_from, Lakehouse(spark, store_dir))
 
 
 def demand_forecast(

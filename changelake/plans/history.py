@@ -6,10 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake import schemas
 from changelake.entities import ORDERS
 from changelake.operators import history
-from changelake.operators.gold import REORDER_THRESHOLD
+from changelake.operators.stock import REORDER_THRESHOLD
 from changelake.sources.tables import read_table
 from changelake.store.lakehouse import Lakehouse
 
@@ -17,7 +16,7 @@ from changelake.store.lakehouse import Lakehouse
 def order_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write every version of every order, with its validity interval, as a table, and read it back."""
     versions = history.row_versions(read_table(spark, data_dir, "change_log"), ORDERS)
-    table = Lakehouse(spark, store_dir).keyed_table("order_history", schemas.columns(versions.schema), ["order_id", "version_no"])
+    table = Lakehouse(spark, store_dir).keyed_table("order_history", versions.schema, ["order_id", "version_no"])
     return table.read(table.replace(versions))
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.entities import ENTITIES, INVENTORY, ORDERS, SHIPMENTS, Entity, topic_of
-from changelake.functions.frames import literal_frame
-from changelake.operators import classify, log_audits, reconcile, traffic
+from changelake.functions.frames import counters_frame
+from changelake.operators import classify, deliveries, reconcile, traffic
 from changelake.operators.changelog import with_bronze_columns
 from changelake.operators.envelopes import ARRIVAL_ORDER
 from changelake.operators.quarantine import quarantine_entry
 from changelake.session import cached
 from changelake.sources.streams import replay_in_order
-from changelake.sources.tables import read_for_parsing, read_table, spread_if_small, table_folder
+from changelake.sources.tables import read_for_parsing, read_table, table_folder
 from changelake.store.gold import GoldReports
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.ingest import BatchReport, Ingest
@@ -25,16 +25,16 @@ from changelake.streaming.service import IngestService, ServiceConfig
 TOPIC_PREFIX = "depot"
 
 
-def _stream_all(ingest: Ingest, data_dir: str, batches: int | None = None) -> None:
-    spark, inbox = ingest.store.spark, ingest.store.root / "inbox" / "cdc_messages"
-    size = table_folder(spark, data_dir, "cdc_messages").size()
-    for stream in replay_in_order(spark, data_dir, "cdc_messages", "broker_ts", inbox, batches):
-        ingest.drain(spread_if_small(stream, size))
+def stream_stored_messages(ingest: Ingest, data_dir: str, batches: int | None = None) -> None:
+    """Feed the stored messages to an ingest as a stream in arrival order, until it has caught up."""
+    inbox = ingest.store.root / "inbox" / "cdc_messages"
+    for stream in replay_in_order(ingest.store.spark, data_dir, "cdc_messages", "broker_ts", inbox, batches):
+        ingest.drain(stream)
 
 
 def _ingest_topic(store: Lakehouse, data_dir: str, entity: Entity, topic_prefix: str) -> Lakehouse:
     """Ingest one entity's topic. No other subscribed topic can add to that entity's tables."""
-    messages = read_for_parsing(store.spark, data_dir, "cdc_messages")
+    messages = read_table(store.spark, data_dir, "cdc_messages")
     Ingest(store, topic_prefix).process(messages.where(F.col("topic") == topic_of(topic_prefix, entity.name)))
     return store
 
@@ -44,7 +44,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Consume the message stream into quarantine, Bronze and Silver, and return Silver with its tombstones."""
     store = Lakehouse(spark, store_dir)
-    _stream_all(Ingest(store, topic_prefix), data_dir)
+    stream_stored_messages(Ingest(store, topic_prefix), data_dir)
     return store.current_state()
 
 
@@ -67,22 +67,27 @@ def broker_live_ingest(
         run.query.processAllAvailable()
     finally:
         run.stop()
-    return log_audits.partition_progress(service.store.changelog(), service.store.quarantine().read())
+    return deliveries.partition_progress(service.store.changelog(), service.store.quarantine().read())
 
 
-def ingest_throughput(spark: SparkSession, data_dir: str, topic_prefix: str = TOPIC_PREFIX, batches: int = 3) -> DataFrame:
+def ingest_throughput(
+    spark: SparkSession, data_dir: str, topic_prefix: str = TOPIC_PREFIX, batches: int = 3
+) -> DataFrame:
     """Time the ingest on this cluster: accepted events per second, and each one's wait for its Silver commit.
 
     The messages are streamed into a scratch store in ``batches``. A message's latency runs from the moment
     its batch is taken up; the time it took to feed the stream is not counted.
     """
     reports: list[BatchReport] = []
-    _stream_all(Ingest(Lakehouse(spark), topic_prefix, reports.append), data_dir, batches)
-    timings = [(report.counts.silver_upserts, 1000 * (report.committed - report.started)) for report in reports]
-    rows = literal_frame(spark, timings, schemas.columns(events=schemas.LONG, latency_ms=schemas.NUMBER))
-    figures = traffic.latency_figures(rows.where("events > 0"), F.col("latency_ms"), len(timings), F.col("events"))
-    seconds = sum(latency_ms for _, latency_ms in timings) / 1000
-    return traffic.with_throughput(figures, F.lit(seconds)).withColumn("batches", F.lit(len(timings)).cast("bigint"))
+    stream_stored_messages(Ingest(Lakehouse(spark), topic_prefix, reports.append), data_dir, batches)
+    timings = counters_frame(
+        spark,
+        [(report.counts.silver_upserts, 1000 * report.seconds) for report in reports if report.counts.silver_upserts],
+        schemas.columns(events=schemas.LONG, latency_ms=schemas.NUMBER),
+    )
+    seconds = F.lit(sum(report.seconds for report in reports))
+    figures = traffic.latency_figures(timings, "latency_ms", seconds, weight="events")
+    return figures.withColumn("batches", F.lit(len(reports)).cast("bigint"))
 
 
 def offline_replay(
@@ -90,14 +95,14 @@ def offline_replay(
 ) -> DataFrame:
     """Replay the saved message texts without their broker addresses, store the reports, and return the counts."""
     store = Lakehouse(spark, store_dir)
-    messages = read_for_parsing(spark, data_dir, "cdc_messages").where("msg_value IS NOT NULL")
+    messages = read_table(spark, data_dir, "cdc_messages").where("msg_value IS NOT NULL")
     envelopes = messages.select("msg_value", "broker_ts", F.struct(*ARRIVAL_ORDER).alias("arrival"))
     counts = Ingest(store, topic_prefix).replay_saved(envelopes).counts
-    GoldReports.of(store).save(store)
-    return store.current_state().select(
-        *[F.lit(count).cast("bigint").alias(name) for name, count in asdict(counts).items()],
-        *[F.expr(f"count_if(entity = '{each.name}' AND NOT is_deleted) AS live_{each.name}") for each in store.entities],
-        F.count_if("is_deleted").alias("tombstones"),
+    GoldReports(store).save()
+    return store.current_state().selectExpr(
+        *[f"{count}L AS {name}" for name, count in asdict(counts).items()],
+        *[f"count_if(entity = '{each.name}' AND NOT is_deleted) AS live_{each.name}" for each in store.entities],
+        "count_if(is_deleted) AS tombstones",
     )
 
 
@@ -105,14 +110,16 @@ def messages_to_revenue_summary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, topic_prefix: str = TOPIC_PREFIX
 ) -> DataFrame:
     """Go from raw messages through Bronze and Silver to revenue by customer and status."""
-    return GoldReports.of(_ingest_topic(Lakehouse(spark, store_dir), data_dir, ORDERS, topic_prefix)).revenue_summary()
+    store = _ingest_topic(Lakehouse(spark, store_dir), data_dir, ORDERS, topic_prefix)
+    return GoldReports(store).revenue_summary()
 
 
 def messages_to_stock_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, topic_prefix: str = TOPIC_PREFIX
 ) -> DataFrame:
     """Go from raw messages through Bronze and Silver to the items that need reordering."""
-    return GoldReports.of(_ingest_topic(Lakehouse(spark, store_dir), data_dir, INVENTORY, topic_prefix)).low_stock_alerts()
+    store = _ingest_topic(Lakehouse(spark, store_dir), data_dir, INVENTORY, topic_prefix)
+    return GoldReports(store).low_stock_alerts()
 
 
 def end_to_end_verify(
@@ -145,7 +152,7 @@ def bronze_append(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Append the accepted messages of all topics to Bronze, and read them back."""
     store = Lakehouse(spark, store_dir)
     accepted = classify.accepted(classify.classify(read_for_parsing(spark, data_dir, "cdc_messages")))
-    with cached(with_bronze_columns(accepted).select(schemas.BRONZE.names)) as rows:
+    with cached(with_bronze_columns(accepted).selectExpr(*schemas.BRONZE.names)) as rows:
         store.append_changelog(rows)
     return store.changelog()
 
@@ -154,6 +161,6 @@ def quarantine_write(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Append the rejected messages of all topics to the quarantine files, and read them back."""
     store = Lakehouse(spark, store_dir)
     rejected = classify.rejected(classify.classify(read_for_parsing(spark, data_dir, "cdc_messages")))
-    store.append_quarantine(rejected.select(quarantine_entry().alias("entry")).select("entry.*"))
+    store.append_quarantine(rejected.selectExpr(f"{quarantine_entry()} AS entry").select("entry.*"))
     entries = store.quarantine().read().drop("day")
     return entries.withColumnsRenamed({"partition": "partition_no", "offset": "offset_no", "key": "row_key"})

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import INVENTORY, ORDERS, Entity
-from changelake.functions import lsn
 from changelake.functions.frames import where_decoded
 from changelake.operators import classify, envelopes, traffic
 from changelake.sources.tables import read_for_parsing, read_table
@@ -38,9 +37,7 @@ def envelope_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each message's log sequence number into a 64-bit position, and say how it was spelled."""
-    with_source = where_decoded(_parsed(spark, data_dir), "source IS NOT NULL")
-    decoded = envelopes.with_expressions(with_source, cdc_lsn=lsn.decode("source.lsn"))
-    return decoded.selectExpr("event_id", f"{lsn.form('source.lsn', 'cdc_lsn')} AS lsn_form", "cdc_lsn")
+    return envelopes.log_positions(_parsed(spark, data_dir))
 
 
 def source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def _contract_check(spark: SparkSession, data_dir: str, entity: Entity) -> DataF
     return checked.selectExpr(
         "event_id",
         "cardinality(violations) = 0 AS is_valid",
-        "if(cardinality(violations) = 0, NULL, array_join(violations.field, ',')) AS failed_fields",
+        "if(cardinality(violations) = 0, NULL, array_join(sort_array(map_keys(violations)), ',')) AS failed_fields",
     )
 
 

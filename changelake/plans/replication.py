@@ -12,9 +12,8 @@ from changelake.sources.tables import ENTITY_TABLES, read_source, read_state, re
 
 
 def _replication_check(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    # Times are left out: the source holds timestamps, Silver whatever text the producer sent.
-    compared = [field.name for field in entity.value_fields if field.kind != "time"]
-    return reconcile.compare_with_source(read_source(spark, data_dir, entity), read_state(spark, data_dir, entity), entity, compared)
+    source, state = read_source(spark, data_dir, entity), read_state(spark, data_dir, entity)
+    return reconcile.compare_with_source(source, state, entity)
 
 
 def replication_check_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Gold reports over stored state tables and the changelog."""
+"""The Gold reports over stored state tables and the changelog. An absent table counts as an empty one."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from changelake.entities import ORDERS
 from changelake.functions.columns import is_live
-from changelake.operators import gold
+from changelake.operators import revenue, stock, summary, traffic
 from changelake.sources.tables import read_or_empty
-from changelake.store.gold import GoldReports
 
 
 def _live(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -20,30 +19,27 @@ def _changelog(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return read_or_empty(spark, data_dir, "change_log").where(F.col("entity") == entity)
 
 
-def gold_low_stock_alerts(spark: SparkSession, data_dir: str, threshold: int = gold.REORDER_THRESHOLD) -> DataFrame:
-    """List the live items that need reordering or are almost wholly reserved."""
-    return gold.low_stock_alerts(_live(spark, data_dir, "inventory_state"), threshold)
+def gold_low_stock_alerts(spark: SparkSession, data_dir: str, threshold: int = stock.REORDER_THRESHOLD) -> DataFrame:
+    """List the live items that need reordering or are almost wholly reserved, least free stock first."""
+    return summary.LOW_STOCK.sort(stock.low_stock_alerts(_live(spark, data_dir, "inventory_state"), threshold))
 
 
 def gold_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report order count, units, revenue and mean order value by customer and status."""
-    return gold.revenue_summary(_live(spark, data_dir, "order_state"))
+    """Report order count, units, revenue and mean order value by customer and status, greatest revenue first."""
+    return summary.REVENUE.sort(revenue.revenue_summary(_live(spark, data_dir, "order_state")))
 
 
 def gold_velocity_audit(spark: SparkSession, data_dir: str, entity: str = ORDERS.name) -> DataFrame:
     """Report how many inserts, updates, deletes and snapshot reads an entity's changelog took in, and when."""
-    return gold.velocity_audit(_changelog(spark, data_dir, entity))
+    return summary.VELOCITY.sort(traffic.velocity_audit(_changelog(spark, data_dir, entity)))
 
 
-def gold_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_executive_summary(spark: SparkSession, data_dir: str, threshold: int = stock.REORDER_THRESHOLD) -> DataFrame:
     """Deliver the stock, revenue and change reports together as one ranked summary."""
-    return GoldReports(
-        _live(spark, data_dir, "order_state"),
-        _live(spark, data_dir, "inventory_state"),
-        _changelog(spark, data_dir, ORDERS.name),
-    ).executive_summary()
+    orders, inventory = _live(spark, data_dir, "order_state"), _live(spark, data_dir, "inventory_state")
+    return summary.executive_summary(orders, inventory, _changelog(spark, data_dir, ORDERS.name), threshold)
 
 
 def open_demand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set open order demand against reserved and available stock, to find the items that will run out."""
-    return gold.demand_coverage(_live(spark, data_dir, "order_state"), _live(spark, data_dir, "inventory_state"))
+    return stock.demand_coverage(_live(spark, data_dir, "order_state"), _live(spark, data_dir, "inventory_state"))

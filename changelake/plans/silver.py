@@ -5,20 +5,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.entities import ENTITIES, INVENTORY, ORDERS, Entity
 from changelake.functions.frames import empty_frame, union_all
-from changelake.operators import gold, merge, merge_audits, reconcile
+from changelake.operators import merge, merge_audits
 from changelake.operators.changelog import of_entity
-from changelake.session import materialize, side_by_side
-from changelake.sources.tables import read_for_parsing, read_records, read_state, read_table
+from changelake.session import run_concurrently
+from changelake.sources.tables import read_records, read_source, read_state, read_table
+from changelake.store import maintenance
 from changelake.store.gold import RevenueTable
 from changelake.store.lakehouse import Lakehouse
-from changelake.store.silver import MergeStats, SilverTable, batch_ids
-
-RESYNCED_COLUMNS = ("warehouse_id", "available_stock", "reserved_stock")
+from changelake.store.silver import MergeStats, SilverTable
 
 
 def restored(store: Lakehouse, data_dir: str, entity: Entity) -> SilverTable:
@@ -29,8 +27,8 @@ def restored(store: Lakehouse, data_dir: str, entity: Entity) -> SilverTable:
     return table
 
 
-def _changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return merge.standardize(read_records(spark, data_dir, entity), entity.schema)
+def _state_and_changes(spark: SparkSession, data_dir: str, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    return read_state(spark, data_dir, entity), merge.standardize(read_records(spark, data_dir, entity), entity.schema)
 
 
 def _state_columns(entity: Entity) -> list[str]:
@@ -41,28 +39,29 @@ def silver_initial_load(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Create Silver orders from its first batch of change records."""
     store = Lakehouse(spark, store_dir)
     store.merge_silver(ORDERS.name, ORDERS.key, read_records(spark, data_dir, ORDERS))
-    return store.silver(ORDERS.name).read().select(_state_columns(ORDERS))
+    return store.silver(ORDERS.name).read().selectExpr(*_state_columns(ORDERS))
 
 
 def silver_merge_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert all order changes as one batch, and return the new table with what happened to each key."""
-    table = restored(Lakehouse(spark, store_dir), data_dir, ORDERS)
-    table.merge(read_records(spark, data_dir, ORDERS))
-    return table.read_with_notes().select(*_state_columns(ORDERS), "action")
+    store = Lakehouse(spark, store_dir)
+    table = restored(store, data_dir, ORDERS)
+    store.merge_silver(ORDERS.name, ORDERS.key, read_records(spark, data_dir, ORDERS))
+    return table.read_with_notes().selectExpr(*_state_columns(ORDERS), "action")
 
 
 def silver_merge_keep_tombstones(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge whole rows and keep deletes of unseen keys, which makes the result independent of arrival order."""
     table = restored(Lakehouse(spark, store_dir), data_dir, ORDERS)
     table.merge(read_records(spark, data_dir, ORDERS), whole_rows=True, keep_orphan_deletes=True)
-    return table.read().select(_state_columns(ORDERS))
+    return table.read().selectExpr(*_state_columns(ORDERS))
 
 
 def silver_merge_inventory(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the inventory changes batch by batch. A rerun on the same store skips the batches it has."""
     table = restored(Lakehouse(spark, store_dir), data_dir, INVENTORY)
     table.merge_batches(read_records(spark, data_dir, INVENTORY))
-    return table.read().select(*_state_columns(INVENTORY), "last_batch_id")
+    return table.read().selectExpr(*_state_columns(INVENTORY), "last_batch_id")
 
 
 def silver_merge_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -88,7 +87,7 @@ def silver_time_travel(spark: SparkSession, data_dir: str, store_dir: str | None
     table = restored(Lakehouse(spark, store_dir), data_dir, ORDERS)
     table.merge_batches(read_records(spark, data_dir, ORDERS))
     version = min(version, table.version())
-    return table.read(version).select(*_state_columns(ORDERS), F.lit(version).cast("bigint").alias("version"))
+    return table.read(version).selectExpr(*_state_columns(ORDERS), f"{version}L AS version")
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -101,42 +100,36 @@ def silver_change_feed(spark: SparkSession, data_dir: str, store_dir: str | None
 def revenue_incremental_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep stored revenue totals current through the order batches, and return the groups that each one moved."""
     store = Lakehouse(spark, store_dir)
-    table, revenue, records = restored(store, data_dir, ORDERS), RevenueTable(store), read_records(spark, data_dir, ORDERS)
-    revenue.refresh()
-    no_totals = empty_frame(spark, gold.REVENUE_TOTALS)
-    moved = [gold.revenue_movements(no_totals, no_totals).selectExpr("0L AS batch_id", "*")]
-    for batch_id in batch_ids(records):
-        table.merge(records.where(F.col("batch_id") == batch_id), batch_id)
-        moved += [groups.selectExpr(f"{batch_id}L AS batch_id", "*") for groups in revenue.refresh().values()]
-    return union_all(moved)
+    orders, totals = restored(store, data_dir, ORDERS), RevenueTable(store)
+    totals.refresh()
+    orders.merge_batches(read_records(spark, data_dir, ORDERS), after_each=totals.refresh)
+    return totals.movements().drop("version")
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build Silver in an empty store from the changelog alone, as the live ingest would have left it."""
     store = Lakehouse(spark, store_dir)
-    store.catch_up(read_for_parsing(spark, data_dir, "change_log"))
+    maintenance.catch_up(store, read_table(spark, data_dir, "change_log"))
     return store.current_state()
 
 
 def silver_catch_up(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bring Silver tables that fell behind, or were restored from a backup, up to date from the changelog."""
     store = Lakehouse(spark, store_dir)
-    side_by_side(spark, [partial(restored, store, data_dir, entity) for entity in store.entities])
-    store.catch_up(read_for_parsing(spark, data_dir, "change_log"))
+    run_concurrently(spark, [partial(restored, store, data_dir, entity) for entity in store.entities])
+    maintenance.catch_up(store, read_table(spark, data_dir, "change_log"))
     return store.current_state(notes=["applied_rows"])
 
 
 def inventory_resync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Repair Silver inventory from a full dump of the source, and return the repair records."""
-    table = restored(Lakehouse(spark, store_dir), data_dir, INVENTORY)
-    source = read_table(spark, data_dir, "source_inventory")
-    repairs = materialize(reconcile.repair_records(source, table.read(), INVENTORY.key, RESYNCED_COLUMNS))
-    table.merge(repairs, whole_rows=True)
-    return repairs
+    store = Lakehouse(spark, store_dir)
+    restored(store, data_dir, INVENTORY)
+    return maintenance.resync(store, INVENTORY, read_source(spark, data_dir, INVENTORY))
 
 
 def _replayed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return merge.replay(read_state(spark, data_dir, entity), _changes(spark, data_dir, entity), [entity.key])
+    return merge.replay(*_state_and_changes(spark, data_dir, entity), [entity.key])
 
 
 def event_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +149,12 @@ def ordering_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that delivering all order changes a second time leaves every row as it was."""
-    return merge_audits.second_delivery(read_state(spark, data_dir, ORDERS), _changes(spark, data_dir, ORDERS), ORDERS.key)
+    return merge_audits.second_delivery(*_state_and_changes(spark, data_dir, ORDERS), ORDERS.key)
 
 
 def batch_event_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders for which a bulk backfill and event-by-event ingest of the same changes disagree."""
-    return merge_audits.batch_divergence(read_state(spark, data_dir, ORDERS), _changes(spark, data_dir, ORDERS), ORDERS.key)
+    return merge_audits.batch_divergence(*_state_and_changes(spark, data_dir, ORDERS), ORDERS.key)
 
 
 def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,5 @@ from importlib.resources import files
 
 def statements() -> dict[str, str]:
     """The SQL text by job name."""
-    found = sorted((file for file in files(__name__).iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
+    names = sorted(file.name for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return {name.removesuffix(".sql"): (files(__name__) / name).read_text(encoding="utf-8") for name in names}

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changelake.entities import INVENTORY, ORDERS, topics_of
+from changelake.entities import INVENTORY, ORDERS
+from changelake.functions.frames import spread_for_parsing
 from changelake.plans.ingest import TOPIC_PREFIX
 from changelake.plans.silver import restored
 from changelake.sources.streams import replay_in_order, table_stream
-from changelake.sources.tables import spread_if_small, table_folder
+from changelake.sources.tables import table_folder
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs, monitors
 
@@ -27,19 +27,16 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def stream_change_velocity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of changes per entity and operation current while the changelog grows."""
-    counts = monitors.hourly_changes(table_stream(spark, data_dir, "change_log"))
-    job = monitors.AggregateTable(Lakehouse(spark, store_dir), "change_velocity", counts, ["window_start", "entity", "op"])
-    return job.catch_up([counts])
+    return monitors.ChangeVelocity(Lakehouse(spark, store_dir)).catch_up([table_stream(spark, data_dir, "change_log")])
 
 
 def stream_quarantine_rate(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, topic_prefix: str = TOPIC_PREFIX
 ) -> DataFrame:
     """Watch the ingest's counters and its share of rejected messages over a sliding hour."""
-    store = Lakehouse(spark, store_dir)
-    messages = table_stream(spark, data_dir, "cdc_messages").where(F.col("topic").isin(topics_of(topic_prefix, store.entities)))
-    rates = monitors.rejection_rates(spread_if_small(messages, table_folder(spark, data_dir, "cdc_messages").size()))
-    return monitors.AggregateTable(store, "quarantine_rate", rates, ["window_start", "topic"]).catch_up([rates])
+    stored_bytes = table_folder(spark, data_dir, "cdc_messages").size()
+    messages = spread_for_parsing(table_stream(spark, data_dir, "cdc_messages"), stored_bytes)
+    return monitors.QuarantineRate(Lakehouse(spark, store_dir), topic_prefix).catch_up([messages])
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -59,7 +56,7 @@ def stream_revenue_summary(spark: SparkSession, data_dir: str, store_dir: str |
 def stream_reservation_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Match order inserts with the stock update of the same transaction, and expose orders that reserved nothing."""
     log = table_stream(spark, data_dir, "change_log")
-    return jobs.ReservationMatch(Lakehouse(spark, store_dir)).catch_up([jobs.ReservationMatch.merged(log, log)])
+    return jobs.ReservationMatch(Lakehouse(spark, store_dir)).catch_up([log])
 
 
 def stream_unconfirmed_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

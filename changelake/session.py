@@ -1,23 +1,18 @@
-"""The Spark session and the scratch space that jobs share with its executors."""
+"""The Spark session, and ways to share work between several of its actions."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.folders import Folder
-
 T = TypeVar("T")
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,46 +20,19 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, this timestamp encoding has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One ingest batch generates more classes than the default cache holds, so each batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Results don't depend on any of them."""
-    builder = SparkSession.builder.appName("changelake").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("changelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under the cluster's shared checkpoint folder, removed when the application ends."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="changelake-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors, and gives later steps
-    true sizes and column pruning.
-    """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost blocks are computed again."""
@@ -74,8 +42,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time. All have ended when this returns or raises."""
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.folders import Folder
-from changelake.schemas import INPUT_TABLES, MESSAGES
+from changelake.functions.columns import count_below
+from changelake.schemas import INPUT_TABLES, INT, MESSAGES, columns
+from changelake.settings import BATCH_BYTES
 from changelake.sources.tables import read_table, table_folder
 from changelake.store.versioned import AppendTable
 
-# Session setting: how many stored bytes of a replayed table go into one micro-batch.
-BATCH_BYTES = "spark.changelake.batchBytes"
-DEFAULT_BATCH_BYTES = 64 << 30
-
 
 def kafka_options(brokers: str, group: str, topics: Sequence[str], batch_messages: int | None = None) -> dict[str, str]:
     """Options for Spark's Kafka source. Progress lives in the checkpoint, and a lost offset is an error."""
@@ -60,54 +59,39 @@ def file_stream(
     return spark.readStream.format(file_format).schema(schema).options(**options).load(pattern)
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
-
-
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream of bounded batches, in no particular order."""
     path = table_folder(spark, data_dir, table).path
-    return file_stream(spark, path, INPUT_TABLES[table], maxBytesPerTrigger=_batch_bytes(spark))
-
-
-class Inbox:
-    """A folder through which deliveries of rows reach a stream, each of them whole and once."""
-
-    def __init__(self, folder: Folder, schema: StructType):
-        self.deliveries = AppendTable(folder, schema)
-
-    def deliver(self, rows: DataFrame, tag: str | None = None) -> None:
-        self.deliveries.append(rows, tag)
-
-    def stream(self) -> DataFrame:
-        """The deliveries that are complete by now. A checkpoint remembers which of them it has seen."""
-        table = self.deliveries
-        table.folder.create()
-        complete = ",".join(version.folder for version in table.versions()) or "none"
-        return file_stream(table.spark, (table.folder / complete).path, table.schema, recursiveFileLookup=True)
+    return file_stream(spark, path, INPUT_TABLES[table], maxBytesPerTrigger=BATCH_BYTES.get(spark))
 
 
 def replay_in_order(
     spark: SparkSession, data_dir: str, table: str, order_by: str, inbox: Folder, slices: int | None = None
 ) -> Iterator[DataFrame]:
-    """Yield an input table as a stream that grows in ``order_by`` order; drain it before asking for the next.
+    """Yield an input table as stages of one stream, in ``order_by`` order. Drain each before asking for the next.
 
     Files promise no order. A table that fits one batch is streamed where it lies, since each batch orders
-    its own rows. A larger one is delivered to ``inbox`` in consecutive ranges of about equal size.
+    its own rows. A larger one is first copied to ``inbox``, in one pass, as ``slices`` consecutive ranges of
+    about equal size. A replay that is run again copies only the rows that follow those in the inbox.
     """
     source, schema = table_folder(spark, data_dir, table), INPUT_TABLES[table]
-    slices = slices or -(-source.size() // _batch_bytes(spark))
-    if slices <= 1:
+    slices = slices or math.ceil(source.size() / BATCH_BYTES.get(spark))
+    copy = AppendTable(inbox, columns(schema, slice=INT), "slice")
+    if slices <= 1 and not copy.exists():
         yield file_stream(spark, source.path, schema)
         return
-    rows, box = read_table(spark, data_dir, table), Inbox(inbox, schema)
-    # Going on from what was delivered keeps a restarted replay exact, even if it picks other bounds.
-    delivered = box.deliveries.read().agg(F.max(order_by)).first()[0]
-    levels = F.lit([number / slices for number in range(1, slices)])
-    inner, last = rows.agg(F.percentile_approx(order_by, levels), F.max(order_by)).first()
-    for bound in sorted({*(inner or []), last} - {None}):
-        if delivered is None or bound > delivered:
-            later = F.lit(True) if delivered is None else F.col(order_by) > delivered
-            box.deliver(rows.where(later & (F.col(order_by) <= bound)))
-            delivered = bound
-        yield box.stream()
+    rows = read_table(spark, data_dir, table)
+    if copy.exists():
+        rows = rows.where(F.col(order_by) > copy.read().agg(F.max(order_by)).scalar())
+    copy.append(_with_slice(rows, order_by, slices))
+    for folder in map(copy.folder_of, copy.versions()):
+        numbers = [int(name.removeprefix("slice=")) for name in folder.names() if name.startswith("slice=")]
+        for number in sorted(numbers):
+            yield file_stream(spark, (folder / f"slice={number}").path, schema)
+
+
+def _with_slice(rows: DataFrame, order_by: str, slices: int) -> DataFrame:
+    place = F.col(order_by).cast("double")
+    levels = [number / slices for number in range(1, slices)]
+    bounds = rows.select(place.alias("place")).approxQuantile("place", levels, relativeError=0.1 / slices)
+    return rows.withColumn("slice", count_below(F.lit(bounds).cast("array<double>"), len(bounds), place))

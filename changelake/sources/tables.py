@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import Entity
 from changelake.folders import Folder
-from changelake.functions.frames import empty_frame
+from changelake.functions.frames import empty_frame, spread_for_parsing
 from changelake.schemas import INPUT_TABLES
 
-# Compressed JSON of this size keeps a core busy for about as long as a shuffle takes to start.
-_BYTES_PER_PARSING_TASK = 512 << 10
-# From this size per core on, a table's row groups spread it well enough by themselves.
-_WELL_SPREAD_BYTES = 16 << 20
-
 
 class EntityTables(NamedTuple):
     """The names of an entity's stored state, its flat change records and the dump of its source table."""
@@ -60,11 +55,4 @@ def read_source(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table whose JSON is about to be decoded."""
-    return spread_if_small(read_table(spark, data_dir, table), table_folder(spark, data_dir, table).size())
-
-
-def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal out a table that is too small to be split by its files, but costly enough to want several cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, -(-stored_bytes // _BYTES_PER_PARSING_TASK))
-    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _WELL_SPREAD_BYTES else rows
+    return spread_for_parsing(read_table(spark, data_dir, table))

@@ -5,89 +5,101 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changelake.entities import INVENTORY, ORDERS, Entity
-from changelake.functions.frames import empty_frame
-from changelake.operators import gold
-from changelake.session import side_by_side
+from changelake.functions.frames import empty_frame, union_all
+from changelake.operators import revenue, stock, summary, traffic
+from changelake.session import run_concurrently
 from changelake.store.lakehouse import BRONZE, SILVER, Lakehouse
-from changelake.store.versioned import REPLACE
+from changelake.store.silver import batch_id_of
+from changelake.store.versioned import Version
 from changelake.store.views import find_table
 
 
 class GoldReports:
-    """The reports over live orders, live inventory and the orders changelog. An absent table is an empty one."""
+    """The reports over a store's tables, in whichever layout, as they are when a report is asked for.
 
-    def __init__(self, live_orders: DataFrame, live_inventory: DataFrame, order_log: DataFrame):
-        self.live_orders = live_orders
-        self.live_inventory = live_inventory
-        self.order_log = order_log
+    An absent table is an empty one.
+    """
 
-    @classmethod
-    def of(cls, store: Lakehouse) -> GoldReports:
-        """The reports over a store's tables as they are now, in whichever layout."""
-
-        def live(entity: Entity) -> DataFrame:
-            table, declared = find_table(store, SILVER, entity.name), empty_frame(store.spark, entity.schema)
-            return declared.unionByName(table.live_rows, allowMissingColumns=True) if table else declared
-
-        order_log = find_table(store, BRONZE, ORDERS.name)
-        return cls(live(ORDERS), live(INVENTORY), order_log.rows if order_log else store.bronze(ORDERS.name).read())
+    def __init__(self, store: Lakehouse):
+        self.store = store
 
-    def low_stock_alerts(self, threshold: int = gold.REORDER_THRESHOLD) -> DataFrame:
-        return gold.low_stock_alerts(self.live_inventory, threshold)
+    def low_stock_alerts(self, threshold: int = stock.REORDER_THRESHOLD) -> DataFrame:
+        """The items that need reordering or are almost wholly reserved, least free stock first."""
+        return summary.LOW_STOCK.sort(stock.low_stock_alerts(self._live(INVENTORY), threshold))
 
     def revenue_summary(self) -> DataFrame:
-        return gold.revenue_summary(self.live_orders)
+        """Orders, units and revenue by customer and status, greatest revenue first."""
+        return summary.REVENUE.sort(revenue.revenue_summary(self._live(ORDERS)))
 
-    def velocity_audit(self) -> DataFrame:
-        return gold.velocity_audit(self.order_log)
+    def velocity_audit(self, entity: str = ORDERS.name) -> DataFrame:
+        """An entity's changes by operation, most frequent first."""
+        return summary.VELOCITY.sort(traffic.velocity_audit(self._changelog(entity)))
 
-    def sections(self, threshold: int = gold.REORDER_THRESHOLD) -> dict[str, DataFrame]:
-        return {
-            "low_stock_alerts": self.low_stock_alerts(threshold),
-            "revenue_summary": self.revenue_summary(),
-            "cdc_audit": self.velocity_audit(),
-        }
-
-    def executive_summary(self, threshold: int = gold.REORDER_THRESHOLD) -> DataFrame:
+    def executive_summary(self, threshold: int = stock.REORDER_THRESHOLD) -> DataFrame:
         """All three reports as one table, ranked within each section."""
-        at_most = self.live_orders.select().union(self.live_inventory.select()).count()
-        return gold.as_one_summary(self.sections(threshold), at_most)
+        order_log = self._changelog(ORDERS.name)
+        return summary.executive_summary(self._live(ORDERS), self._live(INVENTORY), order_log, threshold)
 
-    def save(self, store: Lakehouse) -> None:
+    def save(self) -> None:
         """Publish the revenue and stock reports as tables of the store."""
-        reports = {"revenue_summary": (self.revenue_summary(), gold.REVENUE_GROUP), "low_stock_alerts": (self.low_stock_alerts(), ["sku"])}
-        writes = [partial(store.keyed_table(name, rows.schema, keys).replace, rows) for name, (rows, keys) in reports.items()]
-        side_by_side(store.spark, writes)
+        reports = [
+            (summary.REVENUE.name, revenue.revenue_summary(self._live(ORDERS)), revenue.GROUP),
+            (summary.LOW_STOCK.name, stock.low_stock_alerts(self._live(INVENTORY)), [INVENTORY.key]),
+        ]
+        tables = [(self.store.keyed_table(name, rows.schema, keys), rows) for name, rows, keys in reports]
+        run_concurrently(self.store.spark, [partial(table.replace, rows) for table, rows in tables])
+
+    def _live(self, entity: Entity) -> DataFrame:
+        table = find_table(self.store, SILVER, entity.name)
+        return table.live_rows.to(entity.schema) if table else empty_frame(self.store.spark, entity.schema)
+
+    def _changelog(self, entity: str) -> DataFrame:
+        table = find_table(self.store, BRONZE, entity)
+        return table.rows if table else self.store.bronze(entity).read()
 
 
 class RevenueTable:
-    """Revenue totals per customer and status that follow Silver orders version by version."""
+    """Revenue totals per customer and status that follow Silver orders version by version.
+
+    Each version of the totals is tagged with the Silver version that it shows.
+    """
 
     def __init__(self, store: Lakehouse):
         self.orders = store.silver(ORDERS.name)
-        self.totals = store.keyed_table("revenue_totals", gold.REVENUE_TOTALS, gold.REVENUE_GROUP)
+        self.totals = store.keyed_table("revenue_totals", revenue.TOTALS, revenue.GROUP)
 
-    def refresh(self) -> dict[int, DataFrame]:
-        """Catch up with Silver, and return for each merge the groups that it moved.
-
-        A merge costs only its changed rows. The totals are computed in full at the start and after a
-        restore. Each version of them is tagged with the Silver version it shows.
-        """
+    def refresh(self) -> None:
+        """Catch up with Silver. The first totals are computed in full; after that a merge costs only its changes."""
         silver, shown = self.orders.versions(), self.totals.versions()
-        movements = {}
-        for version in silver[int(shown[-1].tag) + 1 :] if shown else silver[-1:]:
-            if shown and version.kind != REPLACE:
-                movements[version.number] = self._follow_merge(version.number)
-            else:
-                self.totals.replace(gold.revenue_totals(self.orders.live(version.number)), str(version.number))
-        return movements
-
-    def _follow_merge(self, version: int) -> DataFrame:
-        before, deltas = self.totals.read(), gold.revenue_deltas(self.orders.changed(version))
-        self.totals.update(deltas, lambda stored: gold.add_totals(stored.unionByName(deltas)).where("orders > 0"), str(version))
-        return gold.revenue_movements(before, deltas)
+        if shown:
+            for version in silver[int(shown[-1].tag) + 1 :]:
+                self._follow(version)
+        elif silver:
+            newest = silver[-1].number
+            self.totals.replace(revenue.totals_of(self.orders.live(newest)), str(newest))
+
+    def _follow(self, version: Version) -> None:
+        shares = revenue.shares_of_changes(self.orders.changed_by(version))
+        self.totals.update(shares, lambda stored: revenue.add_up(stored.unionByName(shares)), str(version.number))
 
     def report(self) -> DataFrame:
-        return gold.revenue_report(self.totals.read())
+        return revenue.report(self.totals.read())
+
+    def movements(self) -> DataFrame:
+        """For each Silver ``version`` that was followed, with its ``batch_id``: the groups that it moved."""
+        silver = self.orders.versions()
+
+        def of_step(rows: DataFrame, version: Version | None) -> DataFrame:
+            step = {"version": version and version.number, "batch_id": version and batch_id_of(version)}
+            return rows.withColumns({name: F.lit(value).cast("bigint") for name, value in step.items()})
+
+        none = of_step(empty_frame(self.totals.spark, revenue.TOTALS), None)
+        totals_before, shares = [none], [none]
+        for shown in self.totals.versions()[1:]:
+            version = silver[int(shown.tag)]
+            totals_before.append(of_step(self.totals.read(shown.number - 1), version))
+            shares.append(of_step(revenue.shares_of_changes(self.orders.changed_by(version)), version))
+        return revenue.movements(union_all(totals_before), union_all(shares), ["version", "batch_id"])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import os
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -15,12 +17,14 @@ from changelake import schemas
 from changelake.entities import ENTITIES, Entity
 from changelake.folders import Folder
 from changelake.functions.clock import utc_day
-from changelake.functions.columns import is_live
 from changelake.functions.frames import union_all
-from changelake.operators.changelog import changes_of, of_entity, stamp_bronze
-from changelake.session import scratch_folder, side_by_side
+from changelake.functions.sql_text import identifier
+from changelake.operators.changelog import of_entity, stamp_bronze
+from changelake.scratch import scratch_folder
+from changelake.session import run_concurrently
+from changelake.store.keyed import KeyedTable
 from changelake.store.silver import MergeStats, SilverTable
-from changelake.store.versioned import AppendTable, KeyedTable
+from changelake.store.versioned import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -48,33 +52,42 @@ class Lakehouse:
     Without a ``root`` it lives in a scratch folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, entities: Sequence[Entity] = ENTITIES):
+    def __init__(
+        self, spark: SparkSession, root: str | os.PathLike | None = None, entities: Sequence[Entity] = ENTITIES
+    ):
         self.spark = spark
-        self.root = Folder(spark, root or scratch_folder(spark, "store"))
+        self.root = Folder(spark, root) if root else scratch_folder(spark, "store")
         self.entities = tuple(entities)
 
-    def entity(self, name: str) -> Entity:
-        for entity in self.entities:
-            if entity.name == name:
-                return entity
-        raise KeyError(f"no entity {name!r} is declared")
+    def declares(self, entity: str) -> bool:
+        return any(declared.name == entity for declared in self.entities)
+
+    def folder_of(self, layer: str, entity: str) -> Folder:
+        """Where an entity's table lies. Names can come from data, so unusual characters are spelled in hex."""
+        return self.root / layer / (re.sub(r"[^a-z0-9_]", lambda odd: f"-{ord(odd[0]):x}-", entity) or "-")
 
     def bronze(self, entity: str) -> AppendTable:
-        return AppendTable(self.root / BRONZE / entity, schemas.BRONZE, "partition_date")
+        return AppendTable(self.folder_of(BRONZE, entity), schemas.BRONZE, "partition_date")
 
     def silver(self, entity: str) -> SilverTable:
-        declared = self.entity(entity)
-        return SilverTable(self.root / SILVER / entity, declared.schema, declared.key)
+        """The Silver table of a declared entity, or of one that :meth:`merge_silver` has created."""
+        folder = self.folder_of(SILVER, entity)
+        for declared in self.entities:
+            if declared.name == entity:
+                return SilverTable(folder, declared.schema, declared.key)
+        if table := SilverTable.open(folder):
+            return table
+        raise KeyError(f"entity {entity!r} is neither declared nor stored")
 
     def quarantine(self) -> AppendTable:
         schema = schemas.columns(schemas.QUARANTINE, day=schemas.DAY)
         return AppendTable(self.root / "quarantine", schema, "day", "json", _QUARANTINE_FORMAT)
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.root / "gold" / name, schema, keys)
+        return KeyedTable(self.root / "gold" / name, schemas.columns(schema), keys)
 
     def append_table(self, name: str, schema: StructType, partition_by: str | None = None) -> AppendTable:
-        return AppendTable(self.root / "gold" / name, schema, partition_by)
+        return AppendTable(self.root / "gold" / name, schemas.columns(schema), partition_by)
 
     def checkpoint(self, job: str) -> str:
         return (self.root / "checkpoints" / job).path
@@ -91,9 +104,10 @@ class Lakehouse:
     def append_changelog(self, changelog: DataFrame, tag: str | None = None) -> int:
         """Append the rows of each declared entity to its own Bronze table, and return their total."""
         appends = [partial(self.append_bronze, each.name, of_entity(changelog, each), tag) for each in self.entities]
-        return sum(side_by_side(self.spark, appends))
+        return sum(run_concurrently(self.spark, appends))
 
     def append_quarantine(self, entries: DataFrame, tag: str | None = None) -> int:
+        """Append entries to the quarantine files of their UTC days, and return their number."""
         count = self.quarantine().append(entries.withColumn("day", utc_day("quarantined_at")), tag)
         log.info("quarantined %d messages", count)
         return count
@@ -103,56 +117,55 @@ class Lakehouse:
 
         An entity that isn't declared takes its fields from its first batch.
         """
-        folder = self.root / SILVER / entity
-        if any(declared.name == entity for declared in self.entities):
-            table = self.silver(entity)
-        else:
+        folder = self.folder_of(SILVER, entity)
+        table = self.silver(entity) if self.declares(entity) else SilverTable.open(folder)
+        if table is None:
             bookkeeping = {*_RECORD_BOOKKEEPING, options.get("time_column"), options.get("order_by")}
-            fields = StructType([field for field in records.schema if field.name not in bookkeeping])
-            table = SilverTable.open(folder) or SilverTable(folder, fields, key)
+            table = SilverTable(folder, StructType([f for f in records.schema if f.name not in bookkeeping]), key)
         if table.key != key:
             raise ValueError(f"Silver {entity} is keyed by {table.key}, not by {key}")
         return table.merge(records, **options)
 
-    def catch_up(self, changelog: DataFrame | None = None) -> dict[str, MergeStats]:
-        """Apply a changelog, by default the store's own, to Silver in arrival order: one new version per entity."""
-        rows = self.changelog() if changelog is None else changelog
-
-        def apply(entity: Entity) -> tuple[str, MergeStats]:
-            return entity.name, self.silver(entity.name).apply(changes_of(rows, entity))
-
-        return dict(side_by_side(self.spark, [partial(apply, entity) for entity in self.entities]))
-
     def changelog(self, added_columns: bool = False) -> DataFrame:
         """The Bronze rows of all entities; see :meth:`AppendTable.read` for ``added_columns``."""
         return union_all(self.bronze(entity.name).read(added_columns=added_columns) for entity in self.entities)
 
+    def quarantine_lines(self) -> DataFrame:
+        """The quarantine as undecoded lines, which the quarantine jobs take. A day's files count as one."""
+        schema = schemas.columns(value=schemas.TEXT, day=schemas.DAY)
+        lines = AppendTable(self.quarantine().folder, schema, "day", "text", {"lineSep": "\n"}).read()
+        return lines.selectExpr(
+            "monotonically_increasing_id() AS line_id",
+            "concat('quarantine_', date_format(day, 'yyyyMMdd'), '.jsonl') AS file_name",
+            "value AS line_text",
+        )
+
     def current_state(self, notes: Sequence[str] = ()) -> DataFrame:
         """Silver of all entities side by side, tombstones included; other entities' columns are null."""
-        parts = [
-            self.silver(entity.name)
-            .read_with_notes()
-            .withColumns({"entity": F.lit(entity.name), "row_key": F.col(entity.key).cast("string")})
-            .drop(entity.key)
-            for entity in self.entities
-        ]
-        values = dict.fromkeys(field.name for entity in self.entities for field in entity.value_fields)
-        return union_all(parts).select("entity", "row_key", *values, "op", "cdc_lsn", "ts_ms", "is_deleted", *notes)
+
+        def part(entity: Entity) -> DataFrame:
+            table = self.silver(entity.name)
+            rows = table.read_with_notes() if notes else table.read()
+            key = f"string({identifier(entity.key)}) AS row_key"
+            return rows.selectExpr(f"'{entity.name}' AS entity", key, *map(identifier, entity.value_names), *last)
+
+        last = [*schemas.CHANGE.names, "is_deleted", *notes]
+        values = dict.fromkeys(identifier(name) for entity in self.entities for name in entity.value_names)
+        return union_all(map(part, self.entities)).selectExpr("entity", "row_key", *values, *last)
 
     def inspect(self) -> DataFrame:
         """Per layer and entity: whether the table exists, its newest complete version and its row counts."""
 
-        def describe(layer: str, name: str, table: AppendTable | SilverTable) -> DataFrame:
+        def describe(layer: str, entity: str) -> DataFrame:
+            table = self.silver(entity) if layer == SILVER else self.bronze(entity)
             version = table.version()
-            live_rows = F.count_if(is_live()) if layer == SILVER else F.lit(None).cast("bigint")
-            return table.read(version).select(
-                F.lit(layer).alias("layer"),
-                F.lit(name).alias("entity"),
-                F.lit(version is not None).alias("table_exists"),
-                F.lit(version).cast("bigint").alias("version"),
-                F.count("*").alias("total_rows"),
-                live_rows.alias("live_rows"),
+            return table.read(version).selectExpr(
+                f"'{layer}' AS layer",
+                f"'{entity}' AS entity",
+                f"{version is not None} AS table_exists",
+                f"bigint({'NULL' if version is None else version}) AS version",
+                "count(*) AS total_rows",
+                f"{'count_if(is_deleted IS NOT TRUE)' if layer == SILVER else 'bigint(NULL)'} AS live_rows",
             )
 
-        layers = ((BRONZE, self.bronze), (SILVER, self.silver))
-        return union_all(describe(layer, each.name, table(each.name)) for layer, table in layers for each in self.entities)
+        return union_all(describe(layer, entity.name) for layer in (BRONZE, SILVER) for entity in self.entities)

@@ -1,4 +1,4 @@
-"""Taking quarantined messages back into the ingest."""
+"""Repairing a store: Silver from the changelog or from the source, and Bronze from the quarantine."""
 
 from __future__ import annotations
 
@@ -8,11 +8,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake import schemas
-from changelake.operators.changelog import with_bronze_columns
+from changelake.entities import Entity
+from changelake.functions.frames import union_all
+from changelake.operators.changelog import first_deliveries, logged_changes, with_bronze_columns
 from changelake.operators.classify import classify
 from changelake.operators.quarantine import quarantine_entry, quarantined_messages
-from changelake.session import materialize, side_by_side
+from changelake.operators.reconcile import repair_records
+from changelake.scratch import materialize
+from changelake.session import cached, run_concurrently
 from changelake.store.lakehouse import Lakehouse
+from changelake.store.silver import MergeStats
+
+
+def catch_up(store: Lakehouse, changelog: DataFrame | None = None) -> dict[str, MergeStats]:
+    """Apply a changelog, by default the store's own, to Silver in arrival order: one new version per entity.
+
+    On a store without Silver tables this rebuilds them as the live ingest would have left them.
+    """
+    rows = store.changelog() if changelog is None else changelog
+
+    def apply(entity: Entity) -> tuple[str, MergeStats]:
+        return entity.name, store.silver(entity.name).apply(logged_changes(rows, entity))
+
+    return dict(run_concurrently(store.spark, [partial(apply, entity) for entity in store.entities]))
+
+
+def resync(store: Lakehouse, entity: Entity, source: DataFrame) -> DataFrame:
+    """Make an entity's live Silver rows equal a full dump of its source table, and return the repair records."""
+    table = store.silver(entity.name)
+    repairs = materialize(repair_records(source, table.read(), entity))
+    table.merge(repairs, whole_rows=True)
+    return repairs
+
+
+def write_compacted(target: Lakehouse, changelog: DataFrame) -> DataFrame:
+    """Write a changelog without its repeated deliveries as the Bronze of another store, and read the copy back.
+
+    Every entity that the changelog holds gets its table, whether or not the store declares it.
+    """
+    with cached(first_deliveries(changelog)) as kept:
+        entities = [entity for (entity,) in kept.select("entity").distinct().collect()]
+        parts = {entity: kept.where(F.col("entity") == entity) for entity in entities}
+        appends = [partial(target.bronze(entity).append, rows, "compacted") for entity, rows in parts.items()]
+        run_concurrently(target.spark, appends)
+    return union_all(target.bronze(entity).read() for entity in entities) if entities else target.changelog()
 
 
 def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
@@ -22,17 +61,14 @@ def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
     the others are kept in the store's quarantine. Neither gets a message that it already holds.
     """
     judged = with_bronze_columns(classify(quarantined_messages(lines), store.entities, relaxed=True))
-    rejection = quarantine_entry(store.entities).alias("rejection")
-    outcomes = materialize(judged.select(*schemas.BRONZE.names, "old_error_type", rejection))
-    recovered = outcomes.where("rejection IS NULL").select(schemas.BRONZE.names)
+    rejection = f"{quarantine_entry(store.entities)} AS rejection"
+    outcomes = materialize(judged.selectExpr(*schemas.BRONZE.names, "old_error_type", rejection))
+    recovered = outcomes.where("rejection IS NULL").drop("old_error_type", "rejection")
     kept = outcomes.where("rejection IS NOT NULL").select("rejection.*")
-    side_by_side(
-        store.spark,
-        [
-            partial(store.append_changelog, recovered.join(store.changelog(), "event_id", "left_anti")),
-            partial(store.append_quarantine, kept.join(store.quarantine().read(), "event_id", "left_anti")),
-        ],
-    )
-    passed = F.col("rejection").isNull()
-    details = [F.when(passed, F.col(name)).alias(name) for name in ("entity", "row_key", "op", "cdc_lsn")]
-    return outcomes.select("event_id", "old_error_type", passed.alias("recovered"), *details)
+    appends = [
+        partial(store.append_changelog, recovered.join(store.changelog(), "event_id", "left_anti")),
+        partial(store.append_quarantine, kept.join(store.quarantine().read(), "event_id", "left_anti")),
+    ]
+    run_concurrently(store.spark, appends)
+    details = [f"if(rejection IS NULL, {name}, NULL) AS {name}" for name in ("entity", "row_key", "op", "cdc_lsn")]
+    return outcomes.selectExpr("event_id", "old_error_type", "rejection IS NULL AS recovered", *details)

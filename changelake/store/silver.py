@@ -13,13 +13,16 @@ from pyspark.sql.types import StructType
 from changelake import schemas
 from changelake.folders import Folder
 from changelake.functions.columns import is_live
-from changelake.functions.frames import empty_frame, union_all
+from changelake.functions.frames import empty_frame, union_all, with_expressions
 from changelake.operators import merge
 from changelake.operators.merge_audits import net_changes
-from changelake.store.versioned import KeyedTable, VersionedTable
+from changelake.store.keyed import REPLACE, KeyedTable
+from changelake.store.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_BATCH_TAG = "batch-"
+
 
 @dataclass(frozen=True)
 class MergeStats:
@@ -38,6 +41,8 @@ class MergeStats:
 
 
 class SilverTable(KeyedTable):
+    """Each merge publishes one complete version, and notes in it what happened to every key."""
+
     def __init__(self, folder: Folder, fields: StructType, key: str):
         if reserved := merge.RESERVED_NAMES.intersection(map(str.lower, fields.names)):
             raise ValueError(f"the merge needs these column names for itself: {', '.join(sorted(reserved))}")
@@ -52,17 +57,22 @@ class SilverTable(KeyedTable):
         versions = table.versions()
         if not versions:
             return None
-        stored = folder.spark.read.parquet(table.path_of(versions[0])).schema
-        return cls(folder, StructType([field for field in stored if field.name not in merge.RESERVED_NAMES]), stored[0].name)
+        stored = folder.spark.read.parquet(table.folder_of(versions[0]).path).schema
+        fields = StructType([field for field in stored if field.name not in merge.RESERVED_NAMES])
+        return cls(folder, fields, key=fields.names[0])
 
     def live(self, version: int | None = None) -> DataFrame:
         """The rows of a version without its tombstones."""
         return self.read(version).where(is_live())
 
+    def read_with_notes(self) -> DataFrame:
+        """All current rows, with the newest version's ``action`` and ``applied_rows`` for each."""
+        rows = self.read(notes=merge.merge_notes(self.fields)).drop("previous")
+        return rows.fillna({"action": merge.UNTOUCHED, "applied_rows": 0})
+
     def restore(self, state: DataFrame) -> int:
         """Publish existing state rows, such as a backup, as the table's next version."""
-        rows = empty_frame(self.spark, self.schema).unionByName(state, allowMissingColumns=True)
-        return self.replace(rows.withColumn("is_deleted", ~is_live()).select(self.schema.names))
+        return self.replace(with_expressions(state.to(self.schema), is_deleted="is_deleted IS TRUE"))
 
     def merge(
         self,
@@ -82,36 +92,45 @@ class SilverTable(KeyedTable):
         return self._publish(
             changes,
             lambda stored: merge.merge_batch(stored, changes, self.key, whole_rows, keep_orphan_deletes),
-            tag=None if batch_id is None else f"batch-{batch_id}",
+            tag=None if batch_id is None else f"{_BATCH_TAG}{batch_id}",
             batch_id=batch_id,
         )
 
-    def merge_batches(self, records: DataFrame) -> dict[int, MergeStats]:
-        """Merge the records of each ``batch_id`` in turn, each as a version of its own."""
-        return {each: self.merge(records.where(F.col("batch_id") == each), each) for each in batch_ids(records)}
+    def merge_batches(
+        self, records: DataFrame, after_each: Callable[[], object] | None = None
+    ) -> dict[int, MergeStats]:
+        """Merge the records of each ``batch_id`` in ascending order, each as a version of its own."""
+        merges = {}
+        for (batch_id,) in sorted(records.select("batch_id").distinct().collect()):
+            merges[batch_id] = self.merge(records.where(f"batch_id = {batch_id:d}"), batch_id)
+            if after_each:
+                after_each()
+        return merges
 
     def apply(self, changes: DataFrame, tag: str | None = None) -> MergeStats:
         """Merge standardized changes one at a time; see :func:`changelake.operators.merge.merge_in_order`."""
         return self._publish(changes, lambda stored: merge.merge_in_order(stored, changes, self.key), tag)
 
-    def changed(self, version: int) -> DataFrame:
-        """The rows that a version's merge wrote, each with the ``previous`` row of its key."""
-        return self.written(version, merge.merge_notes(self.fields)).where("applied_rows > 0")
+    def changed_by(self, version: Version) -> DataFrame:
+        """The fields and ``is_deleted`` of the rows that a version wrote, each with the ``previous`` row of its key."""
+        shown = [*self.fields.names, "is_deleted"]
+        if version.kind != REPLACE:
+            written = self.written_by(version, merge.merge_notes(self.fields))
+            return written.where("applied_rows > 0").select(*shown, "previous")
+        # A restore leaves no notes. A key that it dropped counts as deleted.
+        before = self.read(version.number - 1) if version.number else empty_frame(self.spark, self.schema)
+        previous = before.select(self.key, F.struct(shown).alias("previous"))
+        return self.written_by(version).select(shown).join(previous, self.key, "full").fillna({"is_deleted": True})
 
     def change_feed(self, after: int = 0) -> DataFrame:
-        """The net inserts, updates and deletes of live rows by each merge since version ``after``.
+        """The net inserts, updates and deletes of live rows by each version since ``after``.
 
         They come from the merges' own notes, so no two versions have to be joined.
         """
-        notes = schemas.columns(self.schema, merge.merge_notes(self.fields), version=schemas.LONG)
-        merges = [self.changed(each.number).withColumn("version", F.lit(each.number)) for each in self.versions()[after + 1 :]]
-        changed = union_all([empty_frame(self.spark, notes), *merges])
-        return net_changes(changed, ["version", self.key], self.fields.names[1:])
-
-    def read_with_notes(self) -> DataFrame:
-        """All current rows, with the newest version's ``action`` and ``applied_rows`` for each."""
-        rows = self.read(notes=merge.merge_notes(self.fields)).drop("previous")
-        return rows.fillna({"action": merge.UNTOUCHED, "applied_rows": 0})
+        notes = merge.merge_notes(self.fields)
+        none = empty_frame(self.spark, schemas.columns(self.schema, notes, version=schemas.LONG))
+        steps = [self.changed_by(v).withColumn("version", F.lit(v.number)) for v in self.versions()[after + 1 :]]
+        return net_changes(union_all([*steps, none]), ["version", self.key], self.fields.names[1:])
 
     def _publish(
         self,
@@ -120,28 +139,28 @@ class SilverTable(KeyedTable):
         tag: str | None,
         batch_id: int | None = None,
     ) -> MergeStats:
-        done = self.version_tagged(tag)
-        if done is not None:
+        if (done := self.version_tagged(tag)) is not None:
             return MergeStats(done)
-        counts, existed = Observation(), self.exists()
+        counts = Observation()
 
         def rewrite(stored: DataFrame) -> DataFrame:
-            actions = [merge.INSERTED, merge.UPDATED, merge.DELETED]
-            merged = merged_with(stored).observe(
-                counts,
-                F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-                *[F.count_if(F.col("action") == action).alias(action) for action in actions],
-            )
-            last_batch = F.when(F.col("applied_rows") > 0, F.lit(batch_id)).otherwise(F.col("last_batch_id"))
-            return merged.where("has_row").withColumn("last_batch_id", last_batch).drop("has_row", "records")
+            actions = [f"count_if(action = '{it}') AS {it}" for it in (merge.INSERTED, merge.UPDATED, merge.DELETED)]
+            rows = merged_with(stored).observe(counts, *map(F.expr, ["coalesce(sum(records), 0) AS records", *actions]))
+            writer = f"if(applied_rows > 0, {'NULL' if batch_id is None else batch_id}, last_batch_id)"
+            return with_expressions(rows.where("has_row"), last_batch_id=writer).drop("has_row", "records")
 
+        version = self._write_update(changes, rewrite, tag)
+        observed = counts.get
         # Without records there is no new version, and without a row no table.
-        version = self.update(changes, rewrite, tag, lambda: counts.get["records" if existed else merge.INSERTED])
-        stats = MergeStats(version, **counts.get)
+        if observed["records" if version.number else merge.INSERTED]:
+            self.complete(version)
+            stats = MergeStats(version.number, **observed)
+        else:
+            stats = MergeStats(self.version(), **observed)
         log.info("merged into %s: %s, %d ignored", self.folder.path, stats, stats.ignored)
         return stats
 
 
-def batch_ids(records: DataFrame) -> list[int]:
-    """The distinct values of ``batch_id``, ascending: one for each merge that is to run."""
-    return sorted(row.batch_id for row in records.select("batch_id").distinct().collect())
+def batch_id_of(version: Version) -> int | None:
+    """The ``batch_id`` that a Silver version was merged under, if it had one."""
+    return int(version.tag.removeprefix(_BATCH_TAG)) if version.tag.startswith(_BATCH_TAG) else None

@@ -1,4 +1,4 @@
-"""Tables whose writes become visible all at once.
+"""Folders of plain files whose writes become visible all at once.
 
 Every write is an ordinary ``DataFrame.write`` into a new folder, followed by an empty marker file in
 ``_complete``. Readers see only marked folders, so a failed write never shows, and nothing is ever
@@ -10,28 +10,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.folders import Folder
 from changelake.functions.frames import empty_frame
-from changelake.schemas import columns
+from changelake.operators.skew import is_small
 
-# Session setting: a keyed table of up to this many bytes is simply rewritten by every update.
-REWRITE_BYTES = "spark.changelake.rewriteBytes"
-DEFAULT_REWRITE_BYTES = 64 << 20
-
-# A patch is folded into a new snapshot when its keys outgrow a broadcast, or its files this share of the snapshot's.
-MAX_PATCH_KEY_BYTES = 256 << 20
-MAX_PATCH_SHARE = 0.25
-_BYTES_PER_BROADCAST_ROW = 32
-
-# The kinds of write. Both a replace and a snapshot hold all rows, but a snapshot is the outcome of an update.
-APPEND, REPLACE, SNAPSHOT, PATCH = "append", "replace", "snapshot", "patch"
+APPEND = "append"
 
 _VERSION_FOLDER = re.compile(r"version=(?P<number>\d+)\.(?P<kind>[a-z]+)\.(?P<tag>[\w-]*)\.[0-9a-f]+")
 
@@ -53,10 +43,11 @@ class VersionedTable:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
+        self._markers = folder / "_complete"
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        found = filter(None, map(_VERSION_FOLDER.fullmatch, (self.folder / "_complete").names()))
+        found = filter(None, map(_VERSION_FOLDER.fullmatch, self._markers.names()))
         return sorted(Version(int(name["number"]), name["kind"], name["tag"], name[0]) for name in found)
 
     def version(self) -> int | None:
@@ -75,21 +66,21 @@ class VersionedTable:
         return any(map(_VERSION_FOLDER.fullmatch, self.folder.names()))
 
     def begin(self, kind: str, tag: str | None = None, after: Sequence[Version] | None = None) -> Version:
-        """Name the folder of the next write. Each attempt gets its own."""
+        """Name the folder of the write that follows the given versions. Each attempt gets its own."""
         number = len(self.versions() if after is None else after)
         folder = f"version={number:08d}.{kind}.{tag or ''}.{uuid.uuid4().hex[:8]}"
         if not _VERSION_FOLDER.fullmatch(folder):
             raise ValueError(f"tag {tag!r} may hold only letters, digits, '_' and '-'")
         return Version(number, kind, tag or "", folder)
 
-    def path_of(self, version: Version) -> str:
-        return (self.folder / version.folder).path
+    def folder_of(self, version: Version) -> Folder:
+        return self.folder / version.folder
 
     def complete(self, version: Version) -> None:
         """Make a written version visible."""
         if len(self.versions()) != version.number:
             raise ConcurrentWriteError(f"{self.folder.path} already has a version {version.number}")
-        (self.folder / "_complete" / version.folder).create_marker()
+        self._markers.create_marker(version.folder)
 
 
 class AppendTable(VersionedTable):
@@ -105,7 +96,7 @@ class AppendTable(VersionedTable):
     ):
         super().__init__(folder)
         self.schema = schema
-        self.partition_by = [partition_by] if partition_by else []
+        self.partition_by = partition_by
         self.file_format = file_format
         self.options = dict(options or {})
 
@@ -113,153 +104,34 @@ class AppendTable(VersionedTable):
         """Append ``rows`` and return their number. No rows, or a tag seen before, add no version."""
         if self.version_tagged(tag) is not None:
             return 0
-        version = self.begin(APPEND, tag)
-        written = Observation()
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        balanced.observe(written, F.count("*").alias("rows")).write.save(
-            self.path_of(version), self.file_format, partitionBy=self.partition_by, **self.options
-        )
+        version, written = self.begin(APPEND, tag), Observation()
+        counted = self._laid_out(rows).observe(written, F.expr("count(*) AS rows"))
+        counted.write.save(self.folder_of(version).path, self.file_format, None, self.partition_by, **self.options)
         count = written.get["rows"]
         if count:
             self.complete(version)
         return count
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and split a large one over many tasks."""
+        if self.partition_by is None:
+            return rows
+        if is_small(rows):
+            # Opening the files is most of the work here, and rebalancing would leave all of it to one task.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
+
     def read(self, version: int | None = None, added_columns: bool = False) -> DataFrame:
         """The rows appended up to ``version``; none if the table doesn't exist.
 
         Declared columns that an older append lacks are null. ``added_columns`` also finds the columns
         that appends brought beyond the declared ones, at the price of reading every file's footer.
         """
-        paths = [self.path_of(each) for each in self.versions() if version is None or each.number <= version]
+        paths = [self.folder_of(each).path for each in self.versions() if version is None or each.number <= version]
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).options(basePath=self.folder.path, **self.options)
         if not added_columns:
-            return reader.schema(self.schema).load(paths).select(self.schema.names)
+            return reader.schema(self.schema).load(paths).drop("version")
         stored = reader.option("mergeSchema", True).load(paths).drop("version")
         return empty_frame(self.spark, self.schema).unionByName(stored, allowMissingColumns=True)
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key, whose earlier versions stay readable.
-
-    A version is a snapshot of all rows or, for a small update of a large table, a patch: the rows that
-    changed since the last snapshot. Such an update neither shuffles nor rewrites the table, and since a
-    patch is written only if its keys fit a broadcast, reading needs no shuffle either.
-
-    A write may hold columns beyond the schema, as notes on what it did. Readers can ask for these; they
-    are null in rows that the version didn't write.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]):
-        super().__init__(folder)
-        self.schema = schema
-        self.keys = list(keys)
-
-    def read(self, version: int | None = None, notes: StructType = StructType()) -> DataFrame:
-        """All rows of a version, by default the newest; none if the table doesn't exist."""
-        return self._rows(self._history(version), notes)
-
-    def written(self, version: int, notes: StructType) -> DataFrame:
-        """The rows that a version wrote, with their notes. This includes every row it changed."""
-        return self._files(self._history(version)[-1], columns(self.schema, notes))
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Publish ``rows`` as the whole table and return the version."""
-        done = self.version_tagged(tag)
-        if done is not None:
-            return done
-        version = self.begin(REPLACE, tag)
-        rows.write.parquet(self.path_of(version))
-        self.complete(version)
-        return version.number
-
-    def update(
-        self,
-        touched: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        tag: str | None = None,
-        publish_if: Callable[[], Any] = lambda: True,
-    ) -> int | None:
-        """Publish a version in which the keys of ``touched`` may have changed, and return its number.
-
-        ``rewrite`` gets stored rows, at least those of the touched keys, and returns the rows that take
-        their place. ``publish_if`` is asked after the write and can leave it unpublished.
-        """
-        done = self.version_tagged(tag)
-        if done is not None:
-            return done
-        history = self.versions()
-        patch_keys = self._patch_keys(history, touched)
-        version = self.begin(SNAPSHOT if patch_keys is None else PATCH, tag, history)
-        if patch_keys is None:
-            rewrite(self._rows(history)).write.parquet(self.path_of(version))
-        else:
-            patch_keys.write.parquet(f"{self.path_of(version)}/keys")
-            stored = self._with_keys(self._rows(history), version, "left_semi")
-            rewrite(stored).write.parquet(f"{self.path_of(version)}/rows")
-        if not publish_if():
-            return history[-1].number if history else None
-        self.complete(version)
-        return version.number
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> int | None:
-        """Publish a version in which ``rows`` replace the stored rows of their keys."""
-        keys = rows.select(self._key())
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, self._key() == F.col("key"), "left_anti").unionByName(rows)
-
-        return self.update(rows, rewrite, tag)
-
-    def _history(self, version: int | None) -> list[Version]:
-        versions = self.versions()
-        if version is None:
-            return versions
-        if not 0 <= version < len(versions):
-            raise ValueError(f"{self.folder.path} has no version {version}")
-        return versions[: version + 1]
-
-    def _key(self) -> Column:
-        """The key as a struct, in which nulls compare equal."""
-        return F.struct(*self.keys).alias("key")
-
-    def _files(self, version: Version, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(version) + ("/rows" if version.kind == PATCH else ""))
-
-    def _keys_of(self, patch: Version) -> DataFrame:
-        schema = StructType().add("key", StructType([self.schema[name] for name in self.keys]))
-        return self.spark.read.schema(schema).parquet(f"{self.path_of(patch)}/keys")
-
-    def _with_keys(self, rows: DataFrame, patch: Version, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._keys_of(patch)), self._key() == F.col("key"), how)
-
-    def _rows(self, history: Sequence[Version], notes: StructType = StructType()) -> DataFrame:
-        if not history:
-            return empty_frame(self.spark, columns(self.schema, notes))
-        newest = self._files(history[-1], columns(self.schema, notes))
-        if history[-1].kind != PATCH:
-            return newest
-        snapshot = self._files(_last_snapshot(history), self.schema)
-        return self._with_keys(snapshot, history[-1], "left_anti").unionByName(newest, allowMissingColumns=True)
-
-    def _patch_keys(self, history: Sequence[Version], touched: DataFrame) -> DataFrame | None:
-        """The keys of the next patch, or None if the next version should be a snapshot."""
-        if not history:
-            return None
-        snapshot_bytes = (self.folder / _last_snapshot(history).folder).size()
-        if snapshot_bytes <= int(self.spark.conf.get(REWRITE_BYTES, str(DEFAULT_REWRITE_BYTES))):
-            return None
-        keys = touched.select(self._key())
-        if history[-1].kind == PATCH:
-            if (self.folder / history[-1].folder).size() > MAX_PATCH_SHARE * snapshot_bytes:
-                return None
-            keys = keys.union(self._keys_of(history[-1]))
-        keys = keys.distinct()
-        key_bytes = keys.agg(F.sum(F.octet_length(F.col("key").cast("string")) + _BYTES_PER_BROADCAST_ROW)).first()[0]
-        return keys if (key_bytes or 0) <= MAX_PATCH_KEY_BYTES else None
-
-
-def _last_snapshot(history: Sequence[Version]) -> Version:
-    return next(version for version in reversed(history) if version.kind != PATCH)

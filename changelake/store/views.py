@@ -39,12 +39,12 @@ def find_table(store: Lakehouse, layer: str, entity: str, location: str | None =
     tables, a plain Parquet source ``<location>.parquet``, or Parquet files in subfolders of any depth.
     """
     spark = store.spark
-    folder = Folder(spark, location) if location else store.root / layer / entity
+    folder = Folder(spark, location) if location else store.folder_of(layer, entity)
     versioned = VersionedTable(folder)
     if versioned.exists():
-        if layer == SILVER:
-            return StoredTable(VERSIONED, SilverTable.open(folder).read())
-        return StoredTable(VERSIONED, AppendTable(folder, schemas.BRONZE, "partition_date").read())
+        if layer != SILVER:
+            return StoredTable(VERSIONED, AppendTable(folder, schemas.BRONZE, "partition_date").read())
+        return StoredTable(VERSIONED, (SilverTable.open(folder) if location else store.silver(entity)).read())
     plain_file = Folder(spark, f"{folder.path}.parquet")
     if plain_file.exists():
         return StoredTable(PLAIN_FILE, spark.read.parquet(plain_file.path))

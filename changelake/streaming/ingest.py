@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from changelake import schemas
 from changelake.entities import Entity, topic_of, topics_of
 from changelake.functions import json_values as js
-from changelake.operators.changelog import changes_of, of_entity, with_bronze_columns
+from changelake.functions.frames import spread_for_parsing, with_expressions
+from changelake.functions.sql_text import quote
+from changelake.operators.changelog import change_records, image_values, of_entity, with_bronze_columns
 from changelake.operators.classify import judge
 from changelake.operators.envelopes import ARRIVAL_ORDER, parse_messages, with_event_id
 from changelake.operators.quarantine import quarantine_entry
-from changelake.session import cached, side_by_side
+from changelake.session import cached, run_concurrently
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
 from changelake.streaming.runner import StreamRun
@@ -36,17 +38,16 @@ class IngestCounts:
     quarantined_errors: int = 0
 
     def __add__(self, other: IngestCounts) -> IngestCounts:
-        return IngestCounts(*map(sum, zip(astuple(self), astuple(other))))
+        return IngestCounts(*map(sum, zip(astuple(self), astuple(other), strict=True)))
 
 
 @dataclass(frozen=True)
 class BatchReport:
-    """One batch's counts and merges, and the monotonic times at which it was taken up and committed."""
+    """One batch's counts, its merges by entity, and the ``seconds`` from taking it up to its Silver commit."""
 
     counts: IngestCounts
     merges: dict[str, MergeStats]
-    started: float
-    committed: float
+    seconds: float
 
 
 class Ingest:
@@ -69,8 +70,8 @@ class Ingest:
 
     def start(self, messages: DataFrame, name: str = "ingest", interval: str | None = None) -> StreamRun:
         """Consume the subscribed topics of a message stream, from where the last run of this ``name`` ended."""
-        subscribed = messages.where(F.col("topic").isin(self.topics))
-        return StreamRun(self._prepare(_parse_in_order(subscribed)), self.store.checkpoint(name), self._write, interval)
+        subscribed = messages.where(F.col("topic").isin(self.topics)).drop("msg_key")
+        return StreamRun(subscribed, self.store.checkpoint(name), self.process, interval)
 
     def drain(self, messages: DataFrame, name: str = "ingest") -> IngestCounts:
         """Consume what a stream holds by now, stop cleanly, and return the counts since this object was made."""
@@ -79,8 +80,10 @@ class Ingest:
         return self.counts
 
     def process(self, messages: DataFrame, tag: str | None = None) -> BatchReport:
-        """Ingest a batch of messages, whatever their topics."""
-        return self._write(self._prepare(_parse_in_order(messages)), tag)
+        """Ingest a batch of messages, whatever their topics. Writes that already have this ``tag`` are skipped."""
+        started = time.monotonic()
+        ordered = spread_for_parsing(messages).withColumn("arrival", F.struct(*ARRIVAL_ORDER))
+        return self._ingest(parse_messages(ordered), tag, started)
 
     def replay_saved(self, envelopes: DataFrame) -> BatchReport:
         """Ingest saved texts (``msg_value``, ``broker_ts``, ``arrival``) that have no broker address.
@@ -88,44 +91,52 @@ class Ingest:
         Each gets partition 0, offset 0 and the topic of the table named in its ``payload``, or else that of
         the first entity.
         """
-        address = {"topic": F.lit(""), "partition_no": F.lit(0), "offset_no": F.lit(0).cast("bigint")}
-        parsed = parse_messages(envelopes.withColumns(address))
-        table = F.coalesce(F.when(F.col("wrapped"), F.expr(js.string("source.table"))), F.lit(self.store.entities[0].name))
-        parsed = parsed.withColumn("topic", F.concat(F.lit(topic_of(self.topic_prefix, "")), table))
-        return self._write(self._prepare(with_event_id(parsed.drop("event_id"))), None)
-
-    def _prepare(self, parsed: DataFrame) -> DataFrame:
-        """Each message as its Bronze row or its ``rejection``; rejected ones have no ``entity``."""
-        rows = with_bronze_columns(judge(parsed, self.store.entities))
-        rows = rows.withColumn("rejection", quarantine_entry(self.store.entities))
-        rows = rows.withColumn("entity", F.expr("if(reason IS NULL, entity, NULL)"))
-        return rows.select(*schemas.BRONZE.names, "arrival", "rejection")
-
-    def _write(self, prepared: DataFrame, tag: str | None) -> BatchReport:
         started = time.monotonic()
+        unnamed = with_expressions(spread_for_parsing(envelopes), topic="''", partition_no="0", offset_no="0L")
+        named_table = js.to_value(js.at_path("document", ".payload.source.table"))
+        parsed = with_expressions(parse_messages(unnamed).drop("event_id"), named_table=named_table)
+        table = f"coalesce({js.string('named_table')}, '{self.store.entities[0].name}')"
+        addressed = with_expressions(parsed, topic=f"concat({quote(topic_of(self.topic_prefix, ''))}, {table})")
+        return self._ingest(with_event_id(addressed), None, started)
+
+    def _ingest(self, parsed: DataFrame, tag: str | None, started: float) -> BatchReport:
         store = self.store
-        with cached(prepared) as batch:
+        with cached(self._outcomes(parsed)) as batch:
+            # This one pass decodes the batch; all writes then read the cached result.
             sizes = dict(batch.groupBy("entity").count().collect())
-            rejected = sizes.pop(None, 0)
+            rejected, accepted = sizes.pop(None, 0), sum(sizes.values())
             entities = [entity for entity in store.entities if entity.name in sizes]
-            accepted = batch.select(schemas.BRONZE.names)
-            appends = [partial(store.append_bronze, each.name, of_entity(accepted, each), tag) for each in entities]
+            appends = [partial(self._append_bronze, batch, entity, tag) for entity in entities]
             if rejected:
-                appends.append(partial(store.append_quarantine, batch.where("entity IS NULL").select("rejection.*"), tag))
-            side_by_side(store.spark, appends)
-            merges = side_by_side(store.spark, [partial(self._merge, batch, entity, tag) for entity in entities])
-        good = sum(sizes.values())
-        counts = IngestCounts(good + rejected, good, good, rejected)
-        report = BatchReport(counts, {each.name: stats for each, stats in zip(entities, merges)}, started, time.monotonic())
+                appends.append(partial(self._append_quarantine, batch, tag))
+            run_concurrently(store.spark, appends)
+            merges = run_concurrently(store.spark, [partial(self._merge, batch, entity, tag) for entity in entities])
+
+        counts = IngestCounts(accepted + rejected, accepted, accepted, rejected)
+        report = BatchReport(counts, dict(merges), time.monotonic() - started)
         self.counts += counts
-        log.info("ingested a batch in %.1f s: %s", report.committed - started, counts)
+        log.info("ingested a batch in %.1f s: %s", report.seconds, counts)
         if self.on_batch:
             self.on_batch(report)
         return report
 
-    def _merge(self, batch: DataFrame, entity: Entity, tag: str | None) -> MergeStats:
-        return self.store.silver(entity.name).apply(changes_of(batch, entity, F.col("arrival")), tag)
-
-
-def _parse_in_order(messages: DataFrame) -> DataFrame:
-    return parse_messages(messages.withColumn("arrival", F.struct(*ARRIVAL_ORDER)))
+    def _outcomes(self, parsed: DataFrame) -> DataFrame:
+        """Each message as its Bronze row and typed values, or as its ``rejection``, in which case it has no entity."""
+        entities = self.store.entities
+        return with_bronze_columns(judge(parsed, entities)).selectExpr(
+            *[name for name in schemas.BRONZE.names if name != "entity"],
+            "if(reason IS NULL, entity, NULL) AS entity",
+            *[f"if(entity = '{each.name}', {image_values(each)}, NULL) AS {each.name}_values" for each in entities],
+            f"{quarantine_entry(entities)} AS rejection",
+            "arrival",
+        )
+
+    def _append_bronze(self, batch: DataFrame, entity: Entity, tag: str | None) -> None:
+        self.store.bronze(entity.name).append(of_entity(batch, entity).selectExpr(*schemas.BRONZE.names), tag)
+
+    def _append_quarantine(self, batch: DataFrame, tag: str | None) -> None:
+        self.store.append_quarantine(batch.where("entity IS NULL").select("rejection.*"), tag)
+
+    def _merge(self, batch: DataFrame, entity: Entity, tag: str | None) -> tuple[str, MergeStats]:
+        changes = change_records(of_entity(batch, entity), entity, f"{entity.name}_values", "arrival")
+        return entity.name, self.store.silver(entity.name).apply(changes, tag)

@@ -9,19 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake import schemas
 from changelake.entities import INVENTORY, ORDERS
 from changelake.functions.clock import DAY_MS, utc_day
-from changelake.operators import gold, merge, reservations, slots
+from changelake.functions.sql_text import quote_all
+from changelake.operators import merge, reservations, slots, stock
 from changelake.operators.changelog import of_entity, with_fields
 from changelake.operators.envelopes import ADDRESS
-from changelake.operators.skew import lookup_join
+from changelake.operators.skew import lookup_join, materialize_if_large
+from changelake.schemas import DAY, LONG, MESSAGES, TEXT, columns
 from changelake.session import cached
 from changelake.store.gold import RevenueTable
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.runner import StreamJob
 
-ABSENT = "ABSENT"
 SETTLED_STATUSES = ("CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED")
 
 
@@ -34,16 +34,22 @@ class Deduplicate(StreamJob):
 
     def __init__(self, store: Lakehouse):
         super().__init__(store, "messages")
-        self.table = store.append_table(self.name, schemas.columns(schemas.MESSAGES, day=schemas.DAY), "day")
+        self.table = store.append_table(self.name, columns(MESSAGES, day=DAY), "day")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("day", utc_day("broker_ts"))
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        first, last = batch.agg(F.min(F.unix_micros("broker_ts")), F.max(F.unix_micros("broker_ts"))).first()
-        if first is None:
-            return
-        first, last = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        fresh = batch.dropDuplicates(list(ADDRESS))
+        if self.table.exists():
+            fresh = fresh.join(self._stored_in_span_of(batch), list(ADDRESS), "left_anti")
+        self.table.append(fresh, tag)
+
+    def _stored_in_span_of(self, batch: DataFrame) -> DataFrame:
+        span = batch.selectExpr("unix_micros(min(broker_ts))", "unix_micros(max(broker_ts))").first()
+        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
         in_span = F.col("day").between(utc_day(first), utc_day(last)) & F.col("broker_ts").between(first, last)
-        fresh = batch.dropDuplicates(list(ADDRESS)).join(self.table.read().where(in_span), list(ADDRESS), "left_anti")
-        self.table.append(fresh.withColumn("day", utc_day("broker_ts")), tag)
+        return self.table.read().where(in_span)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
@@ -52,41 +58,20 @@ class Deduplicate(StreamJob):
 class StockAlerts(StreamJob):
     """Applies inventory change records to Silver and logs each one that raises, changes or clears an alert."""
 
-    ALERTS = schemas.columns(
-        change_id=schemas.LONG,
-        sku=schemas.TEXT,
-        old_status=schemas.TEXT,
-        new_status=schemas.TEXT,
-        available_stock=schemas.INT,
-        net_free_stock=schemas.LONG,
-    )
-
-    def __init__(self, store: Lakehouse, threshold: int = gold.REORDER_THRESHOLD):
+    def __init__(self, store: Lakehouse, threshold: int = stock.REORDER_THRESHOLD):
         super().__init__(store, "stock_alerts")
         self.inventory = store.silver(INVENTORY.name)
-        self.alerts = store.append_table(self.name, self.ALERTS)
+        self.alerts = store.append_table(self.name, stock.ALERT_CHANGES)
         self.threshold = threshold
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return merge.standardize(stream, INVENTORY.schema)
+
     def handle(self, batch: DataFrame, tag: str) -> None:
         # Silver is written last, so as long as it lacks the tag it is the state before the batch.
         if self.inventory.version_tagged(tag) is None:
-            changes = merge.standardize(batch, INVENTORY.schema)
-            self.alerts.append(self._alerts(changes), tag)
-            self.inventory.apply(changes, tag)
-
-    def _alerts(self, changes: DataFrame) -> DataFrame:
-        replayed = merge.replay(self.inventory.read(), changes, [INVENTORY.key], ["available_stock", "reserved_stock"])
-        old_status = gold.stock_status("met.available_stock", "met.reserved_stock", self.threshold)
-        steps = replayed.where("applied").select(
-            F.col("arrival").alias("change_id"),
-            "sku",
-            F.when(~F.col("met.is_deleted"), old_status).otherwise(ABSENT).alias("old_status"),
-            F.when(F.col("op") != "d", gold.stock_status(threshold=self.threshold)).otherwise(ABSENT).alias("new_status"),
-            "available_stock",
-            gold.net_free_stock().alias("net_free_stock"),
-        )
-        alerts = F.lit([gold.CRITICAL_REORDER, gold.WARNING_HIGH_ALLOCATION])
-        return steps.where("old_status != new_status").where(F.arrays_overlap(F.array("old_status", "new_status"), alerts))
+            self.alerts.append(stock.alert_changes(self.inventory.read(), batch, self.threshold), tag)
+            self.inventory.apply(batch, tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -100,8 +85,11 @@ class LiveRevenue(StreamJob):
         self.orders = store.silver(ORDERS.name)
         self.revenue = RevenueTable(store)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return merge.standardize(stream, ORDERS.schema)
+
     def handle(self, batch: DataFrame, tag: str) -> None:
-        self.orders.apply(merge.standardize(batch, ORDERS.schema), tag)
+        self.orders.apply(batch, tag)
         self.revenue.refresh()
 
     def result(self) -> DataFrame:
@@ -120,22 +108,23 @@ class ReservationMatch(StreamJob):
         self.events = store.append_table("reservation_events", reservations.EVENTS)
         self.matches = store.keyed_table(self.name, reservations.MATCHES, ["tx_id", "order_id"])
 
-    @staticmethod
-    def merged(order_log: DataFrame, inventory_log: DataFrame) -> DataFrame:
-        """The two changelog streams as the one stream that this job takes."""
-        inserts, updates = reservations.order_inserts(order_log), reservations.stock_updates(inventory_log)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        inserts, updates = reservations.order_inserts(stream), reservations.stock_updates(stream)
         return inserts.unionByName(updates, allowMissingColumns=True)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        first, last = batch.agg(F.min("tx_id"), F.max("tx_id")).first()
-        if first is None:
-            return
+        # Repeated events don't matter to the match, so a repeated batch may find itself among the earlier ones.
+        events = batch.unionByName(self._earlier_events(batch)) if self.events.exists() else batch
         self.events.append(batch, tag)
+        with cached(reservations.match_reservations(events)) as matches:
+            self.matches.upsert(matches, tag)
+
+    def _earlier_events(self, batch: DataFrame) -> DataFrame:
+        """The stored events of the batch's transactions. Their ids rise with time, so most files are skipped."""
+        first, last = batch.agg(F.min("tx_id"), F.max("tx_id")).first()
         candidates = self.events.read().where(F.col("tx_id").between(first, last))
-        touched = batch.select("tx_id", F.lit(True).alias("is_touched")).distinct()
-        with cached(lookup_join(candidates, touched, ["tx_id"]).where("is_touched").drop("is_touched")) as events:
-            with cached(reservations.match_reservations(events, events.count())) as matches:
-                self.matches.upsert(matches, tag)
+        touched = batch.selectExpr("tx_id", "true AS is_touched").distinct()
+        return materialize_if_large(lookup_join(candidates, touched, ["tx_id"]).where("is_touched").drop("is_touched"))
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -144,8 +133,8 @@ class ReservationMatch(StreamJob):
 class UnconfirmedOrders(StreamJob):
     """Flags the orders that were not settled in time. The clock is the stream's own: its latest change."""
 
-    TIMES = schemas.columns(order_id=schemas.TEXT, placed_ms=schemas.LONG, settled_ms=schemas.LONG, latest_ms=schemas.LONG)
-    FLAGS = schemas.columns(order_id=schemas.TEXT, placed_ms=schemas.LONG, deadline_ms=schemas.LONG, settled_ms=schemas.LONG)
+    TIMES = columns(order_id=TEXT, placed_ms=LONG, settled_ms=LONG, latest_ms=LONG)
+    FLAGS = columns(order_id=TEXT, placed_ms=LONG, deadline_ms=LONG, settled_ms=LONG)
 
     def __init__(self, store: Lakehouse, within_ms: int = DAY_MS):
         super().__init__(store, "unconfirmed_orders")
@@ -153,23 +142,21 @@ class UnconfirmedOrders(StreamJob):
         self.flags = store.keyed_table(self.name, self.FLAGS, ["order_id"])
         self.within_ms = within_ms
 
-    def handle(self, batch: DataFrame, tag: str) -> None:
-        settles = (F.col("op") == "d") | F.upper("status").isin(*SETTLED_STATUSES)
-        seen = with_fields(of_entity(batch, ORDERS), ORDERS, ["status"]).select(
-            F.col("row_key").alias("order_id"),
-            F.when(F.col("op") == "c", F.col("ts_ms")).alias("placed_ms"),
-            F.when(settles, F.col("ts_ms")).alias("settled_ms"),
-            F.col("ts_ms").alias("latest_ms"),
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_fields(of_entity(stream, ORDERS), ORDERS, ["status"]).selectExpr(
+            "row_key AS order_id",
+            "if(op = 'c', ts_ms, NULL) AS placed_ms",
+            f"if(op = 'd' OR upper(status) IN ({quote_all(SETTLED_STATUSES)}), ts_ms, NULL) AS settled_ms",
+            "ts_ms AS latest_ms",
         )
 
+    def handle(self, batch: DataFrame, tag: str) -> None:
+        folds = ["min(placed_ms) AS placed_ms", "min(settled_ms) AS settled_ms", "max(latest_ms) AS latest_ms"]
+
         def fold_in(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(seen).groupBy("order_id").agg(
-                F.min("placed_ms").alias("placed_ms"),
-                F.min("settled_ms").alias("settled_ms"),
-                F.max("latest_ms").alias("latest_ms"),
-            )
+            return stored.unionByName(batch).groupBy("order_id").agg(*map(F.expr, folds))
 
-        times = self.times.read(self.times.update(seen, fold_in, tag))
+        times = self.times.read(self.times.update(batch, fold_in, tag))
         clock = times.agg(F.max("latest_ms")).scalar()
         due = times.withColumn("deadline_ms", F.col("placed_ms") + self.within_ms).where(F.col("deadline_ms") < clock)
         self.flags.replace(due.where("settled_ms IS NULL OR settled_ms > deadline_ms").select(self.FLAGS.names), tag)

@@ -10,58 +10,77 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from changelake import schemas
-from changelake.entities import ENTITIES, Entity
+from changelake.entities import topics_of
 from changelake.operators.classify import SCHEMA_CONTRACT_VIOLATION, classify
+from changelake.schemas import LONG, NUMBER, TEXT, TIME, columns
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.runner import StreamJob
 
 LATE_AFTER_MS = 60_000
 
 
-def hourly_changes(log: DataFrame) -> DataFrame:
-    """Changes per hour of the source's clock, entity and operation, and how many of them came late."""
-    return (
-        log.groupBy(F.window(F.timestamp_millis("ts_ms"), "1 hour"), "entity", "op")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.unix_millis("ingested_at") - F.col("ts_ms") > LATE_AFTER_MS).alias("late_events"),
-            F.max("cdc_lsn").alias("max_lsn"),
-            F.max("ingested_at").alias("latest_seen_at"),
-        )
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
-    )
-
-
-def rejection_rates(messages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Accepted and rejected messages per topic, over an hour that slides by 15 minutes."""
-    return (
-        classify(messages, entities)
-        .groupBy(F.window("broker_ts", "1 hour", "15 minutes"), "topic")
-        .agg(
-            F.count("*").alias("processed_events"),
-            F.count_if(F.col("reason").isNull()).alias("accepted_events"),
-            F.count("reason").alias("quarantined_errors"),
-            F.count_if(F.col("reason") == SCHEMA_CONTRACT_VIOLATION).alias("contract_violations"),
-        )
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)", "quarantined_errors / processed_events AS error_rate")
-    )
-
-
-class AggregateTable(StreamJob):
+class _AggregateJob(StreamJob):
     """Upserts the groups that each batch of a streaming aggregate has changed."""
 
     output_mode = "update"
 
-    def __init__(self, store: Lakehouse, name: str, aggregate: DataFrame, keys: Sequence[str]):
+    def __init__(self, store: Lakehouse, name: str, schema: StructType, keys: Sequence[str]):
         super().__init__(store, name)
-        self.table = store.keyed_table(name, schemas.columns(aggregate.schema), keys)
+        self.table = store.keyed_table(name, schema, keys)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         # Reading the whole batch is what saves the aggregate's state, so a repeated batch is read too.
         if batch.count():
-            self.table.upsert(batch, tag)
+            self.table.upsert(batch.selectExpr("window.start AS window_start", "* EXCEPT (window)"), tag)
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class ChangeVelocity(_AggregateJob):
+    """Counts changelog rows per hour of the source's clock, entity and operation, and how many came late."""
+
+    COUNTS = columns(
+        window_start=TIME, entity=TEXT, op=TEXT, event_count=LONG, late_events=LONG, max_lsn=LONG, latest_seen_at=TIME
+    )
+
+    def __init__(self, store: Lakehouse):
+        super().__init__(store, "change_velocity", self.COUNTS, ["window_start", "entity", "op"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy(F.window(F.timestamp_millis("ts_ms"), "1 hour"), "entity", "op").agg(
+            F.expr("count(*) AS event_count"),
+            F.expr(f"count_if(unix_millis(ingested_at) - ts_ms > {LATE_AFTER_MS}) AS late_events"),
+            F.expr("max(cdc_lsn) AS max_lsn"),
+            F.expr("max(ingested_at) AS latest_seen_at"),
+        )
+
+
+class QuarantineRate(_AggregateJob):
+    """Counts accepted and rejected messages per subscribed topic, over an hour that slides by 15 minutes."""
+
+    RATES = columns(
+        window_start=TIME,
+        topic=TEXT,
+        processed_events=LONG,
+        accepted_events=LONG,
+        quarantined_errors=LONG,
+        contract_violations=LONG,
+        error_rate=NUMBER,
+    )
+
+    def __init__(self, store: Lakehouse, topic_prefix: str):
+        super().__init__(store, "quarantine_rate", self.RATES, ["window_start", "topic"])
+        self.topics = topics_of(topic_prefix, store.entities)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        classified = classify(stream.where(F.col("topic").isin(self.topics)), self.store.entities)
+        return classified.groupBy(F.window("broker_ts", "1 hour", "15 minutes"), "topic").agg(
+            F.expr("count(*) AS processed_events"),
+            F.expr("count(*) - count(reason) AS accepted_events"),
+            F.expr("count(reason) AS quarantined_errors"),
+            F.expr(f"count_if(reason = '{SCHEMA_CONTRACT_VIOLATION}') AS contract_violations"),
+            F.expr("count(reason) / count(*) AS error_rate"),
+        )

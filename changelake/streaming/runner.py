@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from changelake.scratch import scratch_scope
 from changelake.session import cached
 from changelake.store.lakehouse import Lakehouse
 
@@ -57,7 +58,8 @@ class StreamRun:
             raise StopRequested(f"batch {batch_id} is left to the next run")
         # Batch numbers start again with a new checkpoint, but then the query's id changes too.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self._handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope():
+            self._handle(batch, f"{query_id}-{batch_id}")
 
     def request_stop(self) -> None:
         """Ask the run to end after the current batch. Safe to call from a signal handler."""
@@ -91,16 +93,22 @@ class StreamJob(ABC):
         self.store = store
         self.name = name
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the job that is a streaming plan. What it leaves out is never read."""
+        return stream
+
     @abstractmethod
     def handle(self, batch: DataFrame, tag: str) -> None:
-        """Bring the tables up to date with one batch, tagging every write."""
+        """Bring the tables up to date with one batch of the prepared stream, tagging every write."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has found so far, read from its tables."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamRun:
-        return StreamRun(stream, self.store.checkpoint(self.name), self._handle_cached, interval, self.output_mode)
+        """Go on from where the job's last run on this store ended; see :class:`StreamRun` for ``interval``."""
+        checkpoint = self.store.checkpoint(self.name)
+        return StreamRun(self.prepare(stream), checkpoint, self._handle_cached, interval, self.output_mode)
 
     def catch_up(self, streams: Iterable[DataFrame]) -> DataFrame:
         """Drain one stream after another, as stages of the same source, and return the result."""

@@ -71,7 +71,8 @@ def image_chain_breaks(tables):
 
 def offset_gaps(tables):
     handled = [row | {"topic": row["source_topic"]} for row in tables["change_log"]]
-    handled += [entry for entry in entries(tables) if None not in pick(entry, "topic", "partition_no", "offset_no").values()]
+    address = ("topic", "partition_no", "offset_no")
+    handled += [entry for entry in entries(tables) if None not in pick(entry, *address).values()]
     return [
         key | {"gap_start": low + 1, "gap_end": high - 1, "missing_offsets": high - low - 1}
         for key, group in grouped(handled, "topic", "partition_no")
@@ -109,4 +110,6 @@ def replay_groups(tables):
         joined = linked.union(*[group for group in groups if group & linked])
         groups = [group for group in groups if not group & linked] + [joined]
     labelled = [(group, min(group)) for group in groups]
-    return [{"tx_id": tx, "group_id": least, "group_transactions": len(group)} for group, least in labelled for tx in group]
+    return [
+        {"tx_id": tx, "group_id": least, "group_transactions": len(group)} for group, least in labelled for tx in group
+    ]

@@ -56,7 +56,8 @@ def stock_risk_examples(tables):
     cut_off, changes = midnight(date(2025, 4, 7)), distinct_changes(tables, "inventory")
     states = {change["row_key"]: change for change in changes if change["ts_ms"] < cut_off}
     week = [change for change in changes if 0 <= change["ts_ms"] - cut_off < 7 * DAY_MS and change["op"] != "d"]
-    fell = {change["row_key"] for change in week if change["available_stock"] is not None and change["available_stock"] < 500}
+    known = [change for change in week if change["available_stock"] is not None]
+    fell = {change["row_key"] for change in known if change["available_stock"] < 500}
     return [
         {"sku": sku, "available_stock": stock, "label": int(sku in fell), "baseline": -stock}
         for sku, state in states.items()

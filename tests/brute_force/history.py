@@ -31,12 +31,14 @@ def order_status_transitions(tables):
         known = [change for change in changes if change["op"] == "d" or change["status"] is not None]
         runs = groupby(known, lambda change: "DELETED" if change["op"] == "d" else change["status"].upper())
         stays = [(status, next(run)["ts_ms"]) for status, run in runs]
-        steps += [key | {"from_status": a, "to_status": b, "ms": end - start} for (a, start), (b, end) in pairwise(stays)]
+        for (from_status, start), (to_status, end) in pairwise(stays):
+            steps.append(key | {"from_status": from_status, "to_status": to_status, "ms": end - start})
 
     def figures(group):
         durations = [step["ms"] for step in group]
         counts = {"transitions": len(group), "distinct_orders": len(grouped(group, "row_key"))}
-        return counts | {"mean_ms": float(mean(durations)), "median_ms": float(median(durations)), "max_ms": max(durations)}
+        middle = {"mean_ms": float(mean(durations)), "median_ms": float(median(durations))}
+        return counts | middle | {"max_ms": max(durations)}
 
     return [key | figures(group) for key, group in grouped(steps, "from_status", "to_status")]
 
@@ -54,7 +56,8 @@ def customer_order_velocity(tables):
     for _, orders in grouped(placed_orders(tables), "customer_id"):
         for key, day in grouped(orders, "customer_id", "order_date"):
             week = [order for order in orders if 0 <= (key["order_date"] - order["order_date"]).days < 7]
-            figures = {"orders_placed": len(day), "value_eur": value(day), "orders_7d": len(week), "value_7d_eur": value(week)}
+            figures = {"orders_placed": len(day), "value_eur": value(day)}
+            figures |= {"orders_7d": len(week), "value_7d_eur": value(week)}
             rows.append(key | figures)
     return rows
 
@@ -73,7 +76,10 @@ def order_key_lineage(tables):
             (target, tx_id), hops = links[target], hops + 1
         return {"final_order_id": target, "hops": hops}
 
-    return [{"order_id": key, "next_order_id": link[0], "tx_id": link[1]} | follow(*link) for key, link in links.items()]
+    return [
+        {"order_id": key, "next_order_id": target, "tx_id": tx_id} | follow(target, tx_id)
+        for key, (target, tx_id) in links.items()
+    ]
 
 
 def inventory_daily_levels(tables):
@@ -96,7 +102,8 @@ def low_stock_episodes(tables):
     rows = []
     for key, changes in grouped(known_positions(tables, "inventory"), "row_key"):
         known = [change for change in changes if change["op"] == "d" or change["available_stock"] is not None]
-        runs = [(low, list(run)) for low, run in groupby(known, lambda it: it["op"] != "d" and it["available_stock"] < 500)]
+        by_lowness = groupby(known, lambda change: change["op"] != "d" and change["available_stock"] < 500)
+        runs = [(low, list(run)) for low, run in by_lowness]
         episodes = [(run, after[0]) for (low, run), (_, after) in pairwise([*runs, (False, [None])]) if low]
         rows += [
             {"sku": key["row_key"], "episode_no": number, "started_ms": run[0]["ts_ms"]}
@@ -111,7 +118,8 @@ def stock_at_order_time(tables):
     stock = {key["row_key"]: changes for key, changes in grouped(known_positions(tables, "inventory"), "row_key")}
 
     def with_stock(order):
-        last = [{}, *[change for change in stock.get(order["product_id"], []) if change["cdc_lsn"] < order["cdc_lsn"]]][-1]
+        earlier = [change for change in stock.get(order["product_id"], []) if change["cdc_lsn"] < order["cdc_lsn"]]
+        last = earlier[-1] if earlier else {}
         available = None if last.get("op") == "d" else last.get("available_stock")
         return pick(order, "cdc_lsn", "ts_ms", "product_id", "quantity") | {
             "order_id": order["row_key"],

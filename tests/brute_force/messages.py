@@ -120,7 +120,8 @@ def judge(message, entities=ENTITIES, relaxed=False):
         failed = {name for name in FIELDS[entity] if not FIELD_RULES[name](image.get(name, ABSENT))}
         failed |= set() if relaxed else set(image) - set(FIELDS[entity])
     found |= {"entity": entity, "image": image, "image_side": _image_side(body), "failed_fields": listed(failed)}
-    return found | {"row_key": read(image, entity, KEYS[entity]), "reason": "SCHEMA_CONTRACT_VIOLATION" if failed else None}
+    found["row_key"] = read(image, entity, KEYS[entity])
+    return found | {"reason": "SCHEMA_CONTRACT_VIOLATION" if failed else None}
 
 
 def _clock(holder, message):
@@ -167,7 +168,7 @@ def source_metadata(tables):
         snapshot = source["snapshot"]
         return {
             **pick(message, "event_id", "cdc_lsn"),
-            **{f"source_{name}": source[name] for name in ("version", "name", "ts_ms", "db", "schema", "table", "sequence")},
+            **{f"source_{name}": source[name] for name in (*SOURCE_TEXTS, "ts_ms") if name != "connector"},
             "connector": source["connector"],
             "snapshot": str(snapshot).lower() if isinstance(snapshot, bool) else snapshot,
             "tx_id": source["txId"],

@@ -12,7 +12,8 @@ from tests.brute_force.values import EPOCH, as_integer, as_string, decode, group
 def entries(tables):
     def entry(line):
         found = members(line["line_text"])
-        texts = {name: as_string(found.get(name)) for name in ("event_id", "raw_payload", "error_type", "error_message")}
+        names = ("event_id", "raw_payload", "error_type", "error_message")
+        texts = {name: as_string(found.get(name)) for name in names}
         numbers = {
             f"{name}_no": as_integer(found[name], bits) if isinstance(found.get(name), Decimal) else None
             for name, bits in (("partition", 32), ("offset", 64))

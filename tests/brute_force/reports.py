@@ -56,7 +56,9 @@ def gold_executive_summary(tables):
         "revenue_summary": [
             (row["customer_id"], row["status"], row["total_revenue_eur"]) for row in revenue(tables["order_state"])
         ],
-        "cdc_audit": [(key["op"], names.get(key["op"], "UNKNOWN"), len(rows)) for key, rows in grouped(order_log, "op")],
+        "cdc_audit": [
+            (key["op"], names.get(key["op"], "UNKNOWN"), len(rows)) for key, rows in grouped(order_log, "op")
+        ],
     }
     summary = []
     for section, rows in sections.items():

@@ -15,7 +15,8 @@ TABLE_PREFIXES = {"orders": "order", "inventory": "inventory"}
 
 def stored(tables, entity):
     rows = tables[f"{TABLE_PREFIXES[entity]}_state"]
-    return {row[KEYS[entity]]: pick(row, *FIELDS[entity], *CHANGE) | {"is_deleted": bool(row["is_deleted"])} for row in rows}
+    columns = [*FIELDS[entity], *CHANGE]
+    return {row[KEYS[entity]]: pick(row, *columns) | {"is_deleted": bool(row["is_deleted"])} for row in rows}
 
 
 def records(tables, entity):
@@ -73,7 +74,8 @@ def silver_merge_inventory(tables):
 def silver_merge_metrics(tables):
     rows = []
     for version, merge in enumerate(merged_batches(stored(tables, "orders"), records(tables, "orders"), "orders"), 1):
-        counts = {action: list(merge["actions"].values()).count(action) for action in ("inserted", "updated", "deleted")}
+        actions = list(merge["actions"].values())
+        counts = {action: actions.count(action) for action in ("inserted", "updated", "deleted")}
         live_rows = len(live(merge["after"].values()))
         rows.append(
             pick(merge, "batch_id", "records")
@@ -94,7 +96,8 @@ def silver_change_feed(tables):
     merges = merged_batches(stored(tables, "inventory"), records(tables, "inventory"), "inventory")
     rows = []
     for version, merge in enumerate(merges, 1):
-        old, new = ({row["sku"]: pick(row, *names) for row in live(merge[side].values())} for side in ("before", "after"))
+        old = {row["sku"]: pick(row, *names) for row in live(merge["before"].values())}
+        new = {row["sku"]: pick(row, *names) for row in live(merge["after"].values())}
         rows += [
             {"version": version, "sku": sku}
             | {"change_type": "insert" if sku not in old else "update" if sku in new else "delete"}
@@ -167,7 +170,9 @@ def replay_idempotence_check(tables):
         return {f"{delivery}_op": row["op"], f"{delivery}_lsn": row["cdc_lsn"], f"{delivery}_ts_ms": row["ts_ms"]}
 
     return [
-        {"order_id": key, **last_change(row, "first"), **last_change(second[key], "second"), "unchanged": row == second[key]}
+        {"order_id": key, "unchanged": row == second[key]}
+        | last_change(row, "first")
+        | last_change(second[key], "second")
         for key, row in first.items()
     ]
 

@@ -53,7 +53,8 @@ def stream_reservation_match(tables):
     rows = []
     for key, group in grouped([row for row in tables["change_log"] if row["tx_id"] != 0], "tx_id"):
         updates = [row for row in group if (row["entity"], row["op"]) == ("inventory", "u")]
-        for order, inserts in grouped([row for row in group if (row["entity"], row["op"]) == ("orders", "c")], "row_key"):
+        all_inserts = [row for row in group if (row["entity"], row["op"]) == ("orders", "c")]
+        for order, inserts in grouped(all_inserts, "row_key"):
             matches = [
                 update
                 for insert in inserts
@@ -83,5 +84,6 @@ def stream_unconfirmed_orders(tables):
         placed = min((row["ts_ms"] for row in group if row["op"] == "c"), default=None)
         settled = min((row["ts_ms"] for row in group if settles(row)), default=None)
         if placed is not None and placed + DAY_MS < clock and (settled is None or settled > placed + DAY_MS):
-            rows.append({"order_id": key["row_key"], "placed_ms": placed, "deadline_ms": placed + DAY_MS, "settled_ms": settled})
+            times = {"placed_ms": placed, "deadline_ms": placed + DAY_MS, "settled_ms": settled}
+            rows.append({"order_id": key["row_key"]} | times)
     return rows

@@ -31,16 +31,22 @@ KEYS = {
 }
 KEY_FIELDS = {"orders": "order_id", "inventory": "sku", "shipments": "shipment_id"}
 STATUSES = ["PENDING", "pending", "PROCESSING", "CONFIRMED", "Shipped", "DELIVERED", "CANCELLED"]
+PUBLICATIONS = [None, [], [None], ["Orders", "inventory"], ["orders", "inventory", None]]
 PRICES = [0.0, 0.005, 1.005, 2.675, 10.0, 19.99, 250.5, 1e6]
 
 # JSON texts that may stand where any value should.
 ODD_JSON = [
     *["null", "true", "false", "[]", "[1]", "{}", '{"a":1}'],
     *["0", "-0.0", "-3", "5.0", "500.0", "5.5", "1e2", "2.5E1", "1e-2", "2147483648", "9223372036854775808"],
-    *['""', '" "', '"5"', '" 5 "', '"5.0"', '"5.5"', '"+7"', '"1e2"', '"5d"', '"NaN"', '"1,5"', '"0x10"', '"{}"', '"x"'],
+    *['""', '" "', '"5"', '" 5 "', '"5.0"', '"5.5"', '"+7"', '"1e2"', '"5d"', '"NaN"'],
+    *['"1,5"', '"0x10"', '"{}"', '"x"', '"true"', '"null"'],
     *['"0/1F"', '" a/b "', '"7FFFFFFF/FFFFFFFF"', '"80000000/0"', '"123456789/0"', '"G/1"', '"\\u0041\\n"'],
 ]
-ODD_TEXTS = [None, "", " \n", "null", "7", '"text"', "[]", "{}", "{'op': 'c'}", '{"op":"c",}', '{"payload":null}', "\x01"]
+ODD_TEXTS = [
+    *[None, "", " \n", "\x01", "null", "7", '"text"', "[]", "{}"],
+    *["{'op': 'c'}", '{"op":"c",}', '{"payload":null}'],
+]
+LONG_MESSAGE = "two\nlines " + "\U0001f4e6é" * 50
 
 
 class _Maker:
@@ -58,10 +64,12 @@ class _Maker:
         return self.one_of("cccuuuuddr")
 
     def moment(self) -> datetime:
-        return START + timedelta(hours=7 * self.random.randrange(144), microseconds=self.one_of([0, 1, 999, 30_000_000]))
+        micros = self.one_of([0, 1, 999, 30_000_000])
+        return START + timedelta(hours=7 * self.random.randrange(144), microseconds=micros)
 
     def change(self) -> dict:
-        ts_ms = START_MS + HOUR_MS * (72 * self.random.randrange(-1, 15) + self.one_of([0, 0, 1, 24])) + self.one_of([0, 0, 1])
+        hours = 72 * self.random.randrange(-1, 15) + self.one_of([0, 0, 1, 24])
+        ts_ms = START_MS + HOUR_MS * hours + self.one_of([0, 0, 1])
         return {"op": self.op(), "cdc_lsn": self.random.randrange(25), "ts_ms": ts_ms}
 
     def fields(self, entity: str, key: str) -> dict:
@@ -69,8 +77,13 @@ class _Maker:
         if entity == "shipments":
             return {"shipment_id": key, "order_id": "O1", "carrier": self.one_of([None, "", "post"]), "parcels": 2}
         if entity == "inventory":
-            stock = {"available_stock": self.one_of([0, 120, 499, 500, 600, 2000]), "reserved_stock": self.one_of([0, 400, 501])}
-            return {"sku": key, "warehouse_id": self.one_of(["W1", "w1", "W2"]), **stock, "last_restocked_at": time}
+            return {
+                "sku": key,
+                "warehouse_id": self.one_of(["W1", "w1", "W2"]),
+                "available_stock": self.one_of([0, 120, 499, 500, 600, 2000]),
+                "reserved_stock": self.one_of([0, 400, 501]),
+                "last_restocked_at": time,
+            }
         return {
             "order_id": key,
             "customer_id": self.one_of(LOOK_ALIKES[:5]),
@@ -94,12 +107,14 @@ class _Maker:
 
     def spoiled_values(self, values: dict, rate: float) -> str:
         escaped = self.chance(0.5)
-        return self.spoiled_object({name: json.dumps(value, ensure_ascii=escaped) for name, value in values.items()}, rate)
+        texts = {name: json.dumps(value, ensure_ascii=escaped) for name, value in values.items()}
+        return self.spoiled_object(texts, rate)
 
     def spoiled_text(self, text: str, rate: float) -> str | None:
         if not self.chance(rate):
             return text
-        return self.one_of([*ODD_TEXTS, text[:-1], text + "}", text + "]", text + ",1", text + "\n" + text, json.dumps(text)])
+        with_trailing = [text + rest for rest in ("}", "]", ",1", "\n" + text)]
+        return self.one_of([*ODD_TEXTS, text[:-1], *with_trailing, json.dumps(text)])
 
     def images(self, entity: str, key: str, op: str, rate: float) -> tuple[str, str]:
         before, after = (self.spoiled_values(self.fields(entity, key), rate) for _ in range(2))
@@ -113,15 +128,22 @@ class _Maker:
         lsn = self.one_of([change["cdc_lsn"], str(change["cdc_lsn"]), f"0/{change['cdc_lsn']:x}"])
         table = self.one_of([entity] * 12 + [entity.upper(), "", None, "orders", "orders ", "parts"])
         source = {"version": "1", "connector": "pg", "name": "n", "ts_ms": 5, "snapshot": self.one_of(["true", False])}
-        source |= {"db": "d", "schema": "s", "table": table, "txId": self.one_of([None, 0, 8, "9"]), "lsn": lsn, "sequence": None}
+        source |= {"db": "d", "schema": "s", "table": table, "lsn": lsn, "sequence": None}
+        source["txId"] = self.one_of([None, 0, 8, "9"])
         members = dict(zip(["before", "after"], self.images(entity, self.key(entity), change["op"], 0.04)))
-        members |= {"source": self.spoiled_values(source, 0.02), "op": json.dumps(change["op"]), "ts_ms": str(change["ts_ms"])}
-        text = self.spoiled_object(members | {"transaction": self.one_of(["null", "{}", '{"id":"8","total_order":1}'])}, 0.02)
+        members |= {
+            "source": self.spoiled_values(source, 0.02),
+            "op": json.dumps(change["op"]),
+            "ts_ms": str(change["ts_ms"]),
+            "transaction": self.one_of(["null", "{}", '{"id":"8","total_order":1}']),
+        }
+        text = self.spoiled_object(members, 0.02)
         return self.spoiled_text(self.one_of([text, f' {{"schema":{{}},"payload":{text}}}\n']), 0.08)
 
     def message(self, offset: int) -> dict:
         entity = self.one_of(["orders"] * 5 + ["inventory"] * 4 + ["shipments"])
-        topics = [f"depot.public.{entity}"] * 16 + ["DEPOT.PUBLIC.ORDERS", "depot.retry", "depot.public.inventory_backorders"]
+        topics = [f"depot.public.{entity}"] * 16
+        topics += ["DEPOT.PUBLIC.ORDERS", "depot.retry", "depot.public.inventory_backorders"]
         return {
             "topic": self.one_of(topics),
             "partition_no": self.one_of([0, 2, 10]),
@@ -138,6 +160,7 @@ class _Maker:
     def logged(self, offset: int, entity: str, key: str, change: dict, tx_id: int) -> dict:
         before, after = (self.spoiled_text(text, 0.05) for text in self.images(entity, key, change["op"], 0.08))
         partition, topic = self.one_of([0, 0, 0, 1]), f"depot.public.{entity}"
+        transaction = self.spoiled_values({"total_order": self.random.randrange(6)}, 0.2)
         return change | {
             "event_id": f"{topic}:{partition}:{offset}",
             "entity": entity,
@@ -148,7 +171,7 @@ class _Maker:
             "before_json": before,
             "after_json": after,
             "source_json": "{}",
-            "transaction_json": self.spoiled_text(self.spoiled_values({"total_order": self.random.randrange(6)}, 0.2), 0.1),
+            "transaction_json": self.spoiled_text(transaction, 0.1),
             "tx_id": tx_id,
             "ingested_at": self.moment(),
         }
@@ -159,15 +182,20 @@ class _Maker:
             entity = self.one_of(["orders"] * 12 + ["inventory"] * 11 + ["shipments"])
             is_apart = self.chance(0.15)
             key = f"apart{self.random.randrange(90)}" if is_apart else self.key(entity)
-            tx_id = self.random.randrange(500, 580) if is_apart else self.one_of([0, 1, 1, -2, self.random.randrange(120)])
+            tx_id = self.one_of(range(500, 580) if is_apart else [0, 1, 1, -2, self.random.randrange(120)])
             rows.append(self.logged(offset, entity, key, self.change(), tx_id))
         renumberings = [(f"R{step}", f"R{(step + 1) % 21}") for step in range(21)] + [("O1", "R3"), ("R9", "O2")]
         for tx_id, keys in enumerate(renumberings, 1000):
             for op, key in zip("dc", keys):
                 rows.append(self.logged(len(rows), "orders", key, self.change() | {"op": op}, tx_id))
+        # Different changes of a key can share a position, in which case the last to arrive counts.
+        for row in self.random.sample(rows, 120):
+            rival = {"op": self.op(), "cdc_lsn": row["cdc_lsn"], "ts_ms": row["ts_ms"]}
+            rows.append(self.logged(len(rows), row["entity"], row["row_key"], rival, tx_id=0))
         # A message that is appended again may have been read differently the second time.
         for row in self.random.sample(rows, 80):
-            again = self.one_of([{}, {}, {"ts_ms": row["ts_ms"] + HOUR_MS}, {"row_key": self.key(row["entity"])}, self.change()])
+            later, elsewhere = {"ts_ms": row["ts_ms"] + HOUR_MS}, {"row_key": self.key(row["entity"])}
+            again = self.one_of([{}, {}, later, elsewhere, self.change()])
             rows.append(row | again | {"ingested_at": row["ingested_at"] + timedelta(hours=self.one_of([1, 50]))})
         rows += self.random.choices(rows, k=30) + rows[:1] * 40
         return [row | {"partition_date": row["ingested_at"].date()} for row in rows]
@@ -179,7 +207,7 @@ class _Maker:
                 "event_id": f"e{self.random.randrange(200)}",
                 "raw_payload": message["msg_value"],
                 "error_type": self.one_of(["JSON_DECODE_ERROR", "SCHEMA_CONTRACT_VIOLATION"]),
-                "error_message": self.one_of(["", f"at {self.random.randrange(99)}", "two\nlines " + "\U0001f4e6é" * 50]),
+                "error_message": self.one_of(["", f"at {self.random.randrange(99)}", LONG_MESSAGE]),
                 self.one_of(["topic", "topic", "source_topic"]): message["topic"],
                 "partition": message["partition_no"],
                 "offset": message["offset_no"],
@@ -212,7 +240,8 @@ class _Maker:
 
     def state(self, entity: str) -> list[dict]:
         return [
-            self.typed_row(entity, key) | {"is_deleted": self.one_of([False, False, None, True]), "last_synced_at": START}
+            self.typed_row(entity, key)
+            | {"is_deleted": self.one_of([False, False, None, True]), "last_synced_at": START}
             for key in KEYS[entity]
             if self.chance(0.6)
         ]
@@ -223,7 +252,8 @@ class _Maker:
             row = rows[stored[KEY_FIELDS[entity]]]
             row |= {name: stored[name] for name in row if stored[name] is not None and self.chance(0.9)}
         times = dict.fromkeys(["created_at", "updated_at", "last_restocked_at"], START)
-        return [row | times | {"total_price": _price(row.get("total_price"))} for row in rows.values() if self.chance(0.8)]
+        kept = [row for row in rows.values() if self.chance(0.8)]
+        return [row | times | {"total_price": _price(row.get("total_price"))} for row in kept]
 
     def order_probes(self) -> list[dict]:
         probes = [self.fields("orders", self.one_of([*KEYS["orders"], "unsent"])) for _ in range(900)]
@@ -248,7 +278,7 @@ class _Maker:
                 "restart_lsn": spelled(flushed - 5),
                 "confirmed_flush_lsn": spelled(flushed),
                 "current_wal_lsn": spelled(flushed + self.one_of([-9, hours, hours, hours, 10**12])),
-                "published_tables": self.one_of([None, [], [None], ["Orders", "inventory"], ["orders", "inventory", None]]),
+                "published_tables": self.one_of(PUBLICATIONS),
             }
 
         return [sample(number, self.moment()) for number in range(400)]
