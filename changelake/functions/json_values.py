@@ -1,23 +1,22 @@
-"""Strict JSON decoding and lenient reading of values, as SQL expression text. None of it can raise.
+"""Strict JSON decoding and lenient reading of values, on Spark's VARIANT type. None of it can raise.
 
-Validation has to tell an absent member from a null one, and ``5`` from ``"5"``, which ``from_json`` doesn't.
-So a text is parsed once into a VARIANT *document*, and the members that matter become *values*: structs of
-
-* ``type``: string, integer (any whole number), number, boolean, null, array or object;
-* ``text``: a string's content, a number's decimal text, 1 or 0 for a boolean, and otherwise null.
-
-An *object* is a map of values by member name, so the value of an absent member is SQL NULL.
+VARIANT keeps what validation has to tell apart and ``from_json`` doesn't: an absent member is SQL NULL, a
+JSON null is a value of its own, and ``5`` is not ``"5"``. The readers take and return SQL expression text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from changelake.entities import Field
-from changelake.functions.sql_text import constant, let, named_struct, quote, quote_all
+from changelake.functions.frames import with_expressions
+from changelake.functions.sql_text import constant, identifier, let, quote_all
 
-VARIANTS = "map<string,variant>"
-# An object read as this type lists its members without copying them: null unless the member is an object too.
+# An object read as this type has all its members as variants.
+MEMBERS = "map<string,variant>"
+# Read as this type, it lists its members without copying them: null unless the member is an object too.
 MEMBER_NAMES = "map<string,struct<>>"
 
 _JSON_TYPES = {
@@ -34,16 +33,16 @@ _WHOLE_TEXT = r"r'^\s*([+-]?[0-9]+)(\.0*)?\s*\z'"
 _DECIMAL_TEXT = r"r'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z'"
 
 
-def parse_document(json_text: str) -> str:
-    """The document of a text; null unless the text is exactly one JSON value.
+def with_document(rows: DataFrame, name: str, json_text: str) -> DataFrame:
+    """Add the column ``name``: a text parsed for :func:`at_path`, null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
     first element of a list whose second element is the text's hash: anything after the value either breaks
     the list or displaces the hash.
     """
     seal = f"xxhash64({json_text})"
-    sealed = f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))"
-    return let("sealed", sealed, f"if(try_variant_get(sealed, '$[1]', 'bigint') = {seal}, sealed, NULL)")
+    sealed = with_expressions(rows, **{name: f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))"})
+    return with_expressions(sealed, **{name: f"if(try_variant_get({name}, '$[1]', 'bigint') = {seal}, {name}, NULL)"})
 
 
 def at_path(document: str, path: str = "", as_type: str = "variant") -> str:
@@ -51,97 +50,71 @@ def at_path(document: str, path: str = "", as_type: str = "variant") -> str:
     return f"try_variant_get({document}, '$[0]{path}', '{as_type}')"
 
 
-def to_value(variant: str) -> str:
-    """The value of a variant."""
-    return let("member", variant, _value_of("member"))
+def record_of(names: Iterable[str]) -> str:
+    """The type that picks the named members out of an object."""
+    return "struct<" + ",".join(f"{identifier(name)}:variant" for name in dict.fromkeys(names)) + ">"
 
 
-def to_object(variants: str) -> str:
-    """The object of a map of variants."""
-    return f"transform_values({variants}, (member_name, member) -> {_value_of('member')})"
+def with_record(rows: DataFrame, name: str, json_text: str, members: Iterable[str]) -> DataFrame:
+    """Add the struct column ``name``: some members of the JSON object in a text, null if it holds anything else."""
+    return with_expressions(with_document(rows, name, json_text), **{name: at_path(name, as_type=record_of(members))})
 
 
-def type_name(variant: str) -> str:
-    """The JSON type of a variant, in which whole numbers are numbers too."""
-    return _json_type(f"schema_of_variant({variant})")
+def has_type(value: str, *variant_types: str) -> str:
+    """Whether the value is of one of the types VOID (JSON null), BOOLEAN, BIGINT, DOUBLE or STRING."""
+    return f"schema_of_variant({value}) IN ({quote_all(variant_types)})"
 
 
-def _json_type(variant_type: str) -> str:
-    without_details = f"substring_index(substring_index({variant_type}, '<', 1), '(', 1)"
+def type_name(value: str) -> str:
+    """The JSON type of a value: null, boolean, number, string, array or object."""
+    without_details = f"substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1)"
     return f"{constant(_JSON_TYPES, 'map<string,string>')}[{without_details}]"
 
 
-def _value_of(member: str) -> str:
-    def value(json_type: str, content: str) -> str:
-        return named_struct({"type": quote(json_type), "text": content})
-
-    as_text, as_double = f"try_cast({member} AS string)", f"try_cast({member} AS double)"
-    as_digits, as_bit = f"printf('%.0f', {as_double})", f"if({as_text} = 'true', '1', '0')"
-    without_text = named_struct({"type": _json_type("variant_type"), "text": "string(NULL)"})
-    by_type = f"""CASE
-        WHEN variant_type = 'STRING' THEN {value("string", as_text)}
-        WHEN variant_type = 'BIGINT' OR endswith(variant_type, ',0)') THEN {value("integer", as_text)}
-        WHEN variant_type = 'DOUBLE' AND {as_double} % 1 = 0 THEN {value("integer", as_digits)}
-        WHEN variant_type = 'DOUBLE' OR startswith(variant_type, 'DECIMAL') THEN {value("number", as_text)}
-        WHEN variant_type = 'BOOLEAN' THEN {value("boolean", as_bit)}
-        WHEN variant_type IS NOT NULL THEN {without_text} END"""
-    return let("variant_type", f"schema_of_variant({member})", by_type)
-
-
-def pick_members(document: str, names: Iterable[str]) -> str:
-    """The object of a document's named members. If the document is null or no object, all of them are absent."""
-    variants = ", ".join(f"{quote(name)}, {at_path(document, '.' + name)}" for name in names)
-    return to_object(f"map({variants})")
-
+def is_number(value: str) -> str:
+    return f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
 
-def parse_object(json_text: str, names: Iterable[str]) -> str:
-    """The object of the named members in a text."""
-    return let("parsed", parse_document(json_text), pick_members("parsed", names))
-
-
-def has_members(json_text: str) -> str:
-    """Whether a text is a JSON object that isn't empty."""
-    return f"(cardinality({at_path(parse_document(json_text), as_type=MEMBER_NAMES)}) > 0)"
 
+def is_missing(value: str) -> str:
+    """Whether the member is absent or null."""
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
-def has_type(value: str, *json_types: str) -> str:
-    """Whether the value is of one of the types, among which may be ``absent``."""
-    return f"(coalesce({value}.type, 'absent') IN ({quote_all(json_types)}))"
 
+def _mostly(value: str, usual_type: str, sql_type: str, otherwise: str) -> str:
+    """A value of the usual type cast to ``sql_type``, and for any other the SQL ``otherwise`` of that ``odd`` value.
 
-def is_missing(value: str) -> str:
-    return has_type(value, "absent", "null")
+    Spark doesn't compile lambdas. Keeping the rare spellings in one keeps the code that is generated for
+    dozens of members small enough for the JVM to optimize.
+    """
+    return f"if({has_type(value, usual_type)}, try_cast({value} AS {sql_type}), {let('odd', value, otherwise)})"
 
 
 def string(value: str) -> str:
-    """A JSON string, and nothing else."""
-    return f"if({value}.type = 'string', {value}.text, NULL)"
+    """A JSON string, and nothing else: no other JSON value can be cast to binary."""
+    return f"string(try_cast({value} AS binary))"
 
 
 def text(value: str) -> str:
     """A JSON string as it is, or a whole number as its digits."""
-    return f"if({value}.type IN ('string', 'integer'), {value}.text, NULL)"
-
-
-def integer(value: str, sql_type: str = "bigint") -> str:
-    """A whole JSON number that fits ``sql_type``, and nothing else."""
-    return f"if({value}.type = 'integer', try_cast({value}.text AS {sql_type}), NULL)"
+    is_whole = f"{is_number('odd')} AND try_cast(odd AS double) % 1 = 0"
+    return _mostly(value, "STRING", "string", f"if({is_whole}, string(try_cast(odd AS decimal(38, 0))), NULL)")
 
 
 def whole(value: str, sql_type: str = "bigint") -> str:
     """A whole value that fits ``sql_type``, given as a number (5, 5.0), a numeric string or a boolean."""
-    return f"try_cast(regexp_extract({value}.text, {_WHOLE_TEXT}) AS {sql_type})"
+    if_whole = f"if(try_cast(odd AS double) % 1 = 0, try_cast(odd AS {sql_type}), NULL)"
+    from_digits = f"try_cast(regexp_extract(try_cast(odd AS string), {_WHOLE_TEXT}) AS {sql_type})"
+    return _mostly(value, "BIGINT", sql_type, f"if({has_type('odd', 'DOUBLE', 'BOOLEAN')}, {if_whole}, {from_digits})")
 
 
 def number(value: str) -> str:
     """A double, given as a number, a decimal number in a string or a boolean."""
-    readable = f"{value}.type != 'string' OR {value}.text RLIKE {_DECIMAL_TEXT}"
-    return f"if({readable}, try_cast({value}.text AS double), NULL)"
+    return f"if({string(value)} NOT RLIKE {_DECIMAL_TEXT}, NULL, try_cast({value} AS double))"
 
 
-def read_field(image: str, field: Field) -> str:
-    """The field's typed value in the object of a row image; null if it is absent, null or unreadable."""
-    value = f"{image}['{field.name}']"
+def read_field(record: str, field: Field) -> str:
+    """The field's typed value in the record of a row image; null if it is absent, null or unreadable."""
+    value = f"{record}.{identifier(field.name)}"
     if field.kind == "int":
         return whole(value, "int")
     return number(value) if field.kind == "number" else text(value)

@@ -6,6 +6,7 @@ Like the JSON readers, these functions take and return SQL expression text.
 from __future__ import annotations
 
 from changelake.functions import json_values as js
+from changelake.functions.sql_text import let
 
 # A position as the database prints it: its high 31 and low 32 bits in hex, such as 0/16B2D40.
 _HEX = r"r'(?U)^\s*([0-7]?[0-9A-Fa-f]{1,7})/([0-9A-Fa-f]{1,8})\s*\z'"
@@ -20,11 +21,11 @@ def from_hex(text: str) -> str:
 
 def decode(value: str) -> str:
     """The position in a JSON number, hex string or decimal string; 0 if missing, null if malformed."""
-    decimal = f"try_cast(regexp_extract({value}.text, {_DECIMAL}) AS bigint)"
+    of_text = f"coalesce({from_hex('spelled')}, try_cast(regexp_extract(spelled, {_DECIMAL}) AS bigint))"
     return f"""CASE
         WHEN {js.is_missing(value)} THEN 0L
-        WHEN {value}.type = 'string' THEN coalesce({from_hex(f"{value}.text")}, {decimal})
-        ELSE {js.integer(value)} END"""
+        WHEN {js.has_type(value, "STRING", "BOOLEAN")} THEN {let("spelled", js.string(value), of_text)}
+        ELSE {js.whole(value)} END"""
 
 
 def form(value: str, decoded: str) -> str:
@@ -32,6 +33,5 @@ def form(value: str, decoded: str) -> str:
     return f"""CASE
         WHEN {js.is_missing(value)} THEN 'missing'
         WHEN {decoded} IS NULL THEN 'malformed'
-        WHEN {value}.type = 'integer' THEN 'number'
-        WHEN contains({value}.text, '/') THEN 'hex'
-        ELSE 'decimal' END"""
+        WHEN NOT {js.has_type(value, "STRING")} THEN 'number'
+        ELSE if(contains({js.string(value)}, '/'), 'hex', 'decimal') END"""

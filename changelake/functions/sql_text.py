@@ -29,6 +29,11 @@ def constant(value: Mapping | list, sql_type: str) -> str:
     return f"from_json({quote(json.dumps(value))}, {quote(sql_type)})"
 
 
+def others_than(texts: str, known: Iterable[str]) -> str:
+    """The elements of the array ``texts`` that are not ``known``. In a lambda, a map lookup is far faster than IN."""
+    return f"filter({texts}, it -> {constant(dict.fromkeys(known, True), 'map<string,boolean>')}[it] IS NULL)"
+
+
 def case_of(subject: str, branches: Mapping[str, str], otherwise: str = "NULL") -> str:
     """The branch whose key equals the text ``subject``."""
     whens = " ".join(f"WHEN {quote(key)} THEN {branch}" for key, branch in branches.items())

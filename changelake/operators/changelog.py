@@ -12,7 +12,7 @@ from changelake.entities import Entity
 from changelake.functions import json_values as js
 from changelake.functions.clock import utc_day
 from changelake.functions.frames import with_expressions
-from changelake.functions.sql_text import identifier, named_struct, quote_all
+from changelake.functions.sql_text import identifier, quote_all
 from changelake.operators.envelopes import OBJECT_MEMBERS, source_json
 from changelake.operators.timelines import Timelines, following
 
@@ -64,7 +64,7 @@ def of_entity(log: DataFrame, *entities: Entity) -> DataFrame:
 
 def with_fields(log: DataFrame, entity: Entity, names: Sequence[str]) -> DataFrame:
     """Add typed columns for some of the entity's fields, read from ``after_json``."""
-    rows = with_expressions(log, _after=js.parse_object("after_json", names))
+    rows = js.with_record(log, "_after", "after_json", names)
     readers = {name: js.read_field("_after", entity.field(name)) for name in names}
     return with_expressions(rows, **readers).drop("_after")
 
@@ -75,26 +75,30 @@ def typed_changes(log: DataFrame, entity: Entity, names: Sequence[str]) -> DataF
     return rows.selectExpr("row_key", "op", *POSITION, *LOG_ARRIVAL, *map(identifier, names))
 
 
-def image_values(entity: Entity) -> str:
-    """SQL for a struct of the typed values in ``image``, in which ``absent`` names the fields that it leaves alone."""
-    values = {field.name: js.read_field("image", field) for field in entity.value_fields}
-    declared = f"cast(array({quote_all(entity.value_names)}) AS array<string>)"
-    return named_struct({**values, "absent": f"filter({declared}, name -> image[name] IS NULL)"})
+def change_records(rows: DataFrame, entity: Entity, values: Sequence[str], arrival: str) -> DataFrame:
+    """An entity's Bronze rows in the form that the merges take, given SQL for the ``values`` of its other fields.
 
-
-def change_records(rows: DataFrame, entity: Entity, values: str, arrival: str) -> DataFrame:
-    """Bronze rows with a column of their :func:`image_values`, in the form that the merges take."""
+    The rows need the column ``present``, the members of their image.
+    """
     key = f"try_cast(row_key AS {entity.key_field.data_type.simpleString()}) AS {identifier(entity.key)}"
-    return rows.selectExpr(key, f"{values}.*", "op", *POSITION, f"{arrival} AS arrival")
+    named = [f"{value} AS {identifier(name)}" for name, value in zip(entity.value_names, values, strict=True)]
+    absent = f"array_except(cast(array({quote_all(entity.value_names)}) AS array<string>), present) AS absent"
+    return rows.selectExpr(key, *named, absent, "op", *POSITION, f"{arrival} AS arrival")
 
 
 def logged_changes(log: DataFrame, entity: Entity) -> DataFrame:
-    """The change records of an entity's Bronze rows."""
-    image_json = f"if(op = 'd' AND {js.has_members('before_json')}, before_json, after_json)"
-    rows = with_expressions(of_entity(log, entity), image_json=image_json)
-    rows = with_expressions(rows, image=js.parse_object("image_json", entity.value_names or [entity.key]))
-    rows = with_expressions(rows, image_values=image_values(entity))
-    return change_records(rows, entity, "image_values", f"struct({', '.join(LOG_ARRIVAL)})")
+    """The change records of an entity's stored Bronze rows."""
+    rows = js.with_document(of_entity(log, entity), "deleted_row", "if(op = 'd', before_json, NULL)")
+    rows = js.with_document(rows, "new_row", "after_json")
+    has_deleted_row = f"cardinality({js.at_path('deleted_row', as_type=js.MEMBER_NAMES)}) > 0"
+    rows = with_expressions(rows, document=f"if({has_deleted_row}, deleted_row, new_row)")
+    rows = with_expressions(
+        rows,
+        image=js.at_path("document", as_type=js.record_of(entity.value_names)),
+        present=f"coalesce(map_keys({js.at_path('document', as_type=js.MEMBER_NAMES)}), array())",
+    )
+    values = [js.read_field("image", field) for field in entity.value_fields]
+    return change_records(rows, entity, values, f"struct({', '.join(LOG_ARRIVAL)})")
 
 
 def _one_row_per(log: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:

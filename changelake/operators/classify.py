@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from changelake.entities import ENTITIES, Entity
+from changelake.entities import ENTITIES, Entity, Field
 from changelake.functions import json_values as js
 from changelake.functions.frames import where_decoded, with_expressions
-from changelake.functions.sql_text import case_of, constant, identifier, quote, quote_all
+from changelake.functions.sql_text import case_of, identifier, named_struct, others_than, quote_all
 from changelake.operators.envelopes import check_envelopes, parse_messages
 
 ENVELOPE_VALIDATION_ERROR = "ENVELOPE_VALIDATION_ERROR"
@@ -20,26 +19,6 @@ SCHEMA_CONTRACT_VIOLATION = "SCHEMA_CONTRACT_VIOLATION"
 
 UNKNOWN = "unknown"
 
-# The declarations of an entity's fields by name, as Spark sees them.
-_DECLARATIONS = """map<string, struct<
-    kind: string, required: boolean, nullable: boolean, non_empty: boolean,
-    above: double, at_least: double, one_of: array<string>>>"""
-
-# The first rule of a declared `field` that the `given` value breaks. One expression serves all fields of all
-# entities, so the plan doesn't grow with their number.
-_BROKEN_RULE = f"""CASE
-    WHEN given IS NULL THEN if(field.required, 'missing', NULL)
-    WHEN given.type = 'null' THEN if(field.nullable, NULL, 'not_null')
-    WHEN CASE field.kind
-        WHEN 'text' THEN given.type != 'string'
-        WHEN 'time' THEN given.type NOT IN ('string', 'integer', 'number')
-        WHEN 'int' THEN {js.whole("given", "int")} IS NULL
-        ELSE {js.number("given")} IS NULL END THEN concat(field.kind, '_type')
-    WHEN field.non_empty AND given.text = '' THEN 'non_empty'
-    WHEN field.above >= {js.number("given")} THEN 'greater_than'
-    WHEN field.at_least > {js.number("given")} THEN 'greater_than_equal'
-    WHEN NOT array_contains(field.one_of, upper(given.text)) THEN 'one_of' END"""
-
 
 def by_entity(entities: Sequence[Entity], expression: Callable[[Entity], str]) -> str:
     """SQL that picks each row's expression by its ``entity``."""
@@ -72,30 +51,70 @@ def route(checked: DataFrame, entities: Sequence[Entity] = ENTITIES, source_deci
     return with_expressions(rows, route_error=route_error, entity=entity)
 
 
-def _declarations(entity: Entity) -> str:
-    fields = {
-        field.name: asdict(field) | {"one_of": [text.upper() for text in field.one_of] or None}
-        for field in entity.fields
-    }
-    return constant(fields, _DECLARATIONS)
+def typed_fields(entity: Entity) -> str:
+    """The name of the struct column that holds the typed fields of an entity's images."""
+    return f"{entity.name}_fields"
+
+
+def _limits(field: Field, typed: str) -> dict[str, str]:
+    """By rule name, what must hold for the field's ``typed`` value."""
+    limits = {}
+    if field.non_empty:
+        limits["non_empty"] = f"{typed} != ''"
+    if field.above is not None:
+        limits["greater_than"] = f"{typed} > {float(field.above)}D"
+    if field.at_least is not None:
+        limits["greater_than_equal"] = f"{typed} >= {float(field.at_least)}D"
+    if field.one_of:
+        limits["one_of"] = f"upper({typed}) IN ({quote_all(map(str.upper, field.one_of))})"
+    return limits
+
+
+def _finding(entity: Entity, field: Field) -> str:
+    """SQL for ``field:rule`` with the first rule that the image's member breaks; null if there is none."""
+
+    def broken(rule: str, applies: bool = True) -> str:
+        return f"'{field.name}:{rule}'" if applies else "NULL"
+
+    value, typed = f"image.{identifier(field.name)}", f"{typed_fields(entity)}.{identifier(field.name)}"
+    is_string = js.has_type(value, "STRING")
+    well_typed = {"text": is_string, "time": f"{is_string} OR {js.is_number(value)}"}
+    beyond_limits = " ".join(f"WHEN NOT {holds} THEN {broken(rule)}" for rule, holds in _limits(field, typed).items())
+    return f"""CASE
+        WHEN {value} IS NULL THEN {broken("missing", field.required)}
+        WHEN ({well_typed.get(field.kind, f"{typed} IS NOT NULL")}) IS NOT TRUE THEN
+            if(is_variant_null({value}), {broken("not_null", not field.nullable)}, {broken(f"{field.kind}_type")})
+        {beyond_limits} END"""
+
+
+def _findings(entity: Entity) -> str:
+    of_row = f"concat_ws(',', {', '.join(_finding(entity, field) for field in entity.fields)})"
+    return f"if(op = 'd', if(image.{identifier(entity.key)} IS NULL, '{entity.key}:missing', ''), {of_row})"
 
 
 def check_images(routed: DataFrame, entities: Sequence[Entity] = ENTITIES, allow_extra: bool = False) -> DataFrame:
-    """Add each routed image's ``row_key`` and its ``violations``: the broken rule by member name.
+    """Read each routed image into its :func:`typed_fields` and ``row_key``, and check it against its entity.
 
-    A delete has to name its key and nothing more. ``allow_extra`` ignores members that are no field.
+    ``violations`` has the broken rule by member name, and is null if there is none. A delete has to name its
+    key and nothing more. ``allow_extra`` ignores members that are no field.
     """
-    of_extra = "NULL" if allow_extra else "'extra_forbidden'"
-    of_row = f"""map_zip_with(image, {by_entity(entities, _declarations)},
-        (name, given, field) -> if(field IS NULL, {of_extra}, {_BROKEN_RULE}))"""
-    key = by_entity(entities, lambda entity: quote(entity.key))
-    of_delete = f"map({key}, if(image[{key}] IS NULL, 'missing', NULL))"
-    findings = f"CASE WHEN entity IS NOT NULL THEN if(op = 'd', {of_delete}, {of_row}) END"
-    return with_expressions(
-        routed,
-        violations=f"map_filter({findings}, (name, rule) -> rule IS NOT NULL)",
-        row_key=by_entity(entities, lambda entity: f"string({js.read_field('image', entity.key_field)})"),
+
+    def read(entity: Entity) -> str:
+        fields = named_struct({field.name: js.read_field("image", field) for field in entity.fields})
+        return f"if(entity = '{entity.name}', {fields}, NULL)"
+
+    undeclared = by_entity(entities, lambda entity: others_than("image_members", entity.field_names))
+    rows = with_expressions(routed, **{typed_fields(entity): read(entity) for entity in entities})
+    rows = with_expressions(
+        rows,
+        row_key=by_entity(entities, lambda entity: f"string({typed_fields(entity)}.{identifier(entity.key)})"),
+        findings=by_entity(entities, _findings),
+        undeclared=f"if(op = 'd' OR {allow_extra}, array(), {undeclared})",
     )
+    violations = """CASE WHEN findings != '' OR cardinality(undeclared) > 0 THEN map_concat(
+        if(findings = '', map(), str_to_map(findings)),
+        map_from_arrays(undeclared, array_repeat('extra_forbidden', cardinality(undeclared)))) END"""
+    return with_expressions(rows, violations=violations)
 
 
 def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: bool = False) -> DataFrame:
@@ -108,7 +127,7 @@ def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: boo
         parse_error,
         if(failed_rule IS NULL, NULL, '{ENVELOPE_VALIDATION_ERROR}'),
         route_error,
-        if(cardinality(violations) > 0, '{SCHEMA_CONTRACT_VIOLATION}', NULL))"""
+        if(violations IS NULL, NULL, '{SCHEMA_CONTRACT_VIOLATION}'))"""
     return with_expressions(check_images(routed, entities, allow_extra=relaxed), reason=reason)
 
 
@@ -141,18 +160,18 @@ def flatten(accepted_messages: DataFrame, entities: Sequence[Entity] = ENTITIES)
 
     ``present_fields`` tells a field that the image left out from one that it set to null.
     """
-    readers: dict[str, dict[str, str]] = {}
+    columns: dict[str, dict[str, str]] = {}
     for entity in entities:
-        for field in entity.value_fields:
-            readers.setdefault(field.name, {})[entity.name] = js.read_field("image", field)
+        for name in entity.value_names:
+            columns.setdefault(name, {})[entity.name] = f"{typed_fields(entity)}.{identifier(name)}"
     declared = by_entity(entities, lambda entity: f"array({quote_all(sorted(entity.field_names))})")
     return accepted_messages.selectExpr(
         "event_id",
         "entity",
         "row_key",
-        *[f"{case_of('entity', by_owner)} AS {identifier(name)}" for name, by_owner in readers.items()],
+        *[f"{case_of('entity', by_owner)} AS {identifier(name)}" for name, by_owner in columns.items()],
         "op",
         "cdc_lsn",
         "ts_ms",
-        f"array_join(filter({declared}, name -> image[name] IS NOT NULL), ',') AS present_fields",
+        f"array_join(array_intersect({declared}, image_members), ',') AS present_fields",
     )

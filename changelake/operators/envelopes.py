@@ -14,17 +14,18 @@ from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions import lsn
 from changelake.functions.frames import where_decoded, with_expressions
-from changelake.functions.sql_text import named_struct, quote_all
+from changelake.functions.sql_text import named_struct, others_than, quote_all
 
 JSON_DECODE_ERROR = "JSON_DECODE_ERROR"
 INVALID_PAYLOAD_STRUCTURE = "INVALID_PAYLOAD_STRUCTURE"
 
-# The envelope format: its members, its operations (snapshot read, insert, update, delete), the text members
-# of its source block, and the defaults of two source members.
+# The envelope format: its members, its operations (snapshot read, insert, update, delete), the members of its
+# source block, and the defaults of two of these.
 ENVELOPE_MEMBERS = ("before", "after", "source", "op", "ts_ms", "transaction")
 OBJECT_MEMBERS = ("before", "after", "transaction")
 OPERATIONS = ("r", "c", "u", "d")
 SOURCE_TEXTS = ("version", "connector", "name", "db", "schema", "table", "sequence")
+SOURCE_MEMBERS = (*SOURCE_TEXTS, "ts_ms", "snapshot", "txId", "lsn")
 DEFAULT_CONNECTOR = "postgresql"
 DEFAULT_SNAPSHOT = "false"
 
@@ -52,7 +53,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Adds ``event_id``, ``wrapped``, ``parse_error``, the ``document`` that :func:`in_body` reads, and the names
     of the envelope's ``members``, null unless it is an object.
     """
-    rows = with_expressions(with_event_id(messages), document=js.parse_document("msg_value"))
+    rows = js.with_document(with_event_id(messages), "document", "msg_value")
     top_members = js.at_path("document", as_type=js.MEMBER_NAMES)
     rows = with_expressions(rows, wrapped=f"map_contains_key({top_members}, 'payload') IS TRUE")
     rows = with_expressions(rows, members=in_body("", js.MEMBER_NAMES))
@@ -65,64 +66,66 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def check_envelopes(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Read the envelope's members and name the first rule that it breaks as ``failed_rule``.
 
-    Adds ``op``, ``ts_ms``, the object ``source`` with its ``source_ts_ms``, ``source_table``, ``tx_id`` and
-    ``cdc_lsn``, and the row ``image`` that counts with its ``image_side``. The broker's timestamp stands in
-    for a time that is absent.
+    Adds ``op``, ``ts_ms``, the record ``source`` with its ``source_ts_ms``, ``source_table``, ``tx_id`` and
+    ``cdc_lsn``, and the record ``image`` of the row image that counts with its ``image_side`` and the names of
+    all ``image_members``. The broker's timestamp stands in for a time that is absent.
     """
-    has_deleted_row = f"{in_body('.op', 'string')} = 'd' AND cardinality({in_body('.before', js.MEMBER_NAMES)}) > 0"
+    has_deleted_row = f"op = 'd' AND cardinality({in_body('.before', js.MEMBER_NAMES)}) > 0"
     rows = with_expressions(
         parsed,
         op=in_body(".op", "string"),
-        ts_value=js.to_value(in_body(".ts_ms")),
-        source=js.to_object(in_body(".source", js.VARIANTS)),
-        image_side=f"if({has_deleted_row}, 'before', 'after')",
+        ts_value=in_body(".ts_ms"),
+        source=in_body(".source", js.record_of(SOURCE_MEMBERS)),
     )
-    image = f"if(image_side = 'before', {in_body('.before', js.VARIANTS)}, {in_body('.after', js.VARIANTS)})"
+    rows = with_expressions(rows, image_side=f"if({has_deleted_row}, 'before', 'after')")
     rows = with_expressions(
         rows,
-        image=js.to_object(image),
+        image=_image_as(js.record_of(name for entity in entities for name in entity.field_names)),
+        image_members=f"map_keys({_image_as(js.MEMBER_NAMES)})",
         ts_ms=_time_or_clock("ts_value"),
-        source_ts_ms=_time_or_clock("source['ts_ms']"),
-        source_table=js.string("source['table']"),
-        tx_id=js.whole("source['txId']"),
-        cdc_lsn=lsn.decode("source['lsn']"),
+        source_ts_ms=_time_or_clock("source.ts_ms"),
+        source_table=js.string("source.table"),
+        tx_id=js.whole("source.txId"),
+        cdc_lsn=lsn.decode("source.lsn"),
     )
     broken = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in _envelope_rules(entities).items())
     return with_expressions(rows, failed_rule=f"CASE WHEN parse_error IS NOT NULL THEN NULL {broken} END")
 
 
+def _image_as(sql_type: str) -> str:
+    return f"if(image_side = 'before', {in_body('.before', sql_type)}, {in_body('.after', sql_type)})"
+
+
 def _time_or_clock(value: str) -> str:
     return f"if({value} IS NULL, unix_millis(broker_ts), {js.whole(value)})"
 
 
 def _envelope_rules(entities: Sequence[Entity]) -> dict[str, str]:
     """What must hold for an envelope, in the order it is checked."""
-    is_text = js.has_type("source[name]", "absent", "null", "string")
     member_types = [
         *[f"members['{name}'] IS NOT NULL OR {in_body('.' + name, 'string')} IS NULL" for name in OBJECT_MEMBERS],
-        f"forall(array({quote_all(SOURCE_TEXTS)}), name -> {is_text})",
-        "tx_id IS NOT NULL OR " + js.is_missing("source['txId']"),
-        "cdc_lsn IS NOT NULL OR " + js.has_type("source['lsn']", "string", "boolean"),
-        js.has_type("source['snapshot']", "absent", "null", "string", "boolean"),
+        *[f"({js.has_type('source.' + name, 'STRING', 'VOID')}) IS NOT FALSE" for name in SOURCE_TEXTS],
+        f"tx_id IS NOT NULL OR {js.is_missing('source.txId')}",
+        f"cdc_lsn IS NOT NULL OR {js.has_type('source.lsn', 'STRING', 'BOOLEAN')}",
+        f"({js.has_type('source.snapshot', 'STRING', 'BOOLEAN', 'VOID')}) IS NOT FALSE",
     ]
     tables = quote_all(entity.name for entity in entities)
     return {
-        "extra_member": f"forall(map_keys(members), name -> name IN ({quote_all(ENVELOPE_MEMBERS)}))",
+        "extra_member": f"cardinality({others_than('map_keys(members)', ENVELOPE_MEMBERS)}) = 0",
         "op": f"op IN ({quote_all(OPERATIONS)})",
         "ts_ms": "ts_value IS NULL OR ts_ms > 0",
         "source": "source IS NOT NULL",
-        "source_ts_ms": "source['ts_ms'] IS NULL OR source_ts_ms > 0",
+        "source_ts_ms": "source.ts_ms IS NULL OR source_ts_ms > 0",
         "member_type": " AND ".join(f"({check})" for check in member_types),
         "source_table": f"source_table IS NULL OR lower(source_table) IN ('', {tables})",
-        "image": "cardinality(image) > 0",
+        "image": "cardinality(image_members) > 0",
         "lsn": "cdc_lsn IS NOT NULL",
     }
 
 
 def log_positions(parsed: DataFrame) -> DataFrame:
     """The log position of each message that has a source block, valid or not, and how it was spelled."""
-    with_source = where_decoded(parsed, "members['source'] IS NOT NULL")
-    rows = with_expressions(with_source, lsn=js.to_value(in_body(".source.lsn")))
+    rows = with_expressions(where_decoded(parsed, "members['source'] IS NOT NULL"), lsn=in_body(".source.lsn"))
     rows = with_expressions(rows, cdc_lsn=lsn.decode("lsn"))
     return rows.selectExpr("event_id", f"{lsn.form('lsn', 'cdc_lsn')} AS lsn_form", "cdc_lsn")
 
@@ -130,17 +133,17 @@ def log_positions(parsed: DataFrame) -> DataFrame:
 def _source_members() -> dict[str, str]:
     """The known members of a valid source block. A default fills in for absence, but not for an explicit null."""
     return {
-        "version": "source['version'].text",
-        "connector": f"if(source['connector'] IS NULL, '{DEFAULT_CONNECTOR}', source['connector'].text)",
-        "name": "source['name'].text",
+        "version": js.string("source.version"),
+        "connector": f"if(source.connector IS NULL, '{DEFAULT_CONNECTOR}', {js.string('source.connector')})",
+        "name": js.string("source.name"),
         "ts_ms": "source_ts_ms",
-        "snapshot": f"coalesce({in_body('.source.snapshot')}, cast('{DEFAULT_SNAPSHOT}' AS variant))",
-        "db": "source['db'].text",
-        "schema_": "source['schema'].text",
+        "snapshot": f"coalesce(source.snapshot, cast('{DEFAULT_SNAPSHOT}' AS variant))",
+        "db": js.string("source.db"),
+        "schema_": js.string("source.schema"),
         "table": "source_table",
         "txId": "tx_id",
-        "lsn": in_body(".source.lsn"),
-        "sequence": "source['sequence'].text",
+        "lsn": "source.lsn",
+        "sequence": js.string("source.sequence"),
     }
 
 

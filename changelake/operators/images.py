@@ -2,61 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from changelake.entities import ENTITIES, Entity
+from changelake.entities import ENTITIES, Entity, Field
 from changelake.functions import json_values as js
 from changelake.functions.frames import with_expressions
-from changelake.functions.sql_text import case_of, constant
+from changelake.functions.sql_text import identifier, quote_all
 from changelake.operators.changelog import LOG_ARRIVAL, POSITION, change_timelines, first_deliveries, of_entity
 from changelake.operators.classify import by_entity
 from changelake.operators.timelines import previous
 
+_SIDES = ("before", "after")
+
 
 def _with_field_texts(log: DataFrame, entities: Sequence[Entity], number_type: str) -> DataFrame:
-    """Add ``before`` and ``after``: the entity's fields that each image has, read by their kind and spelled as text.
+    """Add lists with one element per field of the row's entity, for both ``before`` and ``after``.
 
-    Equal values have equal texts, however the JSON wrote them. Numbers are compared as ``number_type``.
+    ``<side>_has`` says whether the image has the member. ``<side>_texts`` is its typed value as text, so equal
+    values are equal however the JSON spelled them. Numbers are compared as ``number_type``.
     """
-    kinds = by_entity(entities, lambda entity: constant({f.name: f.kind for f in entity.fields}, "map<string,string>"))
-    numeric = {
-        "int": f"string({js.whole('given', 'int')})",
+
+    def text(side: str, field: Field) -> str:
+        value = js.read_field(side, field)
         # Adding zero turns -0.0 into 0.0.
-        "number": f"string(try_cast({js.number('given')} + 0 AS {number_type}))",
-    }
-    spelled = case_of("kinds[name]", numeric, otherwise=js.text("given"))
+        return f"string(try_cast({value} + 0 AS {number_type}))" if field.kind == "number" else f"string({value})"
 
-    def texts(column: str) -> str:
-        members = js.at_path(js.parse_document(column), as_type=js.VARIANTS)
-        fields = js.to_object(f"map_filter({members}, (name, member) -> kinds[name] IS NOT NULL)")
-        return f"coalesce(transform_values({fields}, (name, given) -> {spelled}), map())"
+    def has(side: str, field: Field) -> str:
+        return f"{side}.{identifier(field.name)} IS NOT NULL"
 
-    return with_expressions(with_expressions(log, kinds=kinds), before=texts("before_json"), after=texts("after_json"))
+    def per_field(element: Callable[[str, Field], str], side: str) -> str:
+        return by_entity(entities, lambda entity: f"array({', '.join(element(side, f) for f in entity.fields)})")
+
+    names = [name for entity in entities for name in entity.field_names]
+    for side in _SIDES:
+        log = js.with_record(log, side, f"{side}_json", names)
+    return with_expressions(
+        log,
+        **{f"{side}_texts": per_field(text, side) for side in _SIDES},
+        **{f"{side}_has": per_field(has, side) for side in _SIDES},
+    )
+
+
+def _field_names(entities: Sequence[Entity]) -> str:
+    return by_entity(entities, lambda entity: f"array({quote_all(entity.field_names)})")
 
 
 def field_changes(log: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per message and field whose value differs between the before and the after image."""
-    pairs = "map_zip_with(before, after, (name, old, new) -> named_struct('old_value', old, 'new_value', new))"
-    changed = f"map_filter({pairs}, (name, pair) -> NOT pair.old_value <=> pair.new_value)"
+    fields = f"arrays_zip({_field_names(entities)}, before_texts, after_texts)"
+    changed = f"filter({fields}, field -> NOT field.before_texts <=> field.after_texts)"
     # Diffing before the repeats are dropped means that the shuffle carries the changed fields, not the images.
     diffs = _with_field_texts(log, entities, "decimal(12, 2)").selectExpr(
         *LOG_ARRIVAL, "entity", "row_key", "op", f"{changed} AS changed"
     )
-    fields = first_deliveries(diffs).selectExpr("*", "explode(changed) AS (column_name, pair)")
-    return fields.select("event_id", "column_name", "entity", "row_key", "op", "pair.*")
+    rows = first_deliveries(diffs).selectExpr("*", "inline(changed) AS (column_name, old_value, new_value)")
+    return rows.select("event_id", "column_name", "entity", "row_key", "op", "old_value", "new_value")
 
 
 def chain_breaks(log: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Updates and deletes whose before image doesn't continue the key's previous change: a sign of a lost one."""
     keys = ["entity", "row_key"]
-    changes = _with_field_texts(of_entity(log, *entities).where("cdc_lsn > 0"), entities, "double")
-    timelines = change_timelines(changes.select(*keys, "op", *POSITION, *LOG_ARRIVAL, "before", "after"), keys)
-    steps = timelines.scan(earlier=previous("struct(op, cdc_lsn, after)")).rows
-    mismatches = """filter(map_keys(before),
-        name -> NOT earlier.after[name] <=> before[name] AND map_contains_key(earlier.after, name))"""
-    judged = steps.where("op IN ('u', 'd') AND earlier IS NOT NULL").selectExpr(
+    changes = _with_field_texts(of_entity(log, *entities).where("cdc_lsn > 0"), entities, "double").select(
+        *keys, "op", *POSITION, *LOG_ARRIVAL, "before_has", "before_texts", "after_has", "after_texts"
+    )
+    steps = change_timelines(changes, keys).scan(earlier=previous("struct(op, cdc_lsn, after_has, after_texts)")).rows
+    mismatches = f"""filter({_field_names(entities)}, (name, at) ->
+        NOT earlier.after_texts[at] <=> before_texts[at] AND earlier.after_has[at] AND before_has[at])"""
+    suspects = steps.where("op IN ('u', 'd') AND (earlier.op = 'd' OR earlier.after_texts != before_texts)")
+    judged = suspects.selectExpr(
         *keys,
         *POSITION,
         "earlier.cdc_lsn AS previous_lsn",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import where_decoded, with_expressions
-from changelake.functions.sql_text import case_of, named_struct
+from changelake.functions.sql_text import case_of, identifier, named_struct
 from changelake.operators.classify import (
     ENVELOPE_VALIDATION_ERROR,
     SCHEMA_CONTRACT_VIOLATION,
@@ -50,7 +50,7 @@ def quarantine_entry(entities: Sequence[Entity] = ENTITIES) -> str:
         ENVELOPE_VALIDATION_ERROR: "concat('envelope: ', failed_rule)",
         SCHEMA_CONTRACT_VIOLATION: _listed_violations(prefix="'envelope.', image_side, '.'", separator=r"'\n'"),
     }
-    keys = [js.text(f"image['{entity.key}']") for entity in entities]
+    keys = [js.text(f"image.{identifier(entity.key)}") for entity in entities]
     first_key = "coalesce(" + ", ".join(f"nullif({key}, '')" for key in keys) + ", '')"
     routed = (TOPIC_SOURCE_MISMATCH, SCHEMA_CONTRACT_VIOLATION)
     members = {
@@ -75,19 +75,14 @@ def read_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Decode quarantine ``line_text``. Adds ``readable`` and the named members, null where absent or ill-typed."""
 
     def reader(name: str) -> str:
-        value = f"entry['{name}']"
+        value = f"entry.{identifier(name)}"
         if name in _INTEGER_MEMBERS:
-            return js.integer(value, _INTEGER_MEMBERS[name])
+            return f"if({js.is_number(value)}, {js.whole(value, _INTEGER_MEMBERS[name])}, NULL)"
         # Older lines call the topic source_topic.
         return f"coalesce({js.string(value)}, {reader('source_topic')})" if name == "topic" else js.string(value)
 
-    rows = with_expressions(lines, line=js.parse_document("line_text"))
-    rows = with_expressions(
-        rows,
-        readable=f"{js.at_path('line', as_type='struct<>')} IS NOT NULL",
-        entry=js.pick_members("line", [*names, "source_topic"]),
-    )
-    return with_expressions(rows, **{name: reader(name) for name in names}).drop("line", "entry")
+    rows = js.with_record(lines, "entry", "line_text", [*names, "source_topic"])
+    return with_expressions(rows, readable="entry IS NOT NULL", **{name: reader(name) for name in names}).drop("entry")
 
 
 def list_entries(lines: DataFrame) -> DataFrame:

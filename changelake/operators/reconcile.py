@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.entities import ORDERS, Entity
 from changelake.functions import json_values as js
 from changelake.functions.columns import differing, in_cents, is_live
-from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.frames import where_decoded
 from changelake.functions.sql_text import identifier
 from changelake.operators.changelog import POSITION, of_entity
 from changelake.operators.envelopes import in_body, parse_messages
@@ -124,14 +124,12 @@ def lag_behind_log(log: DataFrame, state: DataFrame, entity: Entity) -> DataFram
 def _first_messages(log: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per order, the first stored message whose ``after`` names it, whether it was accepted or not."""
     # The key of an accepted insert or update is that of its after image, so only deletes need decoding.
-    of_delete = js.at_path(js.parse_document("if(op = 'd', after_json, NULL)"), f".{ORDERS.key}")
-    accepted = with_expressions(log, named=js.to_value(of_delete)).selectExpr(
-        f"if(op = 'd', {js.string('named')}, row_key) AS order_id",
+    accepted = js.with_record(log, "after", "if(op = 'd', after_json, NULL)", [ORDERS.key]).selectExpr(
+        f"if(op = 'd', {js.string('after.order_id')}, row_key) AS order_id",
         "struct(ingested_at AS broker_ts, partition_no, offset_no, event_id, true AS accepted) AS message",
     )
-    parsed = parse_messages(quarantine.withColumnRenamed("raw_payload", "msg_value"))
-    rejected = with_expressions(parsed, named=js.to_value(in_body(f".after.{ORDERS.key}"))).selectExpr(
-        f"{js.string('named')} AS order_id",
+    rejected = parse_messages(quarantine.withColumnRenamed("raw_payload", "msg_value")).selectExpr(
+        f"{js.string(in_body('.after.order_id'))} AS order_id",
         """struct(quarantined_at AS broker_ts, partition AS partition_no, offset AS offset_no, event_id,
                   false AS accepted) AS message""",
     )

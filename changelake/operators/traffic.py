@@ -123,7 +123,7 @@ def hot_key_estimates(messages: DataFrame, min_share: float = 0.002, min_message
 
 def field_profile(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The members and JSON types of ``after`` per topic, when each was seen, and whether its entity declares it."""
-    fields = f"explode({in_body('.after', js.VARIANTS)}) AS (field_name, member)"
+    fields = f"explode({in_body('.after', js.MEMBERS)}) AS (field_name, member)"
     profile = (
         parsed.selectExpr("topic", "broker_ts", fields)
         .groupBy("topic", "field_name", F.expr(f"{js.type_name('member')} AS json_type"))

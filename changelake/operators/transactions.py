@@ -16,8 +16,8 @@ from changelake.scratch import materialize
 
 def summarize(log: DataFrame) -> DataFrame:
     """Each source transaction's changes over all entities, how far apart they arrived and how many are missing."""
-    rows = with_expressions(log, details=js.parse_object("transaction_json", ["total_order"]))
-    rows = with_expressions(rows, change_no=js.whole("details['total_order']", "int"))
+    rows = js.with_record(log, "details", "transaction_json", ["total_order"])
+    rows = with_expressions(rows, change_no=js.whole("details.total_order", "int"))
     rows = first_deliveries(rows.select(*LOG_ARRIVAL, "tx_id", "entity", "row_key", "op", "cdc_lsn", "change_no"))
     known_lsn, change_no = "if(cdc_lsn > 0, cdc_lsn, NULL)", "if(change_no > 0, change_no, NULL)"
     return (

@@ -62,8 +62,8 @@ def _contract_check(spark: SparkSession, data_dir: str, entity: Entity) -> DataF
     checked = classify.check_images(where_decoded(routed, f"entity = '{entity.name}'"), [entity])
     return checked.selectExpr(
         "event_id",
-        "cardinality(violations) = 0 AS is_valid",
-        "if(cardinality(violations) = 0, NULL, array_join(sort_array(map_keys(violations)), ',')) AS failed_fields",
+        "violations IS NULL AS is_valid",
+        "array_join(sort_array(map_keys(violations)), ',') AS failed_fields",
     )
 
 

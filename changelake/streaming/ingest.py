@@ -15,9 +15,9 @@ from changelake import schemas
 from changelake.entities import Entity, topic_of, topics_of
 from changelake.functions import json_values as js
 from changelake.functions.frames import spread_for_parsing, with_expressions
-from changelake.functions.sql_text import quote
-from changelake.operators.changelog import change_records, image_values, of_entity, with_bronze_columns
-from changelake.operators.classify import judge
+from changelake.functions.sql_text import identifier, quote
+from changelake.operators.changelog import change_records, of_entity, with_bronze_columns
+from changelake.operators.classify import judge, typed_fields
 from changelake.operators.envelopes import ARRIVAL_ORDER, parse_messages, with_event_id
 from changelake.operators.quarantine import quarantine_entry
 from changelake.session import cached, run_concurrently
@@ -93,9 +93,9 @@ class Ingest:
         """
         started = time.monotonic()
         unnamed = with_expressions(spread_for_parsing(envelopes), topic="''", partition_no="0", offset_no="0L")
-        named_table = js.to_value(js.at_path("document", ".payload.source.table"))
-        parsed = with_expressions(parse_messages(unnamed).drop("event_id"), named_table=named_table)
-        table = f"coalesce({js.string('named_table')}, '{self.store.entities[0].name}')"
+        parsed = parse_messages(unnamed).drop("event_id")
+        named_table = js.string(js.at_path("document", ".payload.source.table"))
+        table = f"coalesce({named_table}, '{self.store.entities[0].name}')"
         addressed = with_expressions(parsed, topic=f"concat({quote(topic_of(self.topic_prefix, ''))}, {table})")
         return self._ingest(with_event_id(addressed), None, started)
 
@@ -126,7 +126,8 @@ class Ingest:
         return with_bronze_columns(judge(parsed, entities)).selectExpr(
             *[name for name in schemas.BRONZE.names if name != "entity"],
             "if(reason IS NULL, entity, NULL) AS entity",
-            *[f"if(entity = '{each.name}', {image_values(each)}, NULL) AS {each.name}_values" for each in entities],
+            *map(typed_fields, entities),
+            "image_members AS present",
             f"{quarantine_entry(entities)} AS rejection",
             "arrival",
         )
@@ -138,5 +139,6 @@ class Ingest:
         self.store.append_quarantine(batch.where("entity IS NULL").select("rejection.*"), tag)
 
     def _merge(self, batch: DataFrame, entity: Entity, tag: str | None) -> tuple[str, MergeStats]:
-        changes = change_records(of_entity(batch, entity), entity, f"{entity.name}_values", "arrival")
+        values = [f"{typed_fields(entity)}.{identifier(name)}" for name in entity.value_names]
+        changes = change_records(of_entity(batch, entity), entity, values, "arrival")
         return entity.name, self.store.silver(entity.name).apply(changes, tag)
