@@ -39,6 +39,9 @@ class Field:
             raise ValueError(f"field name {self.name!r} is not a plain identifier")
         if self.kind not in _DATA_TYPES:
             raise ValueError(f"field {self.name}: kind must be one of {', '.join(_DATA_TYPES)}")
+        has_bounds, has_text_rules = (self.above, self.at_least) != (None, None), self.non_empty or self.one_of
+        if has_text_rules if self.kind in ("int", "number") else has_bounds:
+            raise ValueError(f"field {self.name}: its rules don't fit its kind")
 
     @property
     def data_type(self) -> DataType:
@@ -58,6 +61,8 @@ class Entity:
             raise ValueError(f"entity name {self.name!r} is not a lower-case identifier")
         if self.key not in self.field_names:
             raise ValueError(f"entity {self.name}: key {self.key!r} is not one of its fields")
+        if len({name.lower() for name in self.field_names}) < len(self.fields):
+            raise ValueError(f"entity {self.name}: a field name occurs more than once")
 
     @classmethod
     def from_dict(cls, declaration: dict[str, Any]) -> Entity:

@@ -13,9 +13,11 @@ from changelake.entities import ORDERS
 from changelake.functions.clock import DAY_MS, midnight_ms
 from changelake.models import classifier
 from changelake.operators.changelog import distinct_changes, typed_changes
+from changelake.schemas import TEXT, columns
 from changelake.scratch import materialize
 from changelake.session import run_concurrently
 from changelake.store.lakehouse import Lakehouse
+from changelake.store.versioned import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +47,16 @@ def labelled_orders(changelog: DataFrame, test_from: date) -> DataFrame:
     return orders.where("placed IS NOT NULL").selectExpr("order_id", "placed.*", "label", split)
 
 
+def quality_table(store: Lakehouse) -> AppendTable:
+    """One row per saved model: its name, its ``path`` and its quality on the orders that it didn't learn from."""
+    return store.append_table("model_quality", columns(columns(model=TEXT, path=TEXT), classifier.QUALITY))
+
+
 def train_and_score(changelog: DataFrame, test_from: date, store: Lakehouse) -> DataFrame:
     """Learn from the orders placed before ``test_from`` and score all.
 
     The model goes to a new folder under ``models`` in the store. That path and the model's quality on the
-    later orders are appended to the table ``model_quality``.
+    later orders are appended to the :func:`quality_table`.
     """
     orders = materialize(labelled_orders(changelog, test_from))
     model = classifier.fit(orders.where("data_split = 'train' AND label IS NOT NULL"), FEATURES)
@@ -58,7 +65,7 @@ def train_and_score(changelog: DataFrame, test_from: date, store: Lakehouse) ->
         path = store.new_model_path(NAME)
         quality = classifier.quality(scored.where("data_split = 'test'"), "cancel_probability")
         quality = quality.select(F.lit(NAME).alias("model"), F.lit(path).alias("path"), "*")
-        table = store.append_table("model_quality", quality.schema)
+        table = quality_table(store)
         run_concurrently(store.spark, [partial(model.save, path), partial(table.append, quality)])
         log.info("saved the model to %s and its quality on the test orders to %s", path, table.folder.path)
     return scored.select("order_id", "data_split", "label", "cancel_probability")

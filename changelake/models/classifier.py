@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from changelake.operators.skew import materialize_if_large
 from changelake.operators.timelines import Timelines, sum_before
+from changelake.schemas import LONG, NUMBER, columns
+
+QUALITY = columns(examples=LONG, positives=LONG, brier_score=NUMBER, roc_auc=NUMBER)
 
 # The penalty weighs as much as this many examples, so it steadies a small sample and fades on a large one.
 _PRIOR_EXAMPLES = 1.0

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake.entities import INVENTORY
 from changelake.functions.frames import union_all
 from changelake.operators import deliveries, images, traffic, transactions
+from changelake.operators.changelog import of_entity
 from changelake.sources.tables import read_for_parsing, read_table
 from changelake.store.lakehouse import BRONZE, Lakehouse
 from changelake.store.maintenance import write_compacted
@@ -62,7 +63,7 @@ def bronze_date_range_audit(
 ) -> DataFrame:
     """Store the changelog as Bronze and audit a range of days through its views, reading only those partitions."""
     store = Lakehouse(spark, store_dir)
-    store.append_changelog(read_table(spark, data_dir, "change_log"), tag="change_log")
+    store.append_changelog(of_entity(read_table(spark, data_dir, "change_log"), *store.entities), tag="change_log")
 
     def view(entity: str) -> DataFrame:
         is_published = publish_views(store, BRONZE, entity)

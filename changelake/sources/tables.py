@@ -1,10 +1,12 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder, and saved texts."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake.entities import Entity
 from changelake.folders import Folder
@@ -56,3 +58,13 @@ def read_source(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table whose JSON is about to be decoded."""
     return spread_for_parsing(read_table(spark, data_dir, table))
+
+
+def read_saved_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files as envelopes to replay. They arrive now, in the order of their file names and lines."""
+    # A split of a file is read in order by one task, so the ids rise along its lines.
+    arrival = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+    lines = spark.read.text(path).where("value != ''")
+    return lines.selectExpr("value AS msg_value", f"{arrival} AS arrival").withColumn(
+        "broker_ts", F.lit(datetime.now(UTC))
+    )

@@ -17,10 +17,10 @@ from changelake import schemas
 from changelake.entities import ENTITIES, Entity
 from changelake.folders import Folder
 from changelake.functions.clock import utc_day
-from changelake.functions.frames import union_all
+from changelake.functions.frames import empty_frame, union_all
 from changelake.functions.sql_text import identifier
-from changelake.operators.changelog import of_entity, stamp_bronze
-from changelake.scratch import scratch_folder
+from changelake.operators.changelog import stamp_bronze
+from changelake.scratch import materialize, scratch_folder
 from changelake.session import run_concurrently
 from changelake.store.keyed import KeyedTable
 from changelake.store.silver import MergeStats, SilverTable
@@ -39,6 +39,10 @@ _QUARANTINE_FORMAT = {
 _RECORD_BOOKKEEPING = {"op", "cdc_lsn", "ts_ms", "_cdc_op", "_lsn", "_cdc_ts_ms", "change_id", "batch_id"}
 
 
+def bronze_table(folder: Folder) -> AppendTable:
+    return AppendTable(folder, schemas.BRONZE, "partition_date")
+
+
 class Lakehouse:
     """The tables under one folder, on any file system that Spark can reach::
 
@@ -67,7 +71,7 @@ class Lakehouse:
         return self.root / layer / (re.sub(r"[^a-z0-9_]", lambda odd: f"-{ord(odd[0]):x}-", entity) or "-")
 
     def bronze(self, entity: str) -> AppendTable:
-        return AppendTable(self.folder_of(BRONZE, entity), schemas.BRONZE, "partition_date")
+        return bronze_table(self.folder_of(BRONZE, entity))
 
     def silver(self, entity: str) -> SilverTable:
         """The Silver table of a declared entity, or of one that :meth:`merge_silver` has created."""
@@ -102,8 +106,10 @@ class Lakehouse:
         return count
 
     def append_changelog(self, changelog: DataFrame, tag: str | None = None) -> int:
-        """Append the rows of each declared entity to its own Bronze table, and return their total."""
-        appends = [partial(self.append_bronze, each.name, of_entity(changelog, each), tag) for each in self.entities]
+        """Append the rows of each entity, declared or not, to its own Bronze table, and return their total."""
+        entities = [entity for (entity,) in changelog.select("entity").distinct().collect()]
+        parts = {entity: changelog.where(F.col("entity") == entity) for entity in entities}
+        appends = [partial(self.append_bronze, entity, rows, tag) for entity, rows in parts.items()]
         return sum(run_concurrently(self.spark, appends))
 
     def append_quarantine(self, entries: DataFrame, tag: str | None = None) -> int:
@@ -127,18 +133,22 @@ class Lakehouse:
         return table.merge(records, **options)
 
     def changelog(self, added_columns: bool = False) -> DataFrame:
-        """The Bronze rows of all entities; see :meth:`AppendTable.read` for ``added_columns``."""
-        return union_all(self.bronze(entity.name).read(added_columns=added_columns) for entity in self.entities)
+        """The rows of all Bronze tables; see :meth:`AppendTable.read` for ``added_columns``."""
+        layer = self.root / BRONZE
+        tables = [bronze_table(layer / name).read(added_columns=added_columns) for name in sorted(layer.names())]
+        return union_all(tables) if tables else empty_frame(self.spark, schemas.BRONZE)
 
     def quarantine_lines(self) -> DataFrame:
         """The quarantine as undecoded lines, which the quarantine jobs take. A day's files count as one."""
         schema = schemas.columns(value=schemas.TEXT, day=schemas.DAY)
         lines = AppendTable(self.quarantine().folder, schema, "day", "text", {"lineSep": "\n"}).read()
-        return lines.selectExpr(
+        numbered = lines.selectExpr(
             "monotonically_increasing_id() AS line_id",
             "concat('quarantine_', date_format(day, 'yyyyMMdd'), '.jsonl') AS file_name",
             "value AS line_text",
         )
+        # Stored, so that a line has the same id in every pass over it.
+        return materialize(numbered)
 
     def current_state(self, notes: Sequence[str] = ()) -> DataFrame:
         """Silver of all entities side by side, tombstones included; other entities' columns are null."""

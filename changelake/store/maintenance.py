@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.entities import Entity
@@ -13,13 +12,21 @@ from changelake.functions.frames import union_all
 from changelake.operators.changelog import first_deliveries, logged_changes, with_bronze_columns
 from changelake.operators.classify import classify
 from changelake.operators.quarantine import quarantine_entry, quarantined_messages
-from changelake.operators.reconcile import repair_records
+from changelake.operators.reconcile import lag_behind_log, repair_records
 from changelake.scratch import materialize
 from changelake.session import cached, run_concurrently
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
 
 
+def silver_lag(store: Lakehouse) -> DataFrame:
+    """Per entity: whether Silver has rows, and how far it is behind Bronze, in log bytes and in keys."""
+    return union_all(
+        lag_behind_log(store.bronze(entity.name).read(), store.silver(entity.name).read(), entity)
+        for entity in store.entities
+    )
+
+
 def catch_up(store: Lakehouse, changelog: DataFrame | None = None) -> dict[str, MergeStats]:
     """Apply a changelog, by default the store's own, to Silver in arrival order: one new version per entity.
 
@@ -42,16 +49,10 @@ def resync(store: Lakehouse, entity: Entity, source: DataFrame) -> DataFrame:
 
 
 def write_compacted(target: Lakehouse, changelog: DataFrame) -> DataFrame:
-    """Write a changelog without its repeated deliveries as the Bronze of another store, and read the copy back.
-
-    Every entity that the changelog holds gets its table, whether or not the store declares it.
-    """
+    """Write a changelog without its repeated deliveries as the Bronze of another store, and read the copy back."""
     with cached(first_deliveries(changelog)) as kept:
-        entities = [entity for (entity,) in kept.select("entity").distinct().collect()]
-        parts = {entity: kept.where(F.col("entity") == entity) for entity in entities}
-        appends = [partial(target.bronze(entity).append, rows, "compacted") for entity, rows in parts.items()]
-        run_concurrently(target.spark, appends)
-    return union_all(target.bronze(entity).read() for entity in entities) if entities else target.changelog()
+        target.append_changelog(kept, tag="compacted")
+    return target.changelog()
 
 
 def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
@@ -65,10 +66,9 @@ def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
     outcomes = materialize(judged.selectExpr(*schemas.BRONZE.names, "old_error_type", rejection))
     recovered = outcomes.where("rejection IS NULL").drop("old_error_type", "rejection")
     kept = outcomes.where("rejection IS NOT NULL").select("rejection.*")
-    appends = [
-        partial(store.append_changelog, recovered.join(store.changelog(), "event_id", "left_anti")),
-        partial(store.append_quarantine, kept.join(store.quarantine().read(), "event_id", "left_anti")),
-    ]
-    run_concurrently(store.spark, appends)
+    with cached(recovered.join(store.changelog(), "event_id", "left_anti")) as new_rows:
+        new_entries = kept.join(store.quarantine().read(), "event_id", "left_anti")
+        appends = [partial(store.append_changelog, new_rows), partial(store.append_quarantine, new_entries)]
+        run_concurrently(store.spark, appends)
     details = [f"if(rejection IS NULL, {name}, NULL) AS {name}" for name in ("entity", "row_key", "op", "cdc_lsn")]
     return outcomes.selectExpr("event_id", "old_error_type", "rejection IS NULL AS recovered", *details)

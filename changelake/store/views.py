@@ -12,9 +12,9 @@ from changelake.entities import ORDERS
 from changelake.folders import Folder
 from changelake.functions.columns import is_live
 from changelake.functions.frames import empty_frame, first_present
-from changelake.store.lakehouse import SILVER, Lakehouse
+from changelake.store.lakehouse import SILVER, Lakehouse, bronze_table
 from changelake.store.silver import SilverTable
-from changelake.store.versioned import AppendTable, VersionedTable
+from changelake.store.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def find_table(store: Lakehouse, layer: str, entity: str, location: str | None =
     versioned = VersionedTable(folder)
     if versioned.exists():
         if layer != SILVER:
-            return StoredTable(VERSIONED, AppendTable(folder, schemas.BRONZE, "partition_date").read())
+            return StoredTable(VERSIONED, bronze_table(folder).read())
         return StoredTable(VERSIONED, (SilverTable.open(folder) if location else store.silver(entity)).read())
     plain_file = Folder(spark, f"{folder.path}.parquet")
     if plain_file.exists():

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +69,15 @@ class Ingest:
     def topics(self) -> list[str]:
         return topics_of(self.topic_prefix, self.store.entities)
 
-    def start(self, messages: DataFrame, name: str = "ingest", interval: str | None = None) -> StreamRun:
-        """Consume the subscribed topics of a message stream, from where the last run of this ``name`` ended."""
+    def start(
+        self, messages: DataFrame, name: str = "ingest", interval: str | None = None, stopping: Event | None = None
+    ) -> StreamRun:
+        """Consume the subscribed topics of a message stream, from where the last run of this ``name`` ended.
+
+        See :class:`StreamRun` for ``interval`` and ``stopping``.
+        """
         subscribed = messages.where(F.col("topic").isin(self.topics)).drop("msg_key")
-        return StreamRun(subscribed, self.store.checkpoint(name), self.process, interval)
+        return StreamRun(subscribed, self.store.checkpoint(name), self.process, interval, stopping=stopping)
 
     def drain(self, messages: DataFrame, name: str = "ingest") -> IngestCounts:
         """Consume what a stream holds by now, stop cleanly, and return the counts since this object was made."""

@@ -29,7 +29,8 @@ class StreamRun:
     Spark records a batch as done only after the handler has returned, and repeats it after a failure. The
     repeat has the same tag, so a handler that tags its writes makes each of them exactly once.
 
-    Without an ``interval`` the run ends when it has caught up with what was there at its start.
+    Without an ``interval`` the run ends when it has caught up with what was there at its start. Setting the
+    event ``stopping`` is the same as :meth:`request_stop`.
     """
 
     def __init__(
@@ -39,9 +40,10 @@ class StreamRun:
         handle: BatchHandler,
         interval: str | None = None,
         output_mode: str = "append",
+        stopping: threading.Event | None = None,
     ):
         self._handle = handle
-        self._stopping = threading.Event()
+        self._stopping = stopping or threading.Event()
         self._turned_down = False
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self.query = (
@@ -62,7 +64,7 @@ class StreamRun:
             self._handle(batch, f"{query_id}-{batch_id}")
 
     def request_stop(self) -> None:
-        """Ask the run to end after the current batch. Safe to call from a signal handler."""
+        """Ask the run to end after the current batch."""
         self._stopping.set()
 
     def wait(self) -> None:

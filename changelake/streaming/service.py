@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import signal
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ class ServiceConfig:
 
 
 class IngestService:
+    """Keeps a store current from the topics of its entities."""
+
     def __init__(self, spark: SparkSession, config: ServiceConfig):
         self.config = config
         self.store = Lakehouse(spark, config.store_dir, config.entities)
@@ -46,17 +49,18 @@ class IngestService:
             return file_stream(spark, config.broker)
         return kafka_stream(spark, config.broker, config.group, self.ingest.topics, config.batch_messages)
 
-    def start(self) -> StreamRun:
-        """Start polling. The run goes on until it is stopped or a write fails."""
-        return self.ingest.start(self._messages(), self.config.group, self.config.interval)
+    def start(self, stopping: threading.Event | None = None) -> StreamRun:
+        """Start polling. The run goes on until it is stopped, ``stopping`` is set, or a write fails."""
+        return self.ingest.start(self._messages(), self.config.group, self.config.interval, stopping)
 
     def serve(self) -> IngestCounts:
         """Run until SIGINT or SIGTERM, finish the current batch, and return the run's counts."""
-        run = self.start()
-        for stop_signal in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(stop_signal, lambda *_: run.request_stop())
+        stopping = threading.Event()
+        handlers = {each: signal.signal(each, lambda *_: stopping.set()) for each in (signal.SIGINT, signal.SIGTERM)}
         try:
-            run.wait()
+            self.start(stopping).wait()
         finally:
+            for stop_signal, handler in handlers.items():
+                signal.signal(stop_signal, handler)
             log.info("ingest ended: %s", self.ingest.counts)
         return self.ingest.counts
