@@ -81,11 +81,7 @@ def is_missing(value: str) -> str:
 
 
 def _mostly(value: str, usual_type: str, sql_type: str, otherwise: str) -> str:
-    """A value of the usual type cast to ``sql_type``, and for any other the SQL ``otherwise`` of that ``odd`` value.
-
-    Spark doesn't compile lambdas. Keeping the rare spellings in one keeps the code that is generated for
-    dozens of members small enough for the JVM to optimize.
-    """
+    """A value of the usual type cast to ``sql_type``. Any other is read by the SQL ``otherwise``, as ``odd``."""
     return f"if({has_type(value, usual_type)}, try_cast({value} AS {sql_type}), {let('odd', value, otherwise)})"
 
 

@@ -45,5 +45,9 @@ def named_struct(fields: Mapping[str, str]) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``. The value is computed once, however often it is used."""
+    """``body``, in which ``name`` stands for ``value``. The value is computed once, however often it is used.
+
+    Spark generates no code for a lambda. Putting the rare cases of a rule in one keeps the code for dozens of
+    JSON members small enough for the JVM to compile.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from changelake.entities import ENTITIES, Entity, Field
 from changelake.functions import json_values as js
 from changelake.functions.frames import where_decoded, with_expressions
-from changelake.functions.sql_text import case_of, identifier, named_struct, others_than, quote_all
+from changelake.functions.sql_text import case_of, identifier, let, named_struct, others_than, quote_all
 from changelake.operators.envelopes import check_envelopes, parse_messages
 
 ENVELOPE_VALIDATION_ERROR = "ENVELOPE_VALIDATION_ERROR"
@@ -80,10 +80,10 @@ def _finding(entity: Entity, field: Field) -> str:
     is_string = js.has_type(value, "STRING")
     well_typed = {"text": is_string, "time": f"{is_string} OR {js.is_number(value)}"}
     beyond_limits = " ".join(f"WHEN NOT {holds} THEN {broken(rule)}" for rule, holds in _limits(field, typed).items())
+    ill_typed = f"if(is_variant_null(odd), {broken('not_null', not field.nullable)}, {broken(field.kind + '_type')})"
     return f"""CASE
         WHEN {value} IS NULL THEN {broken("missing", field.required)}
-        WHEN ({well_typed.get(field.kind, f"{typed} IS NOT NULL")}) IS NOT TRUE THEN
-            if(is_variant_null({value}), {broken("not_null", not field.nullable)}, {broken(f"{field.kind}_type")})
+        WHEN ({well_typed.get(field.kind, f"{typed} IS NOT NULL")}) IS NOT TRUE THEN {let("odd", value, ill_typed)}
         {beyond_limits} END"""
 
 
@@ -111,10 +111,11 @@ def check_images(routed: DataFrame, entities: Sequence[Entity] = ENTITIES, allow
         findings=by_entity(entities, _findings),
         undeclared=f"if(op = 'd' OR {allow_extra}, array(), {undeclared})",
     )
-    violations = """CASE WHEN findings != '' OR cardinality(undeclared) > 0 THEN map_concat(
+    violations = """map_concat(
         if(findings = '', map(), str_to_map(findings)),
-        map_from_arrays(undeclared, array_repeat('extra_forbidden', cardinality(undeclared)))) END"""
-    return with_expressions(rows, violations=violations)
+        map_from_entries(transform(undeclared, name -> struct(name, 'extra_forbidden'))))"""
+    is_broken = "findings != '' OR cardinality(undeclared) > 0"
+    return with_expressions(rows, violations=f"CASE WHEN {is_broken} THEN {violations} END")
 
 
 def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: bool = False) -> DataFrame:

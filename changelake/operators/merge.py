@@ -89,17 +89,18 @@ def merge_batch(
     """
     given, order = _given_values(stored, changes, key), _struct([*POSITION, "arrival"])
     if whole_rows:
-        latest = f"max_by({_struct([*_CHANGE, *given])}, {order})"
+        folds = {"latest": f"max_by({_struct([*_CHANGE, *given])}, {order})"}
+        values = {name: f"latest.{identifier(name)}" for name in given}
     else:
-        of_last = {name: f"max({_struct([*POSITION, 'arrival', 'op'])}).{name}" for name in _CHANGE}
-        filled = {name: f"max_by({identifier(name)}, if({identifier(name)} IS NULL, NULL, {order}))" for name in given}
-        latest = named_struct(of_last | filled)
-    folded = changes.groupBy(key).agg(F.expr("count(*) AS records"), F.expr(f"{latest} AS latest"))
+        folds = {"latest": f"max({_struct([*POSITION, 'arrival', 'op'])})"}
+        values = {name: f"_value_{index}" for index, name in enumerate(given)}
+        for name, fold in values.items():
+            folds[fold] = f"max_by({identifier(name)}, if({identifier(name)} IS NULL, NULL, {order}))"
     applies = f"""records IS NOT NULL AND {identifier(key)} IS NOT NULL AND CASE
         WHEN stored IS NULL THEN latest.op != 'd' OR {keep_orphan_deletes}
         ELSE (latest.cdc_lsn, latest.ts_ms) >= (stored.cdc_lsn, stored.ts_ms) END"""
-    joined = _beside_stored(stored, folded, key).selectExpr("*", f"bigint({applies}) AS applied_rows")
-    return _new_state(joined, stored, key, {name: f"latest.{identifier(name)}" for name in given})
+    joined = _fold_beside_stored(stored, changes, key, folds).selectExpr("*", f"bigint({applies}) AS applied_rows")
+    return _new_state(joined, stored, key, values)
 
 
 def replay(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -146,25 +147,25 @@ def merge_in_order(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame
     def last_applied(names: Sequence[str], condition: str = "true") -> str:
         return f"max_by({_struct(names)}, if(applied AND {condition}, turn, NULL))"
 
-    given = {name: identifier(name) for name in _given_values(stored, changes, key)}
+    given = _given_values(stored, changes, key)
     if "absent" in changes.columns:
-        # Each value sits in a struct of its own, which tells "set to null" from "never set".
-        set_values = {name: last_applied([name], f"NOT array_contains(absent, {quote(name)})") for name in given}
-        latest = named_struct({name: f"{last_applied(_CHANGE)}.{name}" for name in _CHANGE} | set_values)
-        values = {name: f"if(latest.{it} IS NULL, stored.{it}, latest.{it}.{it})" for name, it in given.items()}
+        folds, values = {"latest": last_applied(_CHANGE)}, {}
+        for index, name in enumerate(given):
+            # Each value sits in a struct of its own, which tells "set to null" from "never set".
+            fold, column = f"_value_{index}", identifier(name)
+            folds[fold] = last_applied([name], f"NOT array_contains(absent, {quote(name)})")
+            values[name] = f"if({fold} IS NULL, stored.{column}, {fold}.{column})"
     else:
-        latest = last_applied([*_CHANGE, *given])
-        values = {name: f"latest.{it}" for name, it in given.items()}
-    folded = (
-        replay(stored, changes, [key])
-        .groupBy(key)
-        .agg(F.expr("count(*) AS records"), F.expr("count_if(applied) AS applied_rows"), F.expr(f"{latest} AS latest"))
-    )
-    return _new_state(_beside_stored(stored, folded, key), stored, key, values)
+        folds = {"latest": last_applied([*_CHANGE, *given])}
+        values = {name: f"latest.{identifier(name)}" for name in given}
+    folds["applied_rows"] = "count_if(applied)"
+    return _new_state(_fold_beside_stored(stored, replay(stored, changes, [key]), key, folds), stored, key, values)
 
 
-def _beside_stored(stored: DataFrame, folded: DataFrame, key: str) -> DataFrame:
-    """Both sides have one row per key, so this join has no hot keys."""
+def _fold_beside_stored(stored: DataFrame, changes: DataFrame, key: str, folds: Mapping[str, str]) -> DataFrame:
+    """Per key: its ``stored`` row, and its changes' aggregates. With one row per key, the join has no hot keys."""
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"records": "count(*)", **folds}.items()]
+    folded = changes.groupBy(key).agg(*aggregates)
     return stored.selectExpr(identifier(key), "struct(*) AS stored").join(folded, key, "full_outer")
 
 

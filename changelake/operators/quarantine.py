@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import where_decoded, with_expressions
-from changelake.functions.sql_text import case_of, identifier, named_struct
+from changelake.functions.sql_text import case_of, identifier, let, named_struct
 from changelake.operators.classify import (
     ENVELOPE_VALIDATION_ERROR,
     SCHEMA_CONTRACT_VIOLATION,
@@ -68,7 +68,7 @@ def quarantine_entry(entities: Sequence[Entity] = ENTITIES) -> str:
         "stack_trace": case_of("reason", traces),
         "quarantined_at": "broker_ts",
     }
-    return f"CASE WHEN reason IS NOT NULL THEN {named_struct(members)} END"
+    return f"CASE WHEN reason IS NOT NULL THEN {let('reason', 'reason', named_struct(members))} END"
 
 
 def read_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -88,6 +88,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     The facts of hot keys are not shuffled. They meet a broadcast of their lookup rows, one per hot key.
     """
     keys = list(keys)
+    if any(dict(facts.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        raise TypeError(f"hot keys are known by their hash, so {keys} must have the same types on both sides")
     hot = find_hot_keys(facts, keys)
     if hot is None:
         return facts.join(lookup, keys, "left")

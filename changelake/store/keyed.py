@@ -17,8 +17,8 @@ from changelake.store.versioned import Version, VersionedTable
 # The kinds of write. Both a replace and a snapshot hold all rows, but a snapshot is the outcome of an update.
 REPLACE, SNAPSHOT, PATCH = "replace", "snapshot", "patch"
 
+MAX_BROADCAST_KEY_BYTES = 128 << 20
 # A patch is folded into a new snapshot when its keys outgrow a broadcast, or its files this share of the snapshot's.
-MAX_PATCH_KEY_BYTES = 128 << 20
 MAX_PATCH_SHARE = 0.25
 _BYTES_PER_BROADCAST_ROW = 32
 
@@ -28,8 +28,9 @@ _NO_NOTES = StructType()
 class KeyedTable(VersionedTable):
     """A version is a snapshot of all rows or, for a small update of a large table, a patch.
 
-    A patch holds the rows of the keys touched since the last snapshot. Writing one neither shuffles nor
-    rewrites the table, and since it is written only if its keys fit a broadcast, reading needs no shuffle either.
+    A patch holds the rows of the keys touched since the last snapshot. Its keys are measured to fit a
+    broadcast, so neither writing it, nor reading it, nor folding it into the next snapshot shuffles the table.
+    Only an update with more keys than that is joined with the whole table.
 
     A write may hold columns beyond the schema, as notes on what it did. Readers can ask for these; they
     are null in rows that the version didn't write.
@@ -49,15 +50,13 @@ class KeyedTable(VersionedTable):
 
     def written_by(self, version: Version, notes: StructType = _NO_NOTES) -> DataFrame:
         """The rows in a version's own files, with their notes. These include every row that it changed."""
-        folder = self.folder_of(version) / "rows" if version.kind == PATCH else self.folder_of(version)
-        return self.spark.read.schema(columns(self.schema, notes)).parquet(folder.path)
+        return self.spark.read.schema(columns(self.schema, notes)).parquet(rows_path(self, version))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Publish ``rows`` as the whole table and return the version."""
         if (done := self.version_tagged(tag)) is not None:
             return done
-        version = self.begin(REPLACE, tag)
-        rows.write.parquet(self.folder_of(version).path)
+        version = self._write(self.begin(REPLACE, tag), rows)
         self.complete(version)
         return version.number
 
@@ -83,29 +82,31 @@ class KeyedTable(VersionedTable):
     def _write_update(self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], tag: str | None) -> Version:
         """Write the files of an update, without making them visible."""
         history = self.versions()
-        patch_keys = self._next_patch_keys(history, touched)
-        version = self.begin(SNAPSHOT if patch_keys is None else PATCH, tag, history)
-        folder, stored = self.folder_of(version), self._rows(history)
-        if patch_keys is None:
-            rewrite(stored).write.parquet(folder.path)
-        else:
-            patch_keys.write.parquet((folder / "keys").path)
-            rewrite(self._join_keys(stored, version, "left_semi")).write.parquet((folder / "rows").path)
-        return version
-
-    def _next_patch_keys(self, history: Sequence[Version], touched: DataFrame) -> DataFrame | None:
-        """The keys of the next patch, or None if the next version should be a snapshot."""
+        stored, keys = self._rows(history), touched.select(self._key())
         snapshot_bytes = self.folder_of(_last_snapshot(history)).size() if history else 0
-        if snapshot_bytes <= REWRITE_BYTES.get(self.spark):
+        if snapshot_bytes <= REWRITE_BYTES.get(self.spark) or not _fit_a_broadcast(keys):
+            return self._write(self.begin(SNAPSHOT, tag, history), rewrite(stored))
+
+        patch_keys = self._extended_patch(history[-1], keys, snapshot_bytes)
+        version = self.begin(SNAPSHOT if patch_keys is None else PATCH, tag, history)
+        (keys if patch_keys is None else patch_keys).distinct().write.parquet((self.folder_of(version) / "keys").path)
+        rows = rewrite(self._join_keys(stored, version, "left_semi"))
+        if version.kind == SNAPSHOT:
+            rows = rows.unionByName(self._join_keys(stored, version, "left_anti"), allowMissingColumns=True)
+        return self._write(version, rows)
+
+    def _extended_patch(self, newest: Version, keys: DataFrame, snapshot_bytes: int) -> DataFrame | None:
+        """The keys of a patch that follows the ``newest`` version; None if it is time for a snapshot."""
+        if newest.kind != PATCH:
+            return keys
+        if self.folder_of(newest).size() > MAX_PATCH_SHARE * snapshot_bytes:
             return None
-        keys = touched.select(self._key())
-        if history[-1].kind == PATCH:
-            if self.folder_of(history[-1]).size() > MAX_PATCH_SHARE * snapshot_bytes:
-                return None
-            keys = keys.union(self._keys_of(history[-1]))
-        # Repeated keys count again, so this bound takes no shuffle.
-        size = f"coalesce(sum(octet_length(string(_key)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
-        return keys.distinct() if keys.selectExpr(size).first()[0] <= MAX_PATCH_KEY_BYTES else None
+        all_keys = keys.union(self._keys_of(newest))
+        return all_keys if _fit_a_broadcast(all_keys) else None
+
+    def _write(self, version: Version, rows: DataFrame) -> Version:
+        rows.write.parquet(rows_path(self, version))
+        return version
 
     def _rows(self, history: Sequence[Version], notes: StructType = _NO_NOTES) -> DataFrame:
         if not history:
@@ -120,12 +121,22 @@ class KeyedTable(VersionedTable):
         """The key as a struct, in which nulls compare equal."""
         return F.struct(*self.keys).alias("_key")
 
-    def _keys_of(self, patch: Version) -> DataFrame:
+    def _keys_of(self, version: Version) -> DataFrame:
         schema = columns(_key=StructType([self.schema[name] for name in self.keys]))
-        return self.spark.read.schema(schema).parquet((self.folder_of(patch) / "keys").path)
+        return self.spark.read.schema(schema).parquet((self.folder_of(version) / "keys").path)
+
+    def _join_keys(self, rows: DataFrame, version: Version, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._keys_of(version)), self._key() == F.col("_key"), how)
+
+
+def rows_path(table: VersionedTable, version: Version) -> str:
+    return (table.folder_of(version) / "rows").path
+
 
-    def _join_keys(self, rows: DataFrame, patch: Version, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._keys_of(patch)), self._key() == F.col("_key"), how)
+def _fit_a_broadcast(keys: DataFrame) -> bool:
+    """Repeated keys count again, which gives an upper bound without a shuffle."""
+    size = f"coalesce(sum(octet_length(string(_key)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
+    return keys.selectExpr(size).first()[0] <= MAX_BROADCAST_KEY_BYTES
 
 
 def _last_snapshot(history: Sequence[Version]) -> Version:

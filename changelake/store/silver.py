@@ -16,7 +16,7 @@ from changelake.functions.columns import is_live
 from changelake.functions.frames import empty_frame, union_all, with_expressions
 from changelake.operators import merge
 from changelake.operators.merge_audits import net_changes
-from changelake.store.keyed import REPLACE, KeyedTable
+from changelake.store.keyed import REPLACE, KeyedTable, rows_path
 from changelake.store.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ class SilverTable(KeyedTable):
         versions = table.versions()
         if not versions:
             return None
-        stored = folder.spark.read.parquet(table.folder_of(versions[0]).path).schema
+        stored = folder.spark.read.parquet(rows_path(table, versions[0])).schema
         fields = StructType([field for field in stored if field.name not in merge.RESERVED_NAMES])
         return cls(folder, fields, key=fields.names[0])
 

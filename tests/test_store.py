@@ -45,7 +45,7 @@ def test_a_writer_that_was_overtaken_fails(spark, store):
 
 def test_small_updates_are_patches_until_their_keys_outgrow_a_broadcast(spark, tmp_path, monkeypatch):
     session = tuned(spark, {settings.REWRITE_BYTES: 0})
-    monkeypatch.setattr(keyed, "MAX_PATCH_KEY_BYTES", 200)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEY_BYTES", 200)
     table = Lakehouse(session, tmp_path).keyed_table("pairs", PAIRS, ["id"])
     table.replace(session.range(5000).selectExpr("id", "md5(string(id)) AS value"))
     expected = [dict(values_of(table.read(), "id", "value"))]
