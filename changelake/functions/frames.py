@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from changelake.functions.sql_text import identifier
 
 # Compressed JSON of this size keeps a core busy for about as long as a shuffle takes to start.
-_BYTES_PER_PARSING_TASK = 512 << 10
+_BYTES_PER_PARSING_TASK = 1 << 20
 # By default Spark reads files in splits of at least this size.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 

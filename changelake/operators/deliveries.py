@@ -42,6 +42,17 @@ def repeated_deliveries(log: DataFrame) -> DataFrame:
     return deliveries.where("deliveries > 1").select("event_id", "first.*", *deliveries.columns[2:])
 
 
+def scattered_keys(log: DataFrame) -> DataFrame:
+    """The keys whose changes came through more than one topic partition, between which the broker keeps no order."""
+    by_partition = log.groupBy("entity", "row_key", "source_topic", "partition_no").count()
+    by_key = by_partition.groupBy("entity", "row_key").agg(
+        F.count("*").alias("partitions"),
+        F.sum("count").alias("events"),
+        (F.sum("count") - F.max("count")).alias("events_off_main_partition"),
+    )
+    return by_key.where("partitions > 1")
+
+
 def daily_activity(log: DataFrame, since: date | None = None, until: date | None = None) -> DataFrame:
     """Rows, distinct messages and distinct keys per entity, ingest day and operation, within inclusive bounds."""
     if since:

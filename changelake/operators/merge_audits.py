@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.columns import differing
 from changelake.operators import merge
 from changelake.operators.changelog import LOG_ARRIVAL, POSITION
+from changelake.operators.percentiles import exact_percentiles
 from changelake.scratch import materialize
 
 
@@ -67,10 +70,30 @@ def _state_name(is_deleted: str) -> Column:
     return F.expr(f"CASE {is_deleted} WHEN true THEN 'tombstone' WHEN false THEN 'live' ELSE 'absent' END")
 
 
+def _replayed_log(log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """What each row of a changelog does when it is applied to empty tables; see :func:`merge.replay`."""
+    keys = ["entity", "row_key"]
+    changes = log.select(*keys, "op", *POSITION, *carry, F.struct(*LOG_ARRIVAL).alias("arrival"))
+    return merge.replay(None, changes, keys, carry)
+
+
+def stale_delays(log: DataFrame) -> DataFrame:
+    """Per entity and kind of row met: the time from a row's last applied change to each stale one that followed."""
+    stale = _replayed_log(log, carry=["ingested_at"]).where(f"outcome = '{merge.STALE}'")
+    delay = "cast(unix_millis(ingested_at) - unix_millis(met.ingested_at) AS decimal(20, 0))"
+    delays = stale.selectExpr("entity", "met.is_deleted AS met_tombstone", f"{delay} AS delay")
+    return exact_percentiles(delays, ["entity", "met_tombstone"], "delay", {"p50": 0.5, "p99": 0.99}).selectExpr(
+        "entity",
+        "met_tombstone",
+        "count AS stale_changes",
+        "double(p50) AS p50_ms",
+        "double(p99) AS p99_ms",
+        "bigint(max) AS max_ms",
+    )
+
+
 def tombstone_fates(log: DataFrame) -> DataFrame:
     """For each key that was ever deleted: what its deletes did, and what its tombstones held off or gave way to."""
-    keys = ["entity", "row_key"]
-    changes = log.select(*keys, "op", *POSITION, F.struct(*LOG_ARRIVAL).alias("arrival"))
     counted = {
         "orphan_deletes": f"outcome = '{merge.ORPHAN_DELETE}'",
         "deletions": f"outcome = '{merge.DELETED}' AND NOT met.is_deleted",
@@ -79,8 +102,8 @@ def tombstone_fates(log: DataFrame) -> DataFrame:
         "revivals": f"outcome = '{merge.REVIVED}'",
     }
     fates = (
-        merge.replay(None, changes, keys)
-        .groupBy(*keys)
+        _replayed_log(log)
+        .groupBy("entity", "row_key")
         .agg(
             *[F.count_if(F.expr(condition)).alias(name) for name, condition in counted.items()],
             _state_name("max_by(op = 'd', if(applied, turn, NULL))").alias("final_state"),

@@ -16,8 +16,10 @@ from changelake.operators.classify import (
     SCHEMA_CONTRACT_VIOLATION,
     TOPIC_SOURCE_MISMATCH,
     UNKNOWN_ENTITY_TYPE,
+    classify,
 )
 from changelake.operators.envelopes import INVALID_PAYLOAD_STRUCTURE, JSON_DECODE_ERROR
+from changelake.operators.skew import lookup_join, materialize_if_large
 from changelake.operators.timelines import Timelines, rows_before
 
 UNREADABLE_LINE = "UNREADABLE_LINE"
@@ -119,3 +121,20 @@ def quarantined_messages(lines: DataFrame) -> DataFrame:
         coalesce(try_cast(quarantined_at AS timestamp), current_timestamp()) AS broker_ts)"""
     first = entries.groupBy("event_id").agg(F.expr(f"min_by({message}, line_id) AS message"))
     return first.select("event_id", "message.*")
+
+
+def held_back_keys(lines: DataFrame, log: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The keys with quarantined changes that stand above all that the changelog has for them.
+
+    Their Silver rows are out of date until those messages are repaired. Only a message with a valid envelope
+    can be traced to a key.
+    """
+    keys = ["entity", "row_key"]
+    traced = where_decoded(classify(quarantined_messages(lines), entities, relaxed=True), "row_key IS NOT NULL")
+    logged = log.groupBy(keys).agg(F.max("cdc_lsn").alias("logged_lsn"))
+    return (
+        lookup_join(materialize_if_large(traced.select(*keys, "cdc_lsn")), logged, keys)
+        .where("logged_lsn IS NULL OR cdc_lsn > logged_lsn")
+        .groupBy(*keys, "logged_lsn")
+        .agg(F.max("cdc_lsn").alias("quarantined_lsn"), F.count("*").alias("held_back_changes"))
+    )

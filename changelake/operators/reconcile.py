@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import ORDERS, Entity
@@ -19,29 +17,32 @@ from changelake.operators.skew import lookup_join
 PROBE_TIMEOUT_MS = 30_000
 
 
-def _side_by_side(source: DataFrame, state: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+def _compared_columns(entity: Entity) -> list[str]:
+    """Times are left out: the source holds timestamps, Silver whatever text the producer sent."""
+    return [field.name for field in entity.value_fields if field.kind != "time"]
+
+
+def _side_by_side(source: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
     """Per key of either side: the compared columns as structs ``source`` and ``silver``, null without a live row."""
-    theirs = source.select(key, F.struct(*compared).alias("source"))
-    ours = state.where(is_live()).select(key, F.struct(*compared).alias("silver"))
-    return theirs.join(ours, key, "full_outer")
 
+    def comparable(name: str) -> Column:
+        return in_cents(name).alias(name) if entity.field(name).kind == "number" else F.col(name)
 
-def compared_columns(entity: Entity) -> list[str]:
-    """Times are left out: the source holds timestamps, Silver whatever text the producer sent."""
-    return [field.name for field in entity.value_fields if field.kind != "time"]
+    values = F.struct(*map(comparable, _compared_columns(entity)))
+    ours = state.where(is_live()).select(entity.key, values.alias("silver"))
+    return source.select(entity.key, values.alias("source")).join(ours, entity.key, "full_outer")
 
 
 def compare_with_source(source: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
     """Each key's ``verdict``: match, differs, missing from live Silver, or extra there. Prices compare in cents."""
-    compared = compared_columns(entity)
-    prices = {name: in_cents(name) for name in compared if entity.field(name).kind == "number"}
-    both = _side_by_side(source.withColumns(prices), state.withColumns(prices), entity.key, compared)
     verdict = """CASE
         WHEN silver IS NULL THEN 'missing'
         WHEN source IS NULL THEN 'extra'
         ELSE if(source = silver, 'match', 'differs') END"""
-    return both.select(
-        entity.key, F.expr(verdict).alias("verdict"), differing("source", "silver", compared).alias("differing_columns")
+    return _side_by_side(source, state, entity).select(
+        entity.key,
+        F.expr(verdict).alias("verdict"),
+        differing("source", "silver", _compared_columns(entity)).alias("differing_columns"),
     )
 
 
@@ -66,7 +67,7 @@ def repair_records(source: DataFrame, state: DataFrame, entity: Entity) -> DataF
     above_all = state.selectExpr("coalesce(max(cdc_lsn), 0) + 1").scalar()
     op = "CASE WHEN silver IS NULL THEN 'c' WHEN source IS NULL THEN 'd' ELSE 'u' END"
     return (
-        _side_by_side(source, state, entity.key, compared_columns(entity))
+        _side_by_side(source, state, entity)
         .where("NOT source <=> silver")
         .withColumn("wanted", F.coalesce("source", "silver"))
         .select(entity.key, F.expr(op).alias("op"), "wanted.*", above_all.alias("cdc_lsn"))

@@ -28,6 +28,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.repeated_deliveries(read_table(spark, data_dir, "change_log"))
 
 
+def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys whose changes came through several broker partitions and so could overtake each other."""
+    return deliveries.scattered_keys(read_table(spark, data_dir, "change_log"))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the broker offsets that are in neither the changelog nor the quarantine."""
     log, lines = read_table(spark, data_dir, "change_log"), read_table(spark, data_dir, "quarantine_lines")

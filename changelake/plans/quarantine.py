@@ -25,6 +25,12 @@ def quarantine_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.cause_groups(read_for_parsing(spark, data_dir, "quarantine_lines"))
 
 
+def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys whose newest change is stuck in the quarantine, so that their Silver rows are out of date."""
+    lines, log = read_table(spark, data_dir, "quarantine_lines"), read_table(spark, data_dir, "change_log")
+    return quarantine.held_back_keys(lines, log)
+
+
 def quarantine_redrive(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Judge quarantined messages again, letting added columns and wrong topics pass, and recover those that do."""
     return redrive(Lakehouse(spark, store_dir), read_for_parsing(spark, data_dir, "quarantine_lines"))

@@ -121,11 +121,19 @@ def silver_catch_up(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.current_state(notes=["applied_rows"])
 
 
+def _resync(store: Lakehouse, data_dir: str, entity: Entity) -> DataFrame:
+    restored(store, data_dir, entity)
+    return maintenance.resync(store, entity, read_source(store.spark, data_dir, entity))
+
+
 def inventory_resync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Repair Silver inventory from a full dump of the source, and return the repair records."""
-    store = Lakehouse(spark, store_dir)
-    restored(store, data_dir, INVENTORY)
-    return maintenance.resync(store, INVENTORY, read_source(spark, data_dir, INVENTORY))
+    return _resync(Lakehouse(spark, store_dir), data_dir, INVENTORY)
+
+
+def orders_resync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Repair Silver orders from a full dump of the source, and return the repair records."""
+    return _resync(Lakehouse(spark, store_dir), data_dir, ORDERS)
 
 
 def _replayed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -160,3 +168,8 @@ def batch_event_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every deleted key whether its tombstone held, was revived, or was never written."""
     return merge_audits.tombstone_fates(of_entity(read_table(spark, data_dir, "change_log"), *ENTITIES))
+
+
+def stale_change_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after a newer change the stale ones arrive, which is how long tombstones are needed."""
+    return merge_audits.stale_delays(of_entity(read_table(spark, data_dir, "change_log"), *ENTITIES))

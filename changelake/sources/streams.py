@@ -75,9 +75,9 @@ def replay_in_order(
     about equal size. A replay that is run again copies only the rows that follow those in the inbox.
     """
     source, schema = table_folder(spark, data_dir, table), INPUT_TABLES[table]
-    slices = slices or math.ceil(source.size() / BATCH_BYTES.get(spark))
+    slices = slices or max(math.ceil(source.size() / BATCH_BYTES.get(spark)), 1)
     copy = AppendTable(inbox, columns(schema, slice=INT), "slice")
-    if slices <= 1 and not copy.exists():
+    if slices == 1 and not copy.exists():
         yield file_stream(spark, source.path, schema)
         return
     rows = read_table(spark, data_dir, table)

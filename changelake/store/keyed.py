@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from changelake.folders import Folder
 from changelake.functions.frames import empty_frame
 from changelake.schemas import columns
+from changelake.scratch import materialize
 from changelake.settings import REWRITE_BYTES
 from changelake.store.versioned import Version, VersionedTable
 
@@ -48,6 +49,12 @@ class KeyedTable(VersionedTable):
             raise ValueError(f"{self.folder.path} has no version {version}")
         return self._rows(history if version is None else history[: version + 1], notes)
 
+    def read_touched(self, touched: DataFrame) -> DataFrame:
+        """At least the current rows of the keys of ``touched``, and no others if that spares a large shuffle."""
+        history, keys = self.versions(), touched.select(self._key())
+        stored = self._rows(history)
+        return self._pick(stored, keys.distinct()) if self._are_few(keys, history) else stored
+
     def written_by(self, version: Version, notes: StructType = _NO_NOTES) -> DataFrame:
         """The rows in a version's own files, with their notes. These include every row that it changed."""
         return self.spark.read.schema(columns(self.schema, notes)).parquet(rows_path(self, version))
@@ -83,25 +90,31 @@ class KeyedTable(VersionedTable):
         """Write the files of an update, without making them visible."""
         history = self.versions()
         stored, keys = self._rows(history), touched.select(self._key())
-        snapshot_bytes = self.folder_of(_last_snapshot(history)).size() if history else 0
-        if snapshot_bytes <= REWRITE_BYTES.get(self.spark) or not _fit_a_broadcast(keys):
+        if not self._are_few(keys, history):
             return self._write(self.begin(SNAPSHOT, tag, history), rewrite(stored))
 
-        patch_keys = self._extended_patch(history[-1], keys, snapshot_bytes)
+        patch_keys = self._extended_patch(history, keys)
         version = self.begin(SNAPSHOT if patch_keys is None else PATCH, tag, history)
         (keys if patch_keys is None else patch_keys).distinct().write.parquet((self.folder_of(version) / "keys").path)
-        rows = rewrite(self._join_keys(stored, version, "left_semi"))
+        rows = rewrite(self._pick(stored, self._keys_of(version)))
         if version.kind == SNAPSHOT:
-            rows = rows.unionByName(self._join_keys(stored, version, "left_anti"), allowMissingColumns=True)
+            rows = rows.unionByName(self._without(stored, self._keys_of(version)), allowMissingColumns=True)
         return self._write(version, rows)
 
-    def _extended_patch(self, newest: Version, keys: DataFrame, snapshot_bytes: int) -> DataFrame | None:
-        """The keys of a patch that follows the ``newest`` version; None if it is time for a snapshot."""
-        if newest.kind != PATCH:
+    def _are_few(self, keys: DataFrame, history: Sequence[Version]) -> bool:
+        """Whether the table is large, and the keys few enough to be found in it without a shuffle."""
+        return self._snapshot_bytes(history) > REWRITE_BYTES.get(self.spark) and _fit_a_broadcast(keys)
+
+    def _snapshot_bytes(self, history: Sequence[Version]) -> int:
+        return self.folder_of(_last_snapshot(history)).size() if history else 0
+
+    def _extended_patch(self, history: Sequence[Version], keys: DataFrame) -> DataFrame | None:
+        """The keys of the next patch; None if it is time for a snapshot."""
+        if history[-1].kind != PATCH:
             return keys
-        if self.folder_of(newest).size() > MAX_PATCH_SHARE * snapshot_bytes:
+        if self.folder_of(history[-1]).size() > MAX_PATCH_SHARE * self._snapshot_bytes(history):
             return None
-        all_keys = keys.union(self._keys_of(newest))
+        all_keys = keys.union(self._keys_of(history[-1]))
         return all_keys if _fit_a_broadcast(all_keys) else None
 
     def _write(self, version: Version, rows: DataFrame) -> Version:
@@ -114,7 +127,7 @@ class KeyedTable(VersionedTable):
         newest = self.written_by(history[-1], notes)
         if history[-1].kind != PATCH:
             return newest
-        unpatched = self._join_keys(self.written_by(_last_snapshot(history)), history[-1], "left_anti")
+        unpatched = self._without(self.written_by(_last_snapshot(history)), self._keys_of(history[-1]))
         return unpatched.unionByName(newest, allowMissingColumns=True)
 
     def _key(self) -> Column:
@@ -125,8 +138,12 @@ class KeyedTable(VersionedTable):
         schema = columns(_key=StructType([self.schema[name] for name in self.keys]))
         return self.spark.read.schema(schema).parquet((self.folder_of(version) / "keys").path)
 
-    def _join_keys(self, rows: DataFrame, version: Version, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._keys_of(version)), self._key() == F.col("_key"), how)
+    def _pick(self, rows: DataFrame, measured_keys: DataFrame) -> DataFrame:
+        """The rows of the keys. They are stored, so the table is scanned once however often they are read."""
+        return materialize(rows.join(F.broadcast(measured_keys), self._key() == F.col("_key"), "left_semi"))
+
+    def _without(self, rows: DataFrame, measured_keys: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(measured_keys), self._key() == F.col("_key"), "left_anti")
 
 
 def rows_path(table: VersionedTable, version: Version) -> str:

@@ -70,7 +70,7 @@ class StockAlerts(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         # Silver is written last, so as long as it lacks the tag it is the state before the batch.
         if self.inventory.version_tagged(tag) is None:
-            self.alerts.append(stock.alert_changes(self.inventory.read(), batch, self.threshold), tag)
+            self.alerts.append(stock.alert_changes(self.inventory.read_touched(batch), batch, self.threshold), tag)
             self.inventory.apply(batch, tag)
 
     def result(self) -> DataFrame:

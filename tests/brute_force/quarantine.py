@@ -45,11 +45,29 @@ def quarantine_reason_counts(tables):
     ]
 
 
-def quarantine_redrive(tables):
+def _judged_again(tables):
     usable = [entry for entry in entries(tables) if None not in (entry["event_id"], entry["topic"])]
+    return [
+        judge(entry | {"msg_value": entry["raw_payload"], "broker_ts": EPOCH}, relaxed=True)
+        for _, (entry, *_) in grouped(usable, "event_id")
+    ]
+
+
+def quarantine_redrive(tables):
+    return [
+        {"event_id": message["event_id"], "old_error_type": message["error_type"], "recovered": not message["reason"]}
+        | pick({} if message["reason"] else message, "entity", "row_key", "op", "cdc_lsn")
+        for message in _judged_again(tables)
+    ]
+
+
+def quarantine_impact(tables):
+    by_key = grouped(tables["change_log"], "entity", "row_key")
+    heads = {tuple(key.values()): max(row["cdc_lsn"] for row in rows) for key, rows in by_key}
+    traced = [message for message in _judged_again(tables) if message.get("row_key") is not None]
     rows = []
-    for key, (entry, *_) in grouped(usable, "event_id"):
-        message = judge(entry | {"msg_value": entry["raw_payload"], "broker_ts": EPOCH}, relaxed=True)
-        details = pick({} if message["reason"] else message, "entity", "row_key", "op", "cdc_lsn")
-        rows.append(key | {"old_error_type": entry["error_type"], "recovered": not message["reason"]} | details)
+    for key, group in grouped(traced, "entity", "row_key"):
+        head = heads.get(tuple(key.values()))
+        if held := [message["cdc_lsn"] for message in group if head is None or message["cdc_lsn"] > head]:
+            rows.append(key | {"logged_lsn": head, "quarantined_lsn": max(held), "held_back_changes": len(held)})
     return rows

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from tests.brute_force.messages import present_values
 from tests.brute_force.reports import live
-from tests.brute_force.values import ALL_VALUES, ENTITIES, FIELDS, KEYS, cents, grouped, listed, members, pick, position
+from tests.brute_force.values import (
+    ALL_VALUES,
+    ENTITIES,
+    FIELDS,
+    KEYS,
+    cents,
+    grouped,
+    listed,
+    members,
+    millis,
+    pick,
+    position,
+)
 
 CHANGE = ("op", "cdc_lsn", "ts_ms")
 APPLIED = ("inserted", "updated", "deleted", "revived")
@@ -243,3 +256,24 @@ def tombstone_audit(tables):
         if any(step["op"] == "d" for step in steps):
             rows.append(key | counts | {"final_state": _state_name(silver[key["entity"]].get(key["row_key"]))})
     return rows
+
+
+def stale_change_delays(tables):
+    def percentile(delays, level):
+        rank = Decimal(level) * (len(delays) - 1)
+        lower, upper = delays[math.floor(rank)], delays[math.ceil(rank)]
+        return float(lower + (upper - lower) * (rank % 1))
+
+    applied_at, stale = {}, []
+    for step in _apply_log({entity: {} for entity in ENTITIES}, tables["change_log"]):
+        key, now = (step["entity"], step["row_key"]), millis(step["ingested_at"])
+        if step["outcome"] in APPLIED:
+            applied_at[key] = now
+        elif step["outcome"] == "stale":
+            stale.append(step | {"met_tombstone": step["met"]["is_deleted"], "delay": now - applied_at[key]})
+    rows = []
+    for key, group in grouped(stale, "entity", "met_tombstone"):
+        delays = sorted(step["delay"] for step in group)
+        figures = {"p50_ms": percentile(delays, "0.5"), "p99_ms": percentile(delays, "0.99"), "max_ms": delays[-1]}
+        rows.append(key | {"stale_changes": len(delays)} | figures)
+    return rows
