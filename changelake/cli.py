@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake import plans
 from changelake.entities import ENTITIES, Entity
 from changelake.operators import causes, quarantine, stock
+from changelake.operators.changelog import within_days
 from changelake.session import build_session
 from changelake.sources.tables import read_saved_envelopes
 from changelake.store import maintenance
@@ -81,7 +83,9 @@ def _merge(spark: SparkSession, options: Namespace) -> dict:
 
 def _catch_up(spark: SparkSession, options: Namespace) -> dict:
     """Bring Silver up to date from Bronze, or rebuild it if it is absent."""
-    return {entity: _counts(stats) for entity, stats in maintenance.catch_up(_store(spark, options)).items()}
+    store = _store(spark, options)
+    merges = maintenance.catch_up(store, within_days(store.changelog(), options.since))
+    return {entity: _counts(stats) for entity, stats in merges.items()}
 
 
 def _redrive(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -145,7 +149,9 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--whole-rows", action="store_true", help="don't fill a record's nulls from older records")
     merge.add_argument("--keep-orphan-deletes", action="store_true", help="store deletes of unseen keys")
 
-    command("catch-up", _catch_up)
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("--since", type=date.fromisoformat, help="read Bronze only from this ingest day on")
+
     command("redrive", _redrive)
 
     report = command("report", _report)

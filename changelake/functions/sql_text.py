@@ -1,7 +1,7 @@
 """Pieces of SQL expression text.
 
 Expressions that are generated from an entity's fields are written as SQL and reach Spark in one call.
-Built from ``Column`` objects, they would take several round trips to the JVM for every operator.
+Built from ``Column`` objects, they would take several calls into the JVM for every operator.
 """
 
 from __future__ import annotations

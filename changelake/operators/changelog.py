@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ def of_entity(log: DataFrame, *entities: Entity) -> DataFrame:
     return log.where(f"entity IN ({quote_all(entity.name for entity in entities)})")
 
 
+def within_days(log: DataFrame, since: date | None = None, until: date | None = None) -> DataFrame:
+    """The rows ingested within inclusive bounds; one that is left out sets no limit. Bronze skips the other days."""
+    if since:
+        log = log.where(F.col("partition_date") >= since)
+    return log.where(F.col("partition_date") <= until) if until else log
+
+
 def with_fields(log: DataFrame, entity: Entity, names: Sequence[str]) -> DataFrame:
     """Add typed columns for some of the entity's fields, read from ``after_json``."""
     rows = js.with_record(log, "_after", "after_json", names)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +51,8 @@ def scattered_keys(log: DataFrame) -> DataFrame:
     return by_key.where("partitions > 1")
 
 
-def daily_activity(log: DataFrame, since: date | None = None, until: date | None = None) -> DataFrame:
-    """Rows, distinct messages and distinct keys per entity, ingest day and operation, within inclusive bounds."""
-    if since:
-        log = log.where(F.col("partition_date") >= since)
-    if until:
-        log = log.where(F.col("partition_date") <= until)
+def daily_activity(log: DataFrame) -> DataFrame:
+    """Rows, distinct messages and distinct keys per entity, ingest day and operation."""
     return log.groupBy(*_DAY, "op").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("event_id").alias("distinct_events"),

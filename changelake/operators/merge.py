@@ -36,10 +36,15 @@ RESERVED_NAMES = frozenset([*_BOOKKEEPING, *_NOTES, *_WORKING_COLUMNS])
 
 def merge_notes(fields: StructType) -> StructType:
     """Per key: the ``action`` taken, how many records applied, and the ``previous`` row if it was replaced."""
-    previous = schemas.columns(fields, is_deleted=schemas.FLAG)
+    previous = schemas.columns(fields, schemas.CHANGE, is_deleted=schemas.FLAG)
     return schemas.columns(action=schemas.TEXT, applied_rows=schemas.LONG, previous=previous)
 
 
+def row_columns(names: Sequence[str]) -> list[str]:
+    """The columns of a state table that say what a row is, rather than when and by which batch it was written."""
+    return [name for name in names if name not in ("last_synced_at", "last_batch_id")]
+
+
 def standardize(
     records: DataFrame, fields: StructType, order_by: str | None = "change_id", time_column: str = "ts_ms"
 ) -> DataFrame:
@@ -180,7 +185,7 @@ def _new_state(joined: DataFrame, stored: DataFrame, key: str, values: Mapping[s
     }
     row = {name: f"if(applied_rows > 0, {new.get(name, kept)}, {kept})" for name, kept in old.items()}
     row[key] = identifier(key)
-    previous = {name: kept for name, kept in old.items() if name not in _BOOKKEEPING or name == "is_deleted"}
+    previous = {name: old[name] for name in row_columns(stored.columns)}
     action = f"""CASE
         WHEN records IS NULL THEN '{UNTOUCHED}'
         WHEN applied_rows = 0 THEN '{IGNORED}'

@@ -31,19 +31,12 @@ def ordering_cases(replayed: DataFrame) -> DataFrame:
     )
 
 
-def _compared(stored: DataFrame) -> list[str]:
-    return [name for name in stored.columns if name not in ("last_synced_at", "last_batch_id")]
-
-
-def _as_struct(state: DataFrame, key: str, name: str) -> DataFrame:
-    return state.select(key, F.struct(*_compared(state)).alias(name))
-
-
 def second_delivery(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Each key's last change after one and after two deliveries of ``changes``, and whether its row is the same."""
-    first = materialize(merge.state_after(merge.merge_in_order(stored, changes, key)))
-    second = merge.state_after(merge.merge_in_order(first, changes, key))
-    both = _as_struct(first, key, "first").join(_as_struct(second, key, "second"), key)
+    once = materialize(merge.state_after(merge.merge_in_order(stored, changes, key)))
+    twice = merge.merge_in_order(once, changes, key).where("has_row")
+    row = F.struct(merge.row_columns(stored.columns))
+    both = twice.select(key, F.coalesce("previous", row).alias("first"), row.alias("second"))
     last_changes = [
         f"{delivery}.{column} AS {delivery}_{name}"
         for delivery in ("first", "second")
@@ -54,9 +47,14 @@ def second_delivery(stored: DataFrame, changes: DataFrame, key: str) -> DataFram
 
 def batch_divergence(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The keys for which merging ``changes`` as one batch and one at a time give different rows."""
-    batch = _as_struct(merge.state_after(merge.merge_batch(stored, changes, key)), key, "batch")
-    event = _as_struct(merge.state_after(merge.merge_in_order(stored, changes, key)), key, "event")
-    values = [name for name in _compared(stored) if name != "is_deleted"]
+    columns = merge.row_columns(stored.columns)
+
+    def touched_rows(merged: DataFrame, name: str) -> DataFrame:
+        return merged.where("has_row AND records > 0").select(key, F.struct(columns).alias(name))
+
+    batch = touched_rows(merge.merge_batch(stored, changes, key), "batch")
+    event = touched_rows(merge.merge_in_order(stored, changes, key), "event")
+    values = [name for name in columns if name != "is_deleted"]
     compared = batch.join(event, key, "full_outer").select(
         key,
         _state_name("batch.is_deleted").alias("batch_state"),

@@ -52,14 +52,14 @@ def stock_updates(log: DataFrame) -> DataFrame:
 def match_reservations(events: DataFrame, tolerance_ms: int = HOUR_MS) -> DataFrame:
     """Per transaction and order: the distinct updates of its item within ``tolerance_ms`` of any of its inserts."""
     inserts = events.where("order_id IS NOT NULL").select("tx_id", "order_id", "sku", "ts_ms").distinct()
-    updates = events.where("order_id IS NULL").drop("order_id").distinct()
+    updates = events.where("order_id IS NULL").drop("order_id")
     messages = updates.groupBy("tx_id", "event_id").agg(
         F.min(F.struct("sku", "ts_ms")).alias("spot"),
         F.expr("min(struct(sku, ts_ms)) = max(struct(sku, ts_ms)) AS in_one_spot"),
         F.min("cdc_lsn").alias("cdc_lsn"),
     )
     steady = messages.where("in_one_spot").select("tx_id", "spot.*", "cdc_lsn")
-    restamped = updates.join(messages.where("NOT in_one_spot"), ["tx_id", "event_id"], "left_semi")
+    restamped = updates.distinct().join(messages.where("NOT in_one_spot"), ["tx_id", "event_id"], "left_semi")
     found = _sweep(inserts, steady, tolerance_ms).unionByName(_join(inserts, restamped, tolerance_ms))
     return found.groupBy("tx_id", "order_id").agg(
         F.min("placed_ms").alias("placed_ms"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake.entities import INVENTORY
 from changelake.functions.frames import union_all
 from changelake.operators import deliveries, images, traffic, transactions
-from changelake.operators.changelog import of_entity
+from changelake.operators.changelog import of_entity, within_days
 from changelake.sources.tables import read_for_parsing, read_table
 from changelake.store.lakehouse import BRONZE, Lakehouse
 from changelake.store.maintenance import write_compacted
@@ -74,7 +74,8 @@ def bronze_date_range_audit(
         is_published = publish_views(store, BRONZE, entity)
         return spark.table(f"{BRONZE}_{entity}") if is_published else store.bronze(entity).read()
 
-    return deliveries.daily_activity(union_all(view(entity.name) for entity in store.entities), since, until)
+    log = union_all(view(entity.name) for entity in store.entities)
+    return deliveries.daily_activity(within_days(log, since, until))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -66,9 +66,13 @@ def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
     outcomes = materialize(judged.selectExpr(*schemas.BRONZE.names, "old_error_type", rejection))
     recovered = outcomes.where("rejection IS NULL").drop("old_error_type", "rejection")
     kept = outcomes.where("rejection IS NOT NULL").select("rejection.*")
-    with cached(recovered.join(store.changelog(), "event_id", "left_anti")) as new_rows:
-        new_entries = kept.join(store.quarantine().read(), "event_id", "left_anti")
+    with cached(_not_yet_in(store.changelog(), recovered)) as new_rows:
+        new_entries = _not_yet_in(store.quarantine().read(), kept)
         appends = [partial(store.append_changelog, new_rows), partial(store.append_quarantine, new_entries)]
         run_concurrently(store.spark, appends)
     details = [f"if(rejection IS NULL, {name}, NULL) AS {name}" for name in ("entity", "row_key", "op", "cdc_lsn")]
     return outcomes.selectExpr("event_id", "old_error_type", "rejection IS NULL AS recovered", *details)
+
+
+def _not_yet_in(table: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(table.select("event_id").distinct(), "event_id", "left_anti")

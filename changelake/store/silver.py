@@ -112,8 +112,8 @@ class SilverTable(KeyedTable):
         return self._publish(changes, lambda stored: merge.merge_in_order(stored, changes, self.key), tag)
 
     def changed_by(self, version: Version) -> DataFrame:
-        """The fields and ``is_deleted`` of the rows that a version wrote, each with the ``previous`` row of its key."""
-        shown = [*self.fields.names, "is_deleted"]
+        """The rows that a version wrote, each with the ``previous`` row of its key."""
+        shown = merge.row_columns(self.schema.names)
         if version.kind != REPLACE:
             written = self.written_by(version, merge.merge_notes(self.fields))
             return written.where("applied_rows > 0").select(*shown, "previous")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import ENTITIES, Entity
+from changelake.settings import BATCH_BYTES
 from changelake.sources.streams import file_stream, kafka_stream
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.ingest import Ingest, IngestCounts
@@ -46,7 +47,7 @@ class IngestService:
     def _messages(self) -> DataFrame:
         spark, config = self.store.spark, self.config
         if "/" in config.broker:
-            return file_stream(spark, config.broker)
+            return file_stream(spark, config.broker, maxBytesPerTrigger=BATCH_BYTES.get(spark))
         return kafka_stream(spark, config.broker, config.group, self.ingest.topics, config.batch_messages)
 
     def start(self, stopping: threading.Event | None = None) -> StreamRun:

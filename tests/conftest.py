@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # Thousands of tiny jobs never repay the optimizing compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Lets the sessions of the tests share the classes that Spark generates.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",

@@ -61,7 +61,7 @@ def on_store(spark, tmp_path_factory):
         (["report", "quarantine"], "JSON_DECODE_ERROR"),
         (["report", "causes"], "cut-off JSON"),
         (["redrive"], "false"),
-        (["catch-up"], '"returns": {"version": 1'),
+        (["catch-up", "--since", "2025-01-01"], '"returns": {"version": 1'),
         (["sql", "SELECT concat(return_no + 1, cause) FROM silver_returns"], "8Late"),
     ],
     ids=lambda value: value[1 if value[0] == "report" else 0] if isinstance(value, list) else "",
