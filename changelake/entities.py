@@ -39,8 +39,9 @@ class Field:
             raise ValueError(f"field name {self.name!r} is not a plain identifier")
         if self.kind not in _DATA_TYPES:
             raise ValueError(f"field {self.name}: kind must be one of {', '.join(_DATA_TYPES)}")
-        has_bounds, has_text_rules = (self.above, self.at_least) != (None, None), self.non_empty or self.one_of
-        if has_text_rules if self.kind in ("int", "number") else has_bounds:
+        is_numeric = self.kind in ("int", "number")
+        has_bounds = self.above is not None or self.at_least is not None
+        if (has_bounds and not is_numeric) or (is_numeric and (self.non_empty or self.one_of)):
             raise ValueError(f"field {self.name}: its rules don't fit its kind")
 
     @property

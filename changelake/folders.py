@@ -40,8 +40,7 @@ class Folder:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
         # The listing leaves the JVM as one string, "{parent/a,parent/b}", instead of in several calls per entry.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        parent = self._system.makeQualified(self._location).toString()
-        return f",{listing[1:-1]}".split(f",{parent}/")[1:]
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
 
     def holds(self, suffix: str) -> bool:
         """Whether a file with this suffix lies anywhere below the path."""

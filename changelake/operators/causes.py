@@ -17,6 +17,7 @@ from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import with_expressions
 from changelake.functions.sql_text import quote_all
+from changelake.operators.classify import SCHEMA_CONTRACT_VIOLATION
 from changelake.operators.envelopes import in_body, parse_messages
 from changelake.operators.quarantine import UNREADABLE_LINE, read_lines
 
@@ -34,7 +35,8 @@ _MASKS = (
 # A few words on the form of a parsed message.
 _PAYLOAD_SHAPE = rf"""CASE
     WHEN msg_value IS NULL THEN 'no payload'
-    WHEN cardinality(added_columns) > 0 THEN concat('envelope with added columns: ', array_join(added_columns, ', '))
+    WHEN error_type = '{SCHEMA_CONTRACT_VIOLATION}' AND cardinality(added_columns) > 0
+        THEN concat('envelope with added columns: ', array_join(added_columns, ', '))
     WHEN members IS NOT NULL THEN 'envelope'
     WHEN document IS NOT NULL THEN concat('JSON ', {js.type_name(in_body(""))})
     WHEN msg_value NOT RLIKE r'\S' THEN 'blank text'

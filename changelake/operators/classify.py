@@ -78,16 +78,18 @@ def _finding(entity: Entity, field: Field) -> str:
 
     value, typed = f"image.{identifier(field.name)}", f"{typed_fields(entity)}.{identifier(field.name)}"
     is_string = js.has_type(value, "STRING")
-    well_typed = {"text": is_string, "time": f"{is_string} OR {js.is_number(value)}"}
+    type_checks = {"text": is_string, "time": f"{is_string} OR {js.is_number(value)}"}
+    well_typed = type_checks.get(field.kind, f"{typed} IS NOT NULL")
     beyond_limits = " ".join(f"WHEN NOT {holds} THEN {broken(rule)}" for rule, holds in _limits(field, typed).items())
     ill_typed = f"if(is_variant_null(odd), {broken('not_null', not field.nullable)}, {broken(field.kind + '_type')})"
     return f"""CASE
         WHEN {value} IS NULL THEN {broken("missing", field.required)}
-        WHEN ({well_typed.get(field.kind, f"{typed} IS NOT NULL")}) IS NOT TRUE THEN {let("odd", value, ill_typed)}
+        WHEN ({well_typed}) IS NOT TRUE THEN {let("odd", value, ill_typed)}
         {beyond_limits} END"""
 
 
 def _findings(entity: Entity) -> str:
+    """SQL for the findings on all fields, joined by commas."""
     of_row = f"concat_ws(',', {', '.join(_finding(entity, field) for field in entity.fields)})"
     return f"if(op = 'd', if(image.{identifier(entity.key)} IS NULL, '{entity.key}:missing', ''), {of_row})"
 
@@ -138,10 +140,12 @@ def classify(messages: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed
 
 
 def accepted(classified: DataFrame) -> DataFrame:
+    """The messages that passed every check."""
     return where_decoded(classified, "reason IS NULL")
 
 
 def rejected(classified: DataFrame) -> DataFrame:
+    """The messages that belong in the quarantine."""
     return where_decoded(classified, "reason IS NOT NULL")
 
 

@@ -70,6 +70,7 @@ def quarantine_entry(entities: Sequence[Entity] = ENTITIES) -> str:
         "stack_trace": case_of("reason", traces),
         "quarantined_at": "broker_ts",
     }
+    # Rejections are rare, so they are described inside a lambda, for which no code is generated.
     return f"CASE WHEN reason IS NOT NULL THEN {let('reason', 'reason', named_struct(members))} END"
 
 

@@ -11,15 +11,26 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_MODULES = "ingest messages silver reports replication changelog quarantine history streams forecasts".split()
+_MODULES = (
+    "ingest",
+    "messages",
+    "silver",
+    "reports",
+    "replication",
+    "changelog",
+    "quarantine",
+    "history",
+    "streams",
+    "forecasts",
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
-    return {
-        name: member
-        for module in (import_module(f"{__name__}.{each}") for each in _MODULES)
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    }
+    """All jobs by name: the modules' own public functions that take ``spark`` and ``data_dir``."""
+    found = {}
+    for module in (import_module(f"{__name__}.{name}") for name in _MODULES):
+        for name, member in vars(module).items():
+            is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = member
+    return found

@@ -151,17 +151,20 @@ class Lakehouse:
         return materialize(numbered)
 
     def current_state(self, notes: Sequence[str] = ()) -> DataFrame:
-        """Silver of all entities side by side, tombstones included; other entities' columns are null."""
+        """Silver of all entities side by side, tombstones included; other entities' columns are null.
+
+        ``notes`` names columns of :meth:`SilverTable.read_with_notes` to show as well.
+        """
+        of_last_change = [*schemas.CHANGE.names, "is_deleted", *notes]
 
         def part(entity: Entity) -> DataFrame:
             table = self.silver(entity.name)
             rows = table.read_with_notes() if notes else table.read()
-            key = f"string({identifier(entity.key)}) AS row_key"
-            return rows.selectExpr(f"'{entity.name}' AS entity", key, *map(identifier, entity.value_names), *last)
+            keys = [f"'{entity.name}' AS entity", f"string({identifier(entity.key)}) AS row_key"]
+            return rows.selectExpr(*keys, *map(identifier, entity.value_names), *of_last_change)
 
-        last = [*schemas.CHANGE.names, "is_deleted", *notes]
         values = dict.fromkeys(identifier(name) for entity in self.entities for name in entity.value_names)
-        return union_all(map(part, self.entities)).selectExpr("entity", "row_key", *values, *last)
+        return union_all(map(part, self.entities)).selectExpr("entity", "row_key", *values, *of_last_change)
 
     def inspect(self) -> DataFrame:
         """Per layer and entity: whether the table exists, its newest complete version and its row counts."""

@@ -110,7 +110,7 @@ class Ingest:
         with cached(self._outcomes(parsed)) as batch:
             # This one pass decodes the batch; all writes then read the cached result.
             sizes = dict(batch.groupBy("entity").count().collect())
-            rejected, accepted = sizes.pop(None, 0), sum(sizes.values())
+            rejected = sizes.pop(None, 0)
             entities = [entity for entity in store.entities if entity.name in sizes]
             appends = [partial(self._append_bronze, batch, entity, tag) for entity in entities]
             if rejected:
@@ -118,6 +118,7 @@ class Ingest:
             run_concurrently(store.spark, appends)
             merges = run_concurrently(store.spark, [partial(self._merge, batch, entity, tag) for entity in entities])
 
+        accepted = sum(sizes.values())
         counts = IngestCounts(accepted + rejected, accepted, accepted, rejected)
         report = BatchReport(counts, dict(merges), time.monotonic() - started)
         self.counts += counts

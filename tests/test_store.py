@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from changelake import schemas, settings
+from changelake.plans.reports import gold_executive_summary
 from changelake.store import keyed
 from changelake.store.gold import GoldReports
 from changelake.store.lakehouse import BRONZE, SILVER, Lakehouse
@@ -150,3 +151,7 @@ def test_the_velocity_audit_reads_older_changelogs(spark, store, row, expected):
     frame(spark, [row], schema).write.parquet((store.root / BRONZE / "orders.parquet").path)
     found = values_of(GoldReports(store).velocity_audit(), "operation_name", "first_seen_at")
     assert [(name, seen and seen.astimezone(UTC).date()) for name, seen in found] == expected
+
+
+def test_reports_over_a_folder_without_tables_are_empty(spark, tmp_path):
+    assert gold_executive_summary(spark, str(tmp_path)).isEmpty()
