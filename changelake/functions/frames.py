@@ -23,12 +23,19 @@ def with_expressions(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def where_decoded(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that were costly to decode.
+def fenced(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep filters on the named columns from being pushed below this point. The columns are always computed.
 
-    Spark pushes an ordinary filter down to the scan by inlining the expressions it refers to, which
-    parses each text once for every mention. A generator of no or one row stays where it is put.
+    Spark pushes a filter down to the scan by inlining the expressions it refers to. Over several stages of
+    decoding that multiplies the plan's size and parses each text once for every mention. It doesn't look into
+    a generator, here one of a single row.
     """
+    listed = ", ".join(map(identifier, names))
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+
+
+def where_decoded(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that were costly to decode, with a generator of no or one row; see :func:`fenced`."""
     return rows.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _kept").drop("_kept")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from changelake.entities import ENTITIES, Entity, Field
 from changelake.functions import json_values as js
-from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.frames import fenced, with_expressions
 from changelake.functions.sql_text import case_of, identifier, let, named_struct, others_than, quote_all
 from changelake.operators.envelopes import check_envelopes, parse_messages
 
@@ -131,7 +131,8 @@ def judge(parsed: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: boo
         if(failed_rule IS NULL, NULL, '{ENVELOPE_VALIDATION_ERROR}'),
         route_error,
         if(violations IS NULL, NULL, '{SCHEMA_CONTRACT_VIOLATION}'))"""
-    return with_expressions(check_images(routed, entities, allow_extra=relaxed), reason=reason)
+    judged = with_expressions(check_images(routed, entities, allow_extra=relaxed), reason=reason)
+    return fenced(judged, "reason", "failed_rule", "entity", "row_key", "violations", *map(typed_fields, entities))
 
 
 def classify(messages: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed: bool = False) -> DataFrame:
@@ -141,12 +142,12 @@ def classify(messages: DataFrame, entities: Sequence[Entity] = ENTITIES, relaxed
 
 def accepted(classified: DataFrame) -> DataFrame:
     """The messages that passed every check."""
-    return where_decoded(classified, "reason IS NULL")
+    return classified.where("reason IS NULL")
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """The messages that belong in the quarantine."""
-    return where_decoded(classified, "reason IS NOT NULL")
+    return classified.where("reason IS NOT NULL")
 
 
 def processing_results(classified: DataFrame) -> DataFrame:

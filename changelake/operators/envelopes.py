@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions import lsn
-from changelake.functions.frames import where_decoded, with_expressions
+from changelake.functions.frames import fenced, where_decoded, with_expressions
 from changelake.functions.sql_text import named_struct, others_than, quote_all
 
 JSON_DECODE_ERROR = "JSON_DECODE_ERROR"
@@ -56,7 +56,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     rows = js.with_document(with_event_id(messages), "document", "msg_value")
     top_members = js.at_path("document", as_type=js.MEMBER_NAMES)
     rows = with_expressions(rows, wrapped=f"map_contains_key({top_members}, 'payload') IS TRUE")
-    rows = with_expressions(rows, members=in_body("", js.MEMBER_NAMES))
+    rows = fenced(with_expressions(rows, members=in_body("", js.MEMBER_NAMES)), "document", "wrapped", "members")
     parse_error = f"""CASE
         WHEN document IS NULL THEN '{JSON_DECODE_ERROR}'
         WHEN members IS NULL THEN '{INVALID_PAYLOAD_STRUCTURE}' END"""

@@ -131,7 +131,7 @@ def held_back_keys(lines: DataFrame, log: DataFrame, entities: Sequence[Entity]
     can be traced to a key.
     """
     keys = ["entity", "row_key"]
-    traced = where_decoded(classify(quarantined_messages(lines), entities, relaxed=True), "row_key IS NOT NULL")
+    traced = classify(quarantined_messages(lines), entities, relaxed=True).where("row_key IS NOT NULL")
     logged = log.groupBy(keys).agg(F.max("cdc_lsn").alias("logged_lsn"))
     return (
         lookup_join(materialize_if_large(traced.select(*keys, "cdc_lsn")), logged, keys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import INVENTORY, ORDERS, Entity
-from changelake.functions.frames import where_decoded
+from changelake.functions.frames import fenced, where_decoded
 from changelake.operators import classify, envelopes, traffic
 from changelake.sources.tables import read_for_parsing, read_table
 
@@ -14,9 +14,13 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.parse_messages(read_for_parsing(spark, data_dir, "cdc_messages"))
 
 
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    decodable = _parsed(spark, data_dir).where("parse_error IS NULL")
+    return fenced(envelopes.check_envelopes(decodable), "failed_rule")
+
+
 def _valid_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = envelopes.check_envelopes(_parsed(spark, data_dir))
-    return where_decoded(checked, "parse_error IS NULL AND failed_rule IS NULL")
+    return _checked(spark, data_dir).where("failed_rule IS NULL")
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +35,7 @@ def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first rule that each decodable envelope breaks, if any."""
-    checked = envelopes.check_envelopes(_parsed(spark, data_dir))
-    return where_decoded(checked, "parse_error IS NULL").select("event_id", "failed_rule")
+    return _checked(spark, data_dir).select("event_id", "failed_rule")
 
 
 def lsn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def entity_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def _contract_check(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     routed = classify.route(envelopes.check_envelopes(_parsed(spark, data_dir)))
     checked = classify.check_images(where_decoded(routed, f"entity = '{entity.name}'"), [entity])
-    return checked.selectExpr(
+    return fenced(checked, "violations").selectExpr(
         "event_id",
         "violations IS NULL AS is_valid",
         "array_join(sort_array(map_keys(violations)), ',') AS failed_fields",

@@ -32,9 +32,9 @@ DECODED_COLUMNS = {
 
 @pytest.fixture
 def plan_of(spark, data_dirs):
-    def explain(job):
+    def explain(job, condition="true"):
         with redirect_stdout(StringIO()) as text:
-            JOBS[job](spark, data_dirs["small"]).explain("formatted")
+            JOBS[job](spark, data_dirs["small"]).where(condition).explain("formatted")
         return text.getvalue()
 
     return explain
@@ -48,6 +48,21 @@ def test_each_text_is_parsed_once_and_inside_the_jvm(plan_of, job):
     assert job not in PER_MESSAGE or "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "condition"),
+    [
+        ("message_classify", "entity = 'orders' OR reason LIKE 'SCHEMA%'"),
+        ("change_flatten", "quantity > 5 AND row_key != '' AND cdc_lsn > 0"),
+        ("entity_route", "entity = 'orders'"),
+        ("order_contract_check", "NOT is_valid"),
+    ],
+)
+def test_a_filter_on_a_verdict_does_not_multiply_the_plan(plan_of, job, condition):
+    filtered = plan_of(job, condition)
+    assert filtered.count("parseJson") == 1
+    assert len(filtered) < 2 * len(plan_of(job))
+
+
 def test_a_report_reads_only_its_rows_and_columns(plan_of):
     plan = plan_of("gold_velocity_audit")
     assert "EqualTo(entity,orders)" in plan
