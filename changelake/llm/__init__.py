@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so it needn't be installed on the executors.
+# Tasks carry this package's code with them, so it needn't be installed on the executors. For that to work,
+# the functions and classes that tasks use refer to nothing else in the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -50,7 +50,7 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], returns: str) -> Column:
+def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], returns: DataType | str) -> Column:
     """One value per :func:`whole_text`. ``compute`` gets a few megabytes of texts at a time."""
 
     def in_runs(texts: pa.Array) -> pa.Array:

@@ -4,19 +4,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.frames import spread_for_parsing
 from changelake.functions.sql_text import quote_all
 from changelake.llm import bpe, warc
+from changelake.llm.decontamination import find_contamination
+from changelake.llm.html_extraction import extract_main_text
+from changelake.llm.jaccard_join import similarity_classes
 from changelake.llm.neighbours import OneBitIndex
+from changelake.llm.quality import Ranking, fit_to_labels, keep_probability
+from changelake.llm.secret_scan import fit_scanner, rule_labelled_findings
+from changelake.llm.toxicity import Thresholds, fit_toxicity
 from changelake.llm.url_filter import judge_urls
-from changelake.scratch import scratch_folder
+from changelake.scratch import materialize, scratch_folder
 from changelake.sources.tables import table_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The documents whose labels the classifiers never see, so that their accuracy can be measured.
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+# The scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.5, 0.7
+
 # The crawl's URL rules: host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -34,6 +46,16 @@ def _read_texts(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spread_for_parsing(read_corpus_table(spark, data_dir, table))
 
 
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(f"NOT ({held_out})").select("doc_id", F.col(column).alias("label"))
+
+
+def _prediction(held_out: str, threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return [F.col("doc_id"), F.expr(held_out).alias("held_out"), F.col("score"), predicted.alias("predicted")]
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages, with repeated payloads as revisits, and index what can be read back."""
     folder = archive_dir or scratch_folder(spark, "archives").path
@@ -41,12 +63,31 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     return warc.capture_index(warc.read_archives(archives))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Each document's toxicity score, and whether the threshold of its language has it ``rejected``."""
+    docs = _read_texts(spark, data_dir) if docs is None else docs
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    scored = materialize(docs.select("doc_id", "lang", fit_toxicity(docs, labels).score().alias("score")))
+    threshold = Thresholds.calibrate(scored, labels).of("lang")
+    decision = [threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")]
+    return scored.select(*_prediction(TOXICITY_HELD_OUT, TOXIC_FROM), *decision)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is divisible by 50."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return OneBitIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which one most faithfully and where."""
+    found = find_contamination(_read_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    best = F.min_by(F.struct("item_id", "similarity", "start_word"), F.struct(-F.col("similarity"), "item_id"))
+    by_document = found.groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id").join(by_document, "doc_id", "left")
+    return docs.selectExpr("doc_id", "best IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.*")
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     return tokenized(_read_texts(spark, data_dir), tokenizer_dir).drop("packed_ids")
@@ -64,8 +105,45 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    texts = extract_main_text(_read_texts(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: those it is linked to by 75% of their five-word shingles."""
+    return similarity_classes(_read_texts(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, on a scale that puts the corpus's cut-off quantile at :data:`GOOD_FROM`."""
+    docs, labels = _read_texts(spark, data_dir), _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT)
+    ranked = materialize(docs.select("doc_id", fit_to_labels(docs, labels).strength().alias("strength")))
+    ranking = Ranking.of(ranked)
+    score = keep_probability(F.col("strength"), ranking.quantile(ranking.best_level(ranked, labels)), GOOD_FROM)
+    return ranked.withColumn("score", score).select(*_prediction(QUALITY_HELD_OUT, GOOD_FROM), "strength")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether :data:`URL_RULES` allow or block each page. A page that no rule fits is allowed."""
     listed = ", ".join(f"({quote_all(rule)})" for rule in URL_RULES)
     rules = spark.sql(f"VALUES {listed} AS rules(host, path, verdict)")
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end`` spans, with counts and a digest of the patterns' matches."""
+    docs = _read_texts(spark, data_dir)
+    found = docs.select("doc_id", fit_scanner(rule_labelled_findings(docs)).findings().alias("found"))
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, it -> concat_ws(':', it.kind, it.start, it.end)), ',')"
+
+    matches = "filter(found, it -> it.kind != 'model')"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(found, it -> it.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")),
+        f"sha2({listed(matches)}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+    )
