@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from functools import cached_property
@@ -60,6 +61,18 @@ class Folder:
         """Create an empty file in the folder; fails if there is one of that name."""
         self._system.create((self / name)._location, False).close()
 
+    def write_json(self, name: str, value: dict | list) -> None:
+        """Keep a few figures in a file of the folder. It may be torn until a marker vouches for it."""
+        self._system.mkdirs(self._location)
+        self._java("org.apache.hadoop.fs.FileUtil").write(self._system, (self / name)._location, json.dumps(value))
+
+    def read_json(self, name: str) -> dict | list:
+        stream = self._system.open((self / name)._location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
 
 class TemporaryFolder(Folder):
     """A folder that this object creates under a fresh name. It is the only kind that the library ever removes."""

@@ -15,7 +15,7 @@ from changelake.operators.changelog import with_bronze_columns
 from changelake.operators.envelopes import ARRIVAL_ORDER
 from changelake.operators.quarantine import quarantine_entry
 from changelake.session import cached
-from changelake.sources.streams import replay_in_order
+from changelake.sources.streams import table_backlog
 from changelake.sources.tables import read_for_parsing, read_table, table_folder
 from changelake.store.gold import GoldReports
 from changelake.store.lakehouse import Lakehouse
@@ -25,11 +25,9 @@ from changelake.streaming.service import IngestService, ServiceConfig
 TOPIC_PREFIX = "depot"
 
 
-def stream_stored_messages(ingest: Ingest, data_dir: str, batches: int | None = None) -> None:
-    """Feed the stored messages to an ingest as a stream in arrival order, until it has caught up."""
-    inbox = ingest.store.root / "inbox" / "cdc_messages"
-    for stream in replay_in_order(ingest.store.spark, data_dir, "cdc_messages", "broker_ts", inbox, batches):
-        ingest.drain(stream)
+def stream_stored_messages(ingest: Ingest, data_dir: str, batches: int = 1) -> None:
+    """Feed an ingest the message files that are new to it, in arrival order and at least so many ``batches``."""
+    ingest.drain(table_backlog(ingest.store.spark, data_dir, "cdc_messages"), min_batches=batches)
 
 
 def _ingest_topic(store: Lakehouse, data_dir: str, entity: Entity, topic_prefix: str) -> Lakehouse:
@@ -75,8 +73,8 @@ def ingest_throughput(
 ) -> DataFrame:
     """Time the ingest on this cluster: accepted events per second, and each one's wait for its Silver commit.
 
-    The messages are streamed into a scratch store in ``batches``. A message's latency runs from the moment
-    its batch is taken up; the time it took to feed the stream is not counted.
+    The messages are streamed into a scratch store in batches of the configured size, and in at least
+    ``batches``. A message's latency runs from the moment its batch is taken up; feeding the stream is not counted.
     """
     reports: list[BatchReport] = []
     stream_stored_messages(Ingest(Lakehouse(spark), topic_prefix, reports.append), data_dir, batches)

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import INVENTORY, ORDERS
 from changelake.functions.frames import spread_for_parsing
 from changelake.plans.ingest import TOPIC_PREFIX
 from changelake.plans.silver import restored
-from changelake.sources.streams import replay_in_order, table_stream
+from changelake.sources.streams import table_backlog, table_stream
 from changelake.sources.tables import table_folder
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs, monitors
 
 
-def _in_order(store: Lakehouse, data_dir: str, table: str, order_by: str) -> Iterator[DataFrame]:
-    return replay_in_order(store.spark, data_dir, table, order_by, store.root / "inbox" / table)
-
-
 def stream_deduplicate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Turn the at-least-once message stream into a table that holds each message exactly once."""
     return jobs.Deduplicate(Lakehouse(spark, store_dir)).catch_up([table_stream(spark, data_dir, "cdc_messages")])
@@ -43,14 +37,14 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str, store_dir: str |
     """Raise, change and clear stock alerts as inventory changes stream in."""
     store = Lakehouse(spark, store_dir)
     restored(store, data_dir, INVENTORY)
-    return jobs.StockAlerts(store).catch_up(_in_order(store, data_dir, "inventory_changes", "change_id"))
+    return jobs.StockAlerts(store).catch_up([table_backlog(spark, data_dir, "inventory_changes")])
 
 
 def stream_revenue_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep revenue by customer and status current, taking back what updates and deletes undo."""
     store = Lakehouse(spark, store_dir)
     restored(store, data_dir, ORDERS)
-    return jobs.LiveRevenue(store).catch_up(_in_order(store, data_dir, "order_changes", "change_id"))
+    return jobs.LiveRevenue(store).catch_up([table_backlog(spark, data_dir, "order_changes")])
 
 
 def stream_reservation_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -67,5 +61,4 @@ def stream_unconfirmed_orders(spark: SparkSession, data_dir: str, store_dir: str
 
 def stream_slot_stalls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Detect when a replication slot stops advancing while the database's log moves on."""
-    store = Lakehouse(spark, store_dir)
-    return jobs.SlotStalls(store).catch_up(_in_order(store, data_dir, "slot_samples", "sampled_at"))
+    return jobs.SlotStalls(Lakehouse(spark, store_dir)).catch_up([table_backlog(spark, data_dir, "slot_samples")])

@@ -22,5 +22,5 @@ TASK_ROWS = Setting("spark.changelake.taskRows", 100_000)
 # A keyed table of up to this many bytes is rewritten by every update. Larger ones take small updates as patches.
 REWRITE_BYTES = Setting("spark.changelake.rewriteBytes", 64 << 20)
 
-# How many stored bytes of a replayed table go into one micro-batch.
+# How many stored bytes of a stream of files are handled at a time.
 BATCH_BYTES = Setting("spark.changelake.batchBytes", 64 << 30)

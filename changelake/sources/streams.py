@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changelake.folders import Folder
-from changelake.functions.columns import count_below
-from changelake.schemas import INPUT_TABLES, INT, MESSAGES, columns
+from changelake.schemas import INPUT_TABLES, MESSAGES
 from changelake.settings import BATCH_BYTES
-from changelake.sources.tables import read_table, table_folder
-from changelake.store.versioned import AppendTable
+from changelake.sources.tables import table_folder
+
+# By default Spark ignores files that are a week older than the newest, such as a backfill that was moved in.
+_ANY_AGE = "1000000d"
 
 
 def kafka_options(brokers: str, group: str, topics: Sequence[str], batch_messages: int | None = None) -> dict[str, str]:
@@ -52,11 +50,11 @@ def kafka_stream(
 def file_stream(
     spark: SparkSession, path: str, schema: StructType = MESSAGES, file_format: str = "parquet", **options
 ) -> DataFrame:
-    """The rows of one file, or of the files that are or will be in a folder, oldest file first."""
+    """The rows of one file, or of the files that are or will be in a folder, oldest file first, however old."""
     parent, _, name = str(path).rstrip("/").rpartition("/")
     # A file source takes a plain path to be a folder, but a pattern may match a file too.
     pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(pattern)
+    return spark.readStream.format(file_format).schema(schema).options(maxFileAge=_ANY_AGE, **options).load(pattern)
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,33 +63,6 @@ def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return file_stream(spark, path, INPUT_TABLES[table], maxBytesPerTrigger=BATCH_BYTES.get(spark))
 
 
-def replay_in_order(
-    spark: SparkSession, data_dir: str, table: str, order_by: str, inbox: Folder, slices: int | None = None
-) -> Iterator[DataFrame]:
-    """Yield an input table as stages of one stream, in ``order_by`` order. Drain each before asking for the next.
-
-    Files promise no order. A table that fits one batch is streamed where it lies, since each batch orders
-    its own rows. A larger one is first copied to ``inbox``, in one pass, as ``slices`` consecutive ranges of
-    about equal size. A replay that is run again copies only the rows that follow those in the inbox.
-    """
-    source, schema = table_folder(spark, data_dir, table), INPUT_TABLES[table]
-    slices = slices or max(math.ceil(source.size() / BATCH_BYTES.get(spark)), 1)
-    copy = AppendTable(inbox, columns(schema, slice=INT), "slice")
-    if slices == 1 and not copy.exists():
-        yield file_stream(spark, source.path, schema)
-        return
-    rows = read_table(spark, data_dir, table)
-    if copy.exists():
-        rows = rows.where(F.col(order_by) > copy.read().agg(F.max(order_by)).scalar())
-    copy.append(_with_slice(rows, order_by, slices))
-    for folder in map(copy.folder_of, copy.versions()):
-        numbers = [int(name.removeprefix("slice=")) for name in folder.names() if name.startswith("slice=")]
-        for number in sorted(numbers):
-            yield file_stream(spark, (folder / f"slice={number}").path, schema)
-
-
-def _with_slice(rows: DataFrame, order_by: str, slices: int) -> DataFrame:
-    place = F.col(order_by).cast("double")
-    levels = [number / slices for number in range(1, slices)]
-    bounds = rows.select(place.alias("place")).approxQuantile("place", levels, relativeError=0.1 / slices)
-    return rows.withColumn("slice", count_below(F.lit(bounds).cast("array<double>"), len(bounds), place))
+def table_backlog(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream whose batch is all its new files, for jobs that slice batches in their own order."""
+    return file_stream(spark, table_folder(spark, data_dir, table).path, INPUT_TABLES[table])

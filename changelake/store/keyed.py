@@ -78,13 +78,16 @@ class KeyedTable(VersionedTable):
         self.complete(version)
         return version.number
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Publish a version in which ``rows`` replace the stored rows of their keys."""
+    def upsert(self, rows: DataFrame, tag: str | None = None, removed: DataFrame | None = None) -> int:
+        """Publish a version in which ``rows`` replace the stored rows of their keys and of those of ``removed``."""
+        touched = rows.select(self.keys)
+        if removed is not None:
+            touched = touched.union(removed.select(self.keys))
 
         def rewrite(stored: DataFrame) -> DataFrame:
-            return stored.join(rows.select(self._key()), self._key() == F.col("_key"), "left_anti").unionByName(rows)
+            return stored.join(touched.select(self._key()), self._key() == F.col("_key"), "left_anti").unionByName(rows)
 
-        return self.update(rows, rewrite, tag)
+        return self.update(touched, rewrite, tag)
 
     def _write_update(self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], tag: str | None) -> Version:
         """Write the files of an update, without making them visible."""

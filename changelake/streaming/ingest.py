@@ -24,6 +24,7 @@ from changelake.operators.quarantine import quarantine_entry
 from changelake.session import cached, run_concurrently
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
+from changelake.streaming.backlog import Slicing
 from changelake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -70,18 +71,25 @@ class Ingest:
         return topics_of(self.topic_prefix, self.store.entities)
 
     def start(
-        self, messages: DataFrame, name: str = "ingest", interval: str | None = None, stopping: Event | None = None
+        self,
+        messages: DataFrame,
+        name: str = "ingest",
+        interval: str | None = None,
+        stopping: Event | None = None,
+        min_batches: int = 1,
     ) -> StreamRun:
         """Consume the subscribed topics of a message stream, from where the last run of this ``name`` ended.
 
-        See :class:`StreamRun` for ``interval`` and ``stopping``.
+        A large backlog is taken in arrival order in several batches, any backlog in ``min_batches``. See
+        :class:`StreamRun` for ``interval`` and ``stopping``.
         """
         subscribed = messages.where(F.col("topic").isin(self.topics)).drop("msg_key")
-        return StreamRun(subscribed, self.store.checkpoint(name), self.process, interval, stopping=stopping)
+        checkpoint, slicing = self.store.checkpoint(name), Slicing("broker_ts", min_batches)
+        return StreamRun(subscribed, checkpoint, self.process, interval, stopping=stopping, slicing=slicing)
 
-    def drain(self, messages: DataFrame, name: str = "ingest") -> IngestCounts:
+    def drain(self, messages: DataFrame, name: str = "ingest", min_batches: int = 1) -> IngestCounts:
         """Consume what a stream holds by now, stop cleanly, and return the counts since this object was made."""
-        self.start(messages, name).wait()
+        self.start(messages, name, min_batches=min_batches).wait()
         log.info("caught up: %s", self.counts)
         return self.counts
 

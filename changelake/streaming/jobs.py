@@ -16,10 +16,12 @@ from changelake.operators import merge, reservations, slots, stock
 from changelake.operators.changelog import of_entity, with_fields
 from changelake.operators.envelopes import ADDRESS
 from changelake.operators.skew import lookup_join, materialize_if_large
-from changelake.schemas import DAY, LONG, MESSAGES, TEXT, columns
+from changelake.schemas import DAY, INPUT_TABLES, LONG, MESSAGES, TEXT, columns
+from changelake.scratch import materialize
 from changelake.session import cached
 from changelake.store.gold import RevenueTable
 from changelake.store.lakehouse import Lakehouse
+from changelake.streaming.backlog import Slicing
 from changelake.streaming.runner import StreamJob
 
 SETTLED_STATUSES = ("CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED")
@@ -58,6 +60,8 @@ class Deduplicate(StreamJob):
 class StockAlerts(StreamJob):
     """Applies inventory change records to Silver and logs each one that raises, changes or clears an alert."""
 
+    slicing = Slicing("arrival")
+
     def __init__(self, store: Lakehouse, threshold: int = stock.REORDER_THRESHOLD):
         super().__init__(store, "stock_alerts")
         self.inventory = store.silver(INVENTORY.name)
@@ -80,6 +84,8 @@ class StockAlerts(StreamJob):
 class LiveRevenue(StreamJob):
     """Applies order change records to Silver and moves the revenue totals by what each batch changed."""
 
+    slicing = Slicing("arrival")
+
     def __init__(self, store: Lakehouse):
         super().__init__(store, "revenue")
         self.orders = store.silver(ORDERS.name)
@@ -166,19 +172,36 @@ class UnconfirmedOrders(StreamJob):
 
 
 class SlotStalls(StreamJob):
-    """Finds the times when a slot stood still while the log moved on. Its state is one open run per slot."""
+    """Finds the times when a slot stood still while the log moved on.
+
+    A batch continues one open run per slot. Only a slot that gets a late reading is gone through from its start.
+    """
+
+    slicing = Slicing("sampled_at")
 
     def __init__(self, store: Lakehouse):
         super().__init__(store, "slot_stalls")
+        self.readings = store.append_table("slot_readings", INPUT_TABLES["slot_samples"])
         self.open_runs = store.keyed_table("slot_runs", slots.RUN, ["slot_name"])
-        self.ended_stalls = store.append_table(self.name, slots.RUN)
+        self.ended_stalls = store.keyed_table(self.name, slots.RUN, ["first_sample_id"])
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         # The open runs are written last, so as long as they lack the tag they are those before the batch.
-        if self.open_runs.version_tagged(tag) is None:
-            with cached(slots.extend_runs(self.open_runs.read(), batch)) as runs:
-                self.ended_stalls.append(slots.stalls_among(runs.where("ended_at IS NOT NULL")), tag)
-                self.open_runs.replace(runs.where("ended_at IS NULL"), tag)
+        if self.open_runs.version_tagged(tag) is not None:
+            return
+        self.readings.append(batch.drop("published_tables"), tag)
+        open_runs, outdated = self.open_runs.read(), None
+        seen = lookup_join(batch, open_runs.select("slot_name", "last_seen_at"), ["slot_name"])
+        late = seen.where("sampled_at <= last_seen_at").select("slot_name").distinct()
+        if not late.isEmpty():
+            late = materialize(late)
+            whole_histories = self.readings.read().join(late, "slot_name", "left_semi")
+            batch = batch.join(late, "slot_name", "left_anti").unionByName(whole_histories)
+            open_runs = open_runs.join(late, "slot_name", "left_anti")
+            outdated = self.ended_stalls.read().join(late, "slot_name", "left_semi")
+        with cached(slots.extend_runs(open_runs, batch)) as runs:
+            self.ended_stalls.upsert(slots.stalls_among(runs.where("ended_at IS NOT NULL")), tag, removed=outdated)
+            self.open_runs.replace(runs.where("ended_at IS NULL"), tag)
 
     def result(self) -> DataFrame:
         stalls = self.ended_stalls.read().unionByName(slots.stalls_among(self.open_runs.read()))

@@ -10,9 +10,11 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from changelake.folders import Folder
 from changelake.scratch import scratch_scope
 from changelake.session import cached
 from changelake.store.lakehouse import Lakehouse
+from changelake.streaming.backlog import Slicing
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -30,7 +32,8 @@ class StreamRun:
     repeat has the same tag, so a handler that tags its writes makes each of them exactly once.
 
     Without an ``interval`` the run ends when it has caught up with what was there at its start. Setting the
-    event ``stopping`` is the same as :meth:`request_stop`.
+    event ``stopping`` is the same as :meth:`request_stop`. With a ``slicing``, the handler gets a large batch
+    as several, in order and each with a tag of its own.
     """
 
     def __init__(
@@ -41,8 +44,11 @@ class StreamRun:
         interval: str | None = None,
         output_mode: str = "append",
         stopping: threading.Event | None = None,
+        slicing: Slicing | None = None,
     ):
         self._handle = handle
+        self._slicing = slicing
+        self._slice_progress = Folder(stream.sparkSession, checkpoint) / "slices"
         self._stopping = stopping or threading.Event()
         self._turned_down = False
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -55,13 +61,21 @@ class StreamRun:
         )
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._stopping.is_set():
-            self._turned_down = True
-            raise StopRequested(f"batch {batch_id} is left to the next run")
+        self._turn_down_if_stopping()
         # Batch numbers start again with a new checkpoint, but then the query's id changes too.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = f"{query_id}-{batch_id}"
+        parts = self._slicing.slices(batch, self._slice_progress / tag) if self._slicing else [(0, batch)]
         with scratch_scope():
-            self._handle(batch, f"{query_id}-{batch_id}")
+            for number, part in parts:
+                self._turn_down_if_stopping()
+                with scratch_scope():
+                    self._handle(part, f"{tag}-{number}" if number else tag)
+
+    def _turn_down_if_stopping(self) -> None:
+        if self._stopping.is_set():
+            self._turned_down = True
+            raise StopRequested("the rest is left to the next run")
 
     def request_stop(self) -> None:
         """Ask the run to end after the current batch."""
@@ -87,9 +101,13 @@ class StreamRun:
 
 
 class StreamJob(ABC):
-    """A job that keeps tables in a store current from a stream. Its progress lives in the store too."""
+    """A job that keeps tables in a store current from a stream. Its progress lives in the store too.
+
+    A job that needs its rows in order has a ``slicing``, and takes a stream whose batch is the whole backlog.
+    """
 
     output_mode = "append"
+    slicing: Slicing | None = None
 
     def __init__(self, store: Lakehouse, name: str):
         self.store = store
@@ -109,8 +127,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamRun:
         """Go on from where the job's last run on this store ended; see :class:`StreamRun` for ``interval``."""
-        checkpoint = self.store.checkpoint(self.name)
-        return StreamRun(self.prepare(stream), checkpoint, self._handle_cached, interval, self.output_mode)
+        prepared, checkpoint = self.prepare(stream), self.store.checkpoint(self.name)
+        return StreamRun(prepared, checkpoint, self._handle_cached, interval, self.output_mode, slicing=self.slicing)
 
     def catch_up(self, streams: Iterable[DataFrame]) -> DataFrame:
         """Drain one stream after another, as stages of the same source, and return the result."""

@@ -12,7 +12,7 @@ from changelake.plans import sql
 from changelake.plans.ingest import TOPIC_PREFIX
 from changelake.plans.silver import restored
 from changelake.schemas import INPUT_TABLES
-from changelake.sources.streams import file_stream, replay_in_order
+from changelake.sources.streams import file_stream
 from changelake.sources.tables import read_table
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs, monitors
@@ -36,9 +36,10 @@ STARTING_STATE = {"inventory_changes": INVENTORY, "order_changes": ORDERS}
 BATCHES = 3
 
 
-def in_any_order(spark, data_dir, table, inbox):
-    """Stages of a stream over which the rows are dealt out, so that repeats land in different batches."""
-    rows = read_table(spark, data_dir, table).selectExpr("*", f"monotonically_increasing_id() % {BATCHES} AS part")
+def deliveries(spark, data_dir, table, order_by, inbox):
+    """Stages of a stream: consecutive ones, or without an order ones in which repeats land in different batches."""
+    part = f"ntile({BATCHES}) OVER (ORDER BY {order_by}) - 1" if order_by else f"monotonically_increasing_id() % {BATCHES}"
+    rows = read_table(spark, data_dir, table).selectExpr("*", f"{part} AS part")
     rows.write.parquet(inbox.path, partitionBy="part")
     return [file_stream(spark, (inbox / f"part={part}").path, INPUT_TABLES[table]) for part in range(BATCHES)]
 
@@ -51,10 +52,7 @@ def results(request, spark, data_dirs):
         store = Lakehouse(session)
         if table in STARTING_STATE:
             restored(store, data_dir, STARTING_STATE[table])
-        if order_by:
-            first, second, third = replay_in_order(session, data_dir, table, order_by, store.root / "inbox", BATCHES)
-        else:
-            first, second, third = in_any_order(session, data_dir, table, store.root / "inbox")
+        first, second, third = deliveries(session, data_dir, table, order_by, store.root / "inbox")
 
         make(store).catch_up([first])
         doomed = make(store)
