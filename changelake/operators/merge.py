@@ -22,6 +22,7 @@ from changelake import schemas
 from changelake.functions.frames import first_present
 from changelake.functions.sql_text import identifier, named_struct, quote, quote_all
 from changelake.operators.changelog import POSITION
+from changelake.operators.skew import is_small
 from changelake.operators.timelines import Timelines, max_before, rows_before
 
 INSERTED, UPDATED, DELETED, IGNORED, UNTOUCHED = "inserted", "updated", "deleted", "ignored", "untouched"
@@ -115,10 +116,12 @@ def replay(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], ca
     position, ``is_deleted`` flag and ``carry`` columns of the row that it meets, null if there is none.
 
     No loop is needed. Once a key has a row, a change applies exactly if no earlier one stands above it,
-    so the row that a change meets is a running maximum.
+    so the row that a change meets is a running maximum. Of a large table, only the touched keys are ordered.
     """
     rows = changes.selectExpr("*", "true AS is_change", "op = 'd' AS is_deleted")
     if stored is not None:
+        if not is_small(stored):
+            stored = stored.join(changes.select(*keys).distinct(), list(keys), "left_semi")
         kept = map(identifier, [*keys, *POSITION, *carry])
         start = stored.selectExpr(*kept, "false AS is_change", "is_deleted IS TRUE AS is_deleted")
         rows = rows.unionByName(start, allowMissingColumns=True)
@@ -148,6 +151,11 @@ def merge_in_order(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame
     An applied change sets all columns that it has, nulls included, except those named in its optional
     list ``absent``.
     """
+    return merge_replayed(stored, replay(stored, changes, [key]), key)
+
+
+def merge_replayed(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The second half of :func:`merge_in_order`, for changes that :func:`replay` has judged."""
 
     def last_applied(names: Sequence[str], condition: str = "true") -> str:
         return f"max_by({_struct(names)}, if(applied AND {condition}, turn, NULL))"
@@ -164,7 +172,7 @@ def merge_in_order(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame
         folds = {"latest": last_applied([*_CHANGE, *given])}
         values = {name: f"latest.{identifier(name)}" for name in given}
     folds["applied_rows"] = "count_if(applied)"
-    return _new_state(_fold_beside_stored(stored, replay(stored, changes, [key]), key, folds), stored, key, values)
+    return _new_state(_fold_beside_stored(stored, changes, key, folds), stored, key, values)
 
 
 def _fold_beside_stored(stored: DataFrame, changes: DataFrame, key: str, folds: Mapping[str, str]) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake import schemas
-from changelake.entities import INVENTORY
 from changelake.functions.sql_text import quote_all
-from changelake.operators import merge
 
 # An item needs reordering below REORDER_THRESHOLD units, and is almost wholly reserved below MIN_FREE_STOCK free ones.
 REORDER_THRESHOLD = 500
 MIN_FREE_STOCK = 100
 CRITICAL_REORDER, WARNING_HIGH_ALLOCATION, HEALTHY = "CRITICAL_REORDER", "WARNING_HIGH_ALLOCATION", "HEALTHY"
 ABSENT = "ABSENT"
+# The columns that decide the status of an item.
+STOCK_LEVELS = ("available_stock", "reserved_stock")
 
 OPEN_STATUSES = ("PENDING", "PROCESSING", "CONFIRMED")
 
@@ -53,9 +53,8 @@ def low_stock_alerts(live_inventory: DataFrame, threshold: int = REORDER_THRESHO
     return rated.where(f"stock_status != '{HEALTHY}'")
 
 
-def alert_changes(stored: DataFrame, changes: DataFrame, threshold: int = REORDER_THRESHOLD) -> DataFrame:
-    """The changes that raise, change or clear an item's alert when they are applied one at a time."""
-    replayed = merge.replay(stored, changes, [INVENTORY.key], carry=["available_stock", "reserved_stock"])
+def alert_changes(replayed: DataFrame, threshold: int = REORDER_THRESHOLD) -> DataFrame:
+    """The changes that raise, change or clear an item's alert, among those replayed with its :data:`STOCK_LEVELS`."""
     steps = replayed.where("applied").selectExpr(
         "arrival AS change_id",
         "sku",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from changelake.folders import Folder
 from changelake.functions.frames import empty_frame
+from changelake.operators.skew import is_small
 from changelake.schemas import columns
 from changelake.scratch import materialize
 from changelake.settings import REWRITE_BYTES
@@ -22,6 +23,8 @@ MAX_BROADCAST_KEY_BYTES = 128 << 20
 # A patch is folded into a new snapshot when its keys outgrow a broadcast, or its files this share of the snapshot's.
 MAX_PATCH_SHARE = 0.25
 _BYTES_PER_BROADCAST_ROW = 32
+# Up to this many keys are also handed to the scan, which skips the pages of a sorted file that can't hold them.
+MAX_PUSHED_KEYS = 256
 
 _NO_NOTES = StructType()
 
@@ -51,9 +54,9 @@ class KeyedTable(VersionedTable):
 
     def read_touched(self, touched: DataFrame) -> DataFrame:
         """At least the current rows of the keys of ``touched``, and no others if that spares a large shuffle."""
-        history, keys = self.versions(), touched.select(self._key())
-        stored = self._rows(history)
-        return self._pick(stored, keys.distinct()) if self._are_few(keys, history) else stored
+        history = self.versions()
+        stored, keys = self._rows(history), self._few_keys(touched, history)
+        return stored if keys is None else self._pick(stored, keys)
 
     def written_by(self, version: Version, notes: StructType = _NO_NOTES) -> DataFrame:
         """The rows in a version's own files, with their notes. These include every row that it changed."""
@@ -92,21 +95,26 @@ class KeyedTable(VersionedTable):
     def _write_update(self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], tag: str | None) -> Version:
         """Write the files of an update, without making them visible."""
         history = self.versions()
-        stored, keys = self._rows(history), touched.select(self._key())
-        if not self._are_few(keys, history):
+        stored, keys = self._rows(history), self._few_keys(touched, history)
+        if keys is None:
             return self._write(self.begin(SNAPSHOT, tag, history), rewrite(stored))
 
         patch_keys = self._extended_patch(history, keys)
         version = self.begin(SNAPSHOT if patch_keys is None else PATCH, tag, history)
-        (keys if patch_keys is None else patch_keys).distinct().write.parquet((self.folder_of(version) / "keys").path)
-        rows = rewrite(self._pick(stored, self._keys_of(version)))
-        if version.kind == SNAPSHOT:
-            rows = rows.unionByName(self._without(stored, self._keys_of(version)), allowMissingColumns=True)
-        return self._write(version, rows)
-
-    def _are_few(self, keys: DataFrame, history: Sequence[Version]) -> bool:
-        """Whether the table is large, and the keys few enough to be found in it without a shuffle."""
-        return self._snapshot_bytes(history) > REWRITE_BYTES.get(self.spark) and _fit_a_broadcast(keys)
+        if patch_keys is None:
+            carried = stored
+        else:
+            patch_keys.write.parquet((self.folder_of(version) / "keys").path)
+            carried = self.written_by(history[-1]) if history[-1].kind == PATCH else stored.limit(0)
+        rows = rewrite(self._pick(stored, keys))
+        return self._write(version, rows.unionByName(self._without(carried, keys), allowMissingColumns=True))
+
+    def _few_keys(self, touched: DataFrame, history: Sequence[Version]) -> DataFrame | None:
+        """The distinct keys, if the table is large and they are few enough to be found in it without a shuffle."""
+        if self._snapshot_bytes(history) <= REWRITE_BYTES.get(self.spark):
+            return None
+        keys = materialize(touched.select(self.keys).distinct()).select(self._key())
+        return keys if _fit_a_broadcast(keys) else None
 
     def _snapshot_bytes(self, history: Sequence[Version]) -> int:
         return self.folder_of(_last_snapshot(history)).size() if history else 0
@@ -117,11 +125,12 @@ class KeyedTable(VersionedTable):
             return keys
         if self.folder_of(history[-1]).size() > MAX_PATCH_SHARE * self._snapshot_bytes(history):
             return None
-        all_keys = keys.union(self._keys_of(history[-1]))
+        all_keys = keys.union(self._keys_of(history[-1]).join(F.broadcast(keys), "_key", "left_anti"))
         return all_keys if _fit_a_broadcast(all_keys) else None
 
     def _write(self, version: Version, rows: DataFrame) -> Version:
-        rows.write.parquet(rows_path(self, version))
+        in_order = rows if is_small(rows) else rows.sortWithinPartitions(self.keys)
+        in_order.write.parquet(rows_path(self, version))
         return version
 
     def _rows(self, history: Sequence[Version], notes: StructType = _NO_NOTES) -> DataFrame:
@@ -143,6 +152,10 @@ class KeyedTable(VersionedTable):
 
     def _pick(self, rows: DataFrame, measured_keys: DataFrame) -> DataFrame:
         """The rows of the keys. They are stored, so the table is scanned once however often they are read."""
+        leading = [key[0] for (key,) in measured_keys.take(MAX_PUSHED_KEYS + 1)]
+        if len(leading) <= MAX_PUSHED_KEYS and all(isinstance(value, str | int | None) for value in leading):
+            listed = F.col(self.keys[0]).isin([value for value in leading if value is not None])
+            rows = rows.where(listed | F.isnull(self.keys[0]))
         return materialize(rows.join(F.broadcast(measured_keys), self._key() == F.col("_key"), "left_semi"))
 
     def _without(self, rows: DataFrame, measured_keys: DataFrame) -> DataFrame:
@@ -154,7 +167,6 @@ def rows_path(table: VersionedTable, version: Version) -> str:
 
 
 def _fit_a_broadcast(keys: DataFrame) -> bool:
-    """Repeated keys count again, which gives an upper bound without a shuffle."""
     size = f"coalesce(sum(octet_length(string(_key)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
     return keys.selectExpr(size).first()[0] <= MAX_BROADCAST_KEY_BYTES
 

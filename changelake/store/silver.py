@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -16,12 +16,14 @@ from changelake.functions.columns import is_live
 from changelake.functions.frames import empty_frame, union_all, with_expressions
 from changelake.operators import merge
 from changelake.operators.merge_audits import net_changes
+from changelake.scratch import materialize
 from changelake.store.keyed import REPLACE, KeyedTable, rows_path
 from changelake.store.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
 _BATCH_TAG = "batch-"
+_COUNTS_FILE = "counts.json"
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ class SilverTable(KeyedTable):
     ) -> MergeStats:
         """Merge flat change records as one batch; see :func:`changelake.operators.merge.merge_batch`.
 
-        A ``batch_id`` is noted in the rows that the batch writes, and a batch that was merged before is skipped.
+        A ``batch_id`` is noted in the rows that the batch writes, and a batch that was merged before is skipped
+        and reports what it did then.
         """
         changes = merge.standardize(records, self.fields, order_by, time_column)
         return self._publish(
@@ -111,6 +114,22 @@ class SilverTable(KeyedTable):
         """Merge standardized changes one at a time; see :func:`changelake.operators.merge.merge_in_order`."""
         return self._publish(changes, lambda stored: merge.merge_in_order(stored, changes, self.key), tag)
 
+    def apply_and_report(
+        self,
+        changes: DataFrame,
+        report: Callable[[DataFrame], object],
+        tag: str | None = None,
+        carry: Sequence[str] = (),
+    ) -> MergeStats:
+        """Like :meth:`apply`, but first hand ``report`` what :func:`changelake.operators.merge.replay` found."""
+
+        def merged_with(stored: DataFrame) -> DataFrame:
+            replayed = materialize(merge.replay(stored, changes, [self.key], carry))
+            report(replayed)
+            return merge.merge_replayed(stored, replayed, self.key)
+
+        return self._publish(changes, merged_with, tag)
+
     def changed_by(self, version: Version) -> DataFrame:
         """The rows that a version wrote, each with the ``previous`` row of its key."""
         shown = merge.row_columns(self.schema.names)
@@ -140,7 +159,7 @@ class SilverTable(KeyedTable):
         batch_id: int | None = None,
     ) -> MergeStats:
         if (done := self.version_tagged(tag)) is not None:
-            return MergeStats(done)
+            return MergeStats(done, **self.folder_of(self.versions()[done]).read_json(_COUNTS_FILE))
         counts = Observation()
 
         def rewrite(stored: DataFrame) -> DataFrame:
@@ -153,6 +172,7 @@ class SilverTable(KeyedTable):
         observed = counts.get
         # Without records there is no new version, and without a row no table.
         if observed["records" if version.number else merge.INSERTED]:
+            self.folder_of(version).write_json(_COUNTS_FILE, observed)
             self.complete(version)
             stats = MergeStats(version.number, **observed)
         else:

@@ -72,10 +72,10 @@ class StockAlerts(StreamJob):
         return merge.standardize(stream, INVENTORY.schema)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        # Silver is written last, so as long as it lacks the tag it is the state before the batch.
-        if self.inventory.version_tagged(tag) is None:
-            self.alerts.append(stock.alert_changes(self.inventory.read_touched(batch), batch, self.threshold), tag)
-            self.inventory.apply(batch, tag)
+        def log_alerts(replayed: DataFrame) -> None:
+            self.alerts.append(stock.alert_changes(replayed, self.threshold), tag)
+
+        self.inventory.apply_and_report(batch, log_alerts, tag, carry=stock.STOCK_LEVELS)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
