@@ -3,6 +3,9 @@
 A bulk transaction can hold any number of orders and updates of one item, so joining the two would be
 quadratic. Instead each insert puts the two ends of its time window on the item's timeline of updates,
 and reads counts and least positions off running totals there.
+
+An update that was logged again with another time or item is *restamped*, and must still count only once.
+Its times are linked into chains so far apart that no window reaches two, and the totals count chains.
 """
 
 from __future__ import annotations
@@ -14,8 +17,9 @@ from changelake import schemas
 from changelake.entities import INVENTORY, ORDERS
 from changelake.functions.clock import HOUR_MS
 from changelake.operators.changelog import of_entity, with_fields
-from changelake.operators.skew import materialize_if_large
-from changelake.operators.timelines import Timelines, max_after, max_before, sum_before
+from changelake.operators.skew import lookup_join, materialize_if_large
+from changelake.operators.timelines import Timelines, following, max_after, max_before, previous, sum_before
+from changelake.scratch import materialize
 
 # Inserts have an order_id, stock updates an event_id and a cdc_lsn.
 EVENTS = schemas.columns(
@@ -52,15 +56,13 @@ def stock_updates(log: DataFrame) -> DataFrame:
 def match_reservations(events: DataFrame, tolerance_ms: int = HOUR_MS) -> DataFrame:
     """Per transaction and order: the distinct updates of its item within ``tolerance_ms`` of any of its inserts."""
     inserts = events.where("order_id IS NOT NULL").select("tx_id", "order_id", "sku", "ts_ms").distinct()
-    updates = events.where("order_id IS NULL").drop("order_id")
-    messages = updates.groupBy("tx_id", "event_id").agg(
-        F.min(F.struct("sku", "ts_ms")).alias("spot"),
-        F.expr("min(struct(sku, ts_ms)) = max(struct(sku, ts_ms)) AS in_one_spot"),
-        F.min("cdc_lsn").alias("cdc_lsn"),
+    updates = materialize_if_large(_update_spots(events.where("order_id IS NULL"), tolerance_ms))
+    ends = inserts.selectExpr("*", f"explode(array({_OPENS}, {_CLOSES})) AS side").selectExpr(
+        "tx_id", "order_id", "sku", "side", "ts_ms AS placed_ms", f"ts_ms + side * {tolerance_ms}L AS ts_ms"
     )
-    steady = messages.where("in_one_spot").select("tx_id", "spot.*", "cdc_lsn")
-    restamped = updates.distinct().join(messages.where("NOT in_one_spot"), ["tx_id", "event_id"], "left_semi")
-    found = _sweep(inserts, steady, tolerance_ms).unionByName(_join(inserts, restamped, tolerance_ms))
+    measured = materialize(_read_off_updates(ends, updates.drop("event_id"), window_ms=2 * tolerance_ms + 1))
+    restamped = _restamped_counts(measured, updates.where("NOT is_steady"), tolerance_ms)
+    found = _steady_shares(measured).unionByName(restamped, allowMissingColumns=True)
     return found.groupBy("tx_id", "order_id").agg(
         F.min("placed_ms").alias("placed_ms"),
         F.sum("events").alias("reservation_events"),
@@ -69,12 +71,25 @@ def match_reservations(events: DataFrame, tolerance_ms: int = HOUR_MS) -> DataFr
     )
 
 
-def _sweep(inserts: DataFrame, updates: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Shares of each order's result, for updates that stand at one point in time."""
-    ends = inserts.selectExpr("*", f"explode(array({_OPENS}, {_CLOSES})) AS side").selectExpr(
-        "tx_id", "order_id", "sku", "side", "ts_ms AS placed_ms", f"ts_ms + side * {tolerance_ms}L AS ts_ms"
+def _update_spots(updates: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Each item and time of each update, which either ``is_steady`` or ``starts_chain``, ``ends_chain`` or neither."""
+    spots = updates.groupBy("tx_id", "event_id", "sku", "ts_ms").agg(F.min("cdc_lsn").alias("cdc_lsn"))
+    of_update = Timelines.of(materialize_if_large(spots), ["tx_id", "event_id"], ["sku", "ts_ms"])
+    linked = of_update.scan(earlier=previous("struct(sku, ts_ms)"), later=following("struct(sku, ts_ms)")).rows
+
+    def is_apart(other: str) -> str:
+        return f"({other}.sku = sku AND abs({other}.ts_ms - ts_ms) <= {2 * tolerance_ms}) IS NOT TRUE"
+
+    return linked.withColumn("is_steady", F.expr("earlier IS NULL AND later IS NULL")).selectExpr(
+        *spots.columns,
+        "is_steady",
+        f"NOT is_steady AND {is_apart('earlier')} AS starts_chain",
+        f"NOT is_steady AND {is_apart('later')} AS ends_chain",
     )
-    measured = materialize_if_large(_read_off_updates(ends, updates, window_ms=2 * tolerance_ms + 1))
+
+
+def _steady_shares(measured: DataFrame) -> DataFrame:
+    """Shares of each order's result: its time, its least position and its count of steady updates."""
     # Where windows of one order overlap, only the outermost ends count.
     nested = Timelines.of(measured, ["tx_id", "order_id", "sku"], ["ts_ms", "side"]).scan(depth=sum_before("-side"))
     return nested.rows.selectExpr(
@@ -83,7 +98,8 @@ def _sweep(inserts: DataFrame, updates: DataFrame, tolerance_ms: int) -> DataFra
 
 
 def _read_off_updates(ends: DataFrame, updates: DataFrame, window_ms: int) -> DataFrame:
-    """Each end of a window with the updates ``passed`` before it, and the least ``cdc_lsn`` in its part of the window.
+    """Each end of a window with the steady updates ``passed`` before it, the chains ``started`` and ``ended``
+    before it, and the least ``cdc_lsn`` in its part of the window.
 
     Time is cut into blocks as long as a window, so a window is the rest of one block and the start of the next.
     ``~`` reverses the order of whole numbers, which lets a running maximum find the nearest block's least position.
@@ -91,26 +107,39 @@ def _read_off_updates(ends: DataFrame, updates: DataFrame, window_ms: int) -> Da
     points = ends.unionByName(updates.withColumn("side", F.lit(_UPDATE)), allowMissingColumns=True)
     points = points.selectExpr("*", f"ts_ms - pmod(ts_ms, {window_ms}L) AS block")
     scanned = Timelines.of(materialize_if_large(points), ["tx_id", "sku"], ["ts_ms", "side"]).scan(
-        passed=sum_before(f"side = {_UPDATE}"),
+        passed=sum_before("is_steady"),
+        started=sum_before("starts_chain"),
+        ended=sum_before("ends_chain"),
         behind=max_before(f"if(side = {_UPDATE}, struct(block, ~cdc_lsn AS lsn), NULL)"),
         ahead=max_after(f"if(side = {_UPDATE}, struct(~block AS block, ~cdc_lsn AS lsn), NULL)"),
     )
     least_lsn = f"""CASE
         WHEN side = {_OPENS} AND ~ahead.block = block THEN ~ahead.lsn
         WHEN side = {_CLOSES} AND behind.block = block THEN ~behind.lsn END"""
-    return scanned.rows.where(f"side != {_UPDATE}").selectExpr(*ends.columns, "passed", f"{least_lsn} AS cdc_lsn")
-
-
-def _join(inserts: DataFrame, updates: DataFrame, tolerance_ms: int) -> DataFrame:
-    """The same for the rare message that was logged again with another time or item and must count only once."""
-    return (
-        inserts.withColumnRenamed("ts_ms", "placed_ms")
-        .join(updates, ["tx_id", "sku"])
-        .where(f"abs(ts_ms - placed_ms) <= {tolerance_ms}")
-        .groupBy("tx_id", "order_id")
-        .agg(
-            F.min("placed_ms").alias("placed_ms"),
-            F.count_distinct("event_id").alias("events"),
-            F.min("cdc_lsn").alias("cdc_lsn"),
-        )
+    totals = ["passed", "started", "ended", f"{least_lsn} AS cdc_lsn"]
+    return scanned.rows.where(f"side != {_UPDATE}").selectExpr(*ends.columns, *totals)
+
+
+def _restamped_counts(measured: DataFrame, restamped: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Each order's number of restamped ``events``.
+
+    A window reaches the chains that started before it closes, less those that ended before it opens. Only an order
+    whose own inserts reach different chains needs their identities, and orders that reach the same ones share a count.
+    """
+    order = ["tx_id", "order_id"]
+    windows = measured.groupBy(*order, "sku", "placed_ms").agg(
+        F.max("started").alias("started"), F.min("ended").alias("ended")
+    )
+    reaching = windows.where("started > ended").groupBy(*order, "sku", "started", "ended")
+    reaches = materialize(reaching.agg(F.min("placed_ms").alias("placed_ms")))
+    halves = (f"bit_xor(xxhash64({seed}, sku, started, ended))" for seed in (0, 1))
+    orders = reaches.groupBy(order).agg(
+        F.expr("count(*) AS reaches"), F.expr("max(started - ended) AS events"), F.array(*map(F.expr, halves)).alias("kind")
     )
+    plain, mixed = orders.where("reaches = 1").select(*order, "events"), orders.where("reaches > 1").drop("events")
+    if mixed.isEmpty():
+        return plain
+    examples = mixed.groupBy("tx_id", "kind").agg(F.min("order_id").alias("order_id")).join(reaches, order)
+    met = examples.join(restamped, ["tx_id", "sku"]).where(f"abs(ts_ms - placed_ms) <= {tolerance_ms}")
+    counts = met.groupBy("tx_id", "kind").agg(F.count_distinct("event_id").alias("events"))
+    return plain.union(lookup_join(materialize_if_large(mixed), counts, ["tx_id", "kind"]).select(plain.columns))

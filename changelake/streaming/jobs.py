@@ -15,6 +15,7 @@ from changelake.functions.sql_text import quote_all
 from changelake.operators import merge, reservations, slots, stock
 from changelake.operators.changelog import of_entity, with_fields
 from changelake.operators.envelopes import ADDRESS
+from changelake.operators.pruning import touched_ranges
 from changelake.operators.skew import lookup_join, materialize_if_large
 from changelake.schemas import DAY, INPUT_TABLES, LONG, MESSAGES, TEXT, columns
 from changelake.scratch import materialize
@@ -31,7 +32,7 @@ class Deduplicate(StreamJob):
     """Appends each broker message once, however late it is delivered again.
 
     The output is its own memory. A message keeps its broker timestamp, so a batch is checked only
-    against the stored messages of its own time span.
+    against the stored messages of its own days and offsets.
     """
 
     def __init__(self, store: Lakehouse):
@@ -44,14 +45,14 @@ class Deduplicate(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         fresh = batch.dropDuplicates(list(ADDRESS))
         if self.table.exists():
-            fresh = fresh.join(self._stored_in_span_of(batch), list(ADDRESS), "left_anti")
+            fresh = fresh.join(self.stored_near(batch), list(ADDRESS), "left_anti")
         self.table.append(fresh, tag)
 
-    def _stored_in_span_of(self, batch: DataFrame) -> DataFrame:
-        span = batch.selectExpr("unix_micros(min(broker_ts))", "unix_micros(max(broker_ts))").first()
-        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-        in_span = F.col("day").between(utc_day(first), utc_day(last)) & F.col("broker_ts").between(first, last)
-        return self.table.read().where(in_span)
+    def stored_near(self, batch: DataFrame) -> DataFrame:
+        """The stored messages that the batch could repeat."""
+        days = [day for (day,) in batch.select(F.unix_date("day")).distinct().collect()]
+        on_days = F.unix_date("day").isin(days) | F.isnull("day")
+        return self.table.read().where(on_days & touched_ranges(batch, "offset_no"))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
@@ -121,31 +122,39 @@ class ReservationMatch(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         # Repeated events don't matter to the match, so a repeated batch may find itself among the earlier ones.
         events = batch.unionByName(self._earlier_events(batch)) if self.events.exists() else batch
-        self.events.append(batch, tag)
+        self.events.append(batch.sortWithinPartitions("tx_id"), tag)
         with cached(reservations.match_reservations(events)) as matches:
             self.matches.upsert(matches, tag)
 
+    def stored_near(self, batch: DataFrame) -> DataFrame:
+        """The stored events in the batch's ranges of transactions. Ids rise with time, so most files are skipped."""
+        return self.events.read().where(touched_ranges(batch, "tx_id"))
+
     def _earlier_events(self, batch: DataFrame) -> DataFrame:
-        """The stored events of the batch's transactions. Their ids rise with time, so most files are skipped."""
-        first, last = batch.agg(F.min("tx_id"), F.max("tx_id")).first()
-        candidates = self.events.read().where(F.col("tx_id").between(first, last))
         touched = batch.selectExpr("tx_id", "true AS is_touched").distinct()
-        return materialize_if_large(lookup_join(candidates, touched, ["tx_id"]).where("is_touched").drop("is_touched"))
+        marked = lookup_join(self.stored_near(batch), touched, ["tx_id"])
+        return materialize_if_large(marked.where("is_touched").drop("is_touched"))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
 class UnconfirmedOrders(StreamJob):
-    """Flags the orders that were not settled in time. The clock is the stream's own: its latest change."""
+    """Flags the orders that were not settled in time. The clock is the stream's own: its latest change.
+
+    A batch looks only at its own orders and at those whose deadline the clock has just passed. For that, deadlines
+    that still lie ahead are appended to a table, whose files are thus in the order of time.
+    """
 
-    TIMES = columns(order_id=TEXT, placed_ms=LONG, settled_ms=LONG, latest_ms=LONG)
+    TIMES = columns(order_id=TEXT, placed_ms=LONG, settled_ms=LONG)
     FLAGS = columns(order_id=TEXT, placed_ms=LONG, deadline_ms=LONG, settled_ms=LONG)
 
     def __init__(self, store: Lakehouse, within_ms: int = DAY_MS):
         super().__init__(store, "unconfirmed_orders")
         self.times = store.keyed_table("order_times", self.TIMES, ["order_id"])
         self.flags = store.keyed_table(self.name, self.FLAGS, ["order_id"])
+        self.deadlines = store.append_table("order_deadlines", columns(order_id=TEXT, deadline_ms=LONG))
+        self.clock = store.keyed_table("order_clock", columns(latest_ms=LONG), ["latest_ms"])
         self.within_ms = within_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -157,15 +166,30 @@ class UnconfirmedOrders(StreamJob):
         )
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        folds = ["min(placed_ms) AS placed_ms", "min(settled_ms) AS settled_ms", "max(latest_ms) AS latest_ms"]
+        # The clock is written last, so as long as it lacks the tag it shows the time before the batch.
+        (before,) = self.clock.read().agg(F.max("latest_ms")).first()
+        clock = materialize(self.clock.read().union(batch.select("latest_ms")).selectExpr("max(latest_ms) AS latest_ms"))
+        (now,) = clock.first()
+        if now is None or self.clock.version_tagged(tag) is not None:
+            return
 
         def fold_in(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(batch).groupBy("order_id").agg(*map(F.expr, folds))
-
-        times = self.times.read(self.times.update(batch, fold_in, tag))
-        clock = times.agg(F.max("latest_ms")).scalar()
-        due = times.withColumn("deadline_ms", F.col("placed_ms") + self.within_ms).where(F.col("deadline_ms") < clock)
-        self.flags.replace(due.where("settled_ms IS NULL OR settled_ms > deadline_ms").select(self.FLAGS.names), tag)
+            earliest = [F.min(name).alias(name) for name in ("placed_ms", "settled_ms")]
+            return stored.unionByName(batch.drop("latest_ms")).groupBy("order_id").agg(*earliest)
+
+        self.times.update(batch, fold_in, tag)
+        concerned = materialize(batch.select("order_id").union(self.due_between(before, now)).distinct())
+        times = self.times.read_touched(concerned).join(concerned, "order_id", "left_semi")
+        timed = times.withColumn("deadline_ms", F.try_add("placed_ms", F.lit(self.within_ms))).select(self.FLAGS.names)
+        unsettled = materialize(timed.where("settled_ms IS NULL OR settled_ms > deadline_ms"))
+        self.flags.upsert(unsettled.where(F.col("deadline_ms") < now), tag, removed=concerned)
+        ahead = unsettled.where(F.col("deadline_ms") >= now).select(self.deadlines.schema.names)
+        self.deadlines.append(ahead.sortWithinPartitions("deadline_ms"), tag)
+        self.clock.replace(clock, tag)
+
+    def due_between(self, before: int | None, now: int) -> DataFrame:
+        """The orders whose deadline a step of the clock passes."""
+        return self.deadlines.read().where(F.col("deadline_ms").between(before, now - 1)).select("order_id")
 
     def result(self) -> DataFrame:
         return self.flags.read()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from changelake import settings
 from changelake.entities import INVENTORY
-from changelake.operators import merge
+from changelake.functions.clock import DAY_MS, HOUR_MS
+from changelake.operators import merge, reservations
+from changelake.operators.pruning import MAX_RANGES, touched_ranges
 from changelake.store import keyed
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs
@@ -27,6 +31,11 @@ def executed(rows):
     return plan_nodes(rows._jdf.queryExecution().executedPlan())
 
 
+def rows_scanned(rows):
+    scans = [node for node in executed(rows) if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def stock_records(spark, count, sku="string(id)", stock="900"):
     columns = [f"{sku} AS sku", f"{stock} AS available_stock", "0 AS reserved_stock", "id AS cdc_lsn", "id AS change_id"]
     return merge.standardize(spark.range(count).selectExpr(*columns), INVENTORY.schema)
@@ -66,3 +75,63 @@ def test_alerts_and_silver_share_one_replay(spark, store, monkeypatch):
 def test_a_repeated_batch_reports_what_it_did_the_first_time(spark, store):
     first, again = (store.silver("inventory").merge(stock_records(spark, 5, sku="string(id % 2)"), 7) for _ in range(2))
     assert first == again and (again.records, again.inserted, again.ignored) == (5, 2, 3)
+
+
+def test_touched_ranges_cover_every_value_and_leave_wide_gaps_out(spark):
+    values = [-(2**63), 7, *range(10**6, 10**6 + 50), 2**63 - 1]
+    batch = spark.createDataFrame([(value,) for value in [*values, None]], "id long")
+    stored = spark.range(10**6 + 1000).union(batch)
+    assert set(values_of(stored.where(touched_ranges(batch, "id")), "id")) == set(values)
+    scattered = spark.range(10 * MAX_RANGES).selectExpr("id * id * id AS id")
+    assert scattered.where(touched_ranges(scattered, "id")).count() == 10 * MAX_RANGES
+    assert stored.where(touched_ranges(batch.limit(0), "id")).isEmpty()
+
+
+def hundreds(spark):
+    """Four batches of rising ids, and a small one that follows them but has one very old id."""
+    batches = [spark.range(start, start + 100, numPartitions=1) for start in range(0, 400, 100)]
+    return batches, spark.range(400, 403).union(spark.range(5, 6))
+
+
+def test_an_old_repeat_reads_only_its_own_part_of_the_messages(spark, store):
+    def as_messages(ids):
+        address = ["'t' AS topic", "0 AS partition_no", "id AS offset_no"]
+        return job.prepare(ids.selectExpr(*address, f"timestamp_millis(id div 200 * {DAY_MS}) AS broker_ts"))
+
+    job, (batches, small) = jobs.Deduplicate(store), hundreds(spark)
+    for number, batch in enumerate(batches):
+        job.handle(as_messages(batch), f"batch-{number}")
+    assert rows_scanned(job.stored_near(as_messages(small))) == 100
+
+
+def test_an_old_event_reads_only_its_own_part_of_the_transactions(spark, store):
+    job, (batches, small) = jobs.ReservationMatch(store), hundreds(spark)
+    for batch in batches:
+        job.events.append(batch.selectExpr("id AS tx_id"))
+    assert rows_scanned(job.stored_near(small.selectExpr("id AS tx_id"))) == 100
+
+
+def test_a_step_of_the_clock_flags_only_the_orders_that_fell_due(spark, tmp_path):
+    def placed_hourly(ids):
+        times = [f"id * {HOUR_MS} AS placed_ms", "bigint(NULL) AS settled_ms", f"id * {HOUR_MS} AS latest_ms"]
+        return ids.selectExpr("string(id) AS order_id", *times)
+
+    session = tuned(spark, {settings.REWRITE_BYTES: 0})
+    job = jobs.UnconfirmedOrders(Lakehouse(session, tmp_path))
+    job.handle(placed_hourly(session.range(400)), "first")
+    job.handle(placed_hourly(hundreds(session)[1]), "second")
+    assert values_of(job.flags.written_by(job.flags.versions()[-1]), "order_id") == ["375", "376", "377", "5"]
+    assert job.times.written_by(job.times.versions()[-1]).count() == 4
+    assert job.result().count() == 378
+
+
+@pytest.mark.parametrize("deliveries_of_orders", [1, 2])
+def test_a_bulk_transaction_that_was_logged_twice_forms_no_pairs(spark, deliveries_of_orders):
+    def logged(deliveries, *columns):
+        rows = spark.range(50_000).selectExpr("id", f"explode(sequence(1, {deliveries})) AS delivery")
+        return rows.selectExpr("1L AS tx_id", "'S1' AS sku", f"id + delivery * {5 * HOUR_MS} AS ts_ms", *columns)
+
+    inserts = logged(deliveries_of_orders, "string(id) AS order_id")
+    events = inserts.unionByName(logged(2, "string(id) AS event_id", "id + 9 AS cdc_lsn"), allowMissingColumns=True)
+    found = reservations.match_reservations(events).groupBy("reservation_events", "first_reservation_lsn").count()
+    assert [tuple(row) for row in found.collect()] == [(50_000, 9, 50_000)]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import random
 from operator import attrgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from changelake.entities import INVENTORY, ORDERS
+from changelake.functions.clock import HOUR_MS
+from changelake.operators.reservations import match_reservations
 from changelake.plans import sql
 from changelake.plans.ingest import TOPIC_PREFIX
 from changelake.plans.silver import restored
@@ -19,6 +23,7 @@ from changelake.streaming import jobs, monitors
 from tests.brute_force import streams as brute_force
 from tests.support.compare import assert_same_rows, load_tables, rows_of, run_sql
 from tests.support.failures import failing
+from tests.support.messages import frame
 from tests.support.prefetch import prefetched
 
 # Per job: how to make it, its input table, the order that it needs, and the table that a batch writes last.
@@ -71,3 +76,15 @@ def test_batches_failures_and_restarts_do_not_change_the_result(results, data_di
     expected = run_sql(statement, data_dir) if statement else getattr(brute_force, job)(load_tables(data_dir))
     assert expected
     assert_same_rows(results[job, scenario].result(), expected)
+
+
+def test_reservations_count_once_however_often_both_sides_were_restamped(spark, store):
+    chance, log = random.Random(3), []
+    for _ in range(1500):
+        sku, number = chance.choice("AAB"), chance.randrange(12)
+        row = {"tx_id": chance.randint(1, 25), "ts_ms": chance.randrange(16) * HOUR_MS // 2 + chance.randrange(2)}
+        insert = {"entity": "orders", "op": "c", "row_key": f"O{number}", "after_json": json.dumps({"product_id": sku})}
+        update = {"entity": "inventory", "op": "u", "row_key": sku, "event_id": f"E{number}"}
+        log.append(row | chance.choice([insert, update | {"cdc_lsn": chance.randrange(99)}]))
+    events = jobs.ReservationMatch(store).prepare(frame(spark, log, INPUT_TABLES["change_log"]))
+    assert_same_rows(match_reservations(events), brute_force.stream_reservation_match({"change_log": log}))
