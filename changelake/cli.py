@@ -84,7 +84,7 @@ def _merge(spark: SparkSession, options: Namespace) -> dict:
 def _catch_up(spark: SparkSession, options: Namespace) -> dict:
     """Bring Silver up to date from Bronze, or rebuild it if it is absent."""
     store = _store(spark, options)
-    merges = maintenance.catch_up(store, within_days(store.changelog(), options.since))
+    merges = maintenance.catch_up(store, within_days(store.changelog_as_ingested(), options.since))
     return {entity: _counts(stats) for entity, stats in merges.items()}
 
 

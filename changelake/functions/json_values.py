@@ -6,7 +6,7 @@ JSON null is a value of its own, and ``5`` is not ``"5"``. The readers take and
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +31,10 @@ _JSON_TYPES = {
 }
 _WHOLE_TEXT = r"r'^\s*([+-]?[0-9]+)(\.0*)?\s*\z'"
 _DECIMAL_TEXT = r"r'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z'"
+# A number that may not survive a trip through a double: it has an exponent, or a fraction and over 15 digits.
+_FRAGILE_NUMBER = r"r'[:,\[]\s*+-?+(?:[0-9.]++[eE]|(?=[0-9]++\.)[0-9.]{17})'"
+# All up to the next number outside a string, and that number.
+_NEXT_NUMBER = r"""r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'"""
 
 
 def with_document(rows: DataFrame, name: str, json_text: str) -> DataFrame:
@@ -60,6 +64,17 @@ def with_record(rows: DataFrame, name: str, json_text: str, members: Iterable[st
     return with_expressions(with_document(rows, name, json_text), **{name: at_path(name, as_type=record_of(members))})
 
 
+def copied_members(json_text: str, copy: Callable[[str], str]) -> str:
+    """The array of JSON texts that the SQL ``copy`` takes out of a valid text, with every number's value intact.
+
+    Spark's JSON functions pass numbers through a double. In the rare text where that could change one, all numbers
+    travel as strings that are marked with the text's hash.
+    """
+    quoted = f"""regexp_replace({json_text}, {_NEXT_NUMBER}, concat('$1"', mark, '$2"'))"""
+    restored = f"""transform({copy(quoted)}, part -> regexp_replace(part, concat('"', mark, '([^"]*+)"'), '$1'))"""
+    return f"if({json_text} RLIKE {_FRAGILE_NUMBER}, {let('mark', f'md5({json_text})', restored)}, {copy(json_text)})"
+
+
 def has_type(value: str, *variant_types: str) -> str:
     """Whether the value is of one of the types VOID (JSON null), BOOLEAN, BIGINT, DOUBLE or STRING."""
     return f"schema_of_variant({value}) IN ({quote_all(variant_types)})"
@@ -92,13 +107,16 @@ def string(value: str) -> str:
 
 def text(value: str) -> str:
     """A JSON string as it is, or a whole number as its digits."""
-    is_whole = f"{is_number('odd')} AND try_cast(odd AS double) % 1 = 0"
-    return _mostly(value, "STRING", "string", f"if({is_whole}, string(try_cast(odd AS decimal(38, 0))), NULL)")
+    of_double = "if(try_cast(odd AS double) % 1 = 0, string(try_cast(odd AS decimal(38, 0))), NULL)"
+    of_decimal = f"if({is_number('odd')}, nullif(regexp_extract(try_cast(odd AS string), {_WHOLE_TEXT}), ''), NULL)"
+    return _mostly(value, "STRING", "string", f"if({has_type('odd', 'DOUBLE')}, {of_double}, {of_decimal})")
 
 
 def whole(value: str, sql_type: str = "bigint") -> str:
     """A whole value that fits ``sql_type``, given as a number (5, 5.0), a numeric string or a boolean."""
-    if_whole = f"if(try_cast(odd AS double) % 1 = 0, try_cast(odd AS {sql_type}), NULL)"
+    # A cast would turn the double 2^63 into the greatest 64-bit number.
+    fits = f"try_cast(odd AS double) % 1 = 0 AND abs(try_cast(odd AS double)) < {2**63}D"
+    if_whole = f"if({fits}, try_cast(odd AS {sql_type}), NULL)"
     from_digits = f"try_cast(regexp_extract(try_cast(odd AS string), {_WHOLE_TEXT}) AS {sql_type})"
     return _mostly(value, "BIGINT", sql_type, f"if({has_type('odd', 'DOUBLE', 'BOOLEAN')}, {if_whole}, {from_digits})")
 

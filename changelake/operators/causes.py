@@ -2,7 +2,8 @@
 
 One fault, such as a column added at the source, rejects thousands of messages whose error texts differ
 only in values and positions. Masking those leaves a template, and the payload's shape separates faults
-that share one, such as cut-off and binary messages.
+that share one, such as cut-off and binary messages. Causes that concern the same member share a
+parent, which is usually what has to be fixed at the source.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import with_expressions
 from changelake.functions.sql_text import quote_all
-from changelake.operators.classify import SCHEMA_CONTRACT_VIOLATION
-from changelake.operators.envelopes import in_body, parse_messages
+from changelake.operators.classify import ENVELOPE_VALIDATION_ERROR, SCHEMA_CONTRACT_VIOLATION
+from changelake.operators.envelopes import ENVELOPE_MEMBERS, in_body, parse_messages
 from changelake.operators.quarantine import UNREADABLE_LINE, read_lines
 
 # The parts of an error text that vary from message to message, and what stands in for each, in this order.
@@ -50,9 +51,20 @@ def error_template(message: Column) -> Column:
     return F.trim(reduce(lambda text, mask: F.regexp_replace(text, *mask), _MASKS, message))
 
 
+def _failing_member(entities: Sequence[Entity]) -> str:
+    """SQL for the added columns of a message, or else the first member that its ``error_template`` names."""
+    names = "|".join([*ENVELOPE_MEMBERS, *(name for entity in entities for name in entity.field_names)])
+    named = rf"regexp_substr(error_template, r'\b(source[._]\w+|lsn|{names})\b')"
+    return f"""CASE
+        WHEN error_type = '{SCHEMA_CONTRACT_VIOLATION}' AND cardinality(added_columns) > 0
+            THEN array_join(added_columns, ', ')
+        WHEN error_type IN ('{SCHEMA_CONTRACT_VIOLATION}', '{ENVELOPE_VALIDATION_ERROR}') THEN {named} END"""
+
+
 def cause_groups(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """One row per cause, the most frequent first: its size, its time span and an example to start from.
+    """One row per cause: its size, its time span and an example to start from.
 
+    Causes are listed by their ``parent_cause``, the error type and the failing member, the most frequent first.
     ``cause_id`` depends only on the cause, so it can be tracked from one run to the next.
     """
     entries = read_lines(lines, ["event_id", "raw_payload", "error_type", "error_message", "quarantined_at"])
@@ -66,9 +78,11 @@ def cause_groups(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Dat
         F.col("quarantined_at").try_cast("timestamp").alias("seen_at"),
         "line_id",
         "event_id",
+        "added_columns",
     )
     cause = ["error_type", "error_template", "payload_shape"]
-    groups = described.groupBy(cause).agg(
+    parent = F.expr(f"concat_ws(': ', error_type, {_failing_member(entities)}) AS parent_cause")
+    groups = described.groupBy(parent, *cause).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("event_id").alias("distinct_events"),
         F.min("seen_at").alias("first_seen_at"),
@@ -78,4 +92,6 @@ def cause_groups(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Dat
     )
     cause_id = F.lpad(F.hex(F.xxhash64(F.to_json(F.struct(*cause)))), 16, "0").alias("cause_id")
     share = (F.col("line_count") / lines.agg(F.count("*")).scalar()).alias("share_of_lines")
-    return groups.select(cause_id, "*", share).orderBy(F.desc("line_count"), "cause_id")
+    parent_lines = F.expr("sum(line_count) OVER (PARTITION BY parent_cause) AS parent_line_count")
+    order = [F.desc("parent_line_count"), "parent_cause", F.desc("line_count"), "cause_id"]
+    return groups.select(cause_id, "*", share, parent_lines).orderBy(order)

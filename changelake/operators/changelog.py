@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType, StructType, TimestampType
 
 from changelake.entities import Entity
 from changelake.functions import json_values as js
 from changelake.functions.clock import utc_day
 from changelake.functions.frames import with_expressions
-from changelake.functions.sql_text import identifier, quote_all
+from changelake.functions.sql_text import identifier, let, quote_all
 from changelake.operators.envelopes import OBJECT_MEMBERS, source_json
 from changelake.operators.timelines import Timelines, following
 
@@ -22,18 +22,28 @@ POSITION = ("cdc_lsn", "ts_ms")
 LOG_ARRIVAL = ("ingested_at", "event_id")
 
 _COUNTERS = {"partition_no": "int", "offset_no": "bigint", "ts_ms": "bigint", "cdc_lsn": "bigint", "tx_id": "bigint"}
+# The columns that older changelogs name otherwise: present name, older name and type.
+_OLDER_NAMES = (
+    ("op", "_cdc_op", "string"),
+    ("ingested_at", "_ingested_at", "timestamp"),
+    ("partition_date", "_partition_date", "date"),
+)
 
 
 def with_bronze_columns(classified: DataFrame) -> DataFrame:
     """Add the columns that Bronze keeps of an accepted message. The broker's timestamp is the ingest time."""
     members = ",".join(f"{name}:string" for name in OBJECT_MEMBERS)
-    # Copying the members out of the raw text is several times cheaper than printing the parsed document.
-    texts = f"from_json(msg_value, 'struct<{members},payload:struct<{members}>>')"
-    rows = with_expressions(classified, texts=f"CASE WHEN reason IS NULL THEN {texts} END")
-    copied = {name: f"if(wrapped, texts.payload.{name}, texts.{name})" for name in OBJECT_MEMBERS}
+    in_payload, at_top = (", ".join(f"{body}.{name}" for name in OBJECT_MEMBERS) for body in ("it.payload", "it"))
+
+    def copy(text: str) -> str:
+        # Copying the members out of the raw text is several times cheaper than printing the parsed document.
+        texts = f"from_json({text}, 'struct<{members},payload:struct<{members}>>')"
+        return let("it", texts, f"if(wrapped, array({in_payload}), array({at_top}))")
+
+    rows = with_expressions(classified, texts=f"if(reason IS NULL, {js.copied_members('msg_value', copy)}, NULL)")
     rows = with_expressions(
         rows,
-        **{f"{name}_json": f"nullif({text}, '{{}}')" for name, text in copied.items()},
+        **{f"{name}_json": f"nullif(texts[{index}], '{{}}')" for index, name in enumerate(OBJECT_MEMBERS)},
         source_json=f"CASE WHEN reason IS NULL THEN {source_json()} END",
         source_topic="topic",
         ingested_at="broker_ts",
@@ -41,8 +51,18 @@ def with_bronze_columns(classified: DataFrame) -> DataFrame:
     return stamp_bronze(rows)
 
 
+def with_present_names(log: DataFrame) -> DataFrame:
+    """A changelog with what it has under older column names moved to the present ones."""
+    for name, older, sql_type in _OLDER_NAMES:
+        if older in log.columns:
+            spellings = [F.col(each).try_cast(sql_type) for each in (name, older) if each in log.columns]
+            log = log.withColumn(name, F.coalesce(*spellings)).drop(older)
+    return log
+
+
 def stamp_bronze(records: DataFrame) -> DataFrame:
-    """Complete records for Bronze: ingest time and day, unknown counters as 0, nested members as JSON text."""
+    """Complete records for Bronze: present names, ingest time and day, unknown counters as 0, nested members as JSON."""
+    records = with_present_names(records)
     types = {field.name: field.dataType for field in records.schema}
 
     def given(name: str, sql_type: str) -> str:
@@ -59,6 +79,20 @@ def stamp_bronze(records: DataFrame) -> DataFrame:
     return stamped.withColumn("partition_date", day)
 
 
+def sortable_texts(rows: DataFrame, name: str) -> Column:
+    """A column of texts, whole numbers or times, or a struct of such, as a list of texts that sorts like it."""
+
+    def texts(value: Column, data_type) -> list[Column]:
+        if isinstance(data_type, StructType):
+            return [text for field in data_type for text in texts(value[field.name], field.dataType)]
+        if isinstance(data_type, IntegralType | TimestampType):
+            number = F.unix_micros(value) if data_type == TimestampType() else value.cast("bigint")
+            return [F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")]
+        return [value.cast("string")]
+
+    return F.array(*texts(F.col(name), rows.schema[name].dataType))
+
+
 def of_entity(log: DataFrame, *entities: Entity) -> DataFrame:
     return log.where(f"entity IN ({quote_all(entity.name for entity in entities)})")
 
@@ -95,7 +129,7 @@ def change_records(rows: DataFrame, entity: Entity, values: Sequence[str], arriv
 
 
 def logged_changes(log: DataFrame, entity: Entity) -> DataFrame:
-    """The change records of an entity's stored Bronze rows."""
+    """The change records of an entity's stored Bronze rows, in their ``arrival`` order or else by time and event id."""
     rows = js.with_document(of_entity(log, entity), "deleted_row", "if(op = 'd', before_json, NULL)")
     rows = js.with_document(rows, "new_row", "after_json")
     has_deleted_row = f"cardinality({js.at_path('deleted_row', as_type=js.MEMBER_NAMES)}) > 0"
@@ -106,7 +140,8 @@ def logged_changes(log: DataFrame, entity: Entity) -> DataFrame:
         present=f"coalesce(map_keys({js.at_path('document', as_type=js.MEMBER_NAMES)}), array())",
     )
     values = [js.read_field("image", field) for field in entity.value_fields]
-    return change_records(rows, entity, values, f"struct({', '.join(LOG_ARRIVAL)})")
+    arrival = "arrival" if "arrival" in log.columns else f"struct({', '.join(LOG_ARRIVAL)})"
+    return change_records(rows, entity, values, arrival)
 
 
 def _one_row_per(log: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:

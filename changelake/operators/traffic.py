@@ -11,6 +11,7 @@ from changelake.entities import ENTITIES, Entity
 from changelake.functions import json_values as js
 from changelake.functions.frames import first_present, with_expressions
 from changelake.functions.sql_text import case_of, quote, quote_all
+from changelake.operators.changelog import with_present_names
 from changelake.operators.classify import by_entity, entity_of_topic
 from changelake.operators.envelopes import in_body
 from changelake.operators.percentiles import exact_percentiles
@@ -35,7 +36,8 @@ def velocity_audit(log: DataFrame) -> DataFrame:
     Older column names are accepted. Without an operation column the report is empty, and without a time
     column its times are null.
     """
-    op, time = first_present(log, "op", "_cdc_op"), first_present(log, "ingested_at", "_ingested_at")
+    log = with_present_names(log)
+    op, time = first_present(log, "op"), first_present(log, "ingested_at")
     events = (log if op else log.limit(0)).selectExpr(
         f"string({op or 'NULL'}) AS operation_type", f"try_cast({time or 'NULL'} AS timestamp) AS seen_at"
     )

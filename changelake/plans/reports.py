@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changelake.entities import ORDERS
 from changelake.functions.columns import is_live
 from changelake.operators import revenue, stock, summary, traffic
-from changelake.sources.tables import read_or_empty
+from changelake.sources.tables import read_as_stored, read_or_empty
 
 
 def _live(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _live(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _changelog(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    return read_or_empty(spark, data_dir, "change_log").where(F.col("entity") == entity)
+    return read_as_stored(spark, data_dir, "change_log").where(F.col("entity") == entity)
 
 
 def gold_low_stock_alerts(spark: SparkSession, data_dir: str, threshold: int = stock.REORDER_THRESHOLD) -> DataFrame:

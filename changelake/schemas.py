@@ -50,6 +50,9 @@ BRONZE = columns(
     partition_date=DAY,
 )
 
+# Messages that were replayed without a broker address keep their order in one more Bronze column.
+REPLAY_ORDER = columns(replay_order=ArrayType(TEXT))
+
 # The members of a line in the quarantine files.
 QUARANTINE = columns(
     event_id=TEXT,

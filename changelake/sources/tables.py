@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def read_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table) if exists else empty_frame(spark, INPUT_TABLES[table])
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table with the columns that its files have. Without files it has the declared ones and no rows."""
+    try:
+        return spark.read.parquet(table_folder(spark, data_dir, table).path, mergeSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    return empty_frame(spark, INPUT_TABLES[table])
+
+
 def read_state(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return read_table(spark, data_dir, ENTITY_TABLES[entity.name].state)
 

@@ -57,8 +57,9 @@ class GoldReports:
         return table.live_rows.to(entity.schema) if table else empty_frame(self.store.spark, entity.schema)
 
     def _changelog(self, entity: str) -> DataFrame:
-        table = find_table(self.store, BRONZE, entity)
-        return table.rows if table else self.store.bronze(entity).read()
+        own = self.store.bronze(entity)
+        other = None if own.exists() else find_table(self.store, BRONZE, entity)
+        return other.rows if other else own.read_as_stored()
 
 
 class RevenueTable:

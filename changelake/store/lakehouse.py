@@ -134,9 +134,19 @@ class Lakehouse:
 
     def changelog(self, added_columns: bool = False) -> DataFrame:
         """The rows of all Bronze tables; see :meth:`AppendTable.read` for ``added_columns``."""
+        return union_all(table.read(added_columns=added_columns) for table in self._bronze_tables())
+
+    def changelog_as_ingested(self) -> DataFrame:
+        """The changelog with each row's ``arrival``: append by append, and within each as the ingest orders a batch."""
+        schema = schemas.columns(schemas.BRONZE, schemas.REPLAY_ORDER)
+        rows = union_all(table.read_by_version(schema) for table in self._bronze_tables())
+        arrival = F.struct("version", "replay_order", "ingested_at", "source_topic", "partition_no", "offset_no")
+        return rows.select(*schemas.BRONZE.names, arrival.alias("arrival"))
+
+    def _bronze_tables(self) -> list[AppendTable]:
+        """All Bronze tables; a store without any has one that doesn't exist."""
         layer = self.root / BRONZE
-        tables = [bronze_table(layer / name).read(added_columns=added_columns) for name in sorted(layer.names())]
-        return union_all(tables) if tables else empty_frame(self.spark, schemas.BRONZE)
+        return [bronze_table(layer / name) for name in sorted(layer.names())] or [bronze_table(layer)]
 
     def quarantine_lines(self) -> DataFrame:
         """The quarantine as undecoded lines, which the quarantine jobs take. A day's files count as one."""

@@ -32,7 +32,7 @@ def catch_up(store: Lakehouse, changelog: DataFrame | None = None) -> dict[str,
 
     On a store without Silver tables this rebuilds them as the live ingest would have left them.
     """
-    rows = store.changelog() if changelog is None else changelog
+    rows = store.changelog_as_ingested() if changelog is None else changelog
 
     def apply(entity: Entity) -> tuple[str, MergeStats]:
         return entity.name, store.silver(entity.name).apply(logged_changes(rows, entity))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from changelake.folders import Folder
 from changelake.functions.frames import empty_frame
 from changelake.operators.skew import is_small
+from changelake.schemas import TEXT, columns
 
 APPEND = "append"
 
@@ -127,11 +128,17 @@ class AppendTable(VersionedTable):
         Declared columns that an older append lacks are null. ``added_columns`` also finds the columns
         that appends brought beyond the declared ones, at the price of reading every file's footer.
         """
+        if not added_columns:
+            return self.read_by_version(self.schema, version).drop("version")
+        return empty_frame(self.spark, self.schema).unionByName(self.read_as_stored(version), allowMissingColumns=True)
+
+    def read_as_stored(self, version: int | None = None) -> DataFrame:
+        """The rows with just the columns that some append had, which takes reading every file's footer."""
+        return self.read_by_version(None, version).drop("version")
+
+    def read_by_version(self, schema: StructType | None, version: int | None = None) -> DataFrame:
+        """The rows in a schema, each with the ``version`` that appended it as a text that sorts in their order."""
         paths = [self.folder_of(each).path for each in self.versions() if version is None or each.number <= version]
         if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).options(basePath=self.folder.path, **self.options)
-        if not added_columns:
-            return reader.schema(self.schema).load(paths).drop("version")
-        stored = reader.option("mergeSchema", True).load(paths).drop("version")
-        return empty_frame(self.spark, self.schema).unionByName(stored, allowMissingColumns=True)
+            return empty_frame(self.spark, columns(schema or self.schema, version=TEXT))
+        return self.spark.read.load(paths, self.file_format, schema, basePath=self.folder.path, **self.options)

@@ -17,7 +17,7 @@ from changelake.entities import Entity, topic_of, topics_of
 from changelake.functions import json_values as js
 from changelake.functions.frames import spread_for_parsing, with_expressions
 from changelake.functions.sql_text import identifier, quote
-from changelake.operators.changelog import change_records, of_entity, with_bronze_columns
+from changelake.operators.changelog import change_records, of_entity, sortable_texts, with_bronze_columns
 from changelake.operators.classify import judge, typed_fields
 from changelake.operators.envelopes import ARRIVAL_ORDER, parse_messages, with_event_id
 from changelake.operators.quarantine import quarantine_entry
@@ -111,7 +111,8 @@ class Ingest:
         named_table = js.string(js.at_path("document", ".payload.source.table"))
         table = f"coalesce({named_table}, '{self.store.entities[0].name}')"
         addressed = with_expressions(parsed, topic=f"concat({quote(topic_of(self.topic_prefix, ''))}, {table})")
-        return self._ingest(with_event_id(addressed), None, started)
+        ordered = with_event_id(addressed).withColumn("replay_order", sortable_texts(envelopes, "arrival"))
+        return self._ingest(ordered, None, started)
 
     def _ingest(self, parsed: DataFrame, tag: str | None, started: float) -> BatchReport:
         store = self.store
@@ -145,10 +146,12 @@ class Ingest:
             "image_members AS present",
             f"{quarantine_entry(entities)} AS rejection",
             "arrival",
+            *_replay_order(parsed),
         )
 
     def _append_bronze(self, batch: DataFrame, entity: Entity, tag: str | None) -> None:
-        self.store.bronze(entity.name).append(of_entity(batch, entity).selectExpr(*schemas.BRONZE.names), tag)
+        rows = of_entity(batch, entity).selectExpr(*schemas.BRONZE.names, *_replay_order(batch))
+        self.store.bronze(entity.name).append(rows, tag)
 
     def _append_quarantine(self, batch: DataFrame, tag: str | None) -> None:
         self.store.append_quarantine(batch.where("entity IS NULL").select("rejection.*"), tag)
@@ -157,3 +160,8 @@ class Ingest:
         values = [f"{typed_fields(entity)}.{identifier(name)}" for name in entity.value_names]
         changes = change_records(of_entity(batch, entity), entity, values, "arrival")
         return entity.name, self.store.silver(entity.name).apply(changes, tag)
+
+
+def _replay_order(rows: DataFrame) -> list[str]:
+    """The column that only replayed messages have, if these are such."""
+    return [name for name in schemas.REPLAY_ORDER.names if name in rows.columns]

@@ -88,3 +88,10 @@ def test_reservations_count_once_however_often_both_sides_were_restamped(spark,
         log.append(row | chance.choice([insert, update | {"cdc_lsn": chance.randrange(99)}]))
     events = jobs.ReservationMatch(store).prepare(frame(spark, log, INPUT_TABLES["change_log"]))
     assert_same_rows(match_reservations(events), brute_force.stream_reservation_match({"change_log": log}))
+
+
+def test_a_clock_in_nanoseconds_is_counted_without_an_hour(spark, store, tmp_path):
+    rows = [{"entity": "orders", "op": "c", "ts_ms": ts_ms} for ts_ms in (1741000000000, 1741000000000000000, -(2**63))]
+    frame(spark, rows, INPUT_TABLES["change_log"]).write.parquet(str(tmp_path / "log"))
+    counts = monitors.ChangeVelocity(store).catch_up([file_stream(spark, tmp_path / "log", INPUT_TABLES["change_log"])])
+    assert [(hour is None, n) for hour, n in values_of(counts, "window_start", "event_count")] == [(False, 1), (True, 2)]
