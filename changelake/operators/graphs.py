@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.frames import with_expressions
-from changelake.operators.skew import lookup_join
+from changelake.operators.skew import HotKeys, find_hot_keys, join_around, lookup_join
 from changelake.scratch import materialize
 
 
@@ -21,11 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_both_ways(edges))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        # Every edge is stored both ways, so the same nodes are hot at either end.
+        hubs = find_hot_keys(edges, ["b"])
+        leaders = materialize(_leaders(edges, hubs, seed=len(passes)))
         passes.append(leaders)
-        merged = lookup_join(edges.where("a < b"), leaders.toDF("a", "leader_a"), ["a"])
-        merged = lookup_join(merged, leaders.toDF("b", "leader_b"), ["b"])
-        edges = materialize(_both_ways(merged.selectExpr("leader_a AS a", "leader_b AS b")))
+        merged = edges.where("a < b")
+        for _ in range(2):
+            merged = join_around(hubs, merged, leaders.toDF("b", "leader"), ["b"]).selectExpr("leader AS a", "a AS b")
+        edges = materialize(_both_ways(merged))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
@@ -38,12 +41,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, hubs: HotKeys | None, seed: int) -> DataFrame:
     """Each ``node`` with the lowest-ranked node within two hops, as its ``component``."""
     lowest = F.expr(f"min_by(lowest, xxhash64({seed}, lowest)) AS lowest")
     ends = edges.selectExpr("b", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lowest")
     within_one_hop = ends.groupBy("b").agg(lowest)
-    return lookup_join(edges, within_one_hop, ["b"]).groupBy("a").agg(lowest).toDF("node", "component")
+    return join_around(hubs, edges, within_one_hop, ["b"]).groupBy("a").agg(lowest).toDF("node", "component")
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ key and order columns. The sample decides how the work is divided, never what th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from changelake.functions.columns import count_below
 from changelake.functions.frames import input_bytes
-from changelake.scratch import materialize
+from changelake.scratch import materialize, scratch_folder
+from changelake.session import cached
 from changelake.settings import TASK_ROWS
 
 # Hot keys are split into about this many pieces at most; on larger input the pieces grow instead.
@@ -36,6 +38,24 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+@contextmanager
+def held(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several actions that each take some values of the column ``partition_by``.
+
+    Few rows are cached. Any more go to shared scratch space until the block ends, a folder for each value.
+    """
+    if is_small(rows):
+        with cached(rows):
+            yield rows
+        return
+    folder = scratch_folder(rows.sparkSession, "held")
+    try:
+        rows.write.parquet((folder / "rows").path, partitionBy=partition_by)
+        yield rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path).select(rows.columns)
+    finally:
+        folder.remove()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """``holds`` for the rows of hot keys, and gives each of them a ``piece`` that never falls along the order."""
@@ -87,10 +107,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
 
     The facts of hot keys are not shuffled. They meet a broadcast of their lookup rows, one per hot key.
     """
+    return join_around(find_hot_keys(facts, keys), facts, lookup, keys)
+
+
+def join_around(hot: HotKeys | None, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A :func:`lookup_join` whose ``hot`` keys are known already."""
     keys = list(keys)
     if any(dict(facts.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
         raise TypeError(f"hot keys are known by their hash, so {keys} must have the same types on both sides")
-    hot = find_hot_keys(facts, keys)
     if hot is None:
         return facts.join(lookup, keys, "left")
     lookup = materialize(lookup)

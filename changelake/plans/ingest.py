@@ -14,7 +14,7 @@ from changelake.operators import classify, deliveries, reconcile, traffic
 from changelake.operators.changelog import with_bronze_columns
 from changelake.operators.envelopes import ARRIVAL_ORDER
 from changelake.operators.quarantine import quarantine_entry
-from changelake.session import cached
+from changelake.operators.skew import held
 from changelake.sources.streams import table_backlog
 from changelake.sources.tables import read_for_parsing, read_table, table_folder
 from changelake.store.gold import GoldReports
@@ -150,7 +150,7 @@ def bronze_append(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Append the accepted messages of all topics to Bronze, and read them back."""
     store = Lakehouse(spark, store_dir)
     accepted = classify.accepted(classify.classify(read_for_parsing(spark, data_dir, "cdc_messages")))
-    with cached(with_bronze_columns(accepted).selectExpr(*schemas.BRONZE.names)) as rows:
+    with held(with_bronze_columns(accepted).selectExpr(*schemas.BRONZE.names), "entity") as rows:
         store.append_changelog(rows)
     return store.changelog()
 

@@ -16,7 +16,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder that all executors share. It lasts until its :func:`scratch_scope` or the application ends."""
     folder = TemporaryFolder(Folder(spark, _checkpoint_root(spark)), label)
     if (made := _made_in_scope.get()) is not None:

@@ -13,8 +13,9 @@ from changelake.operators.changelog import first_deliveries, logged_changes, wit
 from changelake.operators.classify import classify
 from changelake.operators.quarantine import quarantine_entry, quarantined_messages
 from changelake.operators.reconcile import lag_behind_log, repair_records
+from changelake.operators.skew import held
 from changelake.scratch import materialize
-from changelake.session import cached, run_concurrently
+from changelake.session import run_concurrently
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
 
@@ -50,7 +51,7 @@ def resync(store: Lakehouse, entity: Entity, source: DataFrame) -> DataFrame:
 
 def write_compacted(target: Lakehouse, changelog: DataFrame) -> DataFrame:
     """Write a changelog without its repeated deliveries as the Bronze of another store, and read the copy back."""
-    with cached(first_deliveries(changelog)) as kept:
+    with held(first_deliveries(changelog), "entity") as kept:
         target.append_changelog(kept, tag="compacted")
     return target.changelog()
 
@@ -66,7 +67,7 @@ def redrive(store: Lakehouse, lines: DataFrame) -> DataFrame:
     outcomes = materialize(judged.selectExpr(*schemas.BRONZE.names, "old_error_type", rejection))
     recovered = outcomes.where("rejection IS NULL").drop("old_error_type", "rejection")
     kept = outcomes.where("rejection IS NOT NULL").select("rejection.*")
-    with cached(_not_yet_in(store.changelog(), recovered)) as new_rows:
+    with held(_not_yet_in(store.changelog(), recovered), "entity") as new_rows:
         new_entries = _not_yet_in(store.quarantine().read(), kept)
         appends = [partial(store.append_changelog, new_rows), partial(store.append_quarantine, new_entries)]
         run_concurrently(store.spark, appends)

@@ -21,7 +21,8 @@ from changelake.operators.changelog import change_records, of_entity, sortable_t
 from changelake.operators.classify import judge, typed_fields
 from changelake.operators.envelopes import ARRIVAL_ORDER, parse_messages, with_event_id
 from changelake.operators.quarantine import quarantine_entry
-from changelake.session import cached, run_concurrently
+from changelake.operators.skew import held
+from changelake.session import run_concurrently
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
 from changelake.streaming.backlog import Slicing
@@ -116,8 +117,7 @@ class Ingest:
 
     def _ingest(self, parsed: DataFrame, tag: str | None, started: float) -> BatchReport:
         store = self.store
-        with cached(self._outcomes(parsed)) as batch:
-            # This one pass decodes the batch; all writes then read the cached result.
+        with held(self._outcomes(parsed), "entity") as batch:
             sizes = dict(batch.groupBy("entity").count().collect())
             rejected = sizes.pop(None, 0)
             entities = [entity for entity in store.entities if entity.name in sizes]
