@@ -8,7 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime, time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ _REPORTS: dict[str, Callable[[Lakehouse, Namespace], DataFrame]] = {
 
 def _entities(options: Namespace) -> tuple[Entity, ...]:
     declarations = json.loads(options.entities.read_text(encoding="utf-8")) if options.entities else []
-    return (*ENTITIES, *map(Entity.from_dict, declarations))
+    return tuple({entity.name: entity for entity in (*ENTITIES, *map(Entity.from_dict, declarations))}.values())
 
 
 def _store(spark: SparkSession, options: Namespace) -> Lakehouse:
@@ -94,6 +94,22 @@ def _redrive(spark: SparkSession, options: Namespace) -> DataFrame:
     return maintenance.redrive(store, store.quarantine_lines())
 
 
+def _retry(spark: SparkSession, options: Namespace) -> dict:
+    """Ingest the quarantined messages that the entities accept by now, as after declaring an added column."""
+    return asdict(Ingest(_store(spark, options), topic_prefix="").retry_quarantined().counts)
+
+
+def _as_of(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild all entities as of one log position, beside the current tables."""
+    return maintenance.rebuild_as_of(_store(spark, options), options.lsn).current_state()
+
+
+def _expire(spark: SparkSession, options: Namespace) -> dict:
+    """Drop the tombstones that were written before a UTC day."""
+    store, horizon = _store(spark, options), datetime.combine(options.before, time(), UTC)
+    return {entity.name: store.silver(entity.name).expire_tombstones(horizon).count() for entity in store.entities}
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a report on the store."""
     return _REPORTS[options.name](_store(spark, options), options)
@@ -124,7 +140,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         added.add_argument("--store", required=on_store, help="the storage folder")
         if on_store:
-            added.add_argument("--entities", type=Path, help="a JSON file that declares further entities")
+            added.add_argument("--entities", type=Path, help="a JSON file that declares further entities or redeclares built-in ones")
         added.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         added.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
         added.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to show")
@@ -153,6 +169,9 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--since", type=date.fromisoformat, help="read Bronze only from this ingest day on")
 
     command("redrive", _redrive)
+    command("retry", _retry)
+    command("as-of", _as_of).add_argument("lsn", type=int)
+    command("expire", _expire).add_argument("--before", type=date.fromisoformat, required=True)
 
     report = command("report", _report)
     report.add_argument("name", choices=_REPORTS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -95,6 +95,10 @@ class Entity:
     def field(self, name: str) -> Field:
         return self.fields[self.field_names.index(name)]
 
+    def with_fields(self, *added: Field) -> Entity:
+        """The entity after its source table has gained columns. Rows stored before read them as null."""
+        return replace(self, fields=(*self.fields, *added))
+
 
 def topic_of(prefix: str, table: str) -> str:
     """The topic on which the changes of a source table are published."""

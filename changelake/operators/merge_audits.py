@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.columns import differing
+from changelake.functions.frames import union_all
+from changelake.functions.sql_text import quote_all
 from changelake.operators import merge
 from changelake.operators.changelog import LOG_ARRIVAL, POSITION
 from changelake.operators.percentiles import exact_percentiles
+from changelake.operators.skew import lookup_join
+from changelake.operators.timelines import Timelines, rows_before
 from changelake.scratch import materialize
 
 
@@ -111,6 +115,60 @@ def tombstone_fates(log: DataFrame) -> DataFrame:
     return fates.where("ever_deleted").drop("ever_deleted")
 
 
+def false_revivals(expired: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """What dropping the ``expired`` tombstones does to later changes.
+
+    Each tombstone has a row for every ``change_id`` that it would have held off and that now brings its row back,
+    or one row without any, and its key's final state with and without it.
+    """
+    later = materialize(changes.join(expired, key, "left_semi").select(key, "op", *POSITION, "arrival"))
+    in_both_tables = later.withColumn("is_kept", F.expr("explode(array(true, false))"))
+    replayed = merge.replay(expired.withColumn("is_kept", F.lit(True)), in_both_tables, [key, "is_kept"])
+    is_false = f"if(is_kept, outcome = '{merge.STALE}', outcome IN ('{merge.INSERTED}', '{merge.REVIVED}'))"
+    compared = materialize(
+        replayed.groupBy(key, "arrival", "op").agg(
+            F.expr(f"bool_and({is_false}) AS is_false"),
+            F.expr("bool_or(applied AND is_kept) AS if_kept"),
+            F.expr("bool_or(applied AND NOT is_kept) AS if_dropped"),
+        )
+    )
+    ends_deleted = [f"max_by(op = 'd', if({table}, arrival, NULL)) AS {table}" for table in ("if_kept", "if_dropped")]
+    ends = compared.groupBy(key).agg(F.expr("bool_or(is_false) AS has_revivals"), *map(F.expr, ends_deleted))
+    fates = expired.join(ends, key, "left").select(
+        key,
+        "has_revivals",
+        F.col("cdc_lsn").alias("tombstone_lsn"),
+        F.col("ts_ms").alias("tombstone_ts_ms"),
+        _state_name("coalesce(if_kept, true)").alias("state_if_kept"),
+        _state_name("if_dropped").alias("state_if_dropped"),
+    )
+    revivals = lookup_join(compared.where("is_false").select(key, F.col("arrival").alias("change_id")), fates, [key])
+    return union_all([revivals, fates.where("has_revivals IS NOT TRUE")]).drop("has_revivals")
+
+
+def message_results(outcomes: DataFrame) -> DataFrame:
+    """Each delivery of a message with its ``status``, and for an accepted one 1 under what its merge did.
+
+    ``outcomes`` has each one's ``event_id`` and either its ``reason`` or its replayed change.
+    """
+    counted = {
+        merge.INSERTED: [merge.INSERTED],
+        merge.UPDATED: [merge.UPDATED, merge.REVIVED],
+        merge.DELETED: [merge.DELETED],
+        merge.IGNORED: [merge.NO_KEY, merge.ORPHAN_DELETE, merge.STALE],
+    }
+    return Timelines.of(outcomes, ["event_id"], ["turn"]).scan(earlier=rows_before()).rows.selectExpr(
+        "event_id",
+        "earlier + 1 AS delivery_no",
+        "if(reason IS NULL, 'success', 'quarantined') AS status",
+        "reason",
+        "entity",
+        "op",
+        "row_key",
+        *[f"bigint(outcome IN ({quote_all(names)})) AS {count}" for count, names in counted.items()],
+    )
+
+
 def net_changes(written: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """A merge's rows with their ``previous`` ones as inserts, updates and deletes of live rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.functions.sql_text import quote_all
+from changelake.operators.skew import lookup_join
 
 # An item needs reordering below REORDER_THRESHOLD units, and is almost wholly reserved below MIN_FREE_STOCK free ones.
 REORDER_THRESHOLD = 500
@@ -26,6 +27,16 @@ ALERT_CHANGES = schemas.columns(
     available_stock=schemas.INT,
     net_free_stock=schemas.LONG,
 )
+QUEUED_ORDER = schemas.columns(
+    order_id=schemas.TEXT, customer_id=schemas.TEXT, product_id=schemas.TEXT, quantity=schemas.INT
+)
+QUEUE = schemas.columns(
+    QUEUED_ORDER,
+    has_stock_row=schemas.FLAG,
+    warehouse_id=schemas.TEXT,
+    available_stock=schemas.INT,
+    reserved_stock=schemas.INT,
+)
 
 
 def _net_free_stock(prefix: str = "") -> str:
@@ -84,3 +95,13 @@ def demand_coverage(live_orders: DataFrame, live_inventory: DataFrame) -> DataFr
     return items.selectExpr(
         "sku", "open_orders", "open_units", "available_stock", "reserved_stock", f"{coverage} AS coverage"
     )
+
+
+def confirmed_orders(live_orders: DataFrame) -> DataFrame:
+    return live_orders.where("upper(status) = 'CONFIRMED'").select(QUEUED_ORDER.names)
+
+
+def with_stock(orders: DataFrame, live_inventory: DataFrame) -> DataFrame:
+    """Orders as rows of the :data:`QUEUE`, with the warehouse and stock of their product if it has a row."""
+    items = live_inventory.selectExpr("sku AS product_id", "true AS has_stock_row", "warehouse_id", *STOCK_LEVELS)
+    return lookup_join(orders, items, ["product_id"]).fillna({"has_stock_row": False}).select(QUEUE.names)

@@ -41,8 +41,19 @@ def velocity_audit(log: DataFrame) -> DataFrame:
     events = (log if op else log.limit(0)).selectExpr(
         f"string({op or 'NULL'}) AS operation_type", f"try_cast({time or 'NULL'} AS timestamp) AS seen_at"
     )
+    return events.groupBy("operation_type").agg(*_velocity_figures())
+
+
+def velocity_by_entity(log: DataFrame) -> DataFrame:
+    """The :func:`velocity_audit` of each entity in Bronze, with the number of days that each operation is filed under."""
+    events = log.withColumnsRenamed({"op": "operation_type", "ingested_at": "seen_at"})
+    days = F.count_distinct("partition_date").alias("partition_dates")
+    return events.groupBy("entity", "operation_type").agg(*_velocity_figures(), days)
+
+
+def _velocity_figures() -> tuple[Column, ...]:
     name = case_of("operation_type", {code: quote(name) for code, name in OPERATION_NAMES.items()}, "'UNKNOWN'")
-    return events.groupBy("operation_type").agg(
+    return (
         F.expr(f"{name} AS operation_name"),
         F.expr("count(*) AS event_count"),
         F.expr("min(seen_at) AS first_seen_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changelake.entities import INVENTORY, ORDERS
 from changelake.functions import json_values as js
 from changelake.functions.frames import with_expressions
-from changelake.operators.changelog import LOG_ARRIVAL, first_deliveries
+from changelake.operators.changelog import LOG_ARRIVAL, POSITION, first_deliveries
 from changelake.operators.graphs import connected_components
 from changelake.operators.skew import lookup_join, materialize_if_large
 from changelake.scratch import materialize
@@ -66,3 +66,15 @@ def independent_groups(log: DataFrame) -> DataFrame:
     )
     by_anchor = lookup_join(anchored, groups, ["component"]).select("node", "group_id", "group_transactions")
     return lookup_join(anchors, by_anchor, ["node"]).select("tx_id", "group_id", "group_transactions")
+
+
+def committed_by(log: DataFrame, lsn: int) -> DataFrame:
+    """The rows of the transactions that had ended at a log position, with their order in the log as ``arrival``.
+
+    A transaction ends at its greatest position, and a row without one at its own. An unknown end doesn't count.
+    """
+    ends = log.where("tx_id != 0").groupBy("tx_id").agg(F.max("cdc_lsn").alias("commit_lsn"))
+    alone = log.where("coalesce(tx_id, 0) = 0").withColumn("commit_lsn", F.col("cdc_lsn"))
+    rows = lookup_join(log.where("tx_id != 0"), ends, ["tx_id"]).unionByName(alone)
+    committed = rows.where(F.col("commit_lsn").between(1, lsn)).drop("commit_lsn")
+    return committed.withColumn("arrival", F.struct(*POSITION, *LOG_ARRIVAL))

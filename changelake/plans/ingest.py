@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from changelake.operators.changelog import with_bronze_columns
 from changelake.operators.envelopes import ARRIVAL_ORDER
 from changelake.operators.quarantine import quarantine_entry
 from changelake.operators.skew import held
+from changelake.plans.silver import restored
+from changelake.session import run_concurrently
 from changelake.sources.streams import table_backlog
 from changelake.sources.tables import read_for_parsing, read_table, table_folder
 from changelake.store.gold import GoldReports
@@ -146,6 +149,13 @@ def entity_onboarding(
     return store.silver(entity.name).read().drop("last_synced_at", "last_batch_id")
 
 
+def message_merge_results(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest the messages of all topics into existing Silver tables, and tell what became of each delivery."""
+    store = Lakehouse(spark, store_dir)
+    run_concurrently(spark, [partial(restored, store, data_dir, entity) for entity in store.entities])
+    return Ingest(store, TOPIC_PREFIX).process_with_results(read_table(spark, data_dir, "cdc_messages"))
+
+
 def bronze_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the accepted messages of all topics to Bronze, and read them back."""
     store = Lakehouse(spark, store_dir)

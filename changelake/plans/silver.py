@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.entities import ENTITIES, INVENTORY, ORDERS, Entity
@@ -18,6 +20,10 @@ from changelake.store.gold import RevenueTable
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats, SilverTable
 
+# The defaults of the two jobs that take a point in time.
+AS_OF = datetime(2025, 3, 31, tzinfo=UTC)
+TOMBSTONE_HORIZON = datetime(2025, 2, 24, tzinfo=UTC)
+
 
 def restored(store: Lakehouse, data_dir: str, entity: Entity) -> SilverTable:
     """The entity's Silver table, which starts from its stored state unless an earlier run has made it."""
@@ -121,6 +127,36 @@ def silver_catch_up(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.current_state(notes=["applied_rows"])
 
 
+def silver_as_of_position(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of_lsn: int | None = None
+) -> DataFrame:
+    """Rebuild both entities as of one log position, so that orders and stock are consistent with each other.
+
+    By default that is the position of the last order that was placed and ingested before :data:`AS_OF`.
+    """
+    log = read_table(spark, data_dir, "change_log")
+    if as_of_lsn is None:
+        placed = of_entity(log, ORDERS).where("op = 'c'").where(F.col("ingested_at") < AS_OF)
+        as_of_lsn = placed.agg(F.max("cdc_lsn")).first()[0] or 0
+    past = maintenance.rebuild_as_of(Lakehouse(spark, store_dir), as_of_lsn, log)
+    return past.current_state().withColumn("as_of_lsn", F.lit(as_of_lsn).cast("bigint"))
+
+
+def tombstone_expiry(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, horizon: datetime = TOMBSTONE_HORIZON
+) -> DataFrame:
+    """Drop the tombstones older than a horizon, and show which later changes would then bring a row back."""
+    store = Lakehouse(spark, store_dir)
+
+    def expire(entity: Entity) -> DataFrame:
+        expired = restored(store, data_dir, entity).expire_tombstones(horizon)
+        changes = merge.standardize(read_records(spark, data_dir, entity), entity.schema)
+        revivals = merge_audits.false_revivals(expired, changes, entity.key).withColumnRenamed(entity.key, "row_key")
+        return revivals.selectExpr(f"'{entity.name}' AS entity", "*")
+
+    return union_all(run_concurrently(spark, [partial(expire, entity) for entity in store.entities]))
+
+
 def _resync(store: Lakehouse, data_dir: str, entity: Entity) -> DataFrame:
     restored(store, data_dir, entity)
     return maintenance.resync(store, entity, read_source(store.spark, data_dir, entity))

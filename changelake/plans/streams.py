@@ -47,6 +47,15 @@ def stream_revenue_summary(spark: SparkSession, data_dir: str, store_dir: str |
     return jobs.LiveRevenue(store).catch_up([table_backlog(spark, data_dir, "order_changes")])
 
 
+def stream_fulfilment_queue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the confirmed orders, with the warehouse and stock of their product, current while both change."""
+    store = Lakehouse(spark, store_dir)
+    for entity in (ORDERS, INVENTORY):
+        restored(store, data_dir, entity)
+    orders, inventory = (table_backlog(spark, data_dir, table) for table in ("order_changes", "inventory_changes"))
+    return jobs.LiveFulfilment(store).catch_up([jobs.LiveFulfilment.both(orders, inventory)])
+
+
 def stream_reservation_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Match order inserts with the stock update of the same transaction, and expose orders that reserved nothing."""
     log = table_stream(spark, data_dir, "change_log")

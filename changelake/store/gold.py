@@ -1,4 +1,4 @@
-"""Gold over a store: the reports, and revenue totals that are kept current instead of recomputed."""
+"""Gold over a store: the reports, and tables that are kept current instead of recomputed."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import INVENTORY, ORDERS, Entity
+from changelake.functions.columns import is_live
 from changelake.functions.frames import empty_frame, union_all
 from changelake.operators import revenue, stock, summary, traffic
+from changelake.scratch import materialize
 from changelake.session import run_concurrently
 from changelake.store.lakehouse import BRONZE, SILVER, Lakehouse
-from changelake.store.silver import batch_id_of
+from changelake.store.silver import SilverTable, batch_id_of
 from changelake.store.versioned import Version
 from changelake.store.views import find_table
 
@@ -104,3 +106,36 @@ class RevenueTable:
             totals_before.append(of_step(self.totals.read(shown.number - 1), version))
             shares.append(of_step(revenue.shares_of_changes(self.orders.changed_by(version)), version))
         return revenue.movements(union_all(totals_before), union_all(shares), ["version", "batch_id"])
+
+
+class FulfilmentQueue:
+    """The confirmed orders with the stock of their product, following Silver orders and inventory.
+
+    Each version of the queue is tagged with the two Silver versions that it shows.
+    """
+
+    def __init__(self, store: Lakehouse):
+        self.orders, self.inventory = store.silver(ORDERS.name), store.silver(INVENTORY.name)
+        self.table = store.keyed_table("fulfilment_queue", stock.QUEUE, [ORDERS.key])
+
+    def refresh(self) -> None:
+        """Catch up with Silver. After the first time, only changed orders and those of changed items are joined."""
+        shown, tag = self.table.versions(), f"{len(self.orders.versions())}-{len(self.inventory.versions())}"
+        if not shown:
+            self.table.replace(stock.with_stock(stock.confirmed_orders(self.orders.live()), self.inventory.live()), tag)
+        elif shown[-1].tag != tag:
+            order_versions, inventory_versions = map(int, shown[-1].tag.split("-"))
+            self._follow(_keys_changed(self.orders, order_versions), _keys_changed(self.inventory, inventory_versions), tag)
+
+    def _follow(self, order_ids: DataFrame, skus: DataFrame, tag: str) -> None:
+        changed = self.orders.read_touched(order_ids).join(order_ids, ORDERS.key, "left_semi").where(is_live())
+        restocked = self.table.read().join(skus.toDF("product_id"), "product_id", "left_semi")
+        unchanged = restocked.join(order_ids, ORDERS.key, "left_anti").select(stock.QUEUED_ORDER.names)
+        orders = materialize(stock.confirmed_orders(changed).union(unchanged))
+        items = self.inventory.read_touched(orders.select(F.col("product_id").alias(INVENTORY.key)))
+        self.table.upsert(materialize(stock.with_stock(orders, items.where(is_live()))), tag, removed=order_ids)
+
+
+def _keys_changed(table: SilverTable, first_version: int) -> DataFrame:
+    changed = [table.changed_by(version).select(table.key) for version in table.versions()[first_version:]]
+    return materialize(union_all([table.read().select(table.key).limit(0), *changed]).distinct())

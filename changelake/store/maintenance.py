@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from changelake import schemas
 from changelake.entities import Entity
 from changelake.functions.frames import union_all
-from changelake.operators.changelog import first_deliveries, logged_changes, with_bronze_columns
+from changelake.operators.changelog import first_deliveries, logged_changes, of_entity, with_bronze_columns
 from changelake.operators.classify import classify
 from changelake.operators.quarantine import quarantine_entry, quarantined_messages
 from changelake.operators.reconcile import lag_behind_log, repair_records
 from changelake.operators.skew import held
+from changelake.operators.transactions import committed_by
 from changelake.scratch import materialize
 from changelake.session import run_concurrently
 from changelake.store.lakehouse import Lakehouse
@@ -28,7 +29,7 @@ def silver_lag(store: Lakehouse) -> DataFrame:
     )
 
 
-def catch_up(store: Lakehouse, changelog: DataFrame | None = None) -> dict[str, MergeStats]:
+def catch_up(store: Lakehouse, changelog: DataFrame | None = None, tag: str | None = None) -> dict[str, MergeStats]:
     """Apply a changelog, by default the store's own, to Silver in arrival order: one new version per entity.
 
     On a store without Silver tables this rebuilds them as the live ingest would have left them.
@@ -36,11 +37,23 @@ def catch_up(store: Lakehouse, changelog: DataFrame | None = None) -> dict[str,
     rows = store.changelog_as_ingested() if changelog is None else changelog
 
     def apply(entity: Entity) -> tuple[str, MergeStats]:
-        return entity.name, store.silver(entity.name).apply(logged_changes(rows, entity))
+        return entity.name, store.silver(entity.name).apply(logged_changes(rows, entity), tag)
 
     return dict(run_concurrently(store.spark, [partial(apply, entity) for entity in store.entities]))
 
 
+def rebuild_as_of(store: Lakehouse, lsn: int, changelog: DataFrame | None = None) -> Lakehouse:
+    """Build Silver of all entities as the source stood at one log position, from whole transactions only.
+
+    The tables lie in a store of their own under ``as_of/<lsn>``, which is returned. A second call finds them there.
+    """
+    log = of_entity(store.changelog() if changelog is None else changelog, *store.entities)
+    past = Lakehouse(store.spark, (store.root / "as_of" / f"{lsn:d}").path, store.entities)
+    with held(committed_by(log.drop("source_json", "transaction_json"), lsn), "entity") as committed:
+        catch_up(past, committed, tag="as-of")
+    return past
+
+
 def resync(store: Lakehouse, entity: Entity, source: DataFrame) -> DataFrame:
     """Make an entity's live Silver rows equal a full dump of its source table, and return the repair records."""
     table = store.silver(entity.name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class SilverTable(KeyedTable):
         versions = table.versions()
         if not versions:
             return None
-        stored = folder.spark.read.parquet(rows_path(table, versions[0])).schema
+        stored = folder.spark.read.parquet(rows_path(table, versions[-1])).schema
         fields = StructType([field for field in stored if field.name not in merge.RESERVED_NAMES])
         return cls(folder, fields, key=fields.names[0])
 
@@ -76,6 +77,17 @@ class SilverTable(KeyedTable):
         """Publish existing state rows, such as a backup, as the table's next version."""
         return self.replace(with_expressions(state.to(self.schema), is_deleted="is_deleted IS TRUE"))
 
+    def expire_tombstones(self, horizon: datetime) -> DataFrame:
+        """Publish a version without the tombstones written before the ``horizon``, once, and return those.
+
+        A stale change of such a key can bring its row back afterwards.
+        """
+        is_expired = (F.col("is_deleted") & (F.col("last_synced_at") < horizon)).eqNullSafe(True)
+        if not self.exists():
+            return self.read()
+        version = self.replace(self.read().where(~is_expired), f"expiry-{horizon.astimezone(UTC):%Y%m%dT%H%M%S%f}")
+        return self.read(version - 1).where(is_expired)
+
     def merge(
         self,
         records: DataFrame,

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from changelake import schemas
 from changelake.entities import Entity, topic_of, topics_of
 from changelake.functions import json_values as js
-from changelake.functions.frames import spread_for_parsing, with_expressions
+from changelake.functions.frames import empty_frame, spread_for_parsing, union_all, with_expressions
 from changelake.functions.sql_text import identifier, quote
 from changelake.operators.changelog import change_records, of_entity, sortable_texts, with_bronze_columns
 from changelake.operators.classify import judge, typed_fields
 from changelake.operators.envelopes import ARRIVAL_ORDER, parse_messages, with_event_id
+from changelake.operators.merge_audits import message_results
 from changelake.operators.quarantine import quarantine_entry
 from changelake.operators.skew import held
+from changelake.scratch import materialize
 from changelake.session import run_concurrently
 from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
@@ -30,6 +32,10 @@ from changelake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
+_OUTCOMES = schemas.columns(
+    **dict.fromkeys(["event_id", "reason", "entity", "op", "row_key", "outcome"], schemas.TEXT), turn=schemas.LONG
+)
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -96,9 +102,29 @@ class Ingest:
 
     def process(self, messages: DataFrame, tag: str | None = None) -> BatchReport:
         """Ingest a batch of messages, whatever their topics. Writes that already have this ``tag`` are skipped."""
-        started = time.monotonic()
-        ordered = spread_for_parsing(messages).withColumn("arrival", F.struct(*ARRIVAL_ORDER))
-        return self._ingest(parse_messages(ordered), tag, started)
+        return self._ingest(_parsed_in_order(messages), tag)
+
+    def process_with_results(self, messages: DataFrame) -> DataFrame:
+        """Ingest a batch, and tell for each message why it was quarantined or what its merge did."""
+        outcomes = [empty_frame(self.store.spark, _OUTCOMES)]
+        self._ingest(_parsed_in_order(messages), on_outcomes=outcomes.append)
+        return message_results(union_all(outcomes))
+
+    def retry_quarantined(self) -> BatchReport:
+        """Ingest the quarantined messages that the entities accept by now, as after a field was declared.
+
+        They keep their address and time, and merge like any late message. The quarantine stays as it is, and no
+        message is recovered twice. If a retry fails after Bronze was written, a catch-up completes it.
+        """
+        entries = self.store.quarantine().read().join(self.store.changelog(), "event_id", "left_anti")
+        messages = entries.selectExpr(
+            "topic",
+            "partition AS partition_no",
+            "offset AS offset_no",
+            "quarantined_at AS broker_ts",
+            "raw_payload AS msg_value",
+        )
+        return self._ingest(_parsed_in_order(materialize(messages.distinct())), quarantines=False)
 
     def replay_saved(self, envelopes: DataFrame) -> BatchReport:
         """Ingest saved texts (``msg_value``, ``broker_ts``, ``arrival``) that have no broker address.
@@ -106,26 +132,35 @@ class Ingest:
         Each gets partition 0, offset 0 and the topic of the table named in its ``payload``, or else that of
         the first entity.
         """
-        started = time.monotonic()
         unnamed = with_expressions(spread_for_parsing(envelopes), topic="''", partition_no="0", offset_no="0L")
         parsed = parse_messages(unnamed).drop("event_id")
         named_table = js.string(js.at_path("document", ".payload.source.table"))
         table = f"coalesce({named_table}, '{self.store.entities[0].name}')"
         addressed = with_expressions(parsed, topic=f"concat({quote(topic_of(self.topic_prefix, ''))}, {table})")
         ordered = with_event_id(addressed).withColumn("replay_order", sortable_texts(envelopes, "arrival"))
-        return self._ingest(ordered, None, started)
+        return self._ingest(ordered)
 
-    def _ingest(self, parsed: DataFrame, tag: str | None, started: float) -> BatchReport:
-        store = self.store
+    def _ingest(
+        self,
+        parsed: DataFrame,
+        tag: str | None = None,
+        quarantines: bool = True,
+        on_outcomes: Callable[[DataFrame], object] | None = None,
+    ) -> BatchReport:
+        store, started = self.store, time.monotonic()
         with held(self._outcomes(parsed), "entity") as batch:
             sizes = dict(batch.groupBy("entity").count().collect())
             rejected = sizes.pop(None, 0)
             entities = [entity for entity in store.entities if entity.name in sizes]
             appends = [partial(self._append_bronze, batch, entity, tag) for entity in entities]
-            if rejected:
+            if rejected and quarantines:
                 appends.append(partial(self._append_quarantine, batch, tag))
             run_concurrently(store.spark, appends)
-            merges = run_concurrently(store.spark, [partial(self._merge, batch, entity, tag) for entity in entities])
+            merging = [partial(self._merge, batch, entity, tag, on_outcomes) for entity in entities]
+            merges = run_concurrently(store.spark, merging)
+            if on_outcomes:
+                reasons = batch.where("entity IS NULL").selectExpr("event_id", "rejection.error_type AS reason")
+                on_outcomes(materialize(reasons))
 
         accepted = sum(sizes.values())
         counts = IngestCounts(accepted + rejected, accepted, accepted, rejected)
@@ -156,10 +191,22 @@ class Ingest:
     def _append_quarantine(self, batch: DataFrame, tag: str | None) -> None:
         self.store.append_quarantine(batch.where("entity IS NULL").select("rejection.*"), tag)
 
-    def _merge(self, batch: DataFrame, entity: Entity, tag: str | None) -> tuple[str, MergeStats]:
+    def _merge(
+        self, batch: DataFrame, entity: Entity, tag: str | None, on_outcomes: Callable[[DataFrame], object] | None
+    ) -> tuple[str, MergeStats]:
         values = [f"{typed_fields(entity)}.{identifier(name)}" for name in entity.value_names]
         changes = change_records(of_entity(batch, entity), entity, values, "arrival")
-        return entity.name, self.store.silver(entity.name).apply(changes, tag)
+        table = self.store.silver(entity.name)
+
+        def report(replayed: DataFrame) -> None:
+            names = [f"'{entity.name}' AS entity", f"string({identifier(entity.key)}) AS row_key"]
+            on_outcomes(with_event_id(replayed.selectExpr("arrival.*", *names, "op", "outcome", "turn")))
+
+        return entity.name, table.apply_and_report(changes, report, tag) if on_outcomes else table.apply(changes, tag)
+
+
+def _parsed_in_order(messages: DataFrame) -> DataFrame:
+    return parse_messages(spread_for_parsing(messages).withColumn("arrival", F.struct(*ARRIVAL_ORDER)))
 
 
 def _replay_order(rows: DataFrame) -> list[str]:

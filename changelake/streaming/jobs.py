@@ -6,11 +6,14 @@ micro-batch instead, which split hot keys, and their state stays readable like a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.entities import INVENTORY, ORDERS
+from changelake.entities import INVENTORY, ORDERS, Entity
 from changelake.functions.clock import DAY_MS, utc_day
+from changelake.functions.frames import union_all
 from changelake.functions.sql_text import quote_all
 from changelake.operators import merge, reservations, slots, stock
 from changelake.operators.changelog import of_entity, with_fields
@@ -19,8 +22,8 @@ from changelake.operators.pruning import touched_ranges
 from changelake.operators.skew import lookup_join, materialize_if_large
 from changelake.schemas import DAY, INPUT_TABLES, LONG, MESSAGES, TEXT, columns
 from changelake.scratch import materialize
-from changelake.session import cached
-from changelake.store.gold import RevenueTable
+from changelake.session import cached, run_concurrently
+from changelake.store.gold import FulfilmentQueue, RevenueTable
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming.backlog import Slicing
 from changelake.streaming.runner import StreamJob
@@ -104,6 +107,35 @@ class LiveRevenue(StreamJob):
         return self.revenue.report()
 
 
+class LiveFulfilment(StreamJob):
+    """Applies the change records of orders and of inventory to Silver, and lets the fulfilment queue follow both."""
+
+    slicing = Slicing("arrival")
+
+    def __init__(self, store: Lakehouse):
+        super().__init__(store, "fulfilment")
+        self.queue = FulfilmentQueue(store)
+
+    @staticmethod
+    def both(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+        """The two streams of records as the one that the job takes. Each keeps its own progress and order."""
+        return union_all(
+            merge.standardize(records, entity.schema).withColumn("entity", F.lit(entity.name))
+            for entity, records in ((ORDERS, orders), (INVENTORY, inventory))
+        )
+
+    def handle(self, batch: DataFrame, tag: str) -> None:
+        def apply(entity: Entity) -> None:
+            self.store.silver(entity.name).apply(of_entity(batch, entity), tag)
+
+        run_concurrently(self.store.spark, [partial(apply, entity) for entity in (ORDERS, INVENTORY)])
+        self.queue.refresh()
+
+    def result(self) -> DataFrame:
+        self.queue.refresh()
+        return self.queue.table.read()
+
+
 class ReservationMatch(StreamJob):
     """Matches order inserts with their stock updates, whichever comes first and however late.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from tests.brute_force import reports
 from tests.brute_force.messages import judge, present_values
-from tests.brute_force.silver import CHANGE, apply, side_by_side
+from tests.brute_force.silver import CHANGE, apply, side_by_side, stored
 from tests.brute_force.values import ENTITIES, FIELDS, cents, grouped, members, millis, pick
 
 
@@ -50,6 +52,21 @@ def broker_live_ingest(tables):
     return [key | progress(group) for key, group in grouped(subscribed(tables), "topic", "partition_no")]
 
 
+def message_merge_results(tables):
+    silver, deliveries, rows = {entity: stored(tables, entity) for entity in ENTITIES}, Counter(), []
+    counted = {"inserted": "inserted", "updated": "updated", "revived": "updated", "deleted": "deleted"}
+    counts = ("inserted", "updated", "deleted", "ignored")
+    for message in map(judge, in_arrival_order(tables)):
+        deliveries[message["event_id"]] += 1
+        result = dict.fromkeys(["entity", "op", "row_key", *counts]) | {"status": "quarantined"}
+        if not message["reason"]:
+            outcome, _ = apply(silver[message["entity"]], message["row_key"], message, {})
+            result = {name: int(name == counted.get(outcome, "ignored")) for name in counts}
+            result |= pick(message, "entity", "op", "row_key") | {"status": "success"}
+        rows.append(pick(message, "event_id", "reason") | {"delivery_no": deliveries[message["event_id"]]} | result)
+    return rows
+
+
 def messages_to_revenue_summary(tables):
     return reports.revenue(silver_of(subscribed(tables))["orders"].values())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from tests.brute_force.messages import present_values
@@ -209,10 +210,10 @@ def batch_event_divergence(tables):
     return rows
 
 
-def _apply_log(silver, log):
+def _apply_log(silver, log, order=("ingested_at", "event_id")):
     """Apply a changelog to a dict of tables by entity. Returns its rows with their ``outcome`` and the row ``met``."""
     steps = []
-    for row in sorted(log, key=lambda row: (row["ingested_at"], row["event_id"])):
+    for row in sorted(log, key=lambda row: [row[name] for name in order]):
         if row["entity"] in silver:
             image = (row["op"] == "d" and members(row["before_json"])) or members(row["after_json"])
             outcome, met = apply(silver[row["entity"]], row["row_key"], row, present_values(image, row["entity"]))
@@ -234,6 +235,36 @@ def silver_rebuild(tables):
     return side_by_side(silver)
 
 
+def silver_as_of_position(tables):
+    log = [row for row in tables["change_log"] if row["entity"] in ENTITIES]
+    placed = [row for row in log if (row["entity"], row["op"]) == ("orders", "c")]
+    lsn = max((row["cdc_lsn"] for row in placed if row["ingested_at"] < datetime(2025, 3, 31, tzinfo=UTC)), default=0)
+    ends = {key["tx_id"]: max(row["cdc_lsn"] for row in group) for key, group in grouped(log, "tx_id")}
+    committed = [row for row in log if 0 < (ends[row["tx_id"]] if row["tx_id"] else row["cdc_lsn"]) <= lsn]
+    silver = {entity: {} for entity in ENTITIES}
+    _apply_log(silver, committed, order=("cdc_lsn", "ts_ms", "ingested_at", "event_id"))
+    return [row | {"as_of_lsn": lsn} for row in side_by_side(silver)]
+
+
+def tombstone_expiry(tables):
+    rows, horizon = [], datetime(2025, 2, 24, tzinfo=UTC)
+    for entity in ENTITIES:
+        state, changes = tables[f"{TABLE_PREFIXES[entity]}_state"], records(tables, entity)
+        expired = {row[KEYS[entity]]: row for row in state if row["is_deleted"] and row["last_synced_at"] < horizon}
+        kept = stored(tables, entity)
+        pruned = {key: row for key, row in kept.items() if key not in expired}
+        trials = zip(apply_each(kept, changes, entity), apply_each(pruned, changes, entity))
+        false = [change for (change, a, _), (_, b, _) in trials if a == "stale" and b in ("inserted", "revived")]
+        rows += [
+            {"entity": entity, "row_key": key, "change_id": change_id}
+            | {"tombstone_lsn": tombstone["cdc_lsn"], "tombstone_ts_ms": tombstone["ts_ms"]}
+            | {"state_if_kept": _state_name(kept[key]), "state_if_dropped": _state_name(pruned.get(key))}
+            for key, tombstone in expired.items()
+            for change_id in [change["change_id"] for change in false if change[KEYS[entity]] == key] or [None]
+        ]
+    return rows
+
+
 def silver_catch_up(tables):
     silver = {entity: stored(tables, entity) for entity in ENTITIES}
     steps = [step for step in _apply_log(silver, tables["change_log"]) if step["outcome"] in APPLIED]

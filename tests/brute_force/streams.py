@@ -49,6 +49,20 @@ def stream_revenue_summary(tables):
     return reports.revenue(table.values())
 
 
+def stream_fulfilment_queue(tables):
+    silver = {entity: stored(tables, entity) for entity in ("orders", "inventory")}
+    for entity, table in silver.items():
+        apply_each(table, records(tables, entity), entity)
+    items = {item["sku"]: item for item in reports.live(silver["inventory"].values())}
+    return [
+        pick(order, "order_id", "customer_id", "product_id", "quantity")
+        | {"has_stock_row": order["product_id"] in items}
+        | pick(items.get(order["product_id"], {}), "warehouse_id", "available_stock", "reserved_stock")
+        for order in reports.live(silver["orders"].values())
+        if (order["status"] or "").upper() == "CONFIRMED"
+    ]
+
+
 def stream_reservation_match(tables):
     rows = []
     for key, group in grouped([row for row in tables["change_log"] if row["tx_id"] != 0], "tx_id"):

@@ -11,6 +11,7 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,6 +54,7 @@ class _Maker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.one_of = self.random.choice
+        self.sync_times = cycle(START - timedelta(days=days) for days in (30, 8, 7, 9, 0))
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -241,7 +243,7 @@ class _Maker:
     def state(self, entity: str) -> list[dict]:
         return [
             self.typed_row(entity, key)
-            | {"is_deleted": self.one_of([False, False, None, True]), "last_synced_at": START}
+            | {"is_deleted": self.one_of([False, False, None, True]), "last_synced_at": next(self.sync_times)}
             for key in KEYS[entity]
             if self.chance(0.6)
         ]

@@ -62,6 +62,9 @@ def on_store(spark, tmp_path_factory):
         (["report", "causes"], "cut-off JSON"),
         (["redrive"], "false"),
         (["catch-up", "--since", "2025-01-01"], '"returns": {"version": 1'),
+        (["retry"], '"bronze_appended": 0'),
+        (["as-of", "100"], "returns"),
+        (["expire", "--before", "2025-01-01"], '"orders": 0'),
         (["sql", "SELECT concat(return_no + 1, cause) FROM silver_returns"], "8Late"),
     ],
     ids=lambda value: value[1 if value[0] == "report" else 0] if isinstance(value, list) else "",

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changelake import schemas
+from changelake.entities import INVENTORY, ORDERS, Field
 from changelake.operators.quarantine import list_entries
 from changelake.plans.ingest import TOPIC_PREFIX, stream_stored_messages
 from changelake.sources.streams import file_stream, from_kafka_records, kafka_options
@@ -84,6 +85,19 @@ def test_a_redrive_recovers_a_message_once(ingested, store):
     assert values_of(store.quarantine().read(), "offset") == [6, 8]
 
 
+def test_a_declared_field_recovers_its_messages_once_and_keeps_earlier_versions(spark, store):
+    Ingest(store, PREFIX).process(messages(spark, LIFECYCLE))
+    widened = ORDERS.with_fields(Field("gift_note", "text", required=False))
+    upgraded = Lakehouse(spark, store.root.path, [widened, INVENTORY])
+    assert [Ingest(upgraded, PREFIX).retry_quarantined().counts.bronze_appended for _ in range(2)] == [1, 0]
+
+    orders = upgraded.silver("orders")
+    assert values_of(orders.read(), "order_id", "gift_note") == [("O1", None), ("O3", "added at the source")]
+    assert values_of(orders.read(version=0), "order_id", "gift_note") == [("O1", None)]
+    assert values_of(upgraded.changelog().where("row_key = 'O3'"), "event_id") == ["shop.public.orders:1:7"]
+    assert upgraded.quarantine().read().count() == 3
+
+
 def test_silver_is_not_written_when_bronze_fails(spark, store, monkeypatch):
     monkeypatch.setattr(store, "bronze", lambda entity: failing(Lakehouse.bronze(store, entity)))
     with pytest.raises(StorageFailure):

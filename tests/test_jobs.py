@@ -33,7 +33,8 @@ ADAPTIVE = """
     revenue_incremental_refresh event_merge_outcomes replay_idempotence_check tombstone_audit gold_executive_summary
     replication_lag slot_progress latency_summary changelog_lookup offset_gaps image_chain_breaks replay_groups
     quarantine_inspect order_history order_status_transitions low_stock_episodes stock_at_order_time order_key_lineage
-    stream_low_stock_alerts stream_reservation_match stream_slot_stalls lag_anomaly_model
+    stream_low_stock_alerts stream_reservation_match stream_slot_stalls lag_anomaly_model stream_unconfirmed_orders
+    message_merge_results silver_as_of_position tombstone_expiry stream_fulfilment_queue bronze_append offline_replay
 """.split()
 
 covered = set()

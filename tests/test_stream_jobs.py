@@ -9,6 +9,7 @@ from operator import attrgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from changelake import settings
 from changelake.entities import INVENTORY, ORDERS
 from changelake.functions.clock import HOUR_MS
 from changelake.operators.reservations import match_reservations
@@ -25,6 +26,7 @@ from tests.support.compare import assert_same_rows, load_tables, rows_of, run_sq
 from tests.support.failures import failing
 from tests.support.messages import frame
 from tests.support.prefetch import prefetched
+from tests.support.sessions import tuned
 
 # Per job: how to make it, its input table, the order that it needs, and the table that a batch writes last.
 STREAM_JOBS = {
@@ -78,6 +80,26 @@ def test_batches_failures_and_restarts_do_not_change_the_result(results, data_di
     assert_same_rows(results[job, scenario].result(), expected)
 
 
+def test_the_fulfilment_queue_follows_either_stream_through_a_failure(spark, data_dirs):
+    session, data_dir = tuned(spark, {settings.REWRITE_BYTES: 0}), data_dirs["sample"]
+    store = Lakehouse(session)
+    for entity in (ORDERS, INVENTORY):
+        restored(store, data_dir, entity)
+    orders, inventory = (
+        deliveries(session, data_dir, table, "change_id", store.root / table)
+        for table in ("order_changes", "inventory_changes")
+    )
+    stages = [jobs.LiveFulfilment.both(orders[i], inventory[j]) for i, j in ((0, 0), (1, 0), (2, 1), (2, 2))]
+
+    jobs.LiveFulfilment(store).catch_up(stages[:1])
+    doomed = jobs.LiveFulfilment(store)
+    failing(doomed.queue.table)
+    with pytest.raises(StreamingQueryException, match="could not publish"):
+        doomed.catch_up(stages[1:2])
+    queue = jobs.LiveFulfilment(store).catch_up(stages[1:])
+    assert_same_rows(queue, brute_force.stream_fulfilment_queue(load_tables(data_dir)))
+
+
 def test_reservations_count_once_however_often_both_sides_were_restamped(spark, store):
     chance, log = random.Random(3), []
     for _ in range(1500):
