@@ -52,6 +52,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# A name such as with-sidebar or category-social describes a frame or a topic, and no furniture.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -160,7 +162,7 @@ def _role(tag: str, values: dict[str, str]) -> str:
         return FURNITURE
     # The id of a heading usually repeats its words and says nothing about its role.
     names = values.get("class", "") + " " + ("" if tag[1:].isdigit() else values.get("id", ""))
-    words = re.findall("[a-z]+", names) if values else []
+    words = re.findall("[a-z]+", _LAYOUT_NAME.sub("", names)) if values else []
     if words and words[0] in _COMMENT_WORDS:
         return FURNITURE
     if tag == "article" or values.get("itemprop") == "articlebody":

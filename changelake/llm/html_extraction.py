@@ -158,7 +158,7 @@ def _article_region(page: Node, weights: Sequence[float]) -> Node:
 
     clean = _without(page, SUSPECT)
     for role in (ARTICLE, MAIN):
-        # A frame such as <div class="with-sidebar"> or a form around the whole page only looks like furniture.
+        # A form around the whole page, for one, only looks like furniture.
         framed = with_role(page, role)
         if framed and _total(framed, weights) > _total(clean, weights):
             clean = framed

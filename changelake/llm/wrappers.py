@@ -128,9 +128,12 @@ def generalize(ours: Node, theirs: Node) -> Node:
 def _generalize_parts(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[Node, ...]:
     if max(len(ours), len(theirs)) > _LONGEST_SEQUENCE:
         return (_fold([part._replace(optional=True) for part in (*ours, *theirs)]),)
+    if list(map(_kind, ours)) != list(map(_kind, theirs)):
+        for square in dict.fromkeys([*_squares(ours), *_squares(theirs)]):
+            ours, theirs = _with_square_folded(ours, square), _with_square_folded(theirs, square)
     pairs = _align(ours, theirs)
-    parts = [generalize(left, right) if left and right else (left or right)._replace(optional=True) for left, right in pairs]
-    is_surplus = [not (left and right) for left, right in pairs]
+    parts = [generalize(*pair) if all(pair) else (pair[0] or pair[1])._replace(optional=True) for pair in pairs]
+    is_surplus = [not all(pair) for pair in pairs]
     while any(is_surplus):
         position = is_surplus.index(True)
         is_surplus[position] = False
@@ -139,6 +142,31 @@ def _generalize_parts(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[Nod
     return tuple(parts)
 
 
+def _squares(parts: Sequence[Node]) -> Iterator[tuple]:
+    """The sequences of several kinds that are known to repeat: those of groups, and those that follow themselves."""
+    yield from (tuple(map(_kind, part.children)) for part in parts if part.label == GROUP)
+    kinds = tuple(map(_kind, parts))
+    for period in range(2, _LONGEST_PERIOD + 1):
+        for start in range(period, len(kinds)):
+            square = kinds[start - period : start]
+            is_plain = len({kind for kind in square if kind[0] != GROUP}) == period
+            if is_plain and square == kinds[start : start + period]:
+                yield square
+
+
+def _with_square_folded(parts: Sequence[Node], square: tuple) -> list[Node]:
+    """The parts with each run of the ``square`` as one repeated group."""
+    folded, kinds, position = [], tuple(map(_kind, parts)), 0
+    while position < len(parts):
+        rounds = []
+        while kinds[position : position + len(square)] == square:
+            rounds.append(parts[position : position + len(square)])
+            position += len(square)
+        folded.append(_repeated_group(rounds) if rounds else parts[position])
+        position += not rounds
+    return folded
+
+
 def _align(ours: Sequence[Node], theirs: Sequence[Node]) -> list[tuple[Node | None, Node | None]]:
     """The pairing in order with the greatest total likeness. A surplus part is paired with None."""
     our_traits, their_traits = list(map(_traits, ours)), list(map(_traits, theirs))
