@@ -219,14 +219,15 @@ def _fold(parts: Sequence[Node]) -> Node:
 
 
 def _repeated_group(rounds: Sequence[Sequence[Node]]) -> Node:
-    """A group with one member of each kind, which is optional unless all ``rounds`` have it."""
+    """A group with one member of each kind. That is optional unless all ``rounds`` have it and agree on the order."""
     members: dict[tuple, Node] = {}
-    counts: dict[tuple, int] = {}
-    for member in (member for held in rounds for member in held):
+    for member in (member for held in sorted(rounds, key=len, reverse=True) for member in held):
         kind = _kind(member)
         members[kind] = generalize(members[kind], member) if kind in members else member
-        counts[kind] = counts.get(kind, 0) + 1
     if len(members) == 1:
         return members.popitem()[1]._replace(repeated=True)
-    flagged = (part._replace(optional=part.optional or counts[kind] < len(rounds)) for kind, part in members.items())
+    kinds = [list(map(_kind, held)) for held in rounds]
+    in_order = all(held == [kind for kind in members if kind in held] for held in kinds)
+    required = set(members).intersection(*kinds) if in_order else set()
+    flagged = (part if kind in required else part._replace(optional=True) for kind, part in members.items())
     return Node(GROUP, tuple(flagged), repeated=True)
