@@ -141,4 +141,5 @@ class AppendTable(VersionedTable):
         paths = [self.folder_of(each).path for each in self.versions() if version is None or each.number <= version]
         if not paths:
             return empty_frame(self.spark, columns(schema or self.schema, version=TEXT))
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self.folder.path, **self.options)
+        reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=schema is None, **self.options)
+        return reader.load(paths, self.file_format, schema)

@@ -22,7 +22,7 @@ from changelake.sources.tables import read_table
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs, monitors
 from tests.brute_force import streams as brute_force
-from tests.support.compare import assert_same_rows, load_tables, rows_of, run_sql
+from tests.support.compare import assert_same_rows, load_tables, rows_of, run_sql, values_of
 from tests.support.failures import failing
 from tests.support.messages import frame
 from tests.support.prefetch import prefetched
