@@ -140,7 +140,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         added.add_argument("--store", required=on_store, help="the storage folder")
         if on_store:
-            added.add_argument("--entities", type=Path, help="a JSON file that declares further entities or redeclares built-in ones")
+            added.add_argument("--entities", type=Path, help="a JSON file that adds or redeclares entities")
         added.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         added.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
         added.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to show")

@@ -61,7 +61,7 @@ def with_present_names(log: DataFrame) -> DataFrame:
 
 
 def stamp_bronze(records: DataFrame) -> DataFrame:
-    """Complete records for Bronze: present names, ingest time and day, unknown counters as 0, nested members as JSON."""
+    """Complete records for Bronze: present names, ingest time and day, unknown counters as 0, structs as JSON."""
     records = with_present_names(records)
     types = {field.name: field.dataType for field in records.schema}
 

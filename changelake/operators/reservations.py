@@ -132,9 +132,12 @@ def _restamped_counts(measured: DataFrame, restamped: DataFrame, tolerance_ms: i
     )
     reaching = windows.where("started > ended").groupBy(*order, "sku", "started", "ended")
     reaches = materialize(reaching.agg(F.min("placed_ms").alias("placed_ms")))
+    # An order's kind is a 128-bit hash of all that it reaches.
     halves = (f"bit_xor(xxhash64({seed}, sku, started, ended))" for seed in (0, 1))
     orders = reaches.groupBy(order).agg(
-        F.expr("count(*) AS reaches"), F.expr("max(started - ended) AS events"), F.array(*map(F.expr, halves)).alias("kind")
+        F.expr("count(*) AS reaches"),
+        F.expr("max(started - ended) AS events"),
+        F.array(*map(F.expr, halves)).alias("kind"),
     )
     plain, mixed = orders.where("reaches = 1").select(*order, "events"), orders.where("reaches > 1").drop("events")
     if mixed.isEmpty():

@@ -45,7 +45,7 @@ def velocity_audit(log: DataFrame) -> DataFrame:
 
 
 def velocity_by_entity(log: DataFrame) -> DataFrame:
-    """The :func:`velocity_audit` of each entity in Bronze, with the number of days that each operation is filed under."""
+    """The :func:`velocity_audit` of each entity in Bronze, with the number of days of each operation."""
     events = log.withColumnsRenamed({"op": "operation_type", "ingested_at": "seen_at"})
     days = F.count_distinct("partition_date").alias("partition_dates")
     return events.groupBy("entity", "operation_type").agg(*_velocity_figures(), days)

@@ -125,7 +125,8 @@ class FulfilmentQueue:
             self.table.replace(stock.with_stock(stock.confirmed_orders(self.orders.live()), self.inventory.live()), tag)
         elif shown[-1].tag != tag:
             order_versions, inventory_versions = map(int, shown[-1].tag.split("-"))
-            self._follow(_keys_changed(self.orders, order_versions), _keys_changed(self.inventory, inventory_versions), tag)
+            order_ids = _keys_changed(self.orders, order_versions)
+            self._follow(order_ids, _keys_changed(self.inventory, inventory_versions), tag)
 
     def _follow(self, order_ids: DataFrame, skus: DataFrame, tag: str) -> None:
         changed = self.orders.read_touched(order_ids).join(order_ids, ORDERS.key, "left_semi").where(is_live())

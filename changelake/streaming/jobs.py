@@ -200,7 +200,8 @@ class UnconfirmedOrders(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         # The clock is written last, so as long as it lacks the tag it shows the time before the batch.
         (before,) = self.clock.read().agg(F.max("latest_ms")).first()
-        clock = materialize(self.clock.read().union(batch.select("latest_ms")).selectExpr("max(latest_ms) AS latest_ms"))
+        readings = self.clock.read().union(batch.select("latest_ms"))
+        clock = materialize(readings.selectExpr("max(latest_ms) AS latest_ms"))
         (now,) = clock.first()
         if now is None or self.clock.version_tagged(tag) is not None:
             return

@@ -37,8 +37,8 @@ def rows_scanned(rows):
 
 
 def stock_records(spark, count, sku="string(id)", stock="900"):
-    columns = [f"{sku} AS sku", f"{stock} AS available_stock", "0 AS reserved_stock", "id AS cdc_lsn", "id AS change_id"]
-    return merge.standardize(spark.range(count).selectExpr(*columns), INVENTORY.schema)
+    columns = [f"{sku} AS sku", f"{stock} AS available_stock", "0 AS reserved_stock", "id AS cdc_lsn"]
+    return merge.standardize(spark.range(count).selectExpr(*columns, "id AS change_id"), INVENTORY.schema)
 
 
 def test_many_changes_to_few_keys_are_a_patch_of_just_those(spark, tmp_path, monkeypatch):

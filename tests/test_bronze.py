@@ -32,7 +32,8 @@ def test_numbers_keep_their_value_and_type(spark):
     literals.append('[ 1e5, "2e5 \\" 3, 4.5", {"a-1": -0.12345678901234567891, "b": [true, null]}]')
     texts = [with_literal(envelope(after=order(), transaction={"n": "LITERAL"}), literal) for literal in literals]
     stored = with_bronze_columns(classify(messages(spark, [*texts, *map(wrapped, texts)])))
-    copies = [json.loads(text, parse_float=Decimal)["n"] for _, text in values_of(stored, "offset_no", "transaction_json")]
+    stored = stored.select("offset_no", "transaction_json")
+    copies = [json.loads(row.transaction_json, parse_float=Decimal)["n"] for row in stored.sort("offset_no").collect()]
     assert copies == 2 * [json.loads(literal, parse_float=Decimal) for literal in literals]
 
 

@@ -45,8 +45,8 @@ BATCHES = 3
 
 def deliveries(spark, data_dir, table, order_by, inbox):
     """Stages of a stream: consecutive ones, or without an order ones in which repeats land in different batches."""
-    part = f"ntile({BATCHES}) OVER (ORDER BY {order_by}) - 1" if order_by else f"monotonically_increasing_id() % {BATCHES}"
-    rows = read_table(spark, data_dir, table).selectExpr("*", f"{part} AS part")
+    place = f"ntile({BATCHES}) OVER (ORDER BY {order_by}) - 1" if order_by else "monotonically_increasing_id()"
+    rows = read_table(spark, data_dir, table).selectExpr("*", f"({place}) % {BATCHES} AS part")
     rows.write.parquet(inbox.path, partitionBy="part")
     return [file_stream(spark, (inbox / f"part={part}").path, INPUT_TABLES[table]) for part in range(BATCHES)]
 
@@ -116,4 +116,5 @@ def test_a_clock_in_nanoseconds_is_counted_without_an_hour(spark, store, tmp_pat
     rows = [{"entity": "orders", "op": "c", "ts_ms": ts_ms} for ts_ms in (1741000000000, 1741000000000000000, -(2**63))]
     frame(spark, rows, INPUT_TABLES["change_log"]).write.parquet(str(tmp_path / "log"))
     counts = monitors.ChangeVelocity(store).catch_up([file_stream(spark, tmp_path / "log", INPUT_TABLES["change_log"])])
-    assert [(hour is None, n) for hour, n in values_of(counts, "window_start", "event_count")] == [(False, 1), (True, 2)]
+    assert values_of(counts.where("window_start IS NULL"), "event_count") == [2]
+    assert values_of(counts.where("window_start IS NOT NULL"), "event_count") == [1]
