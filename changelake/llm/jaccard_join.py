@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from changelake.llm.batches import byte_runs, texts_of
 from changelake.llm.partenum import PartEnum
-from changelake.llm.shared_keys import shared_keys
+from changelake.llm.shared_keys import shared_key_counts, shared_keys
 from changelake.operators.graphs import connected_components
 from changelake.scratch import materialize
 
@@ -102,7 +102,7 @@ def _classes(links: DataFrame) -> DataFrame:
 def _spanning_links(texts: DataFrame, sizes: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
     """Enough of the links (``a``, ``b``) to connect all that any links connect."""
     shared = shared_keys(texts, lambda text: scheme.signatures(scheme.shingles(text)), _total_shingles(sizes))
-    members = materialize(shared.select("doc_id", F.explode("keys").alias("signature")))
+    members = materialize(shared.withColumnRenamed("key", "signature"))
     homes = materialize(_homes(members).join(sizes, "doc_id"))
     candidates = materialize(texts.join(homes, "doc_id", "left_semi").distinct())
     likely = _verify(_home_tiles(homes, block_shingles), candidates, scheme)
@@ -160,8 +160,8 @@ def _without_hopeless(circles: DataFrame, texts: DataFrame, scheme: PartEnum, bl
         return circles
     crowd = circles.join(crowded, "circle")
     distinct = materialize(crowd.select("doc_id", "n_shingles").distinct())
-    shared = shared_keys(texts.join(distinct, "doc_id", "left_semi"), scheme.shingles, _total_shingles(distinct))
-    counted = crowd.join(shared.groupBy("doc_id").agg(F.sum(F.size("keys")).alias("shared")), "doc_id", "left")
+    shared = shared_key_counts(texts.join(distinct, "doc_id", "left_semi"), scheme.shingles, _total_shingles(distinct))
+    counted = crowd.join(shared, "doc_id", "left")
     least_union = "n_shingles + greatest(smallest - shared, 0)"
     hopeless = counted.fillna({"shared": 0}).where(f"100 * shared < {scheme.percent} * ({least_union})")
     return materialize(circles.join(hopeless, ["circle", "doc_id"], "left_anti"))

@@ -12,23 +12,43 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from changelake.llm.batches import byte_runs
 from changelake.llm.hashing import mix
 
+KeysOf = Callable[[bytes], np.ndarray]
+
 _TEXT_BYTES_PER_BATCH = 8 << 20
-_KEYS_PER_SHARD = 1 << 19
+_KEYS_PER_SHARD = 1 << 18
 
 
-def shared_keys(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray], expected_keys: int) -> DataFrame:
-    """Each ``doc_id`` with those of its ``keys`` that another row has too, spread over several rows.
+def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFrame:
+    """A row for each ``doc_id`` and each ``key`` of it that another row has too.
 
     ``texts`` has a long ``doc_id`` and a binary ``text``, from which ``keys_of`` makes distinct, evenly spread
     unsigned 64-bit keys. Their ``expected_keys`` in all only decides the number of shards.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(math.ceil(expected_keys / _KEYS_PER_SHARD), partitions)
+
+    def list_shared(parcels: pa.Table) -> pa.Table:
+        return pa.table(list(_shared_in(parcels)), names=["doc_id", "key"])
+
+    return _in_shards(texts, keys_of, expected_keys).applyInArrow(list_shared, "doc_id long, key long")
+
+
+def shared_key_counts(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFrame:
+    """Each ``doc_id`` that has :func:`shared_keys`, with their number as ``shared``."""
+
+    def count_shared(parcels: pa.Table) -> pa.Table:
+        return pa.table(list(np.unique(_shared_in(parcels)[0], return_counts=True)), names=["doc_id", "shared"])
+
+    counts = _in_shards(texts, keys_of, expected_keys).applyInArrow(count_shared, "doc_id long, shared long")
+    return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+
+
+def _in_shards(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> GroupedData:
+    shards = math.ceil(expected_keys / _KEYS_PER_SHARD) or 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,7 +58,7 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray], expect
                 yield _parcels(np.concatenate(keys), doc_ids, shards)
 
     parcels = texts.mapInArrow(deal, "shard long, is_shared boolean, keys array<long>, doc_ids array<long>")
-    return parcels.groupBy("shard").applyInArrow(_keep_shared, "doc_id long, keys array<long>")
+    return parcels.groupBy("shard")
 
 
 def _parcels(keys: np.ndarray, doc_ids: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -46,24 +66,23 @@ def _parcels(keys: np.ndarray, doc_ids: np.ndarray, shards: int) -> pa.RecordBat
     is_shared = np.zeros(len(keys), bool)
     is_shared[by_key[2:]] = keys[by_key[2:]] == keys[by_key[:-2]]
     shard = (np.where(is_shared, mix(doc_ids.view(np.uint64)), keys) % shards).view(np.int64)
-    addresses, key_lists, id_lists = _grouped(2 * shard + is_shared, keys.view(np.int64), doc_ids)
-    columns = {"shard": addresses // 2, "is_shared": addresses % 2 == 1, "keys": key_lists, "doc_ids": id_lists}
-    return pa.record_batch(columns)
-
-
-def _keep_shared(parcels: pa.Table) -> pa.Table:
+    order = np.argsort(addresses := 2 * shard + is_shared, kind="stable")
+    starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+    offsets, firsts = np.append(starts, len(order)), order[starts]
+    return pa.record_batch(
+        {
+            "shard": shard[firsts],
+            "is_shared": is_shared[firsts],
+            "keys": pa.ListArray.from_arrays(offsets, keys.view(np.int64)[order]),
+            "doc_ids": pa.ListArray.from_arrays(offsets, doc_ids[order]),
+        }
+    )
+
+
+def _shared_in(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, doc_ids = (pc.list_flatten(parcels[name]).to_numpy() for name in ("keys", "doc_ids"))
     is_shared = np.repeat(parcels["is_shared"].to_numpy(), pc.list_value_length(parcels["keys"]).to_numpy())
     by_key = np.argsort(keys)
     repeats = np.flatnonzero(np.diff(keys[by_key]) == 0)
     is_shared[by_key[repeats]] = is_shared[by_key[repeats + 1]] = True
-    return pa.table(list(_grouped(doc_ids[is_shared], keys[is_shared])), names=["doc_id", "keys"])
-
-
-def _grouped(groups: np.ndarray, *columns: np.ndarray) -> tuple:
-    """The distinct groups, and for each column the lists of its values in them."""
-    order = np.argsort(groups, kind="stable")
-    ordered = groups[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-    offsets = np.append(starts, len(order))
-    return ordered[starts], *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)
+    return doc_ids[is_shared], keys[is_shared]
