@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from changelake.llm.batches import byte_runs, texts_of
+from changelake.llm.lookups import stored_for_joins, without_ids
 from changelake.llm.partenum import PartEnum
 from changelake.llm.shared_keys import shared_key_counts, shared_keys
 from changelake.operators.graphs import connected_components
@@ -48,20 +49,20 @@ def similarity_classes(
     texts = texts_of(docs).selectExpr("bigint(doc_id) AS doc_id", "cast(text AS binary) AS text").dropna()
     with _shuffles_released(docs.sparkSession):
         sets = materialize(_describe_sets(texts, scheme))
-        sizes = materialize(sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")))
-        equal = materialize(_equal_sets(sets))
-        several_sets = sets.groupBy("doc_id").agg(F.expr("min(digest) != max(digest) AS differs")).where("differs")
-        copies = materialize(equal.selectExpr("a AS doc_id").join(several_sets, "doc_id", "left_anti"))
-        similar = _spanning_links(texts.join(copies, "doc_id", "left_anti"), sizes, scheme, block_shingles)
-        classes = _classes(equal.union(similar))
-    joined = sizes.join(classes, "doc_id", "left")
-    return joined.selectExpr("doc_id", "n_shingles", "coalesce(class.id, doc_id) AS component_id")
+        per_id = [F.max("n_shingles").alias("n_shingles"), F.expr("min(digest) = max(digest) AS has_one_set")]
+        sizes = materialize(sets.groupBy("doc_id").agg(*per_id))
+        equal = materialize(_equal_sets(sets).join(sizes, "doc_id"))
+        copies, bridges = equal.where("has_one_set").select("doc_id", "original"), equal.where("NOT has_one_set")
+        similar = _spanning_links(without_ids(texts, copies), sizes, scheme, block_shingles)
+        classes = _classes(similar.union(bridges.select("doc_id", "original")))
+    standing_in = sizes.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    joined = standing_in.join(classes.withColumnRenamed("doc_id", "original"), "original", "left")
+    return joined.selectExpr("doc_id", "n_shingles", "coalesce(class.id, original) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """The rows of ``docs`` that have the least id of their :func:`similarity_classes`, or a null one."""
-    others = similarity_classes(docs, scheme).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped := materialize(others), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_ids(docs, similarity_classes(docs, scheme).where("doc_id != component_id"))
 
 
 @contextmanager
@@ -87,9 +88,10 @@ def _describe_sets(texts: DataFrame, scheme: PartEnum) -> DataFrame:
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
-    """Links from each document ``a`` to the first one ``b`` with the same set."""
-    groups = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
-    return sets.join(materialize(groups.where("n > 1")), "digest").selectExpr("doc_id AS a", "b").where("a != b")
+    """Each ``doc_id`` whose set an earlier document has too, with the first of these as its ``original``."""
+    groups = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    equal = sets.join(materialize(groups.where("n > 1")), "digest")
+    return equal.where("doc_id != original").select("doc_id", "original").distinct()
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def _spanning_links(texts: DataFrame, sizes: DataFrame, scheme: PartEnum, block_
     shared = shared_keys(texts, lambda text: scheme.signatures(scheme.shingles(text)), _total_shingles(sizes))
     members = materialize(shared.withColumnRenamed("key", "signature"))
     homes = materialize(_homes(members).join(sizes, "doc_id"))
-    candidates = materialize(texts.join(homes, "doc_id", "left_semi").distinct())
+    candidates = materialize(texts.join(stored_for_joins(homes.select("doc_id")), "doc_id", "left_semi").distinct())
     likely = _verify(_home_tiles(homes, block_shingles), candidates, scheme)
 
     circles = materialize(_open_circles(members, _classes(likely)).join(sizes, "doc_id"))
