@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of documents on word shingles, and the classes that its links connect.
 
-Documents that share a PartEnum signature form a bucket, and every link lies within a bucket. Pairs never become
-rows. Instead, tiles of a bounded number of candidates are verified exactly, and return a spanning forest:
+Documents that share a PartEnum signature form a bucket, and every link lies within a bucket. Candidate pairs never
+become rows. Instead, tiles of a bounded number of candidates are verified exactly. For the classes, a tile returns
+only a spanning forest, and most tiles aren't needed:
 
 1. Documents with equal sets are joined by a digest, and one of them stands for all.
 2. Each document is verified within a tile or two of its likeliest partners. In linear time, this connects nearly
@@ -13,8 +14,9 @@ rows. Instead, tiles of a bounded number of candidates are verified exactly, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,20 +48,33 @@ def similarity_classes(
     An id that occurs several times gets one row, with the links of all its texts and the size of the largest.
     ``docs`` is read three times. ``block_shingles`` only divides the work.
     """
-    texts = texts_of(docs).selectExpr("bigint(doc_id) AS doc_id", "cast(text AS binary) AS text").dropna()
     with _shuffles_released(docs.sparkSession):
-        sets = materialize(_describe_sets(texts, scheme))
-        per_id = [F.max("n_shingles").alias("n_shingles"), F.expr("min(digest) = max(digest) AS has_one_set")]
-        sizes = materialize(sets.groupBy("doc_id").agg(*per_id))
-        equal = materialize(_equal_sets(sets).join(sizes, "doc_id"))
-        copies, bridges = equal.where("has_one_set").select("doc_id", "original"), equal.where("NOT has_one_set")
-        similar = _spanning_links(without_ids(texts, copies), sizes, scheme, block_shingles)
-        classes = _classes(similar.union(bridges.select("doc_id", "original")))
-    standing_in = sizes.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
-    joined = standing_in.join(classes.withColumnRenamed("doc_id", "original"), "original", "left")
+        found = _find_candidates(docs, scheme)
+        likely = _verify(_home_tiles(found.homes, block_shingles), found.texts, scheme, _spanning_forest)
+        open_tiles = _open_tiles(found, _classes(likely), scheme, block_shingles)
+        rest = _verify(open_tiles, found.texts, scheme, _spanning_forest)
+        bridges = _as_links(found.equal.where("NOT has_one_set"))
+        classes = _classes(likely.union(rest).union(bridges)).withColumnRenamed("doc_id", "original")
+    copies = found.equal.where("has_one_set").select("doc_id", "original")
+    standing_in = found.sizes.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    joined = standing_in.join(classes, "original", "left")
     return joined.selectExpr("doc_id", "n_shingles", "coalesce(class.id, original) AS component_id")
 
 
+def similar_pairs(docs: DataFrame, scheme: PartEnum = PartEnum(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Every link between different sets, as the ids ``a`` < ``b`` of their first documents and their ``similarity``.
+
+    Each later document with the same set is linked to just the first. Odd rows count as for
+    :func:`similarity_classes`, which is the better choice where thousands of near copies all link with each other.
+    """
+    with _shuffles_released(docs.sparkSession):
+        found = _find_candidates(docs, scheme)
+        copies = _as_links(found.equal)
+        tiles = _open_tiles(found, _classes(copies.limit(0)), scheme, block_shingles)
+        links = _verify(tiles, found.texts, scheme, lambda linked: np.argwhere(np.triu(linked, 1)))
+    return links.union(copies).where("a < b").groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+
+
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """The rows of ``docs`` that have the least id of their :func:`similarity_classes`, or a null one."""
     return without_ids(docs, similarity_classes(docs, scheme).where("doc_id != component_id"))
@@ -76,6 +91,33 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """All ``sizes``, the documents ``equal`` to earlier ones, and the buckets' ``members`` with their texts."""
+
+    sizes: DataFrame
+    equal: DataFrame
+    members: DataFrame
+    homes: DataFrame
+    texts: DataFrame
+
+
+def _find_candidates(docs: DataFrame, scheme: PartEnum) -> _Candidates:
+    texts = texts_of(docs).selectExpr("bigint(doc_id) AS doc_id", "cast(text AS binary) AS text")
+    texts = texts.where("doc_id IS NOT NULL")
+    sets = materialize(_describe_sets(texts, scheme))
+    per_id = ("max(n_shingles) AS n_shingles", "min(n_shingles) AS fewest", "min(digest) = max(digest) AS has_one_set")
+    sizes = materialize(sets.groupBy("doc_id").agg(*map(F.expr, per_id)))
+    equal = materialize(_equal_sets(sets).join(sizes, "doc_id"))
+
+    originals = without_ids(texts, equal.where("has_one_set"))
+    shared = shared_keys(originals, lambda text: scheme.signatures(scheme.shingles(text)), _total_shingles(sizes))
+    members = materialize(shared.withColumnRenamed("key", "signature"))
+    homes = materialize(_homes(members).join(sizes, "doc_id"))
+    wanted = stored_for_joins(homes.select("doc_id"))
+    return _Candidates(sizes, equal, members, homes, materialize(texts.join(wanted, "doc_id", "left_semi").distinct()))
+
+
 def _describe_sets(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,11 +131,16 @@ def _describe_sets(texts: DataFrame, scheme: PartEnum) -> DataFrame:
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose set an earlier document has too, with the first of these as its ``original``."""
-    groups = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    by_set = sets.where("n_shingles > 0").groupBy("digest")
+    groups = by_set.agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     equal = sets.join(materialize(groups.where("n > 1")), "digest")
     return equal.where("doc_id != original").select("doc_id", "original").distinct()
 
 
+def _as_links(equal: DataFrame) -> DataFrame:
+    return equal.selectExpr("original AS a", "doc_id AS b", "1D AS similarity")
+
+
 def _classes(links: DataFrame) -> DataFrame:
     """Each linked ``doc_id`` with its ``class``: the number of members and the least ``id``."""
     labels = materialize(connected_components(links))
@@ -101,19 +148,6 @@ def _classes(links: DataFrame) -> DataFrame:
     return materialize(labels.join(materialize(classes), "component").selectExpr("node AS doc_id", "class"))
 
 
-def _spanning_links(texts: DataFrame, sizes: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
-    """Enough of the links (``a``, ``b``) to connect all that any links connect."""
-    shared = shared_keys(texts, lambda text: scheme.signatures(scheme.shingles(text)), _total_shingles(sizes))
-    members = materialize(shared.withColumnRenamed("key", "signature"))
-    homes = materialize(_homes(members).join(sizes, "doc_id"))
-    candidates = materialize(texts.join(stored_for_joins(homes.select("doc_id")), "doc_id", "left_semi").distinct())
-    likely = _verify(_home_tiles(homes, block_shingles), candidates, scheme)
-
-    circles = materialize(_open_circles(members, _classes(likely)).join(sizes, "doc_id"))
-    circles = _without_hopeless(circles, candidates, scheme, block_shingles)
-    return likely.union(_verify(_covering_tiles(circles, block_shingles), candidates, scheme))
-
-
 def _total_shingles(sizes: DataFrame) -> int:
     return sizes.agg(F.sum("n_shingles")).first()[0] or 0
 
@@ -128,12 +162,18 @@ def _homes(members: DataFrame) -> DataFrame:
 def _home_tiles(homes: DataFrame, block_shingles: int) -> DataFrame:
     """A circle of several blocks is dealt out twice, differently, so that what its tiles find joins up."""
     blocks = homes.groupBy("circle").agg(F.expr(f"ceil(sum({_WEIGHT}) / {block_shingles}) AS blocks"))
-    dealt = homes.join(materialize(blocks), "circle").withColumn("deal", F.expr("explode(sequence(1, least(blocks, 2)))"))
+    dealt = homes.join(materialize(blocks), "circle").selectExpr("*", "explode(sequence(1, least(blocks, 2))) AS deal")
     return dealt.selectExpr("doc_id", "xxhash64(circle, deal, pmod(xxhash64(deal, doc_id), blocks)) AS tile")
 
 
+def _open_tiles(found: _Candidates, classes: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
+    """Tiles that hold every link between two of the ``classes``, or with a document outside them."""
+    circles = materialize(_open_circles(found.members, classes).join(found.sizes, "doc_id"))
+    return _covering_tiles(_without_hopeless(circles, found.texts, scheme, block_shingles), block_shingles)
+
+
 def _open_circles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, in the ``circle`` of the largest, which each ``is_outside`` or not."""
+    """The members of buckets with several classes. ``circle`` names the largest, which a member may be outside of."""
     classed = members.join(classes, "doc_id", "left").selectExpr(
         "signature", "doc_id", "coalesce(class.id, doc_id) AS own", "coalesce(class.members, 1) AS members"
     )
@@ -148,7 +188,7 @@ def _block_counts(circles: DataFrame, block_shingles: int) -> DataFrame:
     def blocks(condition: str) -> str:
         return f"greatest(ceil(sum(if({condition}, {_WEIGHT}, 0)) / {block_shingles}), 1)"
 
-    counts = (f"{blocks('is_outside')} AS outside", f"{blocks('NOT is_outside')} AS inside", "min(n_shingles) AS smallest")
+    counts = (f"{blocks('is_outside')} AS outside", f"{blocks('NOT is_outside')} AS inside", "min(fewest) AS smallest")
     return materialize(circles.groupBy("circle").agg(*map(F.expr, counts)))
 
 
@@ -164,7 +204,7 @@ def _without_hopeless(circles: DataFrame, texts: DataFrame, scheme: PartEnum, bl
     distinct = materialize(crowd.select("doc_id", "n_shingles").distinct())
     shared = shared_key_counts(texts.join(distinct, "doc_id", "left_semi"), scheme.shingles, _total_shingles(distinct))
     counted = crowd.join(shared, "doc_id", "left")
-    least_union = "n_shingles + greatest(smallest - shared, 0)"
+    least_union = "fewest + greatest(smallest - shared, 0)"
     hopeless = counted.fillna({"shared": 0}).where(f"100 * shared < {scheme.percent} * ({least_union})")
     return materialize(circles.join(hopeless, ["circle", "doc_id"], "left_anti"))
 
@@ -179,16 +219,21 @@ def _covering_tiles(circles: DataFrame, block_shingles: int) -> DataFrame:
     return paired.where("block != other").selectExpr("doc_id", f"{tile} AS tile")
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """A spanning forest (``a``, ``b``) of the true links within each ``tile``."""
+def _verify(
+    tiles: DataFrame, texts: DataFrame, scheme: PartEnum, choose: Callable[[np.ndarray], Iterable]
+) -> DataFrame:
+    """The links (``a``, ``b``, ``similarity``) that ``choose`` picks from the matrix of true ones in each ``tile``."""
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         common = _intersection_sizes([scheme.shingles(text) for text in tile["text"].to_pylist()])
         union = common.diagonal()[:, None] + common.diagonal() - common
-        pairs = np.array(list(_spanning_forest(100 * common >= scheme.percent * union)), np.int64).reshape(-1, 2)
-        return pa.table(list(tile["doc_id"].to_numpy()[pairs.T]), names=["a", "b"])
+        linked = (common > 0) & (100 * common >= scheme.percent * union)
+        pairs = np.array(list(choose(linked)), np.int64).reshape(-1, 2).T
+        a, b = np.sort(tile["doc_id"].to_numpy()[pairs], axis=0)
+        return pa.table({"a": a, "b": b, "similarity": common[*pairs] / union[*pairs]})
 
-    return materialize(tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(verify_tile, "a long, b long"))
+    filled = tiles.join(texts, "doc_id").groupBy("tile")
+    return materialize(filled.applyInArrow(verify_tile, "a long, b long, similarity double"))
 
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:

@@ -57,7 +57,9 @@ def _in_shards(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> Grouped
                 doc_ids = np.repeat(batch["doc_id"][run].to_numpy(), [len(own) for own in keys])
                 yield _parcels(np.concatenate(keys), doc_ids, shards)
 
-    parcels = texts.mapInArrow(deal, "shard long, is_shared boolean, keys array<long>, doc_ids array<long>")
+    # Where a key goes depends on its batch, so a task that is run again must form the same batches.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    parcels = in_order.mapInArrow(deal, "shard long, is_shared boolean, keys array<long>, doc_ids array<long>")
     return parcels.groupBy("shard")
 
 
