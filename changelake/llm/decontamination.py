@@ -12,6 +12,7 @@ last test. Only these are fingerprinted, which changes no result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,12 @@ from pyspark.sql import functions as F
 
 from changelake.functions.sql_text import constant
 from changelake.llm.batches import texts_of, whole_text
+from changelake.llm.lookups import BROADCAST_VALUES, stored_for_joins, without_ids
 from changelake.scratch import materialize
 
 BITS = 64
 # A feature is a shingle's hash with its weight in the lowest byte. Shingles of one item or none weigh the most.
 FULL_WEIGHT = 255
-# Tables made from the benchmark are broadcast up to this many numbers, and joined by a shuffle beyond it.
-BROADCAST_VALUES = 4_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -50,7 +50,8 @@ class Matching:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), broadcast_values: int = BROADCAST_VALUES
 ) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` that match, with ``similarity``, ``start_word`` and ``distance`` of the best window.
+    """Each ``doc_id`` and ``item_id`` that match, with the best window's ``similarity``, ``start_word`` and
+    Hamming ``distance``.
 
     Both tables have a ``text``. Words are runs of letters and digits in lower case. A document shorter than an item
     is one window, and of equally good windows the first counts. A shingle weighs less the more items hold it, so
@@ -59,12 +60,7 @@ def find_contamination(
     Texts that are null or have fewer words than a shingle match nothing, nor do documents with a null id. Items
     with the same words count as that with the least id. Repeated rows count once.
     """
-
-    def stored(rows: DataFrame, values_per_row: str) -> DataFrame:
-        rows = materialize(rows)
-        values = rows.agg(F.expr(f"sum({values_per_row})")).first()[0] or 0
-        return F.broadcast(rows) if values <= broadcast_values else rows
-
+    stored = partial(stored_for_joins, limit=broadcast_values)
     texts, items = texts_of(docs), materialize(_distinct_items(benchmark, matching.width))
     item_shingles = _shingles(items, matching.width)
     weights = stored(_weights(item_shingles, items.count()), "2")
@@ -85,8 +81,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` finds no item."""
-    found = materialize(find_contamination(docs, benchmark, matching).select("doc_id"))
-    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
+    return without_ids(docs, find_contamination(docs, benchmark, matching))
 
 
 def hamming_index(prints: DataFrame, matching: Matching) -> DataFrame:
@@ -132,9 +127,8 @@ def _with_words(rows: DataFrame) -> DataFrame:
 def _distinct_items(benchmark: DataFrame, width: int) -> DataFrame:
     """Each item's ``id``, its ``words`` and its ``size`` in shingles."""
     worded = _with_words(benchmark.select("item_id", whole_text("text").alias("text")))
-    items = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    sized = items.selectExpr("struct(item_id, xxhash64(words) AS key) AS id", f"size(words) - {width - 1} AS size", "words")
-    return sized.where("size > 0")
+    items = worded.groupBy("words").agg(F.expr("struct(min(item_id) AS item_id, xxhash64(words) AS key) AS id"))
+    return items.withColumn("size", F.size("words") - (width - 1)).where("size > 0")
 
 
 def _shingles(rows: DataFrame, width: int) -> DataFrame:
@@ -158,14 +152,14 @@ def _features(shingles: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _gate(item_shingles: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each benchmark ``shingle`` and ``weight``, per ``size`` of the items with it, and the ``lightest`` one's weight."""
+    """Each ``shingle`` and ``weight``, per ``size`` of the items with it, and the weight of the ``lightest``."""
     held = item_shingles.select("id", "size", "shingle").distinct().join(weights, "shingle")
     totals = held.withColumn("total", F.expr("sum(weight) OVER (PARTITION BY id)"))
     return totals.groupBy("shingle", "weight", "size").agg(F.min("total").alias("lightest"))
 
 
 def _suspect_stretches(texts: DataFrame, gate: DataFrame, matching: Matching) -> DataFrame:
-    """The ``words`` of ``size`` consecutive windows, wherever they hold enough of the weight of an item of that size."""
+    """The ``words`` of ``size`` consecutive windows, where they hold enough weight for an item of that size."""
     hits = _shingles(_with_words(texts).drop("text"), matching.width).join(gate, "shingle")
     stretch = "explode(sequence(greatest(position - size + 1, 0) div size, position div size)) AS stretch"
     enough = F.expr(f"100 * sum(weight) >= {matching.percent} * min(lightest) AS is_suspect")
@@ -173,7 +167,8 @@ def _suspect_stretches(texts: DataFrame, gate: DataFrame, matching: Matching) ->
     listed = suspects.groupBy("doc_id").agg(F.expr("collect_list(struct(size, int(stretch * size) AS start)) AS found"))
 
     reread = _with_words(texts.join(materialize(listed), "doc_id").distinct())
-    return reread.selectExpr("doc_id", "xxhash64(text) AS key", "words", "inline(found)").selectExpr(
+    stretches = reread.selectExpr("doc_id", "xxhash64(text) AS key", "words", "inline(found)")
+    return stretches.where(f"start = 0 OR start + size + {matching.width - 1} <= size(words)").selectExpr(
         "struct(doc_id, key, size, start) AS id",
         "size",
         f"slice(words, start + 1, 2 * size + {matching.width - 2}) AS words",
