@@ -25,8 +25,9 @@ from changelake.scratch import materialize
 MAX_WRAPPER_NODES = 2000
 # A text belongs to the template if at least this many pages have it in the same slot, and no page has another.
 MIN_TEMPLATE_PAGES = 4
-# Without markup that names the article, it is the innermost container with this share of the prose.
-ARTICLE_SHARE = 2 / 3
+# Without markup that names the article, it is the innermost container with the first share of the prose, or with
+# the second if it has the headline and paragraphs.
+ARTICLE_SHARE, HEADED_SHARE = 2 / 3, 1 / 3
 
 _HTML_BYTES_PER_BATCH = 16 << 20
 _CACHED_ALIGNMENTS = 512
@@ -129,8 +130,8 @@ def _wrapper_slots(wrapper: str | None, shape: Node) -> tuple[Slot | None, ...]:
 def _article_places(shape: Node, slots: Sequence[Slot]) -> set[int]:
     """The places of a page that hold its article."""
     prose = [(slot.chars - slot.link_chars) / slot.pages for slot in slots]
-    most_pages = max((slot.pages for slot in slots), default=0)
-    is_template = [slot.constant is not None and slot.pages >= max(MIN_TEMPLATE_PAGES, most_pages / 2) for slot in slots]
+    enough_pages = max([MIN_TEMPLATE_PAGES, *(slot.pages / 2 for slot in slots)])
+    is_template = [slot.constant is not None and slot.pages >= enough_pages for slot in slots]
     varying = [0 if fixed else chars for chars, fixed in zip(prose, is_template)]
 
     page = _without(_numbered(shape), FURNITURE)
@@ -165,13 +166,17 @@ def _article_region(page: Node, weights: Sequence[float]) -> Node:
             break
     if article := with_role(clean, ARTICLE):
         return article
-    if main := with_role(clean, MAIN):
-        return main
-    region, total = clean, _total(clean, weights)
-    while inner := heaviest(child for child in region.children if _tag(child) not in _ARTICLE_PARTS):
-        if _total(inner, weights) < ARTICLE_SHARE * total or any(_tag(child) == "h1" for child in region.children):
+    main = with_role(clean, MAIN)
+    region, total = main or clean, _total(main or clean, weights)
+    while not any(_tag(child) == "h1" for child in region.children):
+        containers = [child for child in region.children if _tag(child) not in _ARTICLE_PARTS]
+        headed = heaviest(child for child in containers if {"h1", "p"} <= set(map(_tag, child.walk())))
+        if headed and _total(headed, weights) >= HEADED_SHARE * total:
+            region = headed
+        elif containers and not main and _total(heaviest(containers), weights) >= ARTICLE_SHARE * total:
+            region = heaviest(containers)
+        else:
             break
-        region = inner
     return region
 
 
