@@ -44,7 +44,8 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame, range_prefixes: i
 
 def _sweep(intervals: DataFrame) -> DataFrame:
     """The ``stack`` that holds in each ``range`` from each ``key`` on at which an interval opens or closes."""
-    ends = intervals.selectExpr("range", "value", "inline(array(struct(key, 1 AS step), struct(end AS key, -1 AS step)))")
+    push_and_pop = "inline(array(struct(key, 1 AS step), struct(end AS key, -1 AS step)))"
+    ends = intervals.selectExpr("range", "value", push_and_pop)
     so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = ends.withColumn("depth", F.sum("step").over(so_far).cast("int"))
     deepest = swept.agg(F.max("depth")).first()[0] or 1

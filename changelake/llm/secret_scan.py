@@ -121,13 +121,19 @@ def _examples_in(text: str) -> Iterator[dict]:
         key = "".join(chance.choices(chance.choice(_KEY_ALPHABETS), k=chance.randint(20, 48)))
         labelled = {value: int(candidate.kind == "assign" or not is_harmless), key: 1}
         if words := re.findall("[a-z]{3,}", f"{before} {after}".lower()):
-            parts = [*map(chance.choice([str.lower, str.title, str.upper]), chance.choices(words, k=chance.randint(2, 4)))]
-            parts.insert(chance.randint(1, len(parts)), str(chance.randrange(10 ** chance.randint(1, 6))))
-            labelled[chance.choice(["", "_", "-", ".", "/"]).join(parts[: chance.randint(3, 5)])] = 0
+            labelled[_identifier(words, chance)] = 0
         for variant, label in labelled.items():
             yield {"before": before, "value": variant, "after": after, "label": label, "origin": value}
 
 
+def _identifier(words: Sequence[str], chance: random.Random) -> str:
+    """A few of the words and a number, joined as in the name of a variable or a file."""
+    case = chance.choice([str.lower, str.title, str.upper])
+    parts = [case(word) for word in chance.choices(words, k=chance.randint(2, 4))]
+    parts.insert(chance.randint(1, len(parts)), str(chance.randrange(10 ** chance.randint(1, 6))))
+    return chance.choice(["", "_", "-", ".", "/"]).join(parts[: chance.randint(3, 5)])
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """A candidate's score is sigmoid(``slope`` * the network's logit + ``intercept``); it counts from ``threshold``."""

@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -94,9 +95,9 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stem = f"{folder}/part-{TaskContext.get().partitionId():05}"
         files: dict[str, BinaryIO] = {}
-        each_page = (page for batch in batches for run in byte_runs(batch["payload"]) for page in batch[run].to_pylist())
+        runs = (batch[run].to_pylist() for batch in batches for run in byte_runs(batch["payload"]))
         with ExitStack() as stack:
-            for page in each_page:
+            for page in chain.from_iterable(runs):
                 for number, record in enumerate(_page_records(page, date, layout)):
                     path = f"{stem}-continued.warc.gz" if number else f"{stem}.warc.gz"
                     if path not in files:
