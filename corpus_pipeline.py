@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from changelake.functions.frames import spread_for_parsing
 from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.jaccard_join import drop_near_duplicates
+from changelake.llm.lookups import without_ids
 from changelake.llm.queries import read_corpus_table, tokenized, toxicity_scores
 from changelake.llm.secret_scan import fit_scanner, rule_labelled_findings
 from changelake.scratch import materialize
@@ -19,9 +20,7 @@ from changelake.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches the threshold of their language. Rows with a null id stay."""
-    rejected = toxicity_scores(spark, sf_dir, spread_for_parsing(docs)).where("rejected").select("doc_id")
-    rejected = materialize(rejected)
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+    return without_ids(docs, toxicity_scores(spark, sf_dir, spread_for_parsing(docs)).where("rejected"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
