@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
@@ -39,11 +40,7 @@ class ConvNet:
 
     def logits(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """The log odds of label 1 for each whole sequence, whatever others it comes with."""
-        logits = np.empty(len(sequences))
-        for start in range(0, len(sequences), _SEQUENCES_AT_ONCE):
-            part = slice(start, start + _SEQUENCES_AT_ONCE)
-            logits[part] = self._forward(sequences[part])[-1]
-        return logits
+        return np.concatenate([[], *(self._forward(batch)[-1] for batch in batched(sequences, _SEQUENCES_AT_ONCE))])
 
     def fit(
         self,

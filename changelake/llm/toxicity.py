@@ -46,8 +46,7 @@ class ToxicityModel:
         if len(set(labels)) < 2:
             network.intercept[:] = -10
             return cls(network)
-        runs = bounded_runs(np.array([len(text) for text in texts]), SLICE_BYTES)
-        sequences = [sequence for run in runs for sequence in hashed_words(texts[run])]
+        sequences = HashedWords(texts)
         # Max pooling passes gradients to one window per filter, which seldom finds a rare word in a long text. So one
         # dimension starts out as each bucket's association with the label, and every other filter looks for that.
         network.embedding[:, 0] = _association(sequences, labels)
@@ -58,7 +57,7 @@ class ToxicityModel:
         return cls(network)
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
-        return sigmoid(self.network.logits(hashed_words(texts)))
+        return sigmoid(self.network.logits(HashedWords(texts)))
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely each whole text is to be toxic, from 0 to 1. A null text scores like an empty one."""
@@ -75,17 +74,36 @@ def fit_toxicity(
     return ToxicityModel.from_examples(*labelled_sample(docs, labels, bound), steps, seed)
 
 
-def hashed_words(texts: Sequence[str]) -> list[np.ndarray]:
-    """For each text, a line per word with the buckets of the word and its stems, in lower case."""
-    words = pa.array([_WORD.findall(text.lower()) for text in texts], pa.list_(pa.string()))
-    numbered = words.values.dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+class HashedWords(Sequence):
+    """For each text, a line per word with the buckets of the word and its stems, in lower case.
+
+    The lines are made on demand. Until then, a text is the numbers of its words in a table that many texts share.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        self._texts: list[tuple[np.ndarray, np.ndarray]] = []
+        for run in bounded_runs(np.array([len(text) for text in texts]), SLICE_BYTES):
+            words = pa.array([_WORD.findall(text.lower()) for text in texts[run]], pa.list_(pa.string()))
+            numbered = words.values.dictionary_encode()
+            table = _buckets_of(numbered.dictionary.to_numpy(zero_copy_only=False))
+            numbers = np.split(np.array(numbered.indices), words.offsets.to_numpy()[1:-1])
+            self._texts += [(table, own) for own in numbers]
+
+    def __len__(self) -> int:
+        return len(self._texts)
+
+    def __getitem__(self, index: int) -> np.ndarray:
+        table, numbers = self._texts[index]
+        return table.take(numbers, axis=0)
+
+
+def _buckets_of(distinct: np.ndarray) -> np.ndarray:
     longest = max(STEM_LENGTHS)
     letters = distinct.astype(f"U{longest}").view(np.uint32).reshape(-1, longest).astype(np.uint64)
     stems = np.cumsum(mix(letters * longest + np.arange(1, longest + 1, dtype=np.uint64)), axis=1)
     whole = np.fromiter(map(xxh3_64_intdigest, map(str.encode, distinct)), np.uint64, len(distinct))
-    buckets = (1 + np.column_stack([whole, stems[:, np.array(STEM_LENGTHS) - 1]]) % (BUCKETS - 1)).astype(np.int32)
-    return np.split(buckets.take(numbered.indices.to_numpy(), axis=0), words.offsets.to_numpy()[1:])[:-1]
+    hashes = np.column_stack([whole, stems[:, np.array(STEM_LENGTHS) - 1]])
+    return (1 + hashes % (BUCKETS - 1)).astype(np.int32, order="C")
 
 
 def _association(sequences: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -94,7 +112,7 @@ def _association(sequences: Sequence[np.ndarray], labels: np.ndarray) -> np.ndar
     for sequence, label in zip(sequences, labels):
         counts[label, np.unique(sequence)] += 1
     clean, toxic = counts
-    seen, base, deviations = np.maximum(clean + toxic, 1), labels.mean(), 3.0
+    seen, base, deviations = np.maximum(clean + toxic, 1), float(labels.mean()), 3.0
     margin = deviations * np.sqrt(toxic * clean / seen + deviations**2 / 4)
     at_least = (toxic + deviations**2 / 2 - margin) / (seen + deviations**2)
     return np.maximum(at_least - base, 0) / (1 - base)
