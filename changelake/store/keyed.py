@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ MAX_PATCH_SHARE = 0.25
 _BYTES_PER_BROADCAST_ROW = 32
 # Up to this many keys are also handed to the scan, which skips the pages of a sorted file that can't hold them.
 MAX_PUSHED_KEYS = 256
+# Of a longer IN list, Parquet compares only the least and the greatest value with its statistics.
+_LONGEST_EXACT_LIST = 10
 
 _NO_NOTES = StructType()
 
@@ -154,8 +159,8 @@ class KeyedTable(VersionedTable):
         """The rows of the keys. They are stored, so the table is scanned once however often they are read."""
         leading = [key[0] for (key,) in measured_keys.take(MAX_PUSHED_KEYS + 1)]
         if len(leading) <= MAX_PUSHED_KEYS and all(isinstance(value, str | int | None) for value in leading):
-            listed = F.col(self.keys[0]).isin([value for value in leading if value is not None])
-            rows = rows.where(listed | F.isnull(self.keys[0]))
+            key, lists = F.col(self.keys[0]), batched(set(leading) - {None}, _LONGEST_EXACT_LIST)
+            rows = rows.where(reduce(or_, (key.isin(*values) for values in lists), key.isNull()))
         return materialize(rows.join(F.broadcast(measured_keys), self._key() == F.col("_key"), "left_semi"))
 
     def _without(self, rows: DataFrame, measured_keys: DataFrame) -> DataFrame:

@@ -125,6 +125,19 @@ def test_a_step_of_the_clock_flags_only_the_orders_that_fell_due(spark, tmp_path
     assert job.result().count() == 378
 
 
+def test_an_old_order_reads_only_its_own_pages_of_the_stored_orders(spark, tmp_path, monkeypatch):
+    def placed(ids):
+        times = ["id * 1000 AS placed_ms", "bigint(NULL) AS settled_ms", "id * 1000 AS latest_ms"]
+        return ids.selectExpr("lpad(id, 7, '0') AS order_id", *times)
+
+    session, scanned, materialize = tuned(spark, {settings.REWRITE_BYTES: 0}), [], keyed.materialize
+    job = jobs.UnconfirmedOrders(Lakehouse(session, tmp_path))
+    job.handle(placed(session.range(1_500_000)), "first")
+    monkeypatch.setattr(keyed, "materialize", lambda rows: scanned.append(rows_scanned(rows)) or materialize(rows))
+    job.handle(placed(session.range(1_500_000, 1_500_020).union(session.range(5, 6))), "second")
+    assert 0 < max(scanned) < 150_000
+
+
 @pytest.mark.parametrize("deliveries_of_orders", [1, 2])
 def test_a_bulk_transaction_that_was_logged_twice_forms_no_pairs(spark, deliveries_of_orders):
     def logged(deliveries, *columns):
