@@ -38,9 +38,12 @@ def text_keys(docs: DataFrame) -> DataFrame:
 
 
 def draw(rows: DataFrame, bound: SampleBound) -> list[Row]:
-    """The distinct rows with the lowest ``key`` whose ``bytes`` fit the bound, whatever the partitioning."""
+    """The distinct rows with the lowest 64-bit hash ``key`` whose ``bytes`` fit the bound, however they are split."""
+    # Hashes are spread evenly, so a generous share of their range holds these rows, and tasks return no others.
+    (keys,) = rows.agg(F.approx_count_distinct("key")).first()
+    highest = min(2**64 * (2 * bound.rows + 100) // max(keys, 1), 2**64) - 2**63 - 1
     drawn, room = [], bound.text_bytes
-    for row in rows.distinct().orderBy("key").take(bound.rows):
+    for row in rows.where(F.col("key") <= highest).distinct().orderBy("key").take(bound.rows):
         if row.bytes <= room:
             drawn.append(row)
             room -= row.bytes

@@ -192,8 +192,9 @@ def _body_or_none(message: bytes | None) -> bytes | None:
 def reassemble(records: DataFrame) -> DataFrame:
     """Replace the segments among :data:`RECORDS` by one row per origin, with its head and the whole ``block``.
 
-    A segment that was stored several times counts once. The block is null if there is a ``fault``:
-    ``conflicting_segments``, ``missing_segment`` or ``wrong_total_length``.
+    A segment that was stored several times counts once, so a group is as large as one record, which has to fit a
+    row. The block is null if there is a ``fault``: ``conflicting_segments``, ``missing_segment`` or
+    ``wrong_total_length``.
     """
     groups = (
         records.where("segment_number IS NOT NULL")
