@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,9 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from changelake.functions.frames import spread_for_parsing
+
+# How many bytes of texts a task gets from Spark at once, and how many of them it turns into Python objects at once.
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 
 
+def for_text_tasks(rows: DataFrame) -> DataFrame:
+    """Spread small input over all cores, and bound the Arrow batches of its session, unless that has a bound already.
+
+    Executors keep the buffers of their largest batch for good, on the side of the JVM and of each Python worker.
+    """
+    settings, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, str(BATCH_BYTES))
+    return spread_for_parsing(rows)
+
+
+def release_memory() -> None:
+    """Hand what this process has freed back to the system, which the allocators would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_text(column: Column | str) -> Column:
     """A text column as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     text = F.col(column) if isinstance(column, str) else column

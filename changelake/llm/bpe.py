@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from changelake.llm.batches import bounded_runs, byte_runs, offsets_of, schema_with, texts_of
+from changelake.llm.batches import bounded_runs, byte_runs, offsets_of, release_memory, schema_with, texts_of
 
 # The words within which bytes merge: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -156,10 +156,12 @@ class Codec:
         self._db.from_arrow(vocabulary.merges).create("merges")
 
     def __enter__(self) -> Codec:
+        release_memory()
         return self
 
     def __exit__(self, *_) -> None:
         self._db.close()
+        release_memory()
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         """The ``doc_id`` and the token ids of each ``text``, a bounded number of tokens at a time."""

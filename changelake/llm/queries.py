@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.frames import spread_for_parsing
 from changelake.functions.sql_text import quote_all
 from changelake.llm import bpe, warc
+from changelake.llm.batches import for_text_tasks
 from changelake.llm.decontamination import find_contamination
 from changelake.llm.html_extraction import extract_main_text
 from changelake.llm.jaccard_join import similarity_classes
@@ -43,7 +43,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 
 def _read_texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spread_for_parsing(read_corpus_table(spark, data_dir, table))
+    return for_text_tasks(read_corpus_table(spark, data_dir, table))
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: str) -> DataFrame:

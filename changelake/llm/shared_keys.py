@@ -20,7 +20,7 @@ from changelake.llm.hashing import mix
 
 KeysOf = Callable[[bytes], np.ndarray]
 
-_TEXT_BYTES_PER_BATCH = 8 << 20
+_TEXT_BYTES_PER_BATCH = 12 << 20
 _KEYS_PER_SHARD = 1 << 18
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from changelake.functions.sql_text import constant
-from changelake.llm.batches import SLICE_BYTES, bounded_runs, map_texts
+from changelake.llm.batches import SLICE_BYTES, bounded_runs, map_texts, release_memory
 from changelake.llm.convnet import ConvNet
 from changelake.llm.hashing import mix
 from changelake.llm.training import SampleBound, known_labels, labelled_sample, sigmoid
@@ -47,6 +47,7 @@ class ToxicityModel:
             network.intercept[:] = -10
             return cls(network)
         sequences = HashedWords(texts)
+        release_memory()
         # Max pooling passes gradients to one window per filter, which seldom finds a rare word in a long text. So one
         # dimension starts out as each bucket's association with the label, and every other filter looks for that.
         network.embedding[:, 0] = _association(sequences, labels)
@@ -71,7 +72,9 @@ def fit_toxicity(
 
     Without examples of both labels there is nothing to tell apart, and every text scores close to 0.
     """
-    return ToxicityModel.from_examples(*labelled_sample(docs, labels, bound), steps, seed)
+    model = ToxicityModel.from_examples(*labelled_sample(docs, labels, bound), steps, seed)
+    release_memory()
+    return model
 
 
 class HashedWords(Sequence):
