@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.frames import spread_for_parsing
+from changelake.llm.batches import for_text_tasks
 from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.jaccard_join import drop_near_duplicates
 from changelake.llm.lookups import without_ids
@@ -20,29 +20,29 @@ from changelake.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches the threshold of their language. Rows with a null id stay."""
-    return without_ids(docs, toxicity_scores(spark, sf_dir, spread_for_parsing(docs)).where("rejected"))
+    return without_ids(docs, toxicity_scores(spark, sf_dir, for_text_tasks(docs)).where("rejected"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near copies. Texts without words all stay."""
-    return drop_near_duplicates(spread_for_parsing(docs))
+    return drop_near_duplicates(for_text_tasks(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(spread_for_parsing(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(for_text_tasks(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark and count the characters anew. All rows stay, and a null text stays null."""
-    docs = spread_for_parsing(docs)
+    docs = for_text_tasks(docs)
     redacted = docs.withColumn("text", fit_scanner(rule_labelled_findings(docs)).redacted())
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, with their count and the digests of them and of what they decode to."""
-    return tokenized(spread_for_parsing(docs))
+    return tokenized(for_text_tasks(docs))
 
 
 STAGES = [
