@@ -33,7 +33,7 @@ LONGEST_QUERY_WORD = 256
 
 _TEXT_BYTES_PER_BATCH = 20 << 20
 _WORD_BYTES_PER_QUERY = 256 << 10
-_TOKENS_PER_QUERY = 400_000
+_TOKENS_PER_QUERY = 150_000
 
 # A contraction drops the pair's left row and gives the right one the merged token, whose id is the pair's rank.
 _CONTRACT_WORDS = """
@@ -171,6 +171,7 @@ class Codec:
                 phrases, distinct_phrases = _factorize(_split_phrases(texts))
                 words, distinct_words = _factorize(_split_words(distinct_phrases))
                 phrase_tokens = _substitute(words, self._encode_words(distinct_words))
+                release_memory()
                 for part in byte_runs(texts):
                     yield doc_ids[part], _substitute(phrases[part], phrase_tokens)
 
