@@ -40,21 +40,19 @@ class ToxicityModel:
     network: ConvNet
 
     @classmethod
-    def from_examples(cls, texts: Sequence[str], labels: np.ndarray, steps: int = 400, seed: int = 0) -> ToxicityModel:
+    def from_examples(cls, texts: HashedWords, labels: np.ndarray, steps: int = 400, seed: int = 0) -> ToxicityModel:
         embedding = np.random.default_rng(seed).standard_normal((BUCKETS, DIMENSIONS), np.float32) / 50
         network = ConvNet.untrained(embedding, FILTER_WIDTHS, FILTERS_PER_WIDTH, seed)
         if len(set(labels)) < 2:
             network.intercept[:] = -10
             return cls(network)
-        sequences = HashedWords(texts)
-        release_memory()
         # Max pooling passes gradients to one window per filter, which seldom finds a rare word in a long text. So one
         # dimension starts out as each bucket's association with the label, and every other filter looks for that.
-        network.embedding[:, 0] = _association(sequences, labels)
+        network.embedding[:, 0] = _association(texts, labels)
         network.filters[::2, :, 0] = network.taps[::2, :, 0]
         network.weights[::2] = 0.3
         network.intercept[:] = -2
-        network.fit(sequences, labels, steps, embedding_rate=0.3, seed=seed)
+        network.fit(texts, labels, steps, embedding_rate=0.3, seed=seed)
         return cls(network)
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
@@ -72,7 +70,10 @@ def fit_toxicity(
 
     Without examples of both labels there is nothing to tell apart, and every text scores close to 0.
     """
-    model = ToxicityModel.from_examples(*labelled_sample(docs, labels, bound), steps, seed)
+    texts, known = labelled_sample(docs, labels, bound)
+    texts = HashedWords(texts)
+    release_memory()
+    model = ToxicityModel.from_examples(texts, known, steps, seed)
     release_memory()
     return model
 
@@ -91,6 +92,7 @@ class HashedWords(Sequence):
             table = _buckets_of(numbered.dictionary.to_numpy(zero_copy_only=False))
             numbers = np.split(np.array(numbered.indices), words.offsets.to_numpy()[1:-1])
             self._texts += [(table, own) for own in numbers]
+            release_memory()
 
     def __len__(self) -> int:
         return len(self._texts)
