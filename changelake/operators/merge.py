@@ -32,7 +32,7 @@ _CHANGE = schemas.CHANGE.names
 _BOOKKEEPING = schemas.silver(StructType()).names
 _NOTES = ("action", "applied_rows", "previous", "records", "has_row")
 _WORKING_COLUMNS = ("arrival", "absent", "is_change", "turn", "met", "outcome", "applied", "latest", "stored")
-RESERVED_NAMES = frozenset([*_BOOKKEEPING, *_NOTES, *_WORKING_COLUMNS])
+RESERVED_NAMES = frozenset([*_BOOKKEEPING, *_NOTES, *_WORKING_COLUMNS, "_version"])
 
 
 def merge_notes(fields: StructType) -> StructType:

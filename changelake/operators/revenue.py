@@ -28,8 +28,9 @@ TOTALS = schemas.columns(
 _MEASURE_TYPES = {field.name: field.dataType.simpleString() for field in TOTALS if field.name not in GROUP}
 
 
-def _shares(orders: DataFrame, sign: str = "1") -> DataFrame:
+def _shares(orders: DataFrame, sign: str = "1", kept: Sequence[str] = ()) -> DataFrame:
     return orders.withColumn("price", in_cents("total_price")).selectExpr(
+        *kept,
         *GROUP,
         f"{sign} AS orders",
         f"{sign} * bigint(quantity) AS units",
@@ -39,15 +40,16 @@ def _shares(orders: DataFrame, sign: str = "1") -> DataFrame:
     )
 
 
-def shares_of_changes(changed: DataFrame) -> DataFrame:
+def shares_of_changes(changed: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The shares of the rows that a merge wrote, and with the opposite sign those of their ``previous`` rows."""
     sides = changed.selectExpr(
+        *kept,
         """inline(array(
             struct(customer_id, status, quantity, total_price, is_deleted, 1 AS sign),
             struct(previous.customer_id, previous.status, previous.quantity, previous.total_price,
-                   previous IS NULL OR previous.is_deleted AS is_deleted, -1 AS sign)))"""
+                   previous IS NULL OR previous.is_deleted AS is_deleted, -1 AS sign)))""",
     )
-    return _shares(sides.where(is_live()), "sign")
+    return _shares(sides.where(is_live()), "sign", kept)
 
 
 def add_up(shares: DataFrame) -> DataFrame:
@@ -76,15 +78,22 @@ def revenue_summary(live_orders: DataFrame) -> DataFrame:
     return report(totals_of(live_orders))
 
 
-def movements(totals_before: DataFrame, shares: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Per value of ``steps``: the groups whose orders, units or revenue the shares move, with their new totals."""
-    both = totals_before.selectExpr("*", "false AS is_new").unionByName(shares.selectExpr("*", "true AS is_new"))
-    moved = both.groupBy(*steps, *GROUP).agg(
-        F.expr("sum(orders) AS total_orders"),
-        F.expr("coalesce(sum(units), 0) AS total_units_ordered"),
-        F.expr("double(coalesce(sum(revenue), 0)) AS total_revenue_eur"),
-        F.expr("coalesce(sum(orders) FILTER (WHERE is_new), 0) AS orders_delta"),
-        F.expr("coalesce(sum(units) FILTER (WHERE is_new), 0) AS units_delta"),
-        F.expr("double(coalesce(sum(revenue) FILTER (WHERE is_new), 0)) AS revenue_delta_eur"),
+def movements(first_totals: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per ``version`` of the shares: the groups whose orders, units or revenue they move, with their new totals.
+
+    These are running sums from ``first_totals`` on, over one row per group and version.
+    """
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("orders", "units", "revenue")]
+    steps = first_totals.unionByName(shares, allowMissingColumns=True).groupBy("version", *GROUP).agg(*sums)
+    so_far = f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY version NULLS FIRST)"
+    moved = steps.selectExpr(
+        "version",
+        *GROUP,
+        f"sum(orders) {so_far} AS total_orders",
+        f"sum(units) {so_far} AS total_units_ordered",
+        f"double(sum(revenue) {so_far}) AS total_revenue_eur",
+        "orders AS orders_delta",
+        "units AS units_delta",
+        "double(revenue) AS revenue_delta_eur",
     )
-    return moved.where("orders_delta != 0 OR units_delta != 0 OR revenue_delta_eur != 0")
+    return moved.where("version IS NOT NULL AND (orders_delta != 0 OR units_delta != 0 OR revenue_delta_eur != 0)")

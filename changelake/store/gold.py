@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changelake.entities import INVENTORY, ORDERS, Entity
 from changelake.functions.columns import is_live
-from changelake.functions.frames import empty_frame, union_all
+from changelake.functions.frames import empty_frame
+from changelake.functions.sql_text import constant
 from changelake.operators import revenue, stock, summary, traffic
 from changelake.scratch import materialize
 from changelake.session import run_concurrently
@@ -93,19 +94,12 @@ class RevenueTable:
 
     def movements(self) -> DataFrame:
         """For each Silver ``version`` that was followed, with its ``batch_id``: the groups that it moved."""
-        silver = self.orders.versions()
-
-        def of_step(rows: DataFrame, version: Version | None) -> DataFrame:
-            step = {"version": version and version.number, "batch_id": version and batch_id_of(version)}
-            return rows.withColumns({name: F.lit(value).cast("bigint") for name, value in step.items()})
-
-        none = of_step(empty_frame(self.totals.spark, revenue.TOTALS), None)
-        totals_before, shares = [none], [none]
-        for shown in self.totals.versions()[1:]:
-            version = silver[int(shown.tag)]
-            totals_before.append(of_step(self.totals.read(shown.number - 1), version))
-            shares.append(of_step(revenue.shares_of_changes(self.orders.changed_by(version)), version))
-        return revenue.movements(union_all(totals_before), union_all(shares), ["version", "batch_id"])
+        silver, shown = self.orders.versions(), self.totals.versions()
+        changed = self.orders.changed_by(*(silver[int(version.tag)] for version in shown[1:]))
+        shares = revenue.shares_of_changes(changed.withColumnRenamed("_version", "version"), ["version"])
+        moved = revenue.movements(self.totals.read(0 if shown else None), shares)
+        batch_ids = constant([batch_id_of(version) for version in silver], "array<bigint>")
+        return moved.selectExpr("version", f"get({batch_ids}, int(version)) AS batch_id", "* EXCEPT (version)")
 
 
 class FulfilmentQueue:
@@ -138,5 +132,4 @@ class FulfilmentQueue:
 
 
 def _keys_changed(table: SilverTable, first_version: int) -> DataFrame:
-    changed = [table.changed_by(version).select(table.key) for version in table.versions()[first_version:]]
-    return materialize(union_all([table.read().select(table.key).limit(0), *changed]).distinct())
+    return materialize(table.changed_by(*table.versions()[first_version:]).select(table.key).distinct())

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from changelake.folders import Folder
 from changelake.functions.frames import empty_frame
 from changelake.operators.skew import is_small
-from changelake.schemas import columns
+from changelake.schemas import LONG, columns
 from changelake.scratch import materialize
 from changelake.settings import REWRITE_BYTES
 from changelake.store.versioned import Version, VersionedTable
@@ -32,6 +32,7 @@ MAX_PUSHED_KEYS = 256
 _LONGEST_EXACT_LIST = 10
 
 _NO_NOTES = StructType()
+_VERSION_IN_PATH = r"/version=(\d+)\.[^/]*/rows/[^/]*$"
 
 
 class KeyedTable(VersionedTable):
@@ -67,6 +68,15 @@ class KeyedTable(VersionedTable):
         """The rows in a version's own files, with their notes. These include every row that it changed."""
         return self.spark.read.schema(columns(self.schema, notes)).parquet(rows_path(self, version))
 
+    def written_by_each(self, versions: Sequence[Version], notes: StructType = _NO_NOTES) -> DataFrame:
+        """:meth:`written_by` for any number of versions in one scan. Each row has its number as ``_version``."""
+        schema = columns(self.schema, notes)
+        if not versions:
+            return empty_frame(self.spark, columns(schema, _version=LONG))
+        rows = self.spark.read.schema(schema).parquet(*(rows_path(self, version) for version in versions))
+        number = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1)
+        return rows.withColumn("_version", number.cast(LONG))
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Publish ``rows`` as the whole table and return the version."""
         if (done := self.version_tagged(tag)) is not None:

@@ -142,26 +142,29 @@ class SilverTable(KeyedTable):
 
         return self._publish(changes, merged_with, tag)
 
-    def changed_by(self, version: Version) -> DataFrame:
-        """The rows that a version wrote, each with the ``previous`` row of its key."""
+    def changed_by(self, *versions: Version) -> DataFrame:
+        """The rows that each ``_version`` wrote, with the ``previous`` row of their key. All merges are one scan."""
+        merges = [version for version in versions if version.kind != REPLACE]
+        written = self.written_by_each(merges, merge.merge_notes(self.fields)).where("applied_rows > 0")
+        restores = [self._changed_by_restore(version) for version in versions if version.kind == REPLACE]
+        return union_all([written.select(*merge.row_columns(self.schema.names), "previous", "_version"), *restores])
+
+    def _changed_by_restore(self, version: Version) -> DataFrame:
+        """A restore leaves no notes, so it is compared with the version before. A key it dropped counts as deleted."""
         shown = merge.row_columns(self.schema.names)
-        if version.kind != REPLACE:
-            written = self.written_by(version, merge.merge_notes(self.fields))
-            return written.where("applied_rows > 0").select(*shown, "previous")
-        # A restore leaves no notes. A key that it dropped counts as deleted.
         before = self.read(version.number - 1) if version.number else empty_frame(self.spark, self.schema)
         previous = before.select(self.key, F.struct(shown).alias("previous"))
-        return self.written_by(version).select(shown).join(previous, self.key, "full").fillna({"is_deleted": True})
+        changed = self.written_by(version).select(shown).join(previous, self.key, "full").fillna({"is_deleted": True})
+        return changed.withColumn("_version", F.lit(version.number))
 
     def change_feed(self, after: int = 0) -> DataFrame:
         """The net inserts, updates and deletes of live rows by each version since ``after``.
 
         They come from the merges' own notes, so no two versions have to be joined.
         """
-        notes = merge.merge_notes(self.fields)
-        none = empty_frame(self.spark, schemas.columns(self.schema, notes, version=schemas.LONG))
-        steps = [self.changed_by(v).withColumn("version", F.lit(v.number)) for v in self.versions()[after + 1 :]]
-        return net_changes(union_all([*steps, none]), ["version", self.key], self.fields.names[1:])
+        changed = self.changed_by(*self.versions()[after + 1 :])
+        feed = net_changes(changed, ["_version", self.key], self.fields.names[1:])
+        return feed.withColumnRenamed("_version", "version")
 
     def _publish(
         self,

@@ -7,6 +7,7 @@ import pytest
 from changelake import schemas
 from changelake.entities import ORDERS
 from changelake.operators import merge
+from changelake.store.lakehouse import Lakehouse
 from changelake.store.silver import MergeStats
 from tests.support.compare import values_of
 from tests.support.messages import frame
@@ -117,3 +118,13 @@ def test_the_change_feed_shows_what_a_restore_changed(spark, store):
         ("new", "insert", None, None),
         ("other", "update", 1, 5),
     ]
+
+
+def test_the_change_feed_of_many_merges_is_one_scan(spark, tmp_path):
+    table = Lakehouse(spark, tmp_path / "version=9.x" / "rows").silver("orders")
+    for number in range(4):
+        table.merge(frame(spark, [change("A", "u", number + 1, quantity=10 * number)], RECORDS))
+    feed = table.change_feed()
+    assert values_of(feed, "version", "old_quantity", "quantity") == [(1, 0, 10), (2, 10, 20), (3, 20, 30)]
+    assert feed._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert table.change_feed(after=3).isEmpty() and table.change_feed(after=3).dtypes == feed.dtypes
