@@ -105,7 +105,7 @@ def _read_off_updates(ends: DataFrame, updates: DataFrame, window_ms: int) -> Da
     ``~`` reverses the order of whole numbers, which lets a running maximum find the nearest block's least position.
     """
     points = ends.unionByName(updates.withColumn("side", F.lit(_UPDATE)), allowMissingColumns=True)
-    points = points.selectExpr("*", f"ts_ms - pmod(ts_ms, {window_ms}L) AS block")
+    points = points.selectExpr("*", f"{_block_of('ts_ms', window_ms)} AS block")
     scanned = Timelines.of(materialize_if_large(points), ["tx_id", "sku"], ["ts_ms", "side"]).scan(
         passed=sum_before("is_steady"),
         started=sum_before("starts_chain"),
@@ -143,6 +143,19 @@ def _restamped_counts(measured: DataFrame, restamped: DataFrame, tolerance_ms: i
     if mixed.isEmpty():
         return plain
     examples = mixed.groupBy("tx_id", "kind").agg(F.min("order_id").alias("order_id")).join(reaches, order)
-    met = examples.join(restamped, ["tx_id", "sku"]).where(f"abs(ts_ms - placed_ms) <= {tolerance_ms}")
+    met = _within_tolerance(examples, restamped, tolerance_ms)
     counts = met.groupBy("tx_id", "kind").agg(F.count_distinct("event_id").alias("events"))
     return plain.union(lookup_join(materialize_if_large(mixed), counts, ["tx_id", "kind"]).select(plain.columns))
+
+
+def _within_tolerance(inserts: DataFrame, updates: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Each insert with the updates in its window. It meets only those of the two blocks that hold the window."""
+    window_ms = 2 * tolerance_ms + 1
+    blocks = ", ".join(_block_of(f"placed_ms + {side * tolerance_ms}L", window_ms) for side in (_OPENS, _CLOSES))
+    reaching = inserts.selectExpr("*", f"explode(array_distinct(array({blocks}))) AS block")
+    placed = updates.selectExpr("*", f"{_block_of('ts_ms', window_ms)} AS block")
+    return reaching.join(placed, ["tx_id", "sku", "block"]).where(f"abs(ts_ms - placed_ms) <= {tolerance_ms}")
+
+
+def _block_of(time_ms: str, window_ms: int) -> str:
+    return f"{time_ms} - pmod({time_ms}, {window_ms}L)"
