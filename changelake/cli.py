@@ -36,6 +36,7 @@ _REPORTS: dict[str, Callable[[Lakehouse, Namespace], DataFrame]] = {
     "velocity": lambda store, _: GoldReports(store).velocity_audit(),
     "tables": lambda store, _: store.inspect(),
     "lag": lambda store, _: maintenance.silver_lag(store),
+    "drift": lambda store, _: maintenance.rebuild_check(store).where("verdict != 'match'"),
     "quarantine": lambda store, _: quarantine.list_entries(store.quarantine_lines()),
     "causes": lambda store, _: causes.cause_groups(store.quarantine_lines(), store.entities),
 }

@@ -35,15 +35,31 @@ def _side_by_side(source: DataFrame, state: DataFrame, entity: Entity) -> DataFr
 
 def compare_with_source(source: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
     """Each key's ``verdict``: match, differs, missing from live Silver, or extra there. Prices compare in cents."""
-    verdict = """CASE
+    return _side_by_side(source, state, entity).select(entity.key, *_verdict("source", _compared_columns(entity)))
+
+
+def compare_with_rebuild(rebuilt: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:
+    """Each key's ``verdict``: match, differs, missing from ``state``, or extra there.
+
+    Tombstones take part, and all fields compare exactly, as does the last change that was applied.
+    """
+    compared = [*entity.value_names, "op", *POSITION]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*map(identifier, compared), (~is_live()).alias("is_deleted"))
+        return rows.select(F.col(identifier(entity.key)).cast("string").alias("row_key"), row.alias(name))
+
+    both = side(rebuilt, "rebuilt").join(side(state, "silver"), "row_key", "full_outer")
+    return both.select(F.lit(entity.name).alias("entity"), "row_key", *_verdict("rebuilt", [*compared, "is_deleted"]))
+
+
+def _verdict(expected: str, compared: list[str]) -> list[Column]:
+    """The ``verdict`` on the struct ``silver`` against the ``expected`` one, and their ``differing_columns``."""
+    verdict = f"""CASE
         WHEN silver IS NULL THEN 'missing'
-        WHEN source IS NULL THEN 'extra'
-        ELSE if(source = silver, 'match', 'differs') END"""
-    return _side_by_side(source, state, entity).select(
-        entity.key,
-        F.expr(verdict).alias("verdict"),
-        differing("source", "silver", _compared_columns(entity)).alias("differing_columns"),
-    )
+        WHEN {expected} IS NULL THEN 'extra'
+        ELSE if({expected} = silver, 'match', 'differs') END"""
+    return [F.expr(verdict).alias("verdict"), differing(expected, "silver", compared).alias("differing_columns")]
 
 
 def missing_keys(source: DataFrame, state: DataFrame, entity: Entity) -> DataFrame:

@@ -22,6 +22,7 @@ from changelake.sources.streams import table_backlog
 from changelake.sources.tables import read_for_parsing, read_table, table_folder
 from changelake.store.gold import GoldReports
 from changelake.store.lakehouse import Lakehouse
+from changelake.store.maintenance import rebuild_check
 from changelake.streaming.ingest import BatchReport, Ingest
 from changelake.streaming.service import IngestService, ServiceConfig
 
@@ -137,6 +138,15 @@ def end_to_end_verify(
     )
 
 
+def silver_rebuild_check(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, topic_prefix: str = TOPIC_PREFIX
+) -> DataFrame:
+    """Consume the message stream, then verify key by key that Silver could be rebuilt from the store's own Bronze."""
+    store = Lakehouse(spark, store_dir)
+    stream_stored_messages(Ingest(store, topic_prefix), data_dir)
+    return rebuild_check(store)
+
+
 def entity_onboarding(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from changelake.functions.frames import union_all
 from changelake.operators.changelog import first_deliveries, logged_changes, of_entity, with_bronze_columns
 from changelake.operators.classify import classify
 from changelake.operators.quarantine import quarantine_entry, quarantined_messages
-from changelake.operators.reconcile import lag_behind_log, repair_records
+from changelake.operators.reconcile import compare_with_rebuild, lag_behind_log, repair_records
 from changelake.operators.skew import held
 from changelake.operators.transactions import committed_by
 from changelake.scratch import materialize
@@ -42,6 +42,20 @@ def catch_up(store: Lakehouse, changelog: DataFrame | None = None, tag: str | No
     return dict(run_concurrently(store.spark, [partial(apply, entity) for entity in store.entities]))
 
 
+def rebuild_check(store: Lakehouse) -> DataFrame:
+    """Rebuild Silver from the store's own Bronze in scratch space, and compare the live tables with it key by key.
+
+    Any ``verdict`` but match means that Silver is behind Bronze, or holds what a rebuild would lose, as after a
+    restore or a bulk merge. The store isn't written to, and its ingest should pause meanwhile.
+    """
+    rebuilt = Lakehouse(store.spark, entities=store.entities)
+    catch_up(rebuilt, store.changelog_as_ingested())
+    return union_all(
+        compare_with_rebuild(rebuilt.silver(entity.name).read(), store.silver(entity.name).read(), entity)
+        for entity in store.entities
+    )
+
+
 def rebuild_as_of(store: Lakehouse, lsn: int, changelog: DataFrame | None = None) -> Lakehouse:
     """Build Silver of all entities as the source stood at one log position, from whole transactions only.
 

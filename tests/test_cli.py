@@ -58,6 +58,7 @@ def on_store(spark, tmp_path_factory):
         (["report", "velocity"], "UPDATE"),
         (["report", "tables"], "returns"),
         (["report", "lag"], "pending_keys"),
+        (["report", "drift"], "differing_columns"),
         (["report", "quarantine"], "JSON_DECODE_ERROR"),
         (["report", "causes"], "cut-off JSON"),
         (["redrive"], "false"),
