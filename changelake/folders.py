@@ -31,6 +31,10 @@ class Folder:
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path as Spark resolves it, percent-encoded and with its file system, so it means the same everywhere."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
