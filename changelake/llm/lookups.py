@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.operators.skew import lookup_join
 from changelake.scratch import materialize
 
 # A table is broadcast if it holds up to this many numbers, and joined by a shuffle beyond that.
@@ -14,11 +15,31 @@ BROADCAST_VALUES = 4_000_000
 def stored_for_joins(rows: DataFrame, values_per_row: str = "1", limit: int = BROADCAST_VALUES) -> DataFrame:
     """Store ``rows``, measure them by the SQL ``values_per_row``, and mark them for broadcast if they are few."""
     rows = materialize(rows)
-    values = rows.agg(F.expr(f"sum({values_per_row})")).first()[0] or 0
-    return F.broadcast(rows) if values <= limit else rows
+    return F.broadcast(rows) if _values_in(rows, values_per_row) <= limit else rows
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, values_per_row: str) -> DataFrame:
+    """Left-join ``rows`` to a table with one row per ``key``, which is broadcast if it measures few values.
+
+    With a larger table, the rows of very common keys still stay where they are, and only the others are shuffled.
+    """
+    lookup = materialize(lookup)
+    if _values_in(lookup, values_per_row) <= BROADCAST_VALUES:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return lookup_join(rows, lookup, [key])
+
+
+def at_least_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a ``wanted`` ``doc_id``; all rows where picking those would take a shuffle."""
+    ids = materialize(wanted.select("doc_id"))
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= BROADCAST_VALUES else docs
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns as they are, whose ``doc_id`` is null or not among those ``dropped``."""
     ids = stored_for_joins(dropped.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def _values_in(rows: DataFrame, values_per_row: str) -> int:
+    return rows.agg(F.expr(f"sum({values_per_row})")).first()[0] or 0

@@ -4,7 +4,8 @@ A record that is too large is stored as a first segment and continuation records
 Reading groups them by the identifier of their origin, orders them by segment number, verifies the total length
 and takes the chunked transfer framing off the payload. Only segments are shuffled; whole records are not.
 
-Tasks stream the archives through ``pyarrow.fs``, so their folder must be one that every executor can reach.
+Tasks stream the archives through ``pyarrow.fs``, so their folder must be one that every executor can reach. Paths
+mean what they mean to Spark: one without a scheme lies on the cluster's default file system.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from changelake.folders import Folder
 from changelake.llm.batches import SLICE_BYTES, byte_runs, whole_text
+from changelake.llm.lookups import with_lookup
 from changelake.llm.warc_format import FramingError, http_payload, http_response, parse_records, record_bytes
+from changelake.operators.skew import lookup_join
 from changelake.scratch import materialize
 
 # The standard's name for a revisit that found the same payload again.
@@ -88,12 +92,12 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    # Against a stored table, Spark can broadcast the digests if they are few and split a hot one if they aren't.
-    rows = rows.join(materialize(repeated.drop("copies")), "digest", "left")
+    rows = with_lookup(rows, repeated.drop("copies"), "digest", values_per_row="8")
+    uri = Folder(pages.sparkSession, folder).uri()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stem = f"{folder}/part-{TaskContext.get().partitionId():05}"
+        stem = f"{uri}/part-{TaskContext.get().partitionId():05}"
         files: dict[str, BinaryIO] = {}
         runs = (batch[run].to_pylist() for batch in batches for run in byte_runs(batch["payload"]))
         with ExitStack() as stack:
@@ -144,10 +148,15 @@ def _page_records(page: dict, date: str, layout: Layout) -> Iterator[bytes]:
         yield record_bytes(continuation, block[start : start + size])
 
 
+def _located(uri: str) -> tuple[FileSystem, str]:
+    """A file's system and its path there. Hadoop has its own names for the scheme ``s3``."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 @contextmanager
 def _published(path: str) -> Iterator[BinaryIO]:
     """A file that is hidden from readers until it has been written and closed."""
-    system, location = FileSystem.from_uri(path)
+    system, location = _located(path)
     parent = location.rpartition("/")[0]
     system.create_dir(parent)
     hidden = f"{parent}/.{uuid.uuid4().hex}.open"
@@ -230,7 +239,7 @@ def read_records(archives: DataFrame) -> DataFrame:
 
 
 def _stored_records(path: str) -> Iterator[dict]:
-    system, location = FileSystem.from_uri(path)
+    system, location = _located(path)
     with io.BufferedReader(system.open_input_stream(location, compression=None), SLICE_BYTES) as raw:
         stream = io.BufferedReader(gzip.GzipFile(fileobj=raw)) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
         try:
@@ -285,7 +294,9 @@ def capture_index(records: DataFrame) -> DataFrame:
     responses = measured.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_id"))
     originals = materialize(responses.agg(F.max(F.struct("size", "digest", "page_id")).alias("original")))
     captures = measured.where("record_type IN ('response', 'revisit') OR fault IS NOT NULL")
-    return captures.join(originals, "refers_to_id", "left").selectExpr(
+    # Most records refer to nothing, and in the join their null key would send them all to one task.
+    resolved = lookup_join(captures.where("refers_to_id IS NOT NULL"), originals, ["refers_to_id"])
+    return resolved.unionByName(captures.where("refers_to_id IS NULL"), allowMissingColumns=True).selectExpr(
         "page_id",
         "coalesce(size, original.size) AS payload_bytes",
         "coalesce(digest, original.digest) AS payload_digest",

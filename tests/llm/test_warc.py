@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import gzip
+import os
 from hashlib import sha1
 
 import pytest
 
-from changelake.llm import queries, warc
+from changelake.llm import lookups, queries, warc
 from changelake.llm.warc_format import FramingError, http_payload, http_response, record_bytes
 from tests.llm.support import pages, prose, stored_rows
 from tests.support.compare import values_of
+from tests.support.sessions import as_if_large
 
 SMALL_SEGMENTS = warc.Layout(segment_bytes=301, chunk_bytes=97)
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -50,6 +52,20 @@ def test_pages_survive_segments_chunks_and_revisits(spark, tmp_path):
     assert values_of(index, *index.columns) == expected_index(list(dict.fromkeys(rows)))
 
 
+def test_a_payload_that_most_pages_share_is_resolved_without_a_broadcast_of_all_digests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_VALUES", 0)
+    rows = [(number, "u", prose(300, max(number // 2, 40))) for number in range(91)]
+    archives = warc.write_archives(pages(as_if_large(spark), rows), str(tmp_path))
+    index = warc.capture_index(warc.read_archives(archives))
+    assert values_of(index, *index.columns) == expected_index(rows)
+
+
+def test_a_relative_folder_with_odd_characters_is_where_spark_looks_for_it(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "crawl 100% #1")
+    warc.write_archives(pages(spark, [(1, "u", "text")]), folder)
+    assert values_of(warc.read_records(warc.list_archives(spark, folder)), "page_id") == [1]
+
+
 def segment(origin, number, block, total=None):
     first = {"WARC-Type": "resource", "WARC-Record-ID": origin}
     later = {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin}{number}", "WARC-Segment-Origin-ID": origin}
