@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from changelake.llm.batches import byte_runs, schema_with, whole_text
 from changelake.llm.html_blocks import ARTICLE, FURNITURE, MAIN, SUSPECT, TEXT, parse_page
+from changelake.llm.lookups import with_lookup
 from changelake.llm.wrappers import Node, Outline, Slot, filled, generalize
 from changelake.scratch import materialize
 
@@ -66,8 +67,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The ``wrappers`` are by default inferred from these pages. A page without a host or a wrapper is judged alone.
     Html that is null or has no article gives an empty text. Null ids and repeated rows pass through.
     """
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     rows = _with_host(pages.select("page_id", "url", "html"))
-    rows = rows.join(infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper"), "host", "left")
+    rows = with_lookup(rows, wrappers, "host", values_per_row="4 + octet_length(concat(host, wrapper)) div 8")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = lru_cache(_CACHED_ALIGNMENTS)(_wrapper_slots)

@@ -7,12 +7,13 @@ from html import unescape
 
 import pytest
 
-from changelake.llm import queries
+from changelake.llm import lookups, queries
 from changelake.llm.html_blocks import TEXT, Text, parse_page
 from changelake.llm.html_extraction import extract_main_text, infer_wrappers
 from changelake.llm.wrappers import GROUP, Node, Outline, filled, generalize
 from tests.llm.support import pages, prose, stored_rows
 from tests.support.compare import values_of
+from tests.support.sessions import as_if_large
 
 
 def wrapper_of(*htmls):
@@ -125,6 +126,15 @@ def test_copies_of_one_article_are_not_taken_for_a_template(spark):
     assert texts_of(extract_main_text(pages(spark, rows))) == ["Title\nBody"] * 8
 
 
+def test_wrappers_too_many_to_broadcast_give_the_same_texts_with_one_dominant_host(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_VALUES", 0)
+    hosts = ["big"] * 60 + ["small"] * 5
+    html = "<div><h1>{}</h1><p>{}</p></div><center>{}</center>".format
+    rows = [(n, f"http://{host}/", html(prose(4, n), prose(40, n), prose(200, host))) for n, host in enumerate(hosts)]
+    texts = texts_of(extract_main_text(pages(as_if_large(spark), rows)))
+    assert texts == [f"{prose(4, n)}\n{prose(40, n)}" for n in range(len(hosts))]
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
