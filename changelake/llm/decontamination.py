@@ -67,7 +67,8 @@ def find_contamination(
     item_features = stored(_features(item_shingles, weights), "size + 3")
     gate = stored(_gate(item_shingles, weights), "4")
 
-    stretches = _suspect_stretches(texts, gate, matching)
+    suspects = stored(_suspects(texts, gate, matching), "3 + 2 * size(found)")
+    stretches = _stretches(texts.join(suspects, "doc_id").distinct(), matching)
     stretch_features = materialize(_features(_shingles(stretches, matching.width), weights))
     item_prints = _fingerprints(item_features).selectExpr("id AS item", "size", "fingerprint")
     near = hamming_join(_fingerprints(stretch_features), stored(hamming_index(item_prints, matching), "6"), matching)
@@ -158,16 +159,18 @@ def _gate(item_shingles: DataFrame, weights: DataFrame) -> DataFrame:
     return totals.groupBy("shingle", "weight", "size").agg(F.min("total").alias("lightest"))
 
 
-def _suspect_stretches(texts: DataFrame, gate: DataFrame, matching: Matching) -> DataFrame:
-    """The ``words`` of ``size`` consecutive windows, where they hold enough weight for an item of that size."""
+def _suspects(texts: DataFrame, gate: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``doc_id``, the stretches of ``size`` windows ``found`` to hold enough weight for an item of that size."""
     hits = _shingles(_with_words(texts).drop("text"), matching.width).join(gate, "shingle")
     stretch = "explode(sequence(greatest(position - size + 1, 0) div size, position div size)) AS stretch"
     enough = F.expr(f"100 * sum(weight) >= {matching.percent} * min(lightest) AS is_suspect")
     suspects = hits.selectExpr("*", stretch).groupBy("doc_id", "size", "stretch").agg(enough).where("is_suspect")
-    listed = suspects.groupBy("doc_id").agg(F.expr("collect_list(struct(size, int(stretch * size) AS start)) AS found"))
+    return suspects.groupBy("doc_id").agg(F.expr("collect_list(struct(size, int(stretch * size) AS start)) AS found"))
 
-    reread = _with_words(texts.join(materialize(listed), "doc_id").distinct())
-    stretches = reread.selectExpr("doc_id", "xxhash64(text) AS key", "words", "inline(found)")
+
+def _stretches(suspects: DataFrame, matching: Matching) -> DataFrame:
+    """The ``words`` of each stretch that was ``found`` in a ``text``."""
+    stretches = _with_words(suspects).selectExpr("doc_id", "xxhash64(text) AS key", "words", "inline(found)")
     return stretches.where(f"start = 0 OR start + size + {matching.width - 1} <= size(words)").selectExpr(
         "struct(doc_id, key, size, start) AS id",
         "size",
