@@ -51,6 +51,11 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out:
     return labels.where(f"NOT ({held_out})").select("doc_id", F.col(column).alias("label"))
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the documents that toxicity may be learnt from."""
+    return _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+
+
 def _prediction(held_out: str, threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
     return [F.col("doc_id"), F.expr(held_out).alias("held_out"), F.col("score"), predicted.alias("predicted")]
@@ -66,7 +71,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
 def toxicity_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Each document's toxicity score, and whether the threshold of its language has it ``rejected``."""
     docs = _read_texts(spark, data_dir) if docs is None else docs
-    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    labels = toxicity_labels(spark, data_dir)
     scored = materialize(docs.select("doc_id", "lang", fit_toxicity(docs, labels).score().alias("score")))
     threshold = Thresholds.calibrate(scored, labels).of("lang")
     decision = [threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")]

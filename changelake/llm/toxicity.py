@@ -19,6 +19,7 @@ from changelake.functions.sql_text import constant
 from changelake.llm.batches import SLICE_BYTES, bounded_runs, map_texts, release_memory
 from changelake.llm.convnet import ConvNet
 from changelake.llm.hashing import mix
+from changelake.llm.lookups import at_least_ids
 from changelake.llm.training import SampleBound, known_labels, labelled_sample, sigmoid
 
 BUCKETS = 1 << 20
@@ -78,6 +79,17 @@ def fit_toxicity(
     return model
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:
+    """The rows of ``docs`` that :func:`fit_toxicity` scores below the :class:`Thresholds` of their ``lang``.
+
+    Each row is judged by its own text, also if its id is null or repeated, and a null text like an empty one. Rows
+    are filtered where they lie, so the corpus isn't shuffled however many of them are toxic or labelled.
+    """
+    score = fit_toxicity(docs, labels, bound).score()
+    scored = at_least_ids(docs, labels).select("doc_id", "lang", score.alias("score"))
+    return docs.where(score < Thresholds.calibrate(scored, labels).of("lang"))
+
+
 class HashedWords(Sequence):
     """For each text, a line per word with the buckets of the word and its stems, in lower case.
 

@@ -7,10 +7,10 @@ import zlib
 import numpy as np
 import pytest
 
-from changelake.llm import convnet, queries
+from changelake.llm import convnet, lookups, queries
 from changelake.llm.convnet import ConvNet
 from changelake.llm.quality import Ranking, fit_to_labels, fit_to_preferences
-from changelake.llm.toxicity import Thresholds, fit_toxicity
+from changelake.llm.toxicity import Thresholds, drop_toxic, fit_toxicity
 from changelake.llm.training import SampleBound, labelled_sample
 from tests.llm.support import documents, labels, prose, stored_rows, table
 from tests.support.compare import rows_of, values_of
@@ -67,6 +67,19 @@ def test_toxicity_finds_one_insult_at_the_end_of_a_very_long_text(spark):
     assert scores[0] == scores[1] and scores[3] == scores[4]
 
 
+@pytest.mark.parametrize("broadcast_values", [0, 10**6])
+def test_toxic_rows_go_by_their_own_text_and_without_a_shuffle(spark, monkeypatch, capsys, broadcast_values):
+    monkeypatch.setattr(lookups, "BROADCAST_VALUES", broadcast_values)
+    # "Grobnak" is an insult made up for the test.
+    rows = [(n, f"{prose(30, n)} {'grobnak' * (n % 4 == 0)}") for n in range(160)]
+    rows += [(500, "you grobnak"), (500, prose(30, "same id")), (501, None), (None, "grobnak"), (None, "")]
+    docs = documents(spark, rows)
+    kept = drop_toxic(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(160)]))
+    assert values_of(kept, "doc_id", "text") == [row for row in rows if "grobnak" not in (row[1] or "")]
+    kept.explain()
+    assert kept.columns == docs.columns and "Exchange" not in capsys.readouterr().out
+
+
 def test_thresholds_follow_each_language_that_has_enough_examples(spark):
     groups = [("en", 0.1, 0, 90), ("en", 0.6, 1, 90), ("de", 0.705, 0, 20), ("de", 0.9, 1, 20), ("fr", 0.2, 1, 3)]
     groups += [("es", 0.0, 0, 20), ("es", 0.305, 1, 20), (None, 0.45, 0, 30), (None, 1.0, 1, 30)]
