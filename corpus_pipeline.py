@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from changelake.llm.batches import for_text_tasks
 from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.jaccard_join import drop_near_duplicates
-from changelake.llm.lookups import without_ids
-from changelake.llm.queries import read_corpus_table, tokenized, toxicity_scores
+from changelake.llm.queries import read_corpus_table, tokenized, toxicity_labels
 from changelake.llm.secret_scan import fit_scanner, rule_labelled_findings
+from changelake.llm.toxicity import drop_toxic
 from changelake.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose score reaches the threshold of their language. Rows with a null id stay."""
-    return without_ids(docs, toxicity_scores(spark, sf_dir, for_text_tasks(docs)).where("rejected"))
+    """Drop the documents whose score reaches the threshold of their language, whatever their id is."""
+    return drop_toxic(for_text_tasks(docs), toxicity_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
