@@ -68,10 +68,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     return warc.capture_index(warc.read_archives(archives))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, and whether the threshold of its language has it ``rejected``."""
-    docs = _read_texts(spark, data_dir) if docs is None else docs
-    labels = toxicity_labels(spark, data_dir)
+    docs, labels = _read_texts(spark, data_dir), toxicity_labels(spark, data_dir)
     scored = materialize(docs.select("doc_id", "lang", fit_toxicity(docs, labels).score().alias("score")))
     threshold = Thresholds.calibrate(scored, labels).of("lang")
     decision = [threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")]
