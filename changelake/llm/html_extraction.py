@@ -8,9 +8,9 @@ hold in each slot tells the article from the template, from lists of links and f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, reduce
+from itertools import batched, count, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from changelake.llm.batches import byte_runs, schema_with, whole_text
 from changelake.llm.html_blocks import ARTICLE, FURNITURE, MAIN, SUSPECT, TEXT, parse_page
-from changelake.llm.lookups import with_lookup
-from changelake.llm.wrappers import Node, Outline, Slot, filled, generalize
+from changelake.llm.lookups import stored_for_joins, with_lookup
+from changelake.llm.wrappers import Node, Outline, Slot, filled, generalize, long_sequences_folded, narrowed
 from changelake.scratch import materialize
 
-# A wrapper stops growing at this size. The parts of a page that it lacks are judged by their own text.
-MAX_WRAPPER_NODES = 2000
+# A larger wrapper is not copied to each page. Its host's pages are shuffled into lots, which get one copy each.
+LARGE_WRAPPER_BYTES = 128 << 10
 # A text belongs to the template if at least this many pages have it in the same slot, and no page has another.
 MIN_TEMPLATE_PAGES = 4
 # Without markup that names the article, it is the innermost container with the first share of the prose, or with
@@ -32,6 +32,7 @@ ARTICLE_SHARE, HEADED_SHARE = 2 / 3, 1 / 3
 
 _HTML_BYTES_PER_BATCH = 16 << 20
 _CACHED_ALIGNMENTS = 512
+_CACHED_WRAPPERS = 16
 _WRAPPERS = "host string, wrapper string"
 # Elements that are parts of an article and never all of it.
 _ARTICLE_PARTS = frozenset(f"{TEXT} blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
@@ -40,7 +41,8 @@ _ARTICLE_PARTS = frozenset(f"{TEXT} blockquote dl figure h1 h2 h3 h4 h5 h6 ol p
 def infer_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
     """Each ``host`` of ``pages`` (``url``, ``html``) with its ``wrapper``, which ``Node.from_json`` reads.
 
-    A task merges about ``fan_in`` partial wrappers of a host.
+    Every page is counted, so a wrapper grows with the number of its host's layouts. A task merges about ``fan_in``
+    partial wrappers of a host.
     """
 
     def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,30 +69,66 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The ``wrappers`` are by default inferred from these pages. A page without a host or a wrapper is judged alone.
     Html that is null or has no article gives an empty text. Null ids and repeated rows pass through.
     """
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else materialize(wrappers.select("host", "wrapper"))
     rows = _with_host(pages.select("page_id", "url", "html"))
-    rows = with_lookup(rows, wrappers, "host", values_per_row="4 + octet_length(concat(host, wrapper)) div 8")
+    is_large = F.octet_length("wrapper") > LARGE_WRAPPER_BYTES
+    large = wrappers.where(is_large)
+    if large.isEmpty():
+        return _extract_in_place(rows, wrappers)
+    hosts = stored_for_joins(large.select("host"), "2 + octet_length(host) div 8")
+    in_place = _extract_in_place(rows.join(hosts, "host", "left_anti"), wrappers.where(~is_large))
+    return in_place.union(_extract_in_lots(rows.join(hosts, "host", "left_semi"), large))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = lru_cache(_CACHED_ALIGNMENTS)(_wrapper_slots)
-        choose = lru_cache(_CACHED_ALIGNMENTS)(_article_places)
 
-        def main_text(html: str, wrapper: str | None) -> str:
-            page = Outline.of(parse_page(html))
-            slots = align(wrapper, page.shape)
-            if None in slots:
-                slots = tuple(known or own for known, own in zip(slots, page.slots()))
-            kept = choose(page.shape, slots)
-            return "\n".join(block.text for place, block in zip(page.places, page.blocks) if place in kept)
+def _extract_in_place(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The texts of pages that each carry their wrapper."""
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        main_text = _text_extractor()
         for batch in batches:
             for part in (batch[run] for run in byte_runs(batch["html"])):
                 texts = map(main_text, part["html"].to_pylist(), part["wrapper"].to_pylist())
                 yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    rows = with_lookup(rows, wrappers, "host", values_per_row="4 + octet_length(concat(host, wrapper)) div 8")
     return rows.mapInArrow(extract, schema_with(rows, ["page_id", "url"], "text string"))
 
 
+def _extract_in_lots(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The texts of pages that meet their wrapper in lots of about one batch."""
+
+    def extract(lot: pa.Table, own: pa.Table) -> pa.Table:
+        texts = map(_text_extractor(), lot["html"].to_pylist(), repeat(own["wrapper"][0].as_py()))
+        return lot.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    lots = F.expr(f"1 + sum(octet_length(url) + octet_length(html)) div {_HTML_BYTES_PER_BATCH} AS lots")
+    sizes = stored_for_joins(rows.groupBy("host").agg(lots), "3 + octet_length(host) div 8")
+    dealt = rows.join(sizes, "host").selectExpr(*rows.columns, "pmod(xxhash64(page_id, url, html), lots) AS lot")
+    copies = wrappers.join(sizes, "host").selectExpr("host", "wrapper", "explode(sequence(0, lots - 1)) AS lot")
+    together = dealt.groupBy("host", "lot").cogroup(copies.groupBy("host", "lot"))
+    return together.applyInArrow(extract, schema_with(rows, ["page_id", "url"], "text string"))
+
+
+def _text_extractor() -> Callable[[str, str | None], str]:
+    """A function from a page's html and wrapper to its article, which remembers its latest alignments."""
+    read = lru_cache(_CACHED_WRAPPERS)(Node.from_json)
+    choose = lru_cache(_CACHED_ALIGNMENTS)(_article_places)
+
+    @lru_cache(_CACHED_ALIGNMENTS)
+    def align(wrapper: str | None, shape: Node) -> tuple[Slot | None, ...]:
+        return _wrapper_slots(read(wrapper) if wrapper else None, shape)
+
+    def main_text(html: str, wrapper: str | None) -> str:
+        page = Outline.of(parse_page(html))
+        slots = align(wrapper, page.shape)
+        if None in slots:
+            slots = tuple(known or own for known, own in zip(slots, page.slots()))
+        kept = choose(page.shape, slots)
+        return "\n".join(block.text for place, block in zip(page.places, page.blocks) if place in kept)
+
+    return main_text
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(whole_text("url"), "://([^/?#]*)", 1))
     return pages.withColumns({"host": host, "html": whole_text("html")})
@@ -103,28 +141,32 @@ def _wrappers_of(pages: Iterable[tuple[str, str]]) -> dict[str, Node]:
         page, shapes = Outline.of(parse_page(html)), by_host.setdefault(host, {})
         earlier = shapes.get(page.shape)
         shapes[page.shape] = list(map(Slot.plus, earlier, page.slots())) if earlier else page.slots()
+
+    def expression(shape: Node, slots: list[Slot]) -> Node:
+        return long_sequences_folded(filled(shape, "slot", iter(slots)), slots[0].pages if slots else 0)
+
     return {
-        host: _generalize_all(filled(shape, "slot", iter(shapes[shape])) for shape in sorted(shapes))
+        host: _generalize_all(expression(shape, shapes[shape]) for shape in sorted(shapes))
         for host, shapes in by_host.items()
     }
 
 
 def _generalize_all(expressions: Iterable[Node]) -> Node:
-    wrapper = None
-    for expression in expressions:
-        wider = generalize(wrapper, expression) if wrapper else expression
-        if sum(1 for _ in wider.walk()) <= MAX_WRAPPER_NODES:
-            wrapper = wider
-    return wrapper or Node("body")
+    """Merged in pairs, so that a wide wrapper is not gone through once more for each expression."""
+    merged = list(expressions)
+    while len(merged) > 1:
+        merged = [reduce(generalize, pair) for pair in batched(merged, 2)]
+    return merged[0]
 
 
 def _numbered(shape: Node) -> Node:
     return filled(shape, "places", ((place,) for place in count()))
 
 
-def _wrapper_slots(wrapper: str | None, shape: Node) -> tuple[Slot | None, ...]:
+def _wrapper_slots(wrapper: Node | None, shape: Node) -> tuple[Slot | None, ...]:
     """For each place of a page's shape, the wrapper's slot that it aligns with."""
-    aligned = generalize(Node.from_json(wrapper), _numbered(shape)) if wrapper else _numbered(shape)
+    labels = {node.label for node in shape.walk()}
+    aligned = generalize(narrowed(wrapper, labels), _numbered(shape)) if wrapper else _numbered(shape)
     slots = {place: node.slot for node in aligned.walk() for place in node.places}
     return tuple(slots[place] for place in range(len(slots)))
 

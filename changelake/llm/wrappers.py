@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -115,6 +116,26 @@ def filled(shape: Node, field: str, values: Iterator) -> Node:
     return shape._replace(children=tuple(filled(child, field, values) for child in shape.children))
 
 
+def long_sequences_folded(node: Node, pages: int) -> Node:
+    """The expression of so many ``pages`` of one shape, each counting once in a slot however often it repeats there."""
+    children = node.children
+    if node.label != GROUP and len(children) > _LONGEST_SEQUENCE:
+        children = _generalize_parts(children, ())
+    slot = node.slot and node.slot._replace(pages=pages)
+    return node._replace(children=tuple(long_sequences_folded(child, pages) for child in children), slot=slot)
+
+
+def narrowed(wrapper: Node, labels: set[str]) -> Node:
+    """The wrapper without the members of wide groups that no part of a page with these ``labels`` can align with."""
+    if wrapper.label != GROUP and wrapper.label not in labels:
+        return wrapper
+    children, others = wrapper.children, count()
+    if wrapper.label == GROUP and len(children) > _LONGEST_SEQUENCE:
+        # A few stand in for the rest, so that the group is still longer than any square of the page's own parts.
+        children = [child for child in children if child.label in labels or next(others) <= _LONGEST_PERIOD]
+    return wrapper._replace(children=tuple(narrowed(child, labels) for child in children))
+
+
 def generalize(ours: Node, theirs: Node) -> Node:
     """An expression that matches what either does. They have the same label, or one is a group."""
     optional = ours.optional or theirs.optional

@@ -4,13 +4,14 @@ import random
 import re
 from functools import reduce
 from html import unescape
+from itertools import count, product
 
 import pytest
 
-from changelake.llm import lookups, queries
+from changelake.llm import html_extraction, lookups, queries
 from changelake.llm.html_blocks import TEXT, Text, parse_page
 from changelake.llm.html_extraction import extract_main_text, infer_wrappers
-from changelake.llm.wrappers import GROUP, Node, Outline, filled, generalize
+from changelake.llm.wrappers import GROUP, Node, Outline, filled, generalize, narrowed
 from tests.llm.support import pages, prose, stored_rows
 from tests.support.compare import values_of
 from tests.support.sessions import as_if_large
@@ -135,6 +136,47 @@ def test_wrappers_too_many_to_broadcast_give_the_same_texts_with_one_dominant_ho
     assert texts == [f"{prose(4, n)}\n{prose(40, n)}" for n in range(len(hosts))]
 
 
+@pytest.mark.parametrize(("partitions", "per_layout"), [(1, 1), (9, 4)])
+def test_every_page_counts_on_a_host_with_very_many_layouts(spark, monkeypatch, partitions, per_layout):
+    monkeypatch.setattr(html_extraction, "_HTML_BYTES_PER_BATCH", 2 << 20)
+    plain = '<div class="{0}"><h1>{1}</h1><p>{2}</p></div><center>{3}</center>'
+    layouts = [("wide", plain, "".join(name)) for name in product("qrstuvwxz", repeat=3)] * per_layout
+    layouts += [(host, f"<section>{plain}</section>", "last") for host in ("wide", "small")] * 5
+    rows = [
+        (n, f"http://{host}/", html.format(name, prose(4, n), prose(40, n), prose(200, html)))
+        for n, (host, html, name) in enumerate(layouts)
+    ]
+    given = pages(spark, [*rows, (len(rows), None, "<p>No host")]).repartition(partitions)
+    wrappers = infer_wrappers(given, fan_in=3)
+    articles = [f"{prose(4, n)}\n{prose(40, n)}" for n in range(len(rows))]
+    assert texts_of(extract_main_text(given, wrappers)) == [*articles, "No host"]
+    nodes = list(Node.from_json(dict(values_of(wrappers, "host", "wrapper"))["wide"]).walk())
+    assert len(nodes) > 2000
+    assert sum(node.slot.pages for node in nodes if node.slot) == 3 * (9**3 * per_layout + 5)
+
+
+def test_a_narrowed_wrapper_gives_a_page_the_same_slots():
+    def slots(wrapper, shape):
+        aligned = generalize(wrapper, filled(shape, "places", zip(count())))
+        return {place: node.slot for node in aligned.walk() for place in node.places}
+
+    chance, names = random.Random(0), list(map("".join, product("qrstuv", repeat=3)))
+    part = '<div class="{0}"><h2>{0}</h2><p>x</div>'.format
+    htmls = ["".join(map(part, chance.choices(names, k=5))) + "<center>Terms" for _ in range(40)]
+    wrapper = wrapper_of(*htmls)
+    for shape in (Outline.of(parse_page(html)).shape for html in htmls):
+        narrow = narrowed(wrapper, {node.label for node in shape.walk()})
+        assert len(narrow.to_json()) < len(wrapper.to_json()) / 2
+        assert slots(narrow, shape) == slots(wrapper, shape)
+
+
+def test_the_template_of_pages_with_thousands_of_nodes_is_learnt(spark):
+    terms = "<h5>Clause</h5><h6>Some terms</h6>" * 600
+    html = "<div><h1>{}</h1><p>{}</p></div><center>{}</center>".format
+    rows = [(n, "http://long/", html(prose(4, n), prose(40, n), terms)) for n in range(6)]
+    assert texts_of(extract_main_text(pages(spark, rows))) == [f"{prose(4, n)}\n{prose(40, n)}" for n in range(6)]
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
