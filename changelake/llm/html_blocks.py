@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
-# Deeper elements only end a block of text, unless they mark content or furniture, which may go a little deeper.
+# Deeper elements hand their children to their parent, but for the innermost few levels and those that add a role.
 MAX_DEPTH = 48
 _SPARE_DEPTH = 8
 
@@ -89,7 +90,11 @@ def parse_page(html: str) -> Element:
 
 class _TreeBuilder:
     def __init__(self):
+        # Each open tag, and the element that takes its content: its own, or an outer one once it is flattened.
         self._tags, self._open = [""], [Element("body", [])]
+        self._times_open: dict[str, int] = defaultdict(int)
+        # By depth, the roles of the elements that were kept from MAX_DEPTH down to there.
+        self._deep_roles: dict[int, tuple[str, ...]] = {}
         self._pieces: list[Text] = []
         # By depth, the unfinished blocks that inline furniture such as a button has interrupted.
         self._interrupted: dict[int, list[Text]] = {}
@@ -111,12 +116,13 @@ class _TreeBuilder:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             label = _label(tag, attributes)
             is_furniture = label.endswith((SUSPECT, FURNITURE)) and not attributes.endswith("/")
-            if is_furniture and self._tags[-1] != "pre" and self._push(tag, label):
+            if is_furniture and self._tags[-1] != "pre":
+                self._push(tag, label)
                 self._interrupted[len(self._tags)], self._pieces = self._pieces, []
 
     def end(self, tag: str) -> None:
         self._in_link &= tag not in ("a", "li", "p", "td")
-        if tag in self._tags:
+        if self._times_open.get(tag):
             while self._pop() != tag:
                 continue
         elif tag in _BLOCK_TAGS:
@@ -128,18 +134,33 @@ class _TreeBuilder:
         self._end_block()
         return self._open[0]
 
-    def _push(self, tag: str, label: str) -> bool:
-        has_room = len(self._open) < MAX_DEPTH + _SPARE_DEPTH * ("@" in label)
-        if has_room:
-            self._tags.append(tag)
-            self._open.append(Element(label, []))
-        return has_room
+    def _push(self, tag: str, label: str) -> None:
+        self._tags.append(tag)
+        self._open.append(Element(label, []))
+        self._times_open[tag] += 1
+        if (depth := len(self._open) - 1 - _SPARE_DEPTH) >= MAX_DEPTH:
+            self._flatten(depth)
+
+    def _flatten(self, depth: int) -> None:
+        parent, element = self._open[depth - 1 : depth + 1]
+        if element is parent:
+            return
+        roles = self._deep_roles.get(depth - 1, ())
+        role = next(filter(element.label.endswith, (ARTICLE, MAIN, SUSPECT, FURNITURE)), None)
+        # A suspect may only frame the article, so one within the article counts anew. Other roles hold throughout.
+        if role and role not in (roles[-1:] if role == SUSPECT else roles):
+            roles += (role,)
+        else:
+            parent.children.extend(element.children)
+            self._open[depth] = parent
+        self._deep_roles[depth] = roles
 
     def _pop(self) -> str:
         self._end_block()
         self._pieces = self._interrupted.pop(len(self._tags), [])
-        if (element := self._open.pop()).children:
+        if (element := self._open.pop()).children and element is not self._open[-1]:
             self._open[-1].children.append(element)
+        self._times_open[self._tags[-1]] -= 1
         return self._tags.pop()
 
     def _end_block(self) -> None:
