@@ -7,6 +7,8 @@ The exact weighted Jaccard similarity of the shingles then decides.
 
 One scan first finds the stretches of text that hold enough benchmark shingles for any window in them to pass that
 last test. Only these are fingerprinted, which changes no result.
+
+An item with fewer words than a shingle is one shingle of all its words. If there are any, a second scan looks them up.
 """
 
 from __future__ import annotations
@@ -57,11 +59,13 @@ def find_contamination(
     is one window, and of equally good windows the first counts. A shingle weighs less the more items hold it, so
     instructions that they all repeat count little.
 
-    Texts that are null or have fewer words than a shingle match nothing, nor do documents with a null id. Items
-    with the same words count as that with the least id. Repeated rows count once.
+    An item with fewer words than a shingle matches where all of them stand in a row. Texts that are null or have no
+    words match nothing, nor do documents with a null id. Items with the same words count as that with the least id.
+    Repeated rows count once.
     """
     stored = partial(stored_for_joins, limit=broadcast_values)
-    texts, items = texts_of(docs), materialize(_distinct_items(benchmark, matching.width))
+    texts, all_items = texts_of(docs), materialize(_distinct_items(benchmark, matching.width))
+    items, short_items = all_items.where("size > 0"), all_items.where("size <= 0")
     item_shingles = _shingles(items, matching.width)
     weights = stored(_weights(item_shingles, items.count()), "2")
     item_features = stored(_features(item_shingles, weights), "size + 3")
@@ -77,7 +81,11 @@ def find_contamination(
     compared = candidates.join(stretch_features, "id").join(
         item_features.selectExpr("id AS item", "features AS item_features"), "item"
     )
-    return _best_windows(compared, matching.percent)
+    windows = _similarities(compared)
+    if lengths := [length for (length,) in short_items.select(F.size("words")).distinct().collect()]:
+        phrases = short_items.selectExpr("id.item_id", "array_join(words, ' ') AS phrase")
+        windows = windows.unionByName(_phrase_windows(texts, stored(phrases, "3 + length(phrase) div 4"), lengths))
+    return _best_windows(windows, matching.percent)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -126,10 +134,10 @@ def _with_words(rows: DataFrame) -> DataFrame:
 
 
 def _distinct_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each item's ``id``, its ``words`` and its ``size`` in shingles."""
+    """Each item's ``id``, its ``words`` and its ``size`` in shingles, which is below 1 if they fill none."""
     worded = _with_words(benchmark.select("item_id", whole_text("text").alias("text")))
     items = worded.groupBy("words").agg(F.expr("struct(min(item_id) AS item_id, xxhash64(words) AS key) AS id"))
-    return items.withColumn("size", F.size("words") - (width - 1)).where("size > 0")
+    return items.withColumn("size", F.size("words") - (width - 1)).where("size(words) > 0")
 
 
 def _shingles(rows: DataFrame, width: int) -> DataFrame:
@@ -200,18 +208,30 @@ def _fingerprints(stretches: DataFrame) -> DataFrame:
     return tallied.selectExpr("id", "size", "offset", f"explode(array({fingerprint})) AS fingerprint")
 
 
-def _best_windows(candidates: DataFrame, percent: int) -> DataFrame:
+def _phrase_windows(texts: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
+    """The windows that equal an item's ``phrase``, whose number of words is one of the ``lengths``."""
+    worded = _with_words(texts.where("doc_id IS NOT NULL"))
+    starts = worded.selectExpr("doc_id", "words", "posexplode(words) AS (start_word, word)")
+    runs = ", ".join(f"array_join(slice(words, start_word + 1, {length}), ' ')" for length in lengths)
+    hits = starts.selectExpr("doc_id", "start_word", f"explode(array({runs})) AS phrase").join(phrases, "phrase")
+    return hits.selectExpr("doc_id", "item_id", "1D AS similarity", "start_word", "0 AS distance")
+
+
+def _similarities(candidates: DataFrame) -> DataFrame:
     def weight_of(operation: str) -> str:
         features = f"{operation}(slice(features, offset + 1, size), item_features)"
         return f"aggregate({features}, 0L, (total, feature) -> total + (feature & {FULL_WEIGHT}))"
 
-    windows = candidates.selectExpr("*", "inline(windows)").selectExpr(
+    return candidates.selectExpr("*", "inline(windows)").selectExpr(
         "id.doc_id",
         "item.item_id",
         f"{weight_of('array_intersect')} / {weight_of('array_union')} AS similarity",
         "id.start + offset AS start_word",
         "distance",
     )
+
+
+def _best_windows(windows: DataFrame, percent: int) -> DataFrame:
     best = F.min_by(F.struct("similarity", "start_word", "distance"), F.struct(-F.col("similarity"), "start_word"))
     found = windows.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
     return found.where(F.col("similarity") >= percent / 100)

@@ -88,9 +88,21 @@ def test_odd_rows(spark):
     texts = [None, "", "too short", item.title().replace(" ", ",\n"), f"{prose(200_000, 2)} {item}", "b " + "a " * 50]
     docs = documents(spark, [*enumerate(texts), (3, texts[3]), (None, item)])
     found = values_of(find_contamination(docs, known), "doc_id", "item_id", "start_word", "distance")
-    assert found == [(3, 7, 0, 0), (4, 7, 200_000, 0), (5, None, 1, 0)]
+    assert found == [(2, 10, 0, 0), (3, 7, 0, 0), (4, 7, 200_000, 0), (5, None, 1, 0)]
     kept = drop_contaminated(docs, known)
-    assert kept.columns == docs.columns and values_of(kept, "doc_id") == [0, 1, 2, None]
+    assert kept.columns == docs.columns and values_of(kept, "doc_id") == [0, 1, None]
+
+
+@pytest.mark.parametrize("broadcast_values", [0, 10**6])
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark, broadcast_values):
+    long = prose(20, "long")
+    items = [(1, "Zebra"), (2, "red fox"), (3, "RED, fox!"), (4, "one two three four"), (4, long), (5, "?!"), (6, "")]
+    texts = ["zebra", "a red\nFox, a red fox, a zebra", "so one two three four", f"{long} one two three four"]
+    clean = ["zebras", "fox red", "red old fox", "one two three", "?!", "", None]
+    docs = documents(spark, [*enumerate(texts + clean), (0, "zebra"), (None, "zebra")])
+    found = find_contamination(docs, benchmark(spark, items), broadcast_values=broadcast_values)
+    expected = [(*match, 1.0, 0) for match in [(0, 1, 0), (1, 1, 7), (1, 2, 1), (2, 4, 1), (3, 4, 0)]]
+    assert values_of(found, "doc_id", "item_id", "start_word", "similarity", "distance") == expected
 
 
 def test_empty_tables(spark):
