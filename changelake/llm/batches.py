@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -38,6 +38,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def release_executor_memory(spark: SparkSession) -> None:
+    """Ask each executor's JVM to collect its garbage, which makes it hand unused heap back to the system.
+
+    A heap that joins and sorts have grown stays that large, though nearly empty, and leaves the Python workers of
+    later steps no room beside it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(cores, numPartitions=cores).selectExpr("java_method('java.lang.System', 'gc')").collect()
+
+
 def whole_text(column: Column | str) -> Column:
     """A text column as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     text = F.col(column) if isinstance(column, str) else column
@@ -78,7 +88,9 @@ def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], retu
     """One value per :func:`whole_text`. ``compute`` gets a few megabytes of texts at a time."""
 
     def in_runs(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run].to_pylist()) for run in byte_runs(texts)])
+        values = pa.concat_arrays([compute(texts[run].to_pylist()) for run in byte_runs(texts)])
+        release_memory()
+        return values
 
     # Otherwise the optimizer may copy the call into a filter and run it twice.
     return F.arrow_udf(in_runs, returns).asNondeterministic()(whole_text(text))

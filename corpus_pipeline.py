@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.batches import for_text_tasks
+from changelake.llm.batches import for_text_tasks, release_executor_memory
 from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.jaccard_join import drop_near_duplicates
 from changelake.llm.queries import read_corpus_table, tokenized, toxicity_labels
@@ -18,31 +18,37 @@ from changelake.llm.toxicity import drop_toxic
 from changelake.scratch import materialize
 
 
+def _for_stage(docs: DataFrame) -> DataFrame:
+    """The documents as a stage takes them, on executors that no longer hold the memory of the work before it."""
+    release_executor_memory(docs.sparkSession)
+    return for_text_tasks(docs)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches the threshold of their language, whatever their id is."""
-    return drop_toxic(for_text_tasks(docs), toxicity_labels(spark, sf_dir))
+    return drop_toxic(_for_stage(docs), toxicity_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near copies. Texts without words all stay."""
-    return drop_near_duplicates(for_text_tasks(docs))
+    return drop_near_duplicates(_for_stage(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(for_text_tasks(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_for_stage(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark and count the characters anew. All rows stay, and a null text stays null."""
-    docs = for_text_tasks(docs)
+    docs = _for_stage(docs)
     redacted = docs.withColumn("text", fit_scanner(rule_labelled_findings(docs)).redacted())
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, with their count and the digests of them and of what they decode to."""
-    return tokenized(for_text_tasks(docs))
+    return tokenized(_for_stage(docs))
 
 
 STAGES = [

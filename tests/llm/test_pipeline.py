@@ -67,3 +67,15 @@ def test_tasks_do_not_need_the_library_installed(tmp_path):
     used = [bpe.Codec, partenum.PartEnum, quality.QualityRanker, secret_scan.SecretScanner, toxicity.ToxicityModel]
     load = "import pickle, sys; sys.modules['changelake'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(used), cwd=os.fspath(tmp_path), check=True)
+
+
+def test_a_stage_starts_without_the_heap_that_earlier_work_left_behind(spark):
+    java, left_behind = spark._jvm.java, 512 << 20
+    runtime, docs = java.lang.Runtime.getRuntime(), spark.sql("SELECT 1L AS doc_id, 'some words' AS text")
+    block = java.nio.ByteBuffer.allocate(left_behind)
+    java.lang.System.gc()
+    spark.sparkContext._gateway.detach(block)
+    before = runtime.totalMemory() - runtime.freeMemory()
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert runtime.totalMemory() - runtime.freeMemory() < before - left_behind // 2
+    assert values_of(encoded, "decoded_sha256") == [sha256(b"some words").hexdigest()]
