@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.columns import count_below
 from changelake.functions.frames import input_bytes
-from changelake.scratch import materialize, scratch_folder
+from changelake.scratch import materialize, scratch_folder, write_by_value
 from changelake.session import cached
 from changelake.settings import TASK_ROWS
 
@@ -50,7 +50,7 @@ def held(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
         return
     folder = scratch_folder(rows.sparkSession, "held")
     try:
-        rows.write.parquet((folder / "rows").path, partitionBy=partition_by)
+        write_by_value(rows, folder / "rows", partition_by)
         yield rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path).select(rows.columns)
     finally:
         folder.remove()

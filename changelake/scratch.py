@@ -13,6 +13,12 @@ from changelake.folders import Folder, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A task writes to this many folders side by side before it resorts to sorting its rows by folder.
+OPEN_FILES = 8
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A row group is what an open file buffers, and the least that a reading task can take.
+_ROW_GROUP_BYTES = 8 << 20
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,3 +64,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = (scratch_folder(spark, "stage") / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_by_value(rows: DataFrame, folder: Folder, column: str) -> None:
+    """Write ``rows`` into a folder for each of the few values of ``column``, as they come.
+
+    By default each task would first gather and sort all its rows. Spark can only be told otherwise for a whole
+    session, so one that has no limit of its own is allowed :data:`OPEN_FILES` from here on.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, str(OPEN_FILES))
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path, partitionBy=column)
