@@ -35,9 +35,12 @@ class Deduplicate(StreamJob):
     """Appends each broker message once, however late it is delivered again.
 
     The output is its own memory. A message keeps its broker timestamp, so a batch is checked only
-    against the stored messages of its own days and offsets.
+    against the stored messages of its own days and offsets. Only these two columns are cached: the texts would
+    take many times their stored size.
     """
 
+    caches_batch = False
+
     def __init__(self, store: Lakehouse):
         super().__init__(store, "messages")
         self.table = store.append_table(self.name, columns(MESSAGES, day=DAY), "day")
@@ -48,7 +51,8 @@ class Deduplicate(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         fresh = batch.dropDuplicates(list(ADDRESS))
         if self.table.exists():
-            fresh = fresh.join(self.stored_near(batch), list(ADDRESS), "left_anti")
+            with cached(batch.select("day", "offset_no")) as places:
+                fresh = fresh.join(self.stored_near(places), list(ADDRESS), "left_anti")
         self.table.append(fresh, tag)
 
     def stored_near(self, batch: DataFrame) -> DataFrame:

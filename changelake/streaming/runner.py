@@ -104,9 +104,11 @@ class StreamJob(ABC):
     """A job that keeps tables in a store current from a stream. Its progress lives in the store too.
 
     A job that needs its rows in order has a ``slicing``, and takes a stream whose batch is the whole backlog.
+    A batch is cached while it is handled, unless the job needs its full rows only once and turns off ``caches_batch``.
     """
 
     output_mode = "append"
+    caches_batch = True
     slicing: Slicing | None = None
 
     def __init__(self, store: Lakehouse, name: str):
@@ -128,7 +130,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamRun:
         """Go on from where the job's last run on this store ended; see :class:`StreamRun` for ``interval``."""
         prepared, checkpoint = self.prepare(stream), self.store.checkpoint(self.name)
-        return StreamRun(prepared, checkpoint, self._handle_cached, interval, self.output_mode, slicing=self.slicing)
+        handle = self._handle_cached if self.caches_batch else self.handle
+        return StreamRun(prepared, checkpoint, handle, interval, self.output_mode, slicing=self.slicing)
 
     def catch_up(self, streams: Iterable[DataFrame]) -> DataFrame:
         """Drain one stream after another, as stages of the same source, and return the result."""

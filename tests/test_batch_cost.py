@@ -9,10 +9,12 @@ from changelake.entities import INVENTORY
 from changelake.functions.clock import DAY_MS, HOUR_MS
 from changelake.operators import merge, reservations
 from changelake.operators.pruning import MAX_RANGES, touched_ranges
+from changelake.sources.streams import file_stream
 from changelake.store import keyed
 from changelake.store.lakehouse import Lakehouse
 from changelake.streaming import jobs
 from tests.support.compare import values_of
+from tests.support.messages import messages
 from tests.support.sessions import tuned
 
 
@@ -104,6 +106,22 @@ def test_an_old_repeat_reads_only_its_own_part_of_the_messages(spark, store):
     assert rows_scanned(job.stored_near(as_messages(small))) == 100
 
 
+def test_deduplication_keeps_no_message_texts_in_the_cache(spark, store, tmp_path, monkeypatch):
+    job, plans = jobs.Deduplicate(store), []
+    append = job.table.append
+
+    def note_plan(rows, tag):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return append(rows, tag)
+
+    monkeypatch.setattr(job.table, "append", note_plan)
+    for texts in (["a", "b"], ["a", "b", "c"]):
+        messages(spark, texts).write.parquet(str(tmp_path / "messages"), mode="append")
+        result = job.catch_up([file_stream(spark, str(tmp_path / "messages"))])
+    assert values_of(result, "msg_value") == ["a", "b", "c"]
+    assert len(plans) == 2 and not any("InMemoryRelation" in plan for plan in plans)
+
+
 def test_an_old_event_reads_only_its_own_part_of_the_transactions(spark, store):
     job, (batches, small) = jobs.ReservationMatch(store), hundreds(spark)
     for batch in batches:
