@@ -24,6 +24,7 @@ from changelake.functions.sql_text import identifier, named_struct, quote, quote
 from changelake.operators.changelog import POSITION
 from changelake.operators.skew import is_small
 from changelake.operators.timelines import Timelines, max_before, rows_before
+from changelake.scratch import materialize
 
 INSERTED, UPDATED, DELETED, IGNORED, UNTOUCHED = "inserted", "updated", "deleted", "ignored", "untouched"
 REVIVED, STALE, ORPHAN_DELETE, NO_KEY = "revived", "stale", "orphan_delete", "no_key"
@@ -120,10 +121,11 @@ def replay(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], ca
     """
     rows = changes.selectExpr("*", "true AS is_change", "op = 'd' AS is_deleted")
     if stored is not None:
-        if not is_small(stored):
-            stored = stored.join(changes.select(*keys).distinct(), list(keys), "left_semi")
         kept = map(identifier, [*keys, *POSITION, *carry])
         start = stored.selectExpr(*kept, "false AS is_change", "is_deleted IS TRUE AS is_deleted")
+        if not is_small(stored):
+            # Stored, or each pass of the search for hot keys would repeat the join.
+            start = materialize(start.join(changes.select(*keys).distinct(), list(keys), "left_semi"))
         rows = rows.unionByName(start, allowMissingColumns=True)
     makes_row = "NOT (is_change AND is_deleted)"
     as_row = _struct([*POSITION, "turn", "is_deleted", *carry])

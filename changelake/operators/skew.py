@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from changelake.functions.columns import count_below
 from changelake.functions.frames import input_bytes
 from changelake.scratch import materialize, scratch_folder, write_by_value
-from changelake.session import cached
+from changelake.session import cached, splits_of_at_most
 from changelake.settings import TASK_ROWS
 
 # Hot keys are split into about this many pieces at most; on larger input the pieces grow instead.
@@ -25,6 +25,8 @@ MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
 _STORED_BYTES_PER_ROW = 100
+# Decoding a split of the usual size takes minutes, during which the last few tasks leave all other cores idle.
+_COSTLY_SPLIT_BYTES = 8 << 20
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -50,7 +52,8 @@ def held(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
         return
     folder = scratch_folder(rows.sparkSession, "held")
     try:
-        write_by_value(rows, folder / "rows", partition_by)
+        with splits_of_at_most(rows.sparkSession, _COSTLY_SPLIT_BYTES):
+            write_by_value(rows, folder / "rows", partition_by)
         yield rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path).select(rows.columns)
     finally:
         folder.remove()

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Results don't depend on any of them."""
@@ -42,6 +44,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def splits_of_at_most(spark: SparkSession, stored_bytes: int) -> Iterator[None]:
+    """Within the block, a task reads no more than so many bytes of files. A lower limit of the session stays."""
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= stored_bytes:
+        yield
+        return
+    before = spark.conf.get(_SPLIT_BYTES)
+    spark.conf.set(_SPLIT_BYTES, str(stored_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_BYTES, before)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time. All have ended when this returns or raises."""
     in_job_group = inheritable_thread_target(spark)
