@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from changelake.folders import Folder
 from changelake.functions.columns import count_below
 from changelake.functions.frames import input_bytes
-from changelake.scratch import scratch_folder
+from changelake.scratch import OPEN_FILES, scratch_folder, write_by_value
 from changelake.settings import BATCH_BYTES
 
 # A source that reports more than this doesn't know its size. The broker is one; it bounds its batches itself.
@@ -49,7 +49,10 @@ class Slicing:
         spark = batch.sparkSession
         copy = scratch_folder(spark, "backlog") / "rows"
         sliced = batch.withColumn("_slice", count_below(F.lit(cuts), len(cuts), place))
-        sliced.hint("rebalance", "_slice").write.parquet(copy.path, partitionBy="_slice")
+        if len(cuts) + 1 >= OPEN_FILES:
+            # Otherwise every task might leave a small file in each of many slices.
+            sliced = sliced.hint("rebalance", "_slice")
+        write_by_value(sliced, copy, "_slice")
         for number in range(len(cuts) + 1):
             folder = copy / f"_slice={number}"
             if f"done-{number}" not in recorded and folder.exists():

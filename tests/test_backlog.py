@@ -13,10 +13,13 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from changelake import settings
+from changelake.folders import Folder
 from changelake.plans import ingest, sql, streams
 from changelake.schemas import INPUT_TABLES
+from changelake.scratch import OPEN_FILES
 from changelake.sources.streams import table_backlog
 from changelake.store.lakehouse import Lakehouse
+from changelake.streaming.backlog import Slicing
 from changelake.streaming.ingest import Ingest
 from tests.support.compare import assert_same_rows, load_tables, run_sql, values_of
 from tests.support.messages import ORDERS_TOPIC, PREFIX, RECEIVED_AT, envelope, order
@@ -86,6 +89,22 @@ def test_throughput_is_measured_on_batches_of_the_configured_size(spark, tmp_pat
     assert values_of(ingest.ingest_throughput(session, str(tmp_path), PREFIX, batches=1), "batches") == [2]
 
 
+def test_a_large_slice_is_shared_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    batch = session.range(800_000, numPartitions=1).selectExpr("id", "sha2(string(id), 256) AS text")
+    slices = [rows for _, rows in Slicing("id", at_least=2).slices(batch, Folder(session, tmp_path))]
+    assert len(slices) == 2 and sum(rows.count() for rows in slices) == 800_000
+    assert all(rows.selectExpr("spark_partition_id()").distinct().count() > 1 for rows in slices)
+
+
+@pytest.mark.parametrize("count", [3, 2 * OPEN_FILES])
+def test_few_or_many_slices_hold_every_row_once_and_in_order(spark, tmp_path, count):
+    batch = spark.range(160).selectExpr("id * 7 % 160 AS id")
+    slices = [rows for _, rows in Slicing("id", count).slices(batch, Folder(spark, tmp_path))]
+    assert len(slices) == count
+    assert [value for rows in slices for value in sorted(values_of(rows, "id"))] == list(range(160))
+
+
 def test_late_readings_correct_the_stalls(spark, data_dirs, tmp_path):
     readings = load_tables(data_dirs["odd"])["slot_samples"]
     for delivery in (readings[::3] + readings[1::3], readings[2::3]):
