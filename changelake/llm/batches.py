@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -19,6 +21,10 @@ from changelake.functions.frames import spread_for_parsing
 BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 
+# What ``jcmd <pid> System.trim_native_heap`` is called within a JVM, and what one that lacks it throws.
+_JVM_COMMANDS, _TRIM_COMMAND = "com.sun.management:type=DiagnosticCommand", "systemTrimNativeHeap"
+_NO_SUCH_COMMAND = ("javax.management.InstanceNotFoundException", "javax.management.ReflectionException")
+
 
 def for_text_tasks(rows: DataFrame) -> DataFrame:
     """Spread small input over all cores, and bound the Arrow batches of its session, unless that has a bound already.
@@ -48,6 +54,33 @@ def release_executor_memory(spark: SparkSession) -> None:
     spark.range(cores, numPartitions=cores).selectExpr("java_method('java.lang.System', 'gc')").collect()
 
 
+def release_session_memory(spark: SparkSession) -> None:
+    """Hand what this process and the session's own JVM still hold of finished work back to the system.
+
+    Memory that the JVM has used outside its heap, as for compiling, stays with its allocator and piles up from job to
+    job. No garbage collection returns it. A JVM without the command that does only collects its garbage.
+    """
+    # Python goes first, since its garbage keeps plans and broadcasts alive in the JVM.
+    gc.collect()
+    release_memory()
+    spark._jvm.java.lang.System.gc()
+    try:
+        _run_jvm_command(spark, _TRIM_COMMAND)
+    except Py4JJavaError as error:
+        if not any(name in str(error) for name in _NO_SUCH_COMMAND):
+            raise
+
+
+def _run_jvm_command(spark: SparkSession, command: str) -> None:
+    lang = spark._jvm.java.lang
+    arguments = spark.sparkContext._gateway.new_array(lang.Object, 4)
+    arguments[0], arguments[1] = spark._jvm.javax.management.ObjectName(_JVM_COMMANDS), command
+    # Py4J can't see the methods of a class that is internal to the JVM, so this one is taken from its interface.
+    methods = lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    invoke.invoke(lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def whole_text(column: Column | str) -> Column:
     """A text column as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     text = F.col(column) if isinstance(column, str) else column

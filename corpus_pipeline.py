@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.batches import for_text_tasks, release_executor_memory
+from changelake.llm.batches import for_text_tasks, release_executor_memory, release_session_memory
 from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.jaccard_join import drop_near_duplicates
 from changelake.llm.queries import read_corpus_table, tokenized, toxicity_labels
@@ -19,7 +19,8 @@ from changelake.scratch import materialize
 
 
 def _for_stage(docs: DataFrame) -> DataFrame:
-    """The documents as a stage takes them, on executors that no longer hold the memory of the work before it."""
+    """The documents as a stage takes them, once the session and its executors hold no memory of earlier work."""
+    release_session_memory(docs.sparkSession)
     release_executor_memory(docs.sparkSession)
     return for_text_tasks(docs)
 

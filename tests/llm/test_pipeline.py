@@ -4,12 +4,13 @@ import os
 import subprocess
 import sys
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
-from changelake.llm import bpe, partenum, quality, secret_scan, toxicity
+from changelake.llm import batches, bpe, partenum, quality, secret_scan, toxicity
 from changelake.scratch import materialize
 from tests.llm.support import prose, table
 from tests.support.compare import values_of
@@ -79,3 +80,34 @@ def test_a_stage_starts_without_the_heap_that_earlier_work_left_behind(spark):
     encoded = corpus_pipeline.encode_tokens(spark, docs, "")
     assert runtime.totalMemory() - runtime.freeMemory() < before - left_behind // 2
     assert values_of(encoded, "decoded_sha256") == [sha256(b"some words").hexdigest()]
+
+
+def test_a_stage_starts_without_the_native_memory_that_earlier_work_has_freed(spark):
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100 << 10
+    allocate, fill, free = native.allocateMemory, native.setMemory, native.freeMemory
+    pages = Path(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/statm")
+    docs = spark.sql("SELECT 1L AS doc_id, 'some words' AS text")
+
+    def resident_bytes():
+        return int(pages.read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    corpus_pipeline.encode_tokens(spark, docs, "")
+    blocks = [allocate(size) for _ in range(2500)]
+    # The few blocks that stay in use keep the allocator from returning those between them by itself.
+    in_use, freed = blocks[::50], set(blocks) - set(blocks[::50])
+    for block in freed:
+        fill(block, 1, size)
+        free(block)
+    before = resident_bytes()
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    after = resident_bytes()
+    for block in in_use:
+        free(block)
+    assert after < before - len(freed) * size // 2
+    assert values_of(encoded, "decoded_sha256") == [sha256(b"some words").hexdigest()]
+
+
+def test_a_stage_runs_on_a_jvm_that_cannot_return_native_memory(spark, monkeypatch):
+    monkeypatch.setattr(batches, "_TRIM_COMMAND", "noSuchCommand")
+    encoded = corpus_pipeline.encode_tokens(spark, spark.sql("SELECT 1L AS doc_id, 'some words' AS text"), "")
+    assert values_of(encoded, "decoded_sha256") == [sha256(b"some words").hexdigest()]
